@@ -97,6 +97,11 @@ def kept_rows(contract: Contract, evaluated: DataFrame) -> DataFrame:
     return evaluated.where(F.col("_broken").isNull()).select(*contract.names)
 
 
+def quarantine_label(contract: Contract) -> str:
+    """What the quarantine calls a table. It is in silver itself, so that layer goes unsaid."""
+    return contract.table.removeprefix("silver.")
+
+
 def rule_breaks(contract: Contract, evaluated: DataFrame) -> DataFrame:
     """One quarantine row per evaluated row and rule that it breaks."""
     descriptions = {rule.name: rule.description for rule in rules_of(contract)}
@@ -200,6 +205,6 @@ def _join_lookup(
 def _quarantine_partition(contract: Contract) -> list[Column]:
     values = [or_else(F.col(name).cast("string"), "null") for name in contract.partition_by]
     return [
-        F.lit(contract.table.removeprefix("silver.")).alias("target_table"),
+        F.lit(quarantine_label(contract)).alias("target_table"),
         F.concat_ws(",", *values or [F.lit("all")]).alias("target_partition"),
     ]

@@ -5,7 +5,7 @@ Times are `timestamp_ntz` holding UTC. Nothing here depends on the session's tim
 
 import re
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +43,10 @@ def read_minute(text: ColumnOrName, separator: str = "T") -> Column:
     return F.when(_has_layout(text, f"{ISO_DATE}{separator}HH:mm"), text.try_cast("timestamp_ntz"))
 
 
+def date_literal(day: date) -> Column:
+    return F.lit(day.isoformat()).cast("date")
+
+
 def time_literal(moment: datetime | None) -> Column:
     """A fixed time as a column; a naive `moment` is taken to be UTC."""
     if moment is not None and moment.tzinfo is not None:

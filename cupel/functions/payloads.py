@@ -33,7 +33,8 @@ def read_valid_json(text: ColumnOrName, schema: str) -> Column:
 def quote_numbers(text: ColumnOrName, keys: Sequence[str]) -> Column:
     """Quote the numbers under `keys`, so that parsing keeps their spelling (`1.50`, `0.0005`)."""
     names = "|".join(map(re.escape, keys))
-    return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')
+    number = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+    return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({number})', '$1"$2"')
 
 
 def canonical_json(text: ColumnOrName) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.contracts import Contract
+from cupel.functions.columns import quoted
 from cupel.operators.ranking import latest_per_key
 from cupel.scratch import stage
 from cupel.session import run_concurrently
@@ -83,6 +84,16 @@ class Landing:
             if LANDED_NAME in field.metadata
         }
 
+    def records(self, warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
+        """The audit columns and the named payload columns; one that no file has brought is null."""
+        stored_as = self.payload_columns(warehouse)
+        values = {
+            name: F.col(quoted(stored_as[name])) if name in stored_as else F.lit(None)
+            for name in names
+        }
+        texts = [value.cast("string").alias(name) for name, value in values.items()]
+        return warehouse.read(self.bronze).select(*AUDIT_COLUMNS, *texts)
+
     def _own_files(self, files: DataFrame) -> DataFrame:
         if self.contract is None:
             return files

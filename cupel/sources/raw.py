@@ -2,9 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.paths import StoragePath
+
+
+def _location(source_dir: str, table: str) -> str:
+    return f"{str(source_dir).rstrip('/')}/{table}.parquet"
+
 
 def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
+    return spark.read.parquet(_location(source_dir, table))
+
+
+def read_raw_if_exists(spark: SparkSession, source_dir: str, table: str) -> DataFrame | None:
+    exists = StoragePath(spark, _location(source_dir, table)).exists()
+    return read_raw(spark, source_dir, table) if exists else None
 
 
 def read_payloads(spark: SparkSession, source_dir: str, table: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Layered Parquet tables and the repeatable ways of writing to them."""
 
-from cupel.warehouse.lineage import with_lineage
+from cupel.warehouse.lineage import with_lineage, without_lineage
 from cupel.warehouse.merges import insert_new, merge, replace_matching, upsert
 from cupel.warehouse.tables import SchemaConflict, Table, Warehouse
 
@@ -13,4 +13,5 @@ __all__ = [
     "replace_matching",
     "upsert",
     "with_lineage",
+    "without_lineage",
 ]

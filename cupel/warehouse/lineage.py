@@ -21,3 +21,7 @@ def with_lineage(
     if contract_version is not None:
         columns["_contract_version"] = F.lit(contract_version)
     return rows.withColumns(columns)
+
+
+def without_lineage(rows: DataFrame) -> DataFrame:
+    return rows.drop("_processed_at", "_source_table", "_contract_version")
