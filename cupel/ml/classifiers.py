@@ -4,6 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, Self
+from uuid import uuid4
 
 from pyspark.ml import PipelineModel, classification
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -78,7 +79,7 @@ class TrainingSet:
         partitions = max(math.ceil(math.sqrt(size) / 32), 1)
         laid_out = rows.repartition(partitions, *key).sortWithinPartitions(*key)
         label = F.col("label").cast("double").alias("label", metadata=TWO_CLASSES)
-        return cls(laid_out.select(*features, label), features, size, positives)
+        return cls(_in_fresh_session(laid_out.select(*features, label)), features, size, positives)
 
     @property
     def majority(self) -> int:
@@ -98,3 +99,17 @@ class TrainingSet:
         assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")
         model = estimator(**settings).fit(assembler.transform(self.rows))
         return Classifier(kind, PipelineModel([assembler, model]), settings)
+
+
+def _in_fresh_session(rows: DataFrame) -> DataFrame:
+    """Hand the rows to a session of their own.
+
+    A fitted model keeps the session that trained it and takes it along to the executors, and in
+    Spark 4.1 a session can no longer be serialised once a write in it has been observed.
+    """
+    spark, view = rows.sparkSession, f"training_{uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.newSession().table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

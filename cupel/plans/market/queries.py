@@ -11,12 +11,12 @@ from cupel.sources.scans import greatest_value
 from cupel.warehouse import Warehouse, without_lineage
 
 
-def valid_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+def _valid_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.valid_snapshots(read_raw(spark, source_dir, "crypto_markets"))
 
 
-def coin_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.coin_table(gold.snapshot_fact(valid_snapshots(spark, source_dir)))
+def _coin_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gold.coin_table(gold.snapshot_fact(_valid_snapshots(spark, source_dir)))
 
 
 def _with_typed_clocks(rows: DataFrame) -> DataFrame:
@@ -83,14 +83,14 @@ def market_day_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 def market_coin_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each coin as its latest valid snapshot describes it."""
     warehouse = Warehouse.scratch(spark)
-    jobs.build_coin_dimension(warehouse, valid_snapshots(spark, source_dir))
+    jobs.build_coin_dimension(warehouse, _valid_snapshots(spark, source_dir))
     return warehouse.read(jobs.DIM_COIN)
 
 
 def market_snapshot_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The snapshot fact with spreads and ratios, and the attributes of its date dimension."""
     warehouse = Warehouse.scratch(spark)
-    jobs.build_star(warehouse, stage(valid_snapshots(spark, source_dir)))
+    jobs.build_star(warehouse, stage(_valid_snapshots(spark, source_dir)))
     facts = without_lineage(warehouse.read(jobs.FACT))
     keys = [*jobs.FACT.key, "fecha_id"]
     return facts.join(warehouse.read(jobs.DIM_DATE), "fecha_id").select(
@@ -109,7 +109,7 @@ def market_abt(spark: SparkSession, source_dir: str) -> DataFrame:
     """One wide row per coin: latest state, history, shares, tiers and whole-market context."""
     warehouse = Warehouse.scratch(spark)
     global_market = read_raw_if_exists(spark, source_dir, "global_market")
-    jobs.build_coin_table(warehouse, valid_snapshots(spark, source_dir), global_market)
+    jobs.build_coin_table(warehouse, _valid_snapshots(spark, source_dir), global_market)
     return without_lineage(warehouse.read(jobs.COIN_TABLE))
 
 
@@ -128,32 +128,32 @@ def market_end_to_end_run(spark: SparkSession, source_dir: str) -> DataFrame:
 def market_overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """The headline figures: tracked totals, whole-market totals and dominance."""
     return reports.overview(
-        gold.latest_snapshots(valid_snapshots(spark, source_dir)),
+        gold.latest_snapshots(_valid_snapshots(spark, source_dir)),
         gold.global_daily_fact(read_raw(spark, source_dir, "global_market")),
     )
 
 
 def market_leaderboards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Largest coins, gainers, losers, widest spreads, furthest from their high, and the ranking."""
-    latest = gold.latest_snapshots(valid_snapshots(spark, source_dir))
+    latest = gold.latest_snapshots(_valid_snapshots(spark, source_dir))
     return reports.leaderboards(gold.with_measures(latest))
 
 
 def market_dominance_top_others(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten largest coins and one row for all the others."""
-    return reports.concentration(coin_table(spark, source_dir))
+    return reports.concentration(_coin_table(spark, source_dir))
 
 
 def market_tier_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coins and their share of market value by size, price and volatility."""
-    return reports.tier_shares(coin_table(spark, source_dir))
+    return reports.tier_shares(_coin_table(spark, source_dir))
 
 
 def market_price_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily volume and price range, and the drift of the mean price against the day before."""
-    return reports.price_drift(valid_snapshots(spark, source_dir))
+    return reports.price_drift(_valid_snapshots(spark, source_dir))
 
 
 def market_panel_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The coin by day panel with lagged returns and a next-day label."""
-    return gold.daily_panel(valid_snapshots(spark, source_dir))
+    return gold.daily_panel(_valid_snapshots(spark, source_dir))

@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.plans.customers.queries import churn_abt
-from cupel.plans.market.queries import coin_table, market_panel_features
+from cupel.plans.market.gold import coin_table, snapshot_fact
+from cupel.plans.market.queries import market_panel_features
+from cupel.plans.market.silver import valid_snapshots
 from cupel.plans.models import churn, direction
+from cupel.sources.raw import read_raw
 from cupel.warehouse import Warehouse
 
 
 def _examples(spark: SparkSession, source_dir: str) -> DataFrame:
-    return direction.examples(coin_table(spark, source_dir))
+    valid = valid_snapshots(read_raw(spark, source_dir, "crypto_markets"))
+    return direction.examples(coin_table(snapshot_fact(valid)))
 
 
 def direction_forest_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
