@@ -10,7 +10,8 @@ from cupel.warehouse import Warehouse
 # Takes whatever can be read, in any format and of any dataset.
 ANY_FILES = Landing("landed")
 # Takes only sales files that have the shape their contract declares.
-SALES_FILES = Landing("ventas", CONTRACT)
+SALES_FILES = Landing("ventas_landed", CONTRACT)
+LANDED_SALES = sales.SalesTables.of(SALES_FILES.dataset)
 
 
 def run(warehouse: Warehouse, files: DataFrame) -> None:
@@ -21,5 +22,5 @@ def run(warehouse: Warehouse, files: DataFrame) -> None:
     """
     SALES_FILES.load(warehouse, files)
     records = SALES_FILES.records(warehouse, CONTRACT.names)
-    sales.validate(warehouse, records, SALES_FILES.bronze.name, CONTRACT)
-    sales.build_product_star(warehouse, warehouse.read(sales.ACCEPTED))
+    sales.validate(warehouse, records, SALES_FILES.bronze.name, LANDED_SALES, CONTRACT)
+    sales.build_product_star(warehouse, warehouse.read(LANDED_SALES.accepted), LANDED_SALES)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.plans.landing import jobs, reports
-from cupel.plans.landing.jobs import ANY_FILES, SALES_FILES
-from cupel.plans.sales import jobs as sales
+from cupel.plans.landing.jobs import ANY_FILES, LANDED_SALES, SALES_FILES
 from cupel.plans.sales.reports import monthly_product_sales
 from cupel.sources.landing import Landing
 from cupel.sources.raw import read_raw
@@ -57,5 +56,5 @@ def landing_to_gold_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales by product, from the star that a run over the landed files has written."""
     warehouse = Warehouse.scratch(spark)
     jobs.run(warehouse, read_raw(spark, source_dir, "landing_files"))
-    star = (sales.PRODUCT_FACT, sales.DIM_PRODUCT, sales.DIM_TIME)
+    star = (LANDED_SALES.facts, LANDED_SALES.products, LANDED_SALES.days)
     return monthly_product_sales(*map(warehouse.read, star))

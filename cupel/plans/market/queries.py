@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.plans import flows
 from cupel.plans.market import gold, jobs, reports, silver
 from cupel.quality.scores import outcome_shares
 from cupel.scratch import stage
@@ -116,12 +117,7 @@ def market_abt(spark: SparkSession, source_dir: str) -> DataFrame:
 def market_end_to_end_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The health of all nine market tables after a run from landed answers to gold."""
     warehouse = Warehouse.scratch(spark)
-    jobs.run(
-        warehouse,
-        read_payloads(spark, source_dir, "market_responses"),
-        read_raw_if_exists(spark, source_dir, "crypto_markets"),
-        read_raw_if_exists(spark, source_dir, "global_market"),
-    )
+    flows.market(warehouse, source_dir)
     return jobs.health(warehouse)
 
 

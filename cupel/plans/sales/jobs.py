@@ -1,5 +1,7 @@
 """The sales tables and the jobs that rebuild them. Every job replaces its tables in full."""
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import DataFrame
 
 from cupel.contracts import Contract, rows
@@ -14,16 +16,32 @@ SOURCE = "ventas_raw"
 BRONZE = Table("bronze.ventas_raw")
 CLEANED = Table("silver.ventas_limpias")
 BRANCH_SALES = Table("silver.ventas_sucursal")
-ACCEPTED = silver.CONTRACT.target
-QUARANTINE = Table("silver.quarantine_ventas")
-
 DIM_BRANCH = Table("gold.dim_sucursal", ("sucursal_id",))
 DIM_DATE = Table("gold.dim_fecha_venta", ("fecha",))
 BRANCH_FACT = Table("gold.fact_ventas_sucursal", ("fact_id",))
 
-DIM_PRODUCT = Table("gold.dim_producto", ("producto_id",))
-DIM_TIME = Table("gold.dim_tiempo_venta", ("fecha_id",))
-PRODUCT_FACT = Table("gold.fact_ventas")
+
+class SalesTables(NamedTuple):
+    """Where one feed of sales keeps its validated rows and its product star."""
+
+    accepted: Table
+    quarantine: Table
+    products: Table
+    days: Table
+    facts: Table
+
+    @classmethod
+    def of(cls, feed: str) -> Self:
+        return cls(
+            Table(f"silver.{feed}"),
+            Table(f"silver.quarantine_{feed}"),
+            Table(f"gold.dim_producto_{feed}", ("producto_id",)),
+            Table(f"gold.dim_tiempo_{feed}", ("fecha_id",)),
+            Table(f"gold.fact_{feed}"),
+        )
+
+
+TILL_SALES = SalesTables.of(silver.CONTRACT.dataset)
 
 
 def clean(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -31,7 +49,11 @@ def clean(warehouse: Warehouse, raw: DataFrame) -> None:
 
 
 def validate(
-    warehouse: Warehouse, raw: DataFrame, source: str = SOURCE, contract: Contract = silver.CONTRACT
+    warehouse: Warehouse,
+    raw: DataFrame,
+    source: str = SOURCE,
+    tables: SalesTables = TILL_SALES,
+    contract: Contract = silver.CONTRACT,
 ) -> SplitCounts:
     """Split raw sales into silver and a quarantine that keeps the raw values and all reasons."""
     accepted, quarantined = rows.split(raw, contract)
@@ -41,10 +63,10 @@ def validate(
 
     counts = run_concurrently(
         warehouse.spark,
-        lambda: store(ACCEPTED, accepted.select(*contract.names)),
-        lambda: store(QUARANTINE, quarantined),
+        lambda: store(tables.accepted, accepted.select(*contract.names)),
+        lambda: store(tables.quarantine, quarantined),
     )
-    return SplitCounts(*counts).logged(ACCEPTED.name)
+    return SplitCounts(*counts).logged(tables.accepted.name)
 
 
 def build_branch_star(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -61,15 +83,21 @@ def build_branch_star(warehouse: Warehouse, raw: DataFrame) -> None:
     run_concurrently(warehouse.spark, branches_then_fact, lambda: warehouse.replace(DIM_DATE, days))
 
 
-def build_product_star(warehouse: Warehouse, accepted: DataFrame) -> None:
+def build_product_star(
+    warehouse: Warehouse, accepted: DataFrame, tables: SalesTables = TILL_SALES
+) -> None:
     """Build the product and time dimensions and the fact from stored, accepted sales."""
-    days = observed_calendar(accepted, "fecha", "fecha_id", "anio", "mes", "trimestre", "dia_semana")
 
     def products_then_fact() -> None:
-        warehouse.replace(DIM_PRODUCT, surrogate_dimension(accepted, "producto", "producto_id"))
-        warehouse.replace(PRODUCT_FACT, gold.product_fact(accepted, warehouse.read(DIM_PRODUCT)))
+        warehouse.replace(tables.products, surrogate_dimension(accepted, "producto", "producto_id"))
+        products = warehouse.read(tables.products)
+        warehouse.replace(tables.facts, gold.product_fact(accepted, products))
+
+    def days() -> None:
+        attributes = ("fecha_id", "anio", "mes", "trimestre", "dia_semana")
+        warehouse.replace(tables.days, observed_calendar(accepted, "fecha", *attributes))
 
-    run_concurrently(warehouse.spark, products_then_fact, lambda: warehouse.replace(DIM_TIME, days))
+    run_concurrently(warehouse.spark, products_then_fact, days)
 
 
 def run(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -77,4 +105,4 @@ def run(warehouse: Warehouse, raw: DataFrame) -> None:
     clean(warehouse, raw)
     build_branch_star(warehouse, raw)
     validate(warehouse, raw)
-    build_product_star(warehouse, warehouse.read(ACCEPTED))
+    build_product_star(warehouse, warehouse.read(TILL_SALES.accepted))

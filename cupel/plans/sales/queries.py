@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cupel.contracts.rows import read_fields
 from cupel.plans.sales import gold, jobs, reports, silver
+from cupel.plans.sales.jobs import TILL_SALES
 from cupel.scratch import stage
 from cupel.sources.raw import read_raw
 from cupel.warehouse import Warehouse
@@ -21,8 +22,8 @@ def ventas_contract_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every sale as the contract reads it, accepted or quarantined with all its reasons."""
     warehouse = Warehouse.scratch(spark)
     jobs.validate(warehouse, read_raw(spark, source_dir, "ventas_raw"))
-    accepted = warehouse.read(jobs.ACCEPTED).withColumn("status", F.lit("accepted"))
-    quarantined = read_fields(warehouse.read(jobs.QUARANTINE), silver.CONTRACT.columns)
+    accepted = warehouse.read(TILL_SALES.accepted).withColumn("status", F.lit("accepted"))
+    quarantined = read_fields(warehouse.read(TILL_SALES.quarantine), silver.CONTRACT.columns)
     both = accepted.unionByName(
         quarantined.withColumn("status", F.lit("quarantined")), allowMissingColumns=True
     )
@@ -56,9 +57,9 @@ def ventas_product_star(spark: SparkSession, source_dir: str) -> DataFrame:
     accepted = silver.accepted_sales(read_raw(spark, source_dir, "ventas_raw"))
     jobs.build_product_star(warehouse, stage(accepted.drop("cliente_email")))
     return (
-        warehouse.read(jobs.PRODUCT_FACT)
-        .join(warehouse.read(jobs.DIM_PRODUCT), "producto_id")
-        .join(warehouse.read(jobs.DIM_TIME), "fecha_id")
+        warehouse.read(TILL_SALES.facts)
+        .join(warehouse.read(TILL_SALES.products), "producto_id")
+        .join(warehouse.read(TILL_SALES.days), "fecha_id")
         .select(
             "venta_id",
             "cliente_id",

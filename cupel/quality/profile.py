@@ -150,7 +150,7 @@ def trust_score(rows: DataFrame) -> DataFrame:
         F.sum("blanks").alias("null_cells"),
         F.sum(F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows"),
         F.lit(",".join(key) or None).cast("string").alias("business_key"),
-        F.sum(F.col("rows") - 1).alias("duplicate_keys"),
+        sum_if(F.lit(bool(key)), F.col("rows") - 1).alias("duplicate_keys"),
     ).fillna(0)
     flaws = (
         NULL_WEIGHT * F.col("null_cells") / len(names)

@@ -94,11 +94,15 @@ def _check_header(header: Sequence[str], shape: Shape) -> None:
         raise Refused("new_columns", ",".join(extra))
 
 
+def _column_name(written: str) -> str:
+    return written.strip(" ").replace(" ", "_")
+
+
 def _column_names(header: Iterable[str]) -> list[str]:
-    """Trim, turn inner spaces into underscores, and number a name that comes again."""
+    """Normalise the names, and number one that comes again."""
     names: dict[str, None] = {}
     for written in header:
-        name = base = written.strip(" ").replace(" ", "_")
+        name = base = _column_name(written)
         repeat = 0
         while name in names:
             repeat += 1
@@ -108,7 +112,7 @@ def _column_names(header: Iterable[str]) -> list[str]:
 
 
 def _text(content: bytes, shape: Shape) -> str:
-    return content.decode(shape.encoding).removeprefix("﻿")
+    return content.decode(shape.encoding).removeprefix("\N{BYTE ORDER MARK}")
 
 
 def _csv_rows(text: str, shape: Shape, strict: bool) -> Iterable[list[str]]:
@@ -147,6 +151,7 @@ def _parse_json(text: str, shape: Shape) -> tuple[list[str], Records]:
         objects = document.get("data") if isinstance(document, dict) else document
     if not isinstance(objects, list) or not all(isinstance(item, dict) for item in objects):
         raise ValueError("expected a list of objects")
+    objects = [{_column_name(key): value for key, value in item.items()} for item in objects]
     header = list(dict.fromkeys(key for item in objects for key in item))
     records = [[_as_text(item.get(key)) for key in header] for item in objects]
     return list(map(_as_text, header)), records

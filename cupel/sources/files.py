@@ -5,6 +5,7 @@ A landed file is a row `(file_id, file_name, ds, content)`; files are the unit o
 
 from collections.abc import Iterator
 from datetime import date
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cupel.functions.columns import or_else
 from cupel.sources import decoders
+from cupel.sources.literals import literal_table
 
 # The decoders travel with the task, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(decoders)
@@ -39,23 +42,32 @@ LOOKUP_CSV = {
 def read_landing_folder(
     spark: SparkSession, folder: str, ds: date | None = None, pattern: str = "*"
 ) -> DataFrame:
-    """List the non-empty files of a folder whose names match `pattern`; none is moved or changed.
+    """List the files of a folder whose names match `pattern`; none is moved or changed.
 
     The landing day is `ds` if given, else that of a `ds=yyyy-MM-dd` folder on the file's path,
     else the day the file was written. `file_id` is that time, so it rises in order of arrival.
+    Spark does not say when an empty file was written; its id is 0 and its day may be null.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern)
-    files = reader.option("recursiveFileLookup", "true").load(folder)
+    listed = reader.option("recursiveFileLookup", "true").load(folder)
+    files = listed.unionByName(_empty_files(listed), allowMissingColumns=True)
     folder_day = F.regexp_extract("path", r"/ds=(\d{4}-\d\d-\d\d)/", 1).try_cast("date")
     written_day = F.date_from_unix_date((F.unix_seconds("modificationTime") / 86400).cast("int"))
     return files.select(
-        F.unix_micros("modificationTime").alias("file_id"),
+        or_else(F.unix_micros("modificationTime"), 0).alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.coalesce(F.lit(ds), folder_day, written_day).alias("ds"),
-        "content",
+        or_else("content", b"").alias("content"),
     )
 
 
+def _empty_files(listed: DataFrame) -> DataFrame:
+    """The paths that Spark has listed but yields no row for. They must reach the quarantine too."""
+    paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in listed.inputFiles()]
+    listing = literal_table(listed.sparkSession, paths, "path string")
+    return listing.join(listed.select("path"), "path", "left_anti")
+
+
 def with_hash(files: DataFrame) -> DataFrame:
     return files.withColumn("file_hash", F.sha2("content", 256))
 

@@ -15,7 +15,7 @@ from cupel.session import run_concurrently
 from cupel.sources.decoders import Shape
 from cupel.sources.files import FILE_IDENTITY, decode_files, with_hash
 from cupel.warehouse import Table, Warehouse, insert_new, replace_matching, with_lineage
-from cupel.warehouse.merges import in_partitions_of
+from cupel.warehouse.merges import in_partitions_of, match_keys
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ class Landing:
         files = with_hash(self._own_files(files))
         earlier = warehouse.read_if_exists(self.ledger)
         if earlier is not None:
-            files = files.join(earlier, list(FILE_IDENTITY), "left_anti")
+            files = match_keys(files, earlier, FILE_IDENTITY, "left_anti")
         decoded = stage(decode_files(files, self._shape())).withColumn(
             "contract_version", F.lit(self.contract and self.contract.version).cast("string")
         )

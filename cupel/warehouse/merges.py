@@ -29,7 +29,7 @@ def in_partitions_of(rows: DataFrame, columns: Sequence[str]) -> Column:
     return label.isin([row[0] for row in touched])
 
 
-def _match(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def match_keys(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Semi- or anti-join in which null keys equal each other."""
     keys = others.select(*[F.col(name).alias(f"_other_{name}") for name in on]).distinct()
     equal = all_of(F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in on)
@@ -46,7 +46,7 @@ def insert_new(
     if warehouse.has_rows(table):
         rows = checkpoint(rows)
         stored = warehouse.read(table).where(in_partitions_of(rows, table.partition_by))
-        rows = _match(rows, stored, on or table.key, "left_anti")
+        rows = match_keys(rows, stored, on or table.key, "left_anti")
     return warehouse.append(table, rows)
 
 
@@ -99,12 +99,12 @@ def replace_matching(
     rows = checkpoint(rows)
     stored = warehouse.read(table)
     searched = stored if within is None else stored.where(within)
-    stale = _match(searched, rows, on, "left_semi").select(*table.partition_by)
+    stale = match_keys(searched, rows, on, "left_semi").select(*table.partition_by)
     stale_partitions = checkpoint(stale.distinct())
     if stale_partitions.isEmpty():
         warehouse.append(table, rows)
         return
-    touched = stale_partitions.unionByName(rows.select(*table.partition_by))
-    nearby = stored.where(in_partitions_of(touched, table.partition_by))
-    kept = _match(nearby, rows, on, "left_anti")
-    warehouse.replace_partitions(table, rows.unionByName(kept, allowMissingColumns=True))
+    old_and_new = stale_partitions.unionByName(rows.select(*table.partition_by))
+    touched = in_partitions_of(old_and_new, table.partition_by)
+    kept = match_keys(stored.where(touched), rows, on, "left_anti")
+    warehouse.replace_partitions(table, rows.unionByName(kept, allowMissingColumns=True), touched)
