@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import named
-from cupel.operators.ordered import RANGE, cut_into_ranges, scan_in_order, sum_before
+from cupel.operators.ordered import RANGE, cut_into_ranges
+from cupel.scratch import stage
 
 QUARTILES = {"p25": 0.25, "p75": 0.75}
 # Values further than this many interquartile ranges outside the quartiles are outliers.
@@ -26,27 +27,39 @@ def exact_percentiles(
     """One row per key of `value_counts`, with a column for each named fraction.
 
     The percentile p of n values lies at position p * (n - 1), interpolated between neighbours.
-    Spark's own `percentile` holds all of a group's values in one task; here every value learns
-    its position from a running count, and only those at a wanted position contribute.
+    Spark's own `percentile` holds all of a group's values in one task. Here the sizes of the
+    ranges tell which of them hold a wanted position, and only those are sorted.
     """
-    ranked = scan_in_order(counts, keys, ["value"], RANGE, first=sum_before("copies"))
-    group = F.struct(*keys).alias("_group")
-    sizes = counts.groupBy(group).agg(F.sum("copies").alias("n"))
+    positions = {name: (F.col("n") - 1) * fraction for name, fraction in fractions.items()}
+    sliced = counts.withColumn("_slice", F.struct(*keys, RANGE))
+
+    group = Window.partitionBy(*[F.col("_slice")[key] for key in keys])
+    slices = sliced.groupBy("_slice").agg(F.sum("copies").alias("size"))
+    placed = slices.withColumns(
+        {
+            "n": F.sum("size").over(group),
+            "start": F.sum("size").over(group.orderBy(F.col("_slice")[RANGE])) - F.col("size"),
+        }
+    )
+    wanted = F.exists(
+        F.array(*positions.values()),
+        lambda position: position.between(F.col("start") - 1, F.col("start") + F.col("size")),
+    )
+    end = F.col("start") + F.sum("copies").over(Window.partitionBy("_slice").orderBy("value"))
 
     def value_at(position: Column) -> Column:
-        covers = (F.col("first") <= position) & (position < F.col("first") + F.col("copies"))
+        covers = (F.col("end") - F.col("copies") <= position) & (position < F.col("end"))
         return F.max(F.when(covers, F.col("value")))
 
-    def percentile(fraction: float) -> Column:
-        position = (F.col("n") - 1) * fraction
+    def interpolated(position: Column) -> Column:
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return below + (above - below) * (position - F.floor(position))
 
     return (
-        ranked.select("*", group)
-        .join(sizes, "_group")
+        sliced.join(stage(placed.where(wanted)), "_slice")
+        .withColumn("end", end)
         .groupBy(*keys, "n")
-        .agg(*named({name: percentile(fraction) for name, fraction in fractions.items()}))
+        .agg(*named({name: interpolated(position) for name, position in positions.items()}))
         .drop("n")
     )
 

@@ -35,6 +35,10 @@ class StoragePath:
         finally:
             stream.close()
 
+    def move_to(self, destination: "StoragePath") -> None:
+        if not self._files.rename(self._path, destination._path):
+            raise OSError(f"cannot move {self._path.toString()}")
+
     def create_temporary_folder(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self.exists():

@@ -9,6 +9,7 @@ from cupel.plans.sales import silver as sales
 from cupel.quality import integrity
 from cupel.scratch import stage
 from cupel.warehouse import Table, Warehouse, replace_matching, upsert
+from cupel.warehouse.merges import match_keys
 
 HISTORY = dimensions.CONTRACT.history
 CUSTOMER = list(HISTORY.business_key)
@@ -34,7 +35,7 @@ def log_changes(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     log = warehouse.read(CHANGE_LOG)
     if first_batch:
         return log
-    return log.join(batch.select(*CUSTOMER).distinct(), CUSTOMER, "left_semi")
+    return match_keys(log, batch, CUSTOMER, "left_semi")
 
 
 def merge_versions(warehouse: Warehouse, log: DataFrame) -> None:

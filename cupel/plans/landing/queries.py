@@ -6,7 +6,7 @@ from cupel.plans.landing import jobs, reports
 from cupel.plans.landing.jobs import ANY_FILES, LANDED_SALES, SALES_FILES
 from cupel.plans.sales.reports import monthly_product_sales
 from cupel.sources.landing import Landing
-from cupel.sources.raw import read_raw
+from cupel.sources.raw import read_payloads
 from cupel.warehouse import Warehouse
 
 SALE_COLUMNS = ("venta_id", "producto", "precio", "cantidad", "fecha", "cliente_email")
@@ -14,7 +14,7 @@ SALE_COLUMNS = ("venta_id", "producto", "precio", "cantidad", "fecha", "cliente_
 
 def _load(spark: SparkSession, source_dir: str, landing: Landing) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    landing.load(warehouse, read_raw(spark, source_dir, "landing_files"))
+    landing.load(warehouse, read_payloads(spark, source_dir, "landing_files"))
     return warehouse
 
 
@@ -55,6 +55,6 @@ def landing_contract_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 def landing_to_gold_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales by product, from the star that a run over the landed files has written."""
     warehouse = Warehouse.scratch(spark)
-    jobs.run(warehouse, read_raw(spark, source_dir, "landing_files"))
+    jobs.run(warehouse, read_payloads(spark, source_dir, "landing_files"))
     star = (LANDED_SALES.facts, LANDED_SALES.products, LANDED_SALES.days)
     return monthly_product_sales(*map(warehouse.read, star))

@@ -60,21 +60,13 @@ def checked_answers(responses: DataFrame, contract: Contract = CONTRACT) -> Data
 
 def coin_rows(answers: DataFrame, contract: Contract = CONTRACT) -> DataFrame:
     """One row per coin of the answers that passed, with the contract's columns and raw text."""
-
-    def value(name: str, data_type: str) -> Column:
-        text = F.try_element_at("coin", F.lit(name))
-        return (read_double(text) if data_type == "double" else text).alias(name)
-
+    texts = {name: F.try_element_at("coin", F.lit(name)) for name in contract.names}
+    numbers = [field.name for field in contract.columns if field.type == "double"]
     return (
         answers.where(F.col("cause").isNull())
         .select("response_id", *_clocks(), F.posexplode("coins").alias("position", "coin"))
-        .select(
-            "response_id",
-            "position",
-            *[value(field.name, field.type) for field in contract.columns],
-            "ingested_at",
-            "snapshot_ts",
-        )
+        .select("response_id", "position", *named(texts), "ingested_at", "snapshot_ts")
+        .withColumns({name: read_double(name) for name in numbers})
     )
 
 

@@ -8,7 +8,7 @@ from cupel.functions.payloads import read_json
 from cupel.operators.ranking import first_per_key
 from cupel.operators.reshape import with_parsed
 from cupel.operators.spatial import points_in_polygons
-from cupel.scratch import checkpoint
+from cupel.scratch import checkpoint, stage
 
 POSITION = ["latitude", "longitude"]
 
@@ -30,7 +30,7 @@ def _containing_outlines(points: DataFrame, barrios: DataFrame) -> DataFrame:
 def assignments(snapshots: DataFrame, barrios: DataFrame) -> DataFrame:
     """Each station point with every outline that contains it, or once with none."""
     points = checkpoint(station_points(snapshots))
-    placed = points.join(_containing_outlines(points, barrios), POSITION, "left")
+    placed = points.join(stage(_containing_outlines(points, barrios)), POSITION, "left")
     return placed.select(*points.columns, "barrio_id", "barrio", "comuna")
 
 

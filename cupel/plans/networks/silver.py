@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from cupel.contracts import Contract, bundled_contract
 from cupel.contracts.tables import evaluate, kept_rows, select_source
 from cupel.plans.networks.neighbourhoods import position_lookup
-from cupel.scratch import checkpoint
+from cupel.scratch import checkpoint, stage
 
 SNAPSHOTS = bundled_contract("station_snapshots")
 NETWORKS = bundled_contract("networks")
@@ -22,5 +22,5 @@ def rows_of(contract: Contract, source: DataFrame) -> DataFrame:
 
 def stations_with_neighbourhoods(snapshots: DataFrame, barrios: DataFrame) -> DataFrame:
     closing_polls = checkpoint(select_source(STATIONS, snapshots))
-    lookups = {POSITION_LOOKUP: position_lookup(closing_polls, barrios)}
+    lookups = {POSITION_LOOKUP: stage(position_lookup(closing_polls, barrios))}
     return kept_rows(STATIONS, evaluate(STATIONS, closing_polls, lookups))

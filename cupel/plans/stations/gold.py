@@ -18,6 +18,8 @@ from cupel.operators.ranking import first_per_key
 LEVELS = Bands({"Sin bicis": 0.34, "A medias": 0.67}, "Con bicis")
 # A station whose mean occupancy lies outside this range needs bikes moved.
 BALANCED_OCCUPANCY = (Decimal("0.4"), Decimal("0.6"))
+# The optional columns that the usage table needs in its readings.
+USAGE_EXTRAS = ("address", "slots", "is_virtual")
 
 
 def network_precedence() -> list[Column]:
@@ -97,7 +99,7 @@ def usage_table(readings: DataFrame) -> DataFrame:
     """One wide row per station: its latest description, its usage, and a redistribution flag."""
     occupancy, measured = F.sum("occupancy_rate"), F.count("occupancy_rate")
     low, high = (measured * F.lit(limit) for limit in BALANCED_OCCUPANCY)
-    description = F.struct("station_name", "address", "slots", "is_virtual")
+    description = F.struct("station_name", *USAGE_EXTRAS)
     usage = readings.groupBy("station_id").agg(
         F.max_by(description, "snapshot_at").alias("latest"),
         F.count("*").alias("snapshots"),

@@ -13,8 +13,8 @@ def _snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_payloads(spark, source_dir, "station_snapshots")
 
 
-def _status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver.station_status(_snapshots(spark, source_dir))
+def _readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return silver.first_readings(_snapshots(spark, source_dir))
 
 
 def station_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def station_status_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def station_dimension_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each station as last seen, with its network's name and its first and last sighting."""
     warehouse = Warehouse.scratch(spark)
-    jobs.merge_dimensions(warehouse, stage(_status(spark, source_dir)))
+    jobs.merge_dimensions(warehouse, stage(_readings(spark, source_dir)))
     stations = warehouse.read(jobs.DIM_STATION)
     names = warehouse.read(jobs.DIM_NETWORK).select("network_id", "network_name")
     return stations.join(names, "network_id").select(
@@ -65,26 +65,27 @@ def station_network_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def station_hour_of_day_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
     """How each network's occupancy moves over the day, and its worst hour."""
-    return reports.hour_of_day_pattern(gold.hourly_fact(_status(spark, source_dir)))
+    return reports.hour_of_day_pattern(gold.hourly_fact(_readings(spark, source_dir)))
 
 
 def station_critical_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each network's ten stations most often empty and ten most often full."""
-    status = stage(_status(spark, source_dir))
+    status = stage(_readings(spark, source_dir))
     return reports.critical_ranking(gold.hourly_fact(status), gold.station_dimension(status))
 
 
 def station_city_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cities by mean occupancy and number of stations."""
-    status = stage(_status(spark, source_dir))
+    status = stage(_readings(spark, source_dir))
     return reports.city_comparison(gold.hourly_fact(status), gold.network_dimension(status))
 
 
 def station_empty_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where and when bikes run out: stations by hour of the day."""
-    return reports.empty_heatmap(gold.hourly_fact(_status(spark, source_dir)))
+    return reports.empty_heatmap(gold.hourly_fact(_readings(spark, source_dir)))
 
 
 def station_usage_abt(spark: SparkSession, source_dir: str) -> DataFrame:
     """One wide row per station with its description, usage and a flag for redistribution."""
-    return gold.usage_table(silver.first_readings(_snapshots(spark, source_dir)))
+    readings = silver.first_readings(_snapshots(spark, source_dir), gold.USAGE_EXTRAS)
+    return gold.usage_table(readings)

@@ -7,6 +7,7 @@ from cupel.functions.aggregates import rounded_mean_percent
 from cupel.functions.columns import or_else
 from cupel.functions.numbers import percent, rounded_quotient
 from cupel.operators.ranking import top_per_group
+from cupel.scratch import stage
 from cupel.plans.stations.gold import LEVELS
 
 # A ranking over fewer hours than this says little about a network.
@@ -71,7 +72,7 @@ def city_comparison(hourly: DataFrame, networks: DataFrame) -> DataFrame:
         F.sum("avg_occupancy").alias("occupancy"), F.count("avg_occupancy").alias("hours")
     )
     return (
-        stations.join(networks.select("network_id", "city"), "network_id")
+        stations.join(stage(networks.select("network_id", "city")), "network_id")
         .groupBy("city")
         .agg(
             F.count_distinct("network_id").alias("networks"),

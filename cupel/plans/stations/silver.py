@@ -1,5 +1,7 @@
 """Typed, valid readings of operating stations."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +11,14 @@ from cupel.functions.payloads import read_json
 from cupel.operators.ranking import first_per_key
 from cupel.operators.reshape import with_parsed
 
-PAYLOAD_SCHEMA = """
-    name string, latitude string, longitude string, free_bikes string, empty_slots string,
-    extra struct<
-        ebikes string, has_ebikes string, renting string, online string,
-        address string, slots string, virtual string
-    >
-"""
+# Optional columns, each with its member of the payload's `extra` object and how that is read.
+EXTRAS = {
+    "ebikes": ("ebikes", read_integer),
+    "has_ebikes": ("has_ebikes", read_boolean),
+    "address": ("address", F.col),
+    "slots": ("slots", read_integer),
+    "is_virtual": ("virtual", read_boolean),
+}
 STATUS_COLUMNS = (
     "station_id",
     "snapshot_at",
@@ -54,9 +57,18 @@ def _is_valid() -> Column:
     )
 
 
-def valid_readings(bronze: DataFrame) -> DataFrame:
-    """Every valid reading, repeats included. Works on a stream as well."""
-    parsed = bronze.withColumn("payload", read_json("station_payload", PAYLOAD_SCHEMA))
+def valid_readings(bronze: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
+    """Every valid reading, repeats included, with the named `EXTRAS`. Works on a stream as well.
+
+    Parsing is most of what this table costs, so members that nobody asked for are skipped.
+    """
+    wanted = {name: EXTRAS[name] for name in extras}
+    members = ["renting", "online", *(member for member, _ in wanted.values())]
+    schema = f"""
+        name string, latitude string, longitude string, free_bikes string, empty_slots string,
+        extra struct<{", ".join(f"{member} string" for member in members)}>
+    """
+    parsed = bronze.withColumn("payload", read_json("station_payload", schema))
     typed = with_parsed(
         parsed,
         {
@@ -68,15 +80,12 @@ def valid_readings(bronze: DataFrame) -> DataFrame:
             "extra": F.col("payload.extra"),
         },
     )
-    details = {
-        "snapshot_at": F.col("ingested_at"),
-        "ebikes": read_integer("extra.ebikes"),
-        "has_ebikes": read_boolean("extra.has_ebikes"),
-        "address": F.col("extra.address"),
-        "slots": read_integer("extra.slots"),
-        "is_virtual": read_boolean("extra.virtual"),
-    }
-    return typed.where(_is_valid()).withColumns(details).drop("station_payload", "payload", "extra")
+    return (
+        typed.where(_is_valid())
+        .withColumns({name: read(f"extra.{member}") for name, (member, read) in wanted.items()})
+        .withColumnRenamed("ingested_at", "snapshot_at")
+        .drop("station_payload", "payload", "extra")
+    )
 
 
 def with_occupancy(readings: DataFrame) -> DataFrame:
@@ -93,14 +102,16 @@ def with_occupancy(readings: DataFrame) -> DataFrame:
     )
 
 
-def first_readings(bronze: DataFrame) -> DataFrame:
-    """The first valid reading of each station and poll, with all that was read from it."""
-    key = ["station_id", "snapshot_at"]
-    return with_occupancy(first_per_key(valid_readings(bronze), key, arrival_order(bronze)))
+def first_readings(bronze: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
+    """The first valid reading of each station and poll, with its occupancy."""
+    readings = valid_readings(bronze, extras)
+    first = first_per_key(readings, ["snapshot_at", "station_id"], arrival_order(bronze))
+    return with_occupancy(first)
 
 
 def station_status(bronze: DataFrame) -> DataFrame:
-    return first_readings(bronze).select(*STATUS_COLUMNS)
+    """The first readings with the columns that silver stores."""
+    return first_readings(bronze, ["ebikes", "has_ebikes"]).select(*STATUS_COLUMNS)
 
 
 def latest_readings(bronze: DataFrame) -> DataFrame:

@@ -1,17 +1,27 @@
 """Digests of groups of rows that do not depend on row order, to compare reruns and copies."""
 
 import hashlib
+import math
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cupel.functions.columns import or_else, quoted
+from cupel.operators.ordered import RANGE, cut_into_ranges, scan_in_order, sum_before
+from cupel.quality import resumable_hash
+from cupel.scratch import checkpoint, stage
+from cupel.sources.scans import greatest_value
 
+# The helper travels with the task, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(resumable_hash)
+
+LINES_PER_TASK = 20_000_000
 # Identical lines are fed to the hash at most this many at a time.
 COPIES_PER_UPDATE = 4096
 
@@ -30,23 +40,65 @@ def checksums(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def fingerprints(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
-    """Per group, the first 8 hex digits of the SHA-256 of a header and the sorted lines."""
-    header = ",".join(columns).encode()
-    lines = rows.groupBy(group, _line(columns).alias("line")).count()
-    schema = lines.select(group, F.col("count").alias("row_count"), F.col("line").alias("fingerprint")).schema
+def fingerprints(
+    rows: DataFrame, group: str, columns: Sequence[str], lines_per_task: int = LINES_PER_TASK
+) -> DataFrame:
+    """Per group, the first 8 hex digits of the SHA-256 of a header and the sorted lines.
+
+    A SHA-256 has to take its text in order. Groups are hashed side by side, but one with more than
+    `lines_per_task` lines is sorted across the cluster and then hashed in turns, each task picking
+    up the state that the last one left. Where any digest will do, `checksums` is much faster.
+    """
+    lines = rows.groupBy(group, _line(columns).alias("text")).agg(F.count("*").alias("copies"))
+    largest = greatest_value(rows.groupBy(group).count(), "count") or 0
+    turns = [lines]
+    if largest > lines_per_task:
+        ranged = cut_into_ranges(lines, [group, "text"])
+        placed = scan_in_order(ranged, [group], ["text"], RANGE, before=sum_before("copies"))
+        turn = F.floor(F.col("before") / lines_per_task).alias("turn")
+        staged = stage(placed.select(*lines.columns, turn), partition_by=["turn"])
+        numbers = range(math.ceil(largest / lines_per_task))
+        turns = [staged.where(F.col("turn") == number).drop("turn") for number in numbers]
+
+    header, hashed = ",".join(columns).encode(), None
+    for due in turns:
+        due = due.withColumn("state", F.lit(None).cast("binary"))
+        if hashed is not None:
+            due = due.union(checkpoint(hashed))
+        hashed = _continue_hashes(due, group, header, resumable=len(turns) > 1)
+    return hashed.select(
+        group,
+        F.col("copies").alias("row_count"),
+        F.upper(F.col("text").substr(1, 8)).alias("fingerprint"),
+    )
+
+
+def _continue_hashes(due: DataFrame, group: str, header: bytes, resumable: bool) -> DataFrame:
+    """Reduce each group to one row: its digest so far as `text`, its lines, and the hash `state`.
+
+    Such a row may be fed back in with further lines, which then continue from it.
+    """
+    schema = due.schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        results = []
-        for key, members in groupby(counted, itemgetter(0)):
-            state, total = hashlib.sha256(header), 0
-            for _, line, copies in members:
-                total += copies
-                for done in range(0, copies, COPIES_PER_UPDATE):
-                    state.update(f"\n{line}".encode() * min(copies - done, COPIES_PER_UPDATE))
-            results.append(dict(zip(schema.names, (key, total, state.hexdigest()[:8].upper()))))
-        yield from pa.Table.from_pylist(results, arrow_schema).to_batches()
-
-    return lines.repartition(group).sortWithinPartitions(group, "line").mapInArrow(digest, schema)
+    def fold(key: object, members: Iterator[tuple]) -> dict:
+        digest = resumable_hash.Sha256() if resumable else hashlib.sha256()
+        digest.update(header)
+        total = 0
+        for _, text, copies, state in members:
+            total += copies
+            if state is not None:
+                digest = resumable_hash.Sha256(state)
+                continue
+            for done in range(0, copies, COPIES_PER_UPDATE):
+                digest.update(f"\n{text}".encode() * min(copies - done, COPIES_PER_UPDATE))
+        values = (key, digest.hexdigest(), total, digest.state if resumable else None)
+        return dict(zip(schema.names, values, strict=True))
+
+    def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        folded = [fold(*own) for own in groupby(members, itemgetter(0))]
+        yield from pa.Table.from_pylist(folded, arrow_schema).to_batches()
+
+    in_order = due.repartition(group).sortWithinPartitions(group, F.isnull("state"), "text")
+    return in_order.mapInArrow(fold_partition, schema)

@@ -14,6 +14,7 @@ from cupel.functions.numbers import finite
 from cupel.functions.text import trim_to_null
 from cupel.operators.percentiles import exact_percentiles, outlier_fences, value_counts
 from cupel.operators.reshape import as_text, long_form
+from cupel.scratch import checkpoint
 from cupel.sources.literals import literal_table
 
 # The share of all rows that must read as dates, or as numbers, to give a column that role.
@@ -75,7 +76,7 @@ def column_report(rows: DataFrame) -> DataFrame:
     )
     role = _role(F.try_divide("numbers", "rows"), F.try_divide("dates", "rows"))
     present, unique_ratio = F.col("rows") - F.col("nulls"), F.try_divide("distinct_values", "rows")
-    readable = first_match([(role == "numeric", F.col("numbers")), (role == "date_like", F.col("dates"))])
+    readable = F.when(role == "numeric", F.col("numbers")).when(role == "date_like", F.col("dates"))
     return (
         _per_column(rows, figures)
         .fillna(0)
@@ -97,9 +98,10 @@ def column_report(rows: DataFrame) -> DataFrame:
 
 def sampled_roles(rows: DataFrame, size: int = 2000, seed: int = 42) -> DataFrame:
     """Infer each column's role from a uniform sample of exactly `size` rows, or all if fewer."""
-    sample = rows.withColumn("_draw", F.rand(seed)).orderBy("_draw").limit(size).drop("_draw")
+    # Cut off right at the limit, this is a top-k per task; with more on top it can become a sort.
+    lowest_draws = checkpoint(rows.withColumn("_draw", F.rand(seed)).orderBy("_draw").limit(size))
     shares = (
-        _read_values(long_form(_trimmed_text(sample)))
+        _read_values(long_form(_trimmed_text(lowest_draws.drop("_draw"))))
         .groupBy("column_name")
         .agg(
             F.count("*").alias("sample_rows"),

@@ -4,6 +4,7 @@ Everything here lives under the shared folder named by `spark.checkpoint.dir`.
 """
 
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,14 +40,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once and keep them as Parquet.
 
     Unlike a checkpoint, later steps read only the columns they need, and Spark knows the true
-    size: a join broadcasts staged rows if they are under the broadcast threshold and shuffles
-    them otherwise.
+    size. That also makes it the way to prepare the small side of a join with a hot key: under the
+    broadcast threshold it is broadcast, and over it both sides are plain shuffles, which is the
+    only shape in which adaptive execution splits a skewed partition.
     """
     spark = rows.sparkSession
     location = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(location)
+    rows.write.partitionBy(*partition_by).parquet(location)
     return spark.read.schema(rows.schema).parquet(location)

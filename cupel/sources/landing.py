@@ -117,7 +117,7 @@ class Landing:
     ) -> None:
         days = None
         if earlier is not None:
-            rivals = earlier.join(verdicts.select("file_hash").distinct(), "file_hash", "left_semi")
+            rivals = match_keys(earlier, verdicts, ["file_hash"], "left_semi")
             verdicts = verdicts.unionByName(rivals.select(*verdicts.columns))
             days = in_partitions_of(verdicts, ["ds"])
         winners = loaded_files(verdicts).select(*FILE_IDENTITY)

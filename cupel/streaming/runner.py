@@ -1,17 +1,20 @@
 """Starting a stream into a warehouse, and replaying a stored table as a stream."""
 
 from collections.abc import Callable
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from cupel.functions.columns import holds
+from cupel.paths import StoragePath
 from cupel.scratch import scratch_folder
 from cupel.warehouse import Table, Warehouse
 
 # The partition column of tables that a stream appends to.
 BATCH = "batch_id"
+SMALLEST_FILE_ROWS = 5000
 
 
 def start(
@@ -39,25 +42,46 @@ def start(
 
 def append_once(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> int:
     """Append a batch as a partition of its own, so that replaying it doubles nothing."""
-    return warehouse.replace_partitions(table, rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")))
+    stamped = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    return warehouse.replace_partitions(table, stamped)
+
+
+def watch(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The stream of the Parquet files that appear in `folder` or below it."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
 
 
 def replay(
-    rows: DataFrame, arrival: str, consume: Callable[[DataFrame], StreamingQuery], batches: int = 3
+    rows: DataFrame,
+    schema: StructType | str,
+    arrival: str,
+    consume: Callable[[DataFrame], StreamingQuery],
+    batches: int = 3,
 ) -> None:
     """Send a stored table through a streaming job, to backfill it with the code that runs live.
 
-    The rows are delivered unchanged, in batches of about equal size, in order of their non-null
-    `arrival` column. `consume` is started anew for each, as a scheduler would.
+    The rows are delivered unchanged, in batches of about equal size, in order of their `arrival`
+    column. `consume` is started anew for each, as a scheduler would do.
     """
     spark = rows.sparkSession
+    folder = scratch_folder(spark, "replay")
+    fractions = [step / batches for step in range(1, batches)] or [1.0]
+    count, cuts = rows.agg(F.count("*"), F.percentile_approx(arrival, fractions, 100)).first()
+    borders = [F.lit(str(cut)).cast(rows.schema[arrival].dataType) for cut in cuts or []]
+    delivery = sum((holds(F.col(arrival) > border).cast("int") for border in borders), F.lit(0))
+    # A task reads a file, so every delivery gets enough files to occupy all cores.
+    rows_per_file = count // (batches * spark.sparkContext.defaultParallelism)
+    (
+        rows.withColumn("delivery", delivery)
+        .write.option("maxRecordsPerFile", max(rows_per_file, SMALLEST_FILE_ROWS))
+        .partitionBy("delivery")
+        .parquet(f"{folder}/waiting")
+    )
     inbox = scratch_folder(spark, "inbox")
-    fractions = [step / batches for step in range(batches)]
-    cuts = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or []
-    arrival_type = rows.schema[arrival].dataType
-    borders = [F.lit(str(cut)).cast(arrival_type) for cut in sorted(set(cuts))[1:]]
-    for low, high in pairwise([None, *borders, None]):
-        delivery = rows if low is None else rows.where(F.col(arrival) >= low)
-        delivery = delivery if high is None else delivery.where(F.col(arrival) < high)
-        delivery.write.mode("append").parquet(inbox)
-        consume(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+    if count == 0:
+        rows.write.parquet(f"{inbox}/0")
+    for number in range(batches):
+        waiting = StoragePath(spark, f"{folder}/waiting/delivery={number}")
+        if waiting.exists():
+            waiting.move_to(StoragePath(spark, f"{inbox}/{number}"))
+        consume(watch(spark, inbox, schema)).awaitTermination()

@@ -87,7 +87,8 @@ def test_the_clock_and_thresholds_are_parameters(spark, small_dir):
     assert_rows(chosen.drop("score"), [("uniqueness", 50.0, "PASS"), ("freshness", 24.0, "WARN")])
 
 
-def test_fingerprints_of_a_hot_group_with_many_copies(spark):
+@pytest.mark.parametrize("lines_per_task", [fingerprint.LINES_PER_TASK, 1400])
+def test_fingerprints_of_a_hot_group_with_many_copies(spark, lines_per_task):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     groups = {
@@ -102,7 +103,7 @@ def test_fingerprints_of_a_hot_group_with_many_copies(spark):
     for name, own in groups.items():
         text = "\n".join(["a,b", *sorted(f"{a}|{b}" for a, b in own)])
         expected.append((name, len(own), hashlib.sha256(text.encode()).hexdigest()[:8].upper()))
-    assert_rows(fingerprint.fingerprints(rows, "g", ["a", "b"]), expected)
+    assert_rows(fingerprint.fingerprints(rows, "g", ["a", "b"], lines_per_task), expected)
 
 
 def test_checksums_ignore_order_but_not_copies(spark):

@@ -1,5 +1,6 @@
 """Streams under restarts, replayed batches and late data."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -90,6 +91,7 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark, warehouse):
         batches.append(sorted(row.id for row in batch.collect()))
 
     rows = spark.range(100).repartition(5)
-    runner.replay(rows, "id", lambda stream: runner.start(warehouse, "note", stream, note), batches=4)
+    consume = partial(runner.start, warehouse, "note", handle=note)
+    runner.replay(rows, "id bigint", "id", consume, batches=4)
     assert len(batches) == 4 and sum(batches, []) == list(range(100))
     assert (Path(warehouse.root) / "progress" / "note" / "commits" / "3").exists()
