@@ -32,8 +32,8 @@ def deviation(value: ColumnOrName) -> Column:
     return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_samp(value))
 
 
-def most_frequent(value: ColumnOrName, count: ColumnOrName) -> Column:
-    """The non-null value with the greatest count, ties to the least; one input row per value."""
+def highest(value: ColumnOrName, score: ColumnOrName) -> Column:
+    """The non-null value with the greatest score, ties to the least. Over counts, the mode."""
     value = as_column(value)
-    candidate = F.struct((-as_column(count)).alias("rarity"), value.alias("value"))
+    candidate = F.struct((-as_column(score)).alias("rank"), value.alias("value"))
     return F.min(F.when(value.isNotNull(), candidate))["value"]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import ColumnOrName, as_column
 
+EPOCH = datetime(1970, 1, 1)
 ISO_DATE = "yyyy-MM-dd"
 # The date layouts that tills use, in the order they are tried: month first unless impossible.
 MIXED_DATES = (ISO_DATE, "yyyy/MM/dd", "MM/dd/yyyy", "dd/MM/yyyy")
@@ -55,7 +56,7 @@ def time_literal(moment: datetime | None) -> Column:
 
 
 def from_epoch_seconds(seconds: ColumnOrName) -> Column:
-    return F.timestamp_add("SECOND", seconds, time_literal(datetime(1970, 1, 1)))
+    return F.timestamp_add("SECOND", seconds, time_literal(EPOCH))
 
 
 def date_of(time: ColumnOrName) -> Column:

@@ -24,7 +24,13 @@ KINDS: dict[str, tuple[type, dict[str, Any]]] = {
     ),
     "random_forest": (
         classification.RandomForestClassifier,
-        {"numTrees": 100, "maxDepth": 6, "maxBins": 64, "featureSubsetStrategy": "0.5", "seed": SEED},
+        {
+            "numTrees": 100,
+            "maxDepth": 6,
+            "maxBins": 64,
+            "featureSubsetStrategy": "0.5",
+            "seed": SEED,
+        },
     ),
     "gradient_boosting": (
         classification.GBTClassifier,

@@ -32,8 +32,8 @@ class Encoding:
             counts.count(), ["column_name"], [F.desc("count"), "value"], FEATURES_PER_CATEGORY
         )
         categories: dict[str, list[str]] = {}
-        for name, _, value in sorted(commonest.select("column_name", "position", "value").collect()):
-            categories.setdefault(name, []).append(value)
+        for row in sorted(commonest.collect(), key=lambda row: (row.column_name, row.position)):
+            categories.setdefault(row.column_name, []).append(row.value)
         return cls(fill_values, categories)
 
     @property

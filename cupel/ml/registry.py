@@ -61,7 +61,9 @@ def compare_models(
 
 def load_champion(warehouse: Warehouse, experiment: str) -> Classifier:
     """Reload the champion of the experiment's latest comparison."""
-    champions = warehouse.read(RUNS).where(F.col("is_champion") & (F.col("experiment") == experiment))
+    champions = warehouse.read(RUNS).where(
+        F.col("is_champion") & (F.col("experiment") == experiment)
+    )
     run = champions.orderBy(F.desc("_processed_at")).first()
     if run is None:
         raise LookupError(f"the experiment {experiment} has no runs")

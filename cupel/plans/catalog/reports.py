@@ -1,5 +1,6 @@
 """Reports on the catalogue and the order star. A product without a category forms its own."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from cupel.functions.columns import or_else
 from cupel.functions.dates import time_literal
 from cupel.functions.labels import Bands
 from cupel.functions.numbers import finite, rounded_ratio
-from cupel.functions.text import trim_to_null
+from cupel.functions.text import contains_text, trim_to_null
 from cupel.operators.ranking import top_per_group, top_rows
 from cupel.scratch import checkpoint
 
@@ -17,11 +18,28 @@ from cupel.scratch import checkpoint
 def products_of(part: DataFrame) -> DataFrame:
     return part.select(
         F.col("p_partkey").alias("product_id"),
+        F.col("p_name").alias("name"),
         F.col("p_type").alias("category"),
         finite("p_retailprice").alias("price"),
     )
 
 
+def search_products(
+    products: DataFrame,
+    text: str | None = None,
+    categories: Collection[str] | None = None,
+    prices: tuple[float, float] | None = None,
+) -> DataFrame:
+    """The products that meet every given criterion, dearest first; `prices` includes its ends."""
+    if text is not None:
+        products = products.where(contains_text("name", text))
+    if categories is not None:
+        products = products.where(F.col("category").isin(list(categories)))
+    if prices is not None:
+        products = products.where(F.col("price").between(*prices))
+    return products.orderBy(F.desc_nulls_last("price"), "product_id")
+
+
 def category_profile(products: DataFrame, more_than: int = 10) -> DataFrame:
     """Size, share of the whole catalogue and price range of the larger categories."""
     catalogue_size = products.agg(F.count("*")).scalar()
@@ -72,7 +90,9 @@ def top_products(
     by_price = top_per_group(priced, ["category"], [F.desc("value"), "product_id"], dearest)
 
     def board(name: str, rows: DataFrame) -> DataFrame:
-        return rows.select(F.lit(name).alias("board"), "product_id", "category", "position", "value")
+        return rows.select(
+            F.lit(name).alias("board"), "product_id", "category", "position", "value"
+        )
 
     return board("units", by_units).union(board("price", by_price))
 

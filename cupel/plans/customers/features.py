@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.aggregates import most_frequent
+from cupel.functions.aggregates import highest
 from cupel.functions.columns import holds, or_else
 from cupel.functions.labels import Bands
 from cupel.functions.numbers import rounded_quotient
@@ -155,6 +155,6 @@ def _totals_and_favourites(sales: DataFrame) -> DataFrame:
         *[F.max(name).alias(name) for name in ("maximo", "ultima_compra")],
         F.count("producto").alias("productos"),
         F.count("sucursal").alias("sucursales"),
-        most_frequent("producto", "compras").alias("producto_favorito"),
-        most_frequent("sucursal", "compras").alias("sucursal_favorita"),
+        highest("producto", "compras").alias("producto_favorito"),
+        highest("sucursal", "compras").alias("sucursal_favorita"),
     )

@@ -20,7 +20,8 @@ def double(text: str) -> str:
 
 
 def cast_if(text: str, pattern: str, data_type: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {data_type}) END"
+    matches = f"regexp_full_match({text}, '{pattern}')"
+    return f"CASE WHEN {matches} THEN TRY_CAST({text} AS {data_type}) END"
 
 
 def integer(text: str, data_type: str = "INTEGER") -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.aggregates import most_frequent
+from cupel.functions.aggregates import highest
 from cupel.functions.columns import holds, or_else
 from cupel.functions.dates import date_of
 from cupel.functions.labels import Bands
@@ -48,6 +48,6 @@ def daily_activity(events: DataFrame) -> DataFrame:
         )
     )
     hours = cleaned.groupBy(*day, "hour").count()
-    peaks = hours.groupBy(*day).agg(most_frequent("hour", "count").alias("peak_hour"))
+    peaks = hours.groupBy(*day).agg(highest("hour", "count").alias("peak_hour"))
     leading = [*day, "event_count", "users"]
     return activity.join(peaks, day).select(*leading, "peak_hour", *activity.drop(*leading).columns)

@@ -30,7 +30,9 @@ def landing(warehouse: Warehouse, source_dir: str) -> None:
 
 def customers(warehouse: Warehouse, source_dir: str) -> None:
     """Customer records to both dimensions, and sales to the wide customer tables."""
-    tables = [read_raw(warehouse.spark, source_dir, name) for name in ("clientes_raw", "ventas_raw")]
+    tables = [
+        read_raw(warehouse.spark, source_dir, name) for name in ("clientes_raw", "ventas_raw")
+    ]
     customer_jobs.run(warehouse, *tables)
 
 

@@ -27,7 +27,9 @@ def latest_facts(quotes: DataFrame) -> DataFrame:
     return rows_at_max(peso_fact(checkpoint(last_two.drop("position"))), "api_timestamp")
 
 
-def movers(latest: DataFrame, dearest: int = 5, moving: int = 15, alert_pct: float = 5) -> DataFrame:
+def movers(
+    latest: DataFrame, dearest: int = 5, moving: int = 15, alert_pct: float = 5
+) -> DataFrame:
     """The latest rates, marking the dearest currencies, the biggest movers and variation alerts."""
     latest = checkpoint(latest.select("currency_code", "clear_ts", "ars_per_currency", VARIATION))
     prices = top_rows(

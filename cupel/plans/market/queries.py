@@ -62,7 +62,7 @@ def market_silver_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def market_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each day's duplicates, success rate and completeness, with advice to process, warn or halt."""
+    """Each day's duplicates, success rate and completeness, and whether to go on, warn or halt."""
     return silver.daily_quality(read_raw(spark, source_dir, "crypto_markets"))
 
 

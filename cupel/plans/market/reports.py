@@ -34,7 +34,7 @@ TIERS = {
 
 
 def overview(coins: DataFrame, global_days: DataFrame) -> DataFrame:
-    """One row of headline figures, from each coin's latest state and the latest whole-market day."""
+    """One row of headline figures, from the coins' latest state and the last whole-market day."""
     latest_day = global_days.agg(F.max_by(F.struct("*"), "fecha_id")).scalar()
     tracked = coins.agg(
         F.count("*").alias("coins"),

@@ -22,7 +22,9 @@ TEST_SHARE = Fraction(1, 5)
 
 def predictions(churn_table: DataFrame) -> DataFrame:
     """Score every customer with a forest that has seen nothing of the test rows."""
-    labelled = churn_table.select("cliente_id", *NUMERIC, *CATEGORICAL, F.col("churn").alias("label"))
+    labelled = churn_table.select(
+        "cliente_id", *NUMERIC, *CATEGORICAL, F.col("churn").alias("label")
+    )
     split = holdout(labelled, "cliente_id", TEST_SHARE, rounding=math.ceil)
     in_train = F.col("split") == "train"
 

@@ -73,7 +73,9 @@ def feature_importance(split: DataFrame) -> DataFrame:
     shares = zip(FEATURES, forest.importances() or [0.0] * len(FEATURES), strict=True)
     ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
     rows = [(*pair, position) for position, pair in enumerate(ranked, start=1)]
-    return literal_table(split.sparkSession, rows, "feature string, importance double, position int")
+    return literal_table(
+        split.sparkSession, rows, "feature string, importance double, position int"
+    )
 
 
 def model_comparison(warehouse: Warehouse, split: DataFrame) -> DataFrame:
@@ -98,7 +100,9 @@ def walk_forward(panel: DataFrame) -> DataFrame:
     def validate(fold: Fold) -> tuple:
         day = F.col("fecha")
         past = usable.where(day <= date_literal(fold.train_end))
-        future = usable.where(day.between(date_literal(fold.test_start), date_literal(fold.test_end)))
+        future = usable.where(
+            day.between(date_literal(fold.test_start), date_literal(fold.test_end))
+        )
         train = TrainingSet.of(past, ["crypto_id", "fecha"], PANEL_FEATURES)
         result = Confusion.of(train.fit("random_forest").score(future))
         baseline = result.accuracy_of_always(train.majority)

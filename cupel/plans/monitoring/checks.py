@@ -38,12 +38,13 @@ def sales_quality(
 ) -> DataFrame:
     """Score raw sales on the six dimensions of quality, one row each."""
     now = time_literal(as_of)
+    date_is_plausible = F.col("fecha").between(date_literal(EARLIEST_SALE), date_of(now))
     total_is_right = read_money("total") == amount()
     age = (now - F.max("ingested_at")).cast("interval second").cast("decimal(24,6)")
     measures = typed_sales(raw_sales).agg(
         F.count("*").alias("rows"),
         F.count("cliente_id").alias("with_customer"),
-        F.count_if(F.col("fecha").between(date_literal(EARLIEST_SALE), date_of(now))).alias("dated"),
+        F.count_if(date_is_plausible).alias("dated"),
         percent(F.count_if(total_is_right), F.count(total_is_right)).alias("accuracy"),
         (age.cast("double") / 3600).alias("hours"),
     )

@@ -68,7 +68,7 @@ def run(
     days: Column | None = None,
     as_of: datetime | None = None,
 ) -> list[BuildReport]:
-    """Build the three silver tables for the `days`, a condition on `ds`, as they were at `as_of`."""
+    """Build the three silver tables as of `as_of`, for the `days`, a condition on `ds`."""
     inputs = {SNAPSHOTS.table: snapshots, NETWORKS.source.table: networks}
     return run_concurrently(
         warehouse.spark,

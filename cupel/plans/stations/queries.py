@@ -63,6 +63,11 @@ def station_network_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.network_kpis(gold.current_state(latest))
 
 
+def station_system_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The live state of all networks together."""
+    return reports.system_kpis(silver.latest_readings(_snapshots(spark, source_dir)))
+
+
 def station_hour_of_day_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
     """How each network's occupancy moves over the day, and its worst hour."""
     return reports.hour_of_day_pattern(gold.hourly_fact(_readings(spark, source_dir)))

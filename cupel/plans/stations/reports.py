@@ -1,6 +1,6 @@
 """The tables behind the station dashboard. Every hour of the fact weighs the same."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.aggregates import rounded_mean_percent
@@ -33,6 +33,21 @@ def network_kpis(current: DataFrame) -> DataFrame:
     )
 
 
+def system_kpis(current: DataFrame) -> DataFrame:
+    """All networks in one row. Here a station that reports no docks is neither full nor not."""
+
+    def percent_with_no(count: str) -> Column:
+        return rounded_ratio(F.count_if(F.col(count) == 0) * 100, F.count(count), 4, 1)
+
+    return current.agg(
+        F.count_distinct("network_id").alias("networks"),
+        F.count("*").alias("stations"),
+        or_else(F.sum("free_bikes"), 0).alias("bikes"),
+        percent_with_no("free_bikes").alias("pct_empty"),
+        percent_with_no("empty_slots").alias("pct_full"),
+    )
+
+
 def hour_of_day_pattern(hourly: DataFrame) -> DataFrame:
     """Each network's occupancy by UTC hour, marking the hour at which most stations are empty."""
     hours = hourly.groupBy("network_id", F.hour("hour_bucket").alias("hora")).agg(

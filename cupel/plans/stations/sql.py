@@ -101,6 +101,15 @@ SELECT network_id, count(*) AS stations, sum(free_bikes)::BIGINT AS bikes,
 FROM latest GROUP BY 1
 """
 
+STATION_SYSTEM_KPIS = f"""
+WITH {READING_VIEWS}
+SELECT count(DISTINCT network_id) AS networks, count(*) AS stations,
+    coalesce(sum(free_bikes), 0)::BIGINT AS bikes,
+    {exact_mean("100 * (free_bikes = 0)::INTEGER", 4, 1)} AS pct_empty,
+    {exact_mean("100 * (empty_slots = 0)::INTEGER", 4, 1)} AS pct_full
+FROM latest
+"""
+
 STATION_HOUR_OF_DAY_PATTERN = f"""
 WITH {READING_VIEWS}
 SELECT *, row_number() OVER (PARTITION BY network_id ORDER BY empty_pct DESC, hora) = 1 AS is_worst

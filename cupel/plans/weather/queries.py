@@ -123,3 +123,15 @@ def weather_outlook_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     answers = _answers(spark, source_dir)
     fresh = silver.fresh_forecasts(answers, greatest_value(answers, "ingested_at"))
     return reports.outlook(gold.city_summary(fresh))
+
+
+def weather_temperature_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The highest and lowest observed temperature of each city and day, in long form."""
+    observations = silver.observations(_answers(spark, source_dir))
+    return reports.temperature_ranges(gold.daily_fact(observations))
+
+
+def weather_outdoor_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each city's temperature, rain and wind over all forecast days, and its best outdoor day."""
+    hourly = silver.hourly_forecasts(_answers(spark, source_dir))
+    return reports.outdoor_kpis(gold.outdoor_days(hourly))

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.aggregates import most_frequent
+from cupel.functions.aggregates import highest, rounded_mean
 from cupel.functions.dates import date_of
+from cupel.functions.labels import display_name
 from cupel.functions.numbers import percent
 from cupel.operators.ranking import rows_at_max
 from cupel.plans.weather.gold import daily_fact
@@ -52,7 +53,7 @@ def forecast_accuracy(errors: DataFrame) -> DataFrame:
 
 
 def city_pivot(outdoor_days: DataFrame, last_day: date | None = None, days: int = 7) -> DataFrame:
-    """Cities by day: `temp_1`, `rain_1`, ... for the days up to `last_day`, by default the latest."""
+    """Cities by day, as `temp_1`, `rain_1` and so on, up to `last_day` or else the latest day."""
     end = F.lit(last_day) if last_day else outdoor_days.agg(F.max("forecast_date")).scalar()
     numbered = outdoor_days.withColumn("day", days - F.datediff(end, "forecast_date"))
     cells = [
@@ -90,5 +91,25 @@ def outlook(city_summary: DataFrame) -> DataFrame:
         F.avg(F.col("avg_temp_max").cast("double")).alias("avg_temp_max"),
         F.max("max_temp_max").alias("max_temp_max"),
         F.sum("total_precipitation").alias("total_precipitation"),
-        most_frequent("city", "rainy_days").alias("rainiest_city"),
+        highest("city", "rainy_days").alias("rainiest_city"),
+    )
+
+
+def temperature_ranges(days: DataFrame) -> DataFrame:
+    """Each observed day's highest and lowest temperature as a row each, to compare cities."""
+    kinds = {"temp_max_real_c": "Máxima", "temp_min_real_c": "Mínima"}
+    extremes = days.unpivot(["city", "fecha"], list(kinds), "tipo", "temperatura")
+    return extremes.withColumn("tipo", display_name("tipo", kinds))
+
+
+def outdoor_kpis(outdoor_days: DataFrame) -> DataFrame:
+    """Each city's forecast days in one row, naming the best of them for being outdoors."""
+    return outdoor_days.groupBy("city").agg(
+        F.count("*").alias("days"),
+        rounded_mean("avg_temperature", 12, 2).alias("avg_temperature"),
+        F.max("max_temperature").alias("max_temperature"),
+        F.min("min_temperature").alias("min_temperature"),
+        F.sum("total_precipitation").alias("total_precipitation"),
+        rounded_mean("avg_wind_speed", 12, 2).alias("avg_wind_speed"),
+        highest("forecast_date", "outdoor_score").alias("best_day"),
     )

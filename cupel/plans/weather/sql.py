@@ -227,3 +227,19 @@ SELECT count(*) AS cities, avg(avg_temp_max) AS avg_temp_max, max(max_temp_max)
     first(city ORDER BY rainy_days DESC, city) AS rainiest_city
 FROM ({WEATHER_CITY_SUMMARY})
 """
+
+WEATHER_TEMPERATURE_RANGES = f"""
+WITH {_VIEWS}
+SELECT city, fecha, 'Máxima' AS tipo, temp_max_real_c AS temperatura FROM observed_days
+UNION ALL SELECT city, fecha, 'Mínima', temp_min_real_c FROM observed_days
+"""
+
+WEATHER_OUTDOOR_KPIS = f"""
+WITH {_VIEWS}
+SELECT city, count(*) AS days, {exact_mean("avg_temperature", 12, 2)} AS avg_temperature,
+    max(max_temperature) AS max_temperature, min(min_temperature) AS min_temperature,
+    sum(total_precipitation) AS total_precipitation,
+    {exact_mean("avg_wind_speed", 12, 2)} AS avg_wind_speed,
+    first(forecast_date ORDER BY outdoor_score DESC, forecast_date) AS best_day
+FROM outdoors GROUP BY 1
+"""

@@ -11,7 +11,9 @@ from cupel.warehouse import Warehouse
 
 
 def _availability(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver.rows_of(silver.AVAILABILITY, read_payloads(spark, source_dir, "station_snapshots"))
+    return silver.rows_of(
+        silver.AVAILABILITY, read_payloads(spark, source_dir, "station_snapshots")
+    )
 
 
 def _daily_stations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,3 +77,13 @@ def zone_availability_means(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean bikes and free docks right now, per neighbourhood and per district."""
     current = gold.current_roles(_availability(spark, source_dir))
     return reports.availability_means(current, _stations(spark, source_dir))
+
+
+def zone_role_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten stations best suited to returning a bike, to renting one, and the most balanced."""
+    return reports.role_leaders(zone_station_role_profile(spark, source_dir))
+
+
+def zone_live_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each network's bikes, free docks and unbalanced stations right now."""
+    return reports.live_kpis(gold.current_roles(_availability(spark, source_dir)))

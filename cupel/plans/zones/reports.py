@@ -23,7 +23,8 @@ def time_band_profile(occupancy: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame
     """Bikes and free docks per zone by local time of day, on weekdays and at weekends."""
     hour = F.hour("local")
     bands = [(hour.between(6, 11), "Mañana (6-12)"), (hour.between(12, 17), "Tarde (12-18)")]
-    labelled = occupancy.withColumn("local", local_time(from_hour_key("time_id"), zone)).withColumns(
+    timed = occupancy.withColumn("local", local_time(from_hour_key("time_id"), zone))
+    labelled = timed.withColumns(
         {
             "tipo_dia": F.when(is_weekend("local"), "Fin de semana").otherwise("Semana"),
             "franja": first_match(bands, "Noche (18-6)"),
@@ -73,3 +74,22 @@ def availability_means(current: DataFrame, stations: DataFrame) -> DataFrame:
             *[F.avg(f"{name}_actuales").alias(f"avg_{name}") for name in RESOURCES],
         )
     )
+
+
+def role_leaders(profile: DataFrame, count: int = 10) -> DataFrame:
+    """Per role, the stations of `role_profile` that spend most of their time in it."""
+    station = ["station_id", "station_name", "barrio", "comuna"]
+    shares = [F.col(f"pct_tiempo_{role}").alias(role) for role in ROLES]
+    by_role = profile.unpivot(station, shares, "rol", "pct_tiempo")
+    leaders = top_per_group(by_role, ["rol"], [F.desc("pct_tiempo"), "station_id"], count)
+    return leaders.select("rol", "position", *station, "pct_tiempo")
+
+
+def live_kpis(current: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Each network's bikes, free docks and unbalanced stations, and when it was last read."""
+    return current.groupBy("network_id").agg(
+        F.count("*").alias("stations"),
+        *[F.sum(f"{name}_actuales").alias(name) for name in RESOURCES],
+        F.count_if("estado_critico_actual").alias("unbalanced_stations"),
+        local_time(F.max("ts"), zone).alias("last_snapshot_local"),
+    )

@@ -90,3 +90,22 @@ FROM (
     FROM current_roles JOIN dim_station USING (station_id))
 WHERE zona IS NOT NULL GROUP BY 1, 2
 """
+
+ZONE_ROLE_LEADERS = f"""
+SELECT rol, row_number() OVER longest::INTEGER AS position, station_id, station_name, barrio,
+    comuna, pct_tiempo
+FROM ({ZONE_STATION_ROLE_PROFILE})
+UNPIVOT (pct_tiempo FOR rol IN (pct_tiempo_devolucion AS devolucion,
+    pct_tiempo_equilibrada AS equilibrada, pct_tiempo_alquiler AS alquiler))
+WINDOW longest AS (PARTITION BY rol ORDER BY pct_tiempo DESC, station_id)
+QUALIFY row_number() OVER longest <= 10
+"""
+
+ZONE_LIVE_KPIS = f"""
+WITH {_VIEWS}
+SELECT network_id, count(*) AS stations, sum(free_bikes_actuales)::BIGINT AS free_bikes,
+    sum(empty_slots_actuales)::BIGINT AS empty_slots,
+    count(*) FILTER (estado_critico_actual) AS unbalanced_stations,
+    timezone('America/Argentina/Buenos_Aires', timezone('UTC', max(ts))) AS last_snapshot_local
+FROM current_roles GROUP BY 1
+"""

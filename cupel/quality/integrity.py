@@ -58,7 +58,9 @@ def failing_rows(rows: DataFrame, condition: Column) -> DataFrame:
 
 def audit_report(audits: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named audit, with `passed`."""
-    labelled = [audit.select(F.lit(name).alias("check_name"), "*") for name, audit in audits.items()]
+    labelled = [
+        audit.select(F.lit(name).alias("check_name"), "*") for name, audit in audits.items()
+    ]
     return reduce(DataFrame.unionByName, labelled).withColumn("passed", F.col("violations") == 0)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cupel.functions.columns import or_else
+from cupel.functions.dates import EPOCH, time_literal
 from cupel.sources import decoders
 from cupel.sources.literals import literal_table
 
@@ -68,6 +69,16 @@ def _empty_files(listed: DataFrame) -> DataFrame:
     return listing.join(listed.select("path"), "path", "left_anti")
 
 
+def as_payloads(files: DataFrame) -> DataFrame:
+    """Landed answers of a service, one per file, as rows that keep the whole text unparsed."""
+    return files.select(
+        F.xxhash64("ds", "file_name", "file_id").alias("response_id"),
+        F.col("file_name").alias("source_file"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("payload"),
+        F.timestamp_add("MICROSECOND", "file_id", time_literal(EPOCH)).alias("ingested_at"),
+    )
+
+
 def with_hash(files: DataFrame) -> DataFrame:
     return files.withColumn("file_hash", F.sha2("content", 256))
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel.functions.dates import from_epoch_seconds, start_of_hour
+from cupel.functions.dates import EPOCH, from_epoch_seconds, start_of_hour, time_literal
 from cupel.operators.ordered import RANGE, cut_into_ranges, max_before, scan_in_order
 from cupel.plans.stations import jobs, silver
 from cupel.scratch import checkpoint, stage
@@ -38,14 +38,18 @@ LIVE_COLUMNS = (
 )
 
 
-def start_status(warehouse: Warehouse, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_status(
+    warehouse: Warehouse, bronze: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Append each station's first valid reading of a poll to silver, however late it comes."""
     return start(
         warehouse, "status", bronze, lambda batch, _: jobs.insert_readings(warehouse, batch), every
     )
 
 
-def start_hourly(warehouse: Warehouse, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_hourly(
+    warehouse: Warehouse, bronze: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Do as `start_status`, and rebuild each hour that a batch touches, open or long past."""
 
     def handle(batch: DataFrame, _: int) -> None:
@@ -114,7 +118,7 @@ def start_activity(
     This is the light way to watch a feed: it stores no readings, and in return does not count
     one that is more than `lateness` behind the newest poll of the earlier batches.
     """
-    since_epoch = F.timestamp_diff("MICROSECOND", from_epoch_seconds(F.lit(0)), "snapshot_at")
+    since_epoch = F.timestamp_diff("MICROSECOND", time_literal(EPOCH), "snapshot_at")
     hours = (
         silver.valid_readings(bronze)
         .select("network_id", "station_id", F.timestamp_micros(since_epoch).alias("event_time"))

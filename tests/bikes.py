@@ -6,7 +6,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 START = datetime(2025, 3, 28)
-SOUND_PAYLOAD = {"name": "Plaza", "latitude": 1.0, "longitude": 1.0, "free_bikes": 5, "empty_slots": 5}
+SOUND_PAYLOAD = {
+    "name": "Plaza", "latitude": 1.0, "longitude": 1.0, "free_bikes": 5, "empty_slots": 5
+}
 SNAPSHOT_SCHEMA = """
     ingestion_id bigint, network_id string, network_name string, city string, country string,
     station_id string, station_payload string, ingested_at timestamp_ntz

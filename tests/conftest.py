@@ -9,7 +9,9 @@ from cupel import Warehouse, build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     shared = str(tmp_path_factory.mktemp("shared"))
-    session = build_session("local[*]", {"spark.driver.memory": "4g", "spark.checkpoint.dir": shared})
+    session = build_session(
+        "local[*]", {"spark.driver.memory": "4g", "spark.checkpoint.dir": shared}
+    )
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -49,7 +49,9 @@ def assert_matches_sql(actual: DataFrame, statement: str, source_dir: str) -> No
 
 def contents(warehouse: Warehouse, layer: str = "*") -> dict[str, list[tuple]]:
     """Every stored table's rows, without the columns that record when they were processed."""
-    frames = {table.name: without_lineage(warehouse.read(table)) for table in warehouse.tables(layer)}
+    frames = {
+        table.name: without_lineage(warehouse.read(table)) for table in warehouse.tables(layer)
+    }
     return {name: rows_of(frame.select(*sorted(frame.columns))) for name, frame in frames.items()}
 
 

@@ -24,7 +24,9 @@ PARCELS = {
     "table": "gold.parcels",
     "primary_key": ["parcel_id"],
     "partition_by": ["ds"],
-    "source": {"table": "bronze.parcels", "where": "grams <> 'void'", "keep_first_by": ["seq desc"]},
+    "source": {
+        "table": "bronze.parcels", "where": "grams <> 'void'", "keep_first_by": ["seq desc"]
+    },
     "columns": [
         {"name": "parcel_id", "type": "int", "nullable": False},
         {"name": "ds", "type": "date"},
@@ -36,7 +38,12 @@ PARCELS = {
     "lookups": [{"table": "silver.depots", "match": {"depot": "code"}}],
     "quality_rules": [{"name": "unweighed", "quarantine_if": "weight IS NULL AND src.grams <> ''"}],
     "foreign_keys": [
-        {"name": "fk_depot", "columns": ["depot"], "references": "silver.depots", "referenced_columns": ["code"]}
+        {
+            "name": "fk_depot",
+            "columns": ["depot"],
+            "references": "silver.depots",
+            "referenced_columns": ["code"],
+        }
     ],
     "checks": [{"name": "cheap", "condition": "price < 50"}],
 }
@@ -70,7 +77,9 @@ def test_a_misspelt_key_or_rule_is_an_error(spark):
     with pytest.raises(ValueError, match="nulable"):
         Contract.from_dict(PARCELS | {"columns": [{"name": "id", "nulable": False}]})
     with pytest.raises(ValueError, match="gte"):
-        judge(spark.range(1), Contract("d", "1", "silver.d", columns=[Field("id", rules={"gte": 1})]))
+        judge(
+            spark.range(1), Contract("d", "1", "silver.d", columns=[Field("id", rules={"gte": 1})])
+        )
 
 
 def test_a_table_is_built_from_a_users_contract(warehouse, build):
@@ -84,18 +93,26 @@ def test_a_table_is_built_from_a_users_contract(warehouse, build):
     assert report == ("gold.parcels", 2, 2)
     contract = Contract.from_dict(PARCELS)
     stored = warehouse.read(contract.target).select(*contract.names, "_contract_version")
-    assert_rows(stored, [(1, MONDAY, "A", 20, 3, 60, "2.1"), (2, MONDAY, "B", None, None, None, "2.1")])
+    assert_rows(
+        stored, [(1, MONDAY, "A", 20, 3, 60, "2.1"), (2, MONDAY, "B", None, None, None, "2.1")]
+    )
     breaks = warehouse.read(QUARANTINE).select("entity_id", "rule_name", "_source_table")
     assert_rows(breaks, [("3", rule, "bronze.parcels") for rule in ("depot_pattern", "unweighed")])
 
-    audit = contract_audit([contract], {contract.table: stored, DEPOTS.name: warehouse.read(DEPOTS)})
-    assert_rows(audit, [("pk_parcels", 2, 0, True), ("fk_depot", 2, 1, False), ("cheap", 2, 1, False)])
+    audit = contract_audit(
+        [contract], {contract.table: stored, DEPOTS.name: warehouse.read(DEPOTS)}
+    )
+    assert_rows(
+        audit, [("pk_parcels", 2, 0, True), ("fk_depot", 2, 1, False), ("cheap", 2, 1, False)]
+    )
 
 
 def test_only_processed_partitions_change_on_either_side(warehouse, build):
     def state():
         kept = warehouse.read(Table("gold.parcels")).select("parcel_id", F.lit("kept"))
-        return kept.union(warehouse.read(QUARANTINE).select(F.col("entity_id").cast("int"), "rule_name"))
+        return kept.union(
+            warehouse.read(QUARANTINE).select(F.col("entity_id").cast("int"), "rule_name")
+        )
 
     build((1, MONDAY, "a", "-1"), (2, TUESDAY, "a", "1"))
     corrected = [(1, MONDAY, "a", "1"), (2, TUESDAY, "a", "9999")]
@@ -107,12 +124,16 @@ def test_only_processed_partitions_change_on_either_side(warehouse, build):
 
 def test_a_table_gains_columns_only_if_its_contract_allows(warehouse, build):
     contract = Contract.from_dict(PARCELS)
-    grown = replace(contract, columns=[*contract.columns, Field("insured", "boolean", default=False)])
+    grown = replace(
+        contract, columns=[*contract.columns, Field("insured", "boolean", default=False)]
+    )
     build((1, MONDAY, "a", "1"))
     with pytest.raises(ContractViolation, match="insured"):
         build((2, TUESDAY, "a", "1"), contract=replace(grown, allow_new_columns=False))
     build((2, TUESDAY, "a", "1"), contract=grown)
-    assert_rows(warehouse.read(grown.target).select("parcel_id", "insured"), [(1, None), (2, False)])
+    assert_rows(
+        warehouse.read(grown.target).select("parcel_id", "insured"), [(1, None), (2, False)]
+    )
 
 
 def test_a_null_in_a_required_gold_column_fails(spark):

@@ -46,7 +46,9 @@ def test_email_shape(check):
 
 
 def test_search_is_literal(check):
-    check(lambda value: text.contains_text(value, " 5%. "), {"A5%.": True, "55a": False, None: False})
+    check(
+        lambda value: text.contains_text(value, " 5%. "), {"A5%.": True, "55a": False, None: False}
+    )
 
 
 def test_doubles_are_finite_and_plain(check):
@@ -76,7 +78,9 @@ def _half_away(value: Fraction, scale: int) -> Decimal:
 
 def test_quotients_are_rounded_once(spark):
     generator = random.Random(2)
-    pairs = [(generator.randint(-(10**14), 10**14), generator.randint(10**3, 10**14)) for _ in range(300)]
+    pairs = [
+        (generator.randint(-(10**14), 10**14), generator.randint(10**3, 10**14)) for _ in range(300)
+    ]
     # A tie, and a quotient so close below one that rounding twice would take it up.
     pairs += [(1, 2 * 10**12), (-1, 2 * 10**12), (10**5, 2 * 10**17 + 1)]
     rows = spark.createDataFrame(
@@ -106,7 +110,10 @@ def test_mixed_dates_try_the_month_first(check):
         "15/01/2024": date(2024, 1, 15),
     }
     unreadable = ["2023-02-29", "31/31/2024", "2024-1-5", "2024-01-15T00", "0000-01-01", "2024", ""]
-    check(lambda value: dates.read_date(value, dates.MIXED_DATES), readable | dict.fromkeys(unreadable))
+    check(
+        lambda value: dates.read_date(value, dates.MIXED_DATES),
+        readable | dict.fromkeys(unreadable),
+    )
 
 
 def test_minutes_must_be_real_and_complete(check):
@@ -177,7 +184,7 @@ def test_aggregates(spark):
         "name string, n int, x double, flag boolean",
     )
     result = rows.agg(
-        aggregates.most_frequent("name", "n"),
+        aggregates.highest("name", "n"),
         aggregates.deviation("x"),
         aggregates.share_of("flag"),
         aggregates.sum_if(F.col("n") > 10, "n"),

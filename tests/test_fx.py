@@ -9,6 +9,7 @@ import pytest
 
 from cupel import Warehouse
 from cupel.plans.fx import bronze, gold, jobs, reports, silver
+from cupel.sources.files import as_payloads, read_landing_folder
 from cupel.sources.raw import read_raw
 from tests.helpers import assert_contents, assert_rows, contents
 
@@ -23,14 +24,18 @@ def payload(timestamp, base="USD", **rates):
 def responses(spark):
     def build(*texts, first_id=0):
         rows = [(n, text, datetime(2025, 1, 1, 0, n)) for n, text in enumerate(texts, first_id)]
-        return spark.createDataFrame(rows, "response_id bigint, raw_json string, ingested_at timestamp_ntz")
+        return spark.createDataFrame(
+            rows, "response_id bigint, raw_json string, ingested_at timestamp_ntz"
+        )
 
     return build
 
 
 @pytest.fixture
 def rates(responses):
-    return lambda *texts: silver.rates(bronze.distinct_payloads(bronze.checked_responses(responses(*texts))))
+    return lambda *texts: silver.rates(
+        bronze.distinct_payloads(bronze.checked_responses(responses(*texts)))
+    )
 
 
 def test_a_payload_is_stored_once_however_it_is_spelled(warehouse, responses):
@@ -48,12 +53,16 @@ def test_a_payload_is_stored_once_however_it_is_spelled(warehouse, responses):
     for _ in range(2):
         jobs.ingest(warehouse, responses(*unusable, payload(5, B=2.0, A=1), canonical))
     stored = warehouse.read(jobs.BRONZE).select("payload_hash", "raw_json", "response_id")
-    assert_rows(stored, [(hashlib.sha256(canonical.encode()).hexdigest(), canonical, len(unusable))])
+    assert_rows(
+        stored, [(hashlib.sha256(canonical.encode()).hexdigest(), canonical, len(unusable))]
+    )
     assert_rows(warehouse.read(jobs.UNUSABLE).drop("ingested_at"), enumerate(unusable.values()))
 
 
 def test_a_correction_only_adds_missing_codes(rates):
-    first = {" eur": "0.8", "EUR": 0.9, " ": 1, "A": 4e-07, "B": 5e-07, "C": 1e12, "D": None, "E": -1}
+    first = {
+        " eur": "0.8", "EUR": 0.9, " ": 1, "A": 4e-07, "B": 5e-07, "C": 1e12, "D": None, "E": -1
+    }
     found = rates(payload(5, " usd", **first), payload(5, EUR=2, D=3), payload(6, " ", EUR=1))
     assert_rows(
         found.select("currency_code", "exchange_rate", "response_id"),
@@ -66,7 +75,9 @@ def test_a_late_snapshot_corrects_the_variation_after_it(warehouse, responses):
         facts = warehouse.read(jobs.FACT).where("currency_code = 'EUR'")
         return facts.select("api_timestamp", "ars_per_currency", "variation_pct_vs_previous")
 
-    on_time = [payload(0, ARS=1000, EUR=0.8), payload(DAY, EUR=1), payload(5 * DAY, ARS=1100, EUR=0.8)]
+    on_time = [
+        payload(0, ARS=1000, EUR=0.8), payload(DAY, EUR=1), payload(5 * DAY, ARS=1100, EUR=0.8)
+    ]
     jobs.run(warehouse, responses(*on_time))
     assert_rows(euro(), [(0, 1250, None), (5 * DAY, 1375, 10)])
     jobs.run(warehouse, responses(payload(3 * DAY, ARS=2200, EUR=0.8), first_id=9))
@@ -93,7 +104,9 @@ def test_currencies_merge_in_any_order(spark, warehouse, small_dir):
 
 def test_an_older_silver_table_gains_the_lineage_columns(warehouse, responses):
     jobs.run(warehouse, responses(payload(0, EUR=1)))
-    warehouse.replace(jobs.RATES, warehouse.read(jobs.RATES).drop("response_id", "source_payload_hash"))
+    warehouse.replace(
+        jobs.RATES, warehouse.read(jobs.RATES).drop("response_id", "source_payload_hash")
+    )
     jobs.run(warehouse, responses(payload(0, EUR=2, GBP=3), first_id=4))
     stored = warehouse.read(jobs.RATES).select("currency_code", "exchange_rate", "response_id")
     assert_rows(stored, [("EUR", 1, None), ("GBP", 3, 4)])
@@ -104,3 +117,13 @@ def test_codes_and_search_text_are_only_values(rates):
     codes = ["EUR", "EUR", "ARS", "x') OR ('1' = '1"]
     history = reports.history(facts, codes, {"EUR": "l'Euro %"}, search="'EURO %")
     assert_rows(history.select("currency_name", "matches"), [("l'Euro %", True), ("ARS", False)])
+
+
+def test_answers_can_be_picked_up_from_a_folder(spark, warehouse, tmp_path):
+    folder = tmp_path / "answers"
+    folder.mkdir()
+    (folder / "first.json").write_text(payload(0, ARS=1000, EUR=0.8))
+    (folder / "garbled.json").write_bytes(b"\xff")
+    landed = as_payloads(read_landing_folder(spark, str(folder), pattern="*.json"))
+    jobs.run(warehouse, landed.withColumnRenamed("payload", "raw_json"))
+    assert [warehouse.read(table).count() for table in (jobs.FACT, jobs.UNUSABLE)] == [2, 1]

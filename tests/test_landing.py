@@ -42,15 +42,35 @@ def parquet_bytes(**columns) -> bytes:
 @pytest.mark.parametrize(
     "name, content, columns, records",
     [
-        ("a.CSV", b'\xef\xbb\xbf\r\n a b ,c\r\n\r\n 1,"x\r\n""y"""\r\n', ["a_b", "c"], [[" 1", 'x\r\n"y"']]),
+        (
+            "a.CSV",
+            b'\xef\xbb\xbf\r\n a b ,c\r\n\r\n 1,"x\r\n""y"""\r\n',
+            ["a_b", "c"],
+            [[" 1", 'x\r\n"y"']],
+        ),
         ("a.csv", b'a,b\n24" tv,""\nshort', ["a", "b"], [['24" tv', None], ["short"]]),
         ("a.csv", b"a,a, a\n1,2,3", ["a", "a.1", "a.2"], [["1", "2", "3"]]),
         ("a.csv", b"a\n" + b"x" * 200_000, ["a"], [["x" * 200_000]]),
-        ("a.json", b'[{"a": 1.50, "b": ""}, {"a": null}]', ["a", "b"], [["1.50", ""], [None, None]]),
-        ("a.json", b'{"data": [{"a": {"m": "\\u00f3", "n": [1e3, true]}}]}', ["a"], [['{"m":"ó","n":[1e3,true]}']]),
+        (
+            "a.json",
+            b'[{"a": 1.50, "b": ""}, {"a": null}]',
+            ["a", "b"],
+            [["1.50", ""], [None, None]],
+        ),
+        (
+            "a.json",
+            b'{"data": [{"a": {"m": "\\u00f3", "n": [1e3, true]}}]}',
+            ["a"],
+            [['{"m":"ó","n":[1e3,true]}']],
+        ),
         ("a.json", b'[{"a b": 1}, {"a_b": 2}]', ["a_b"], [["1"], ["2"]]),
         ("a.json", b"[]", [], []),
-        ("a.ndjson", b'{"a": false}\r\n\n{"a": "x\xe2\x80\xa8y"}', ["a"], [["false"], ["x\N{LINE SEPARATOR}y"]]),
+        (
+            "a.ndjson",
+            b'{"a": false}\r\n\n{"a": "x\xe2\x80\xa8y"}',
+            ["a"],
+            [["false"], ["x\N{LINE SEPARATOR}y"]],
+        ),
         ("a.parquet", parquet_bytes(a=[1, None]), ["a"], [["1"], [None]]),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
@@ -89,7 +109,12 @@ def test_a_file_that_is_unreadable_anywhere_is_refused_whole(name, content):
         ("v.json", b"\xff;", "extension", "csv"),
         ("v.csv", b"a;b\n\xf1", "encoding", "utf-8"),
         ("v.csv", b"a|b|c,d\n", "delimiter", r"'\|'"),
-        ("v.csv", b"venta id;x,Producto, precio \n1,2,3,4", "required_columns", "^venta_id,producto,fecha$"),
+        (
+            "v.csv",
+            b"venta id;x,Producto, precio \n1,2,3,4",
+            "required_columns",
+            "^venta_id,producto,fecha$",
+        ),
         ("v.csv", b"", "required_columns", "^venta_id,producto,precio,fecha$"),
         ("v.csv", HEADER + b"1,2,3,4,5", "post_contract_load_error", "longer"),
         ("v.csv", HEADER + b'1,"2', "post_contract_load_error", "end of data"),
@@ -213,7 +238,10 @@ def plain_files(source_dir) -> list[dict]:
         file["hash"] = hashlib.sha256(file["content"]).hexdigest()
         try:
             file["records"] = [
-                {key.strip().replace(" ", "_"): None if value is None else str(value) for key, value in record.items()}
+                {
+                    key.strip().replace(" ", "_"): None if value is None else str(value)
+                    for key, value in record.items()
+                }
                 for record in _plain_records(file["file_name"], file["content"])
             ]
         except (AssertionError, KeyError, ValueError, csv.Error):
@@ -266,11 +294,15 @@ def test_daily_checks(spark, source_dir, plain_files):
     expected = []
     for day in {file["ds"] for file in plain_files}:
         hashes = Counter(file["hash"] for file in plain_files if file["ds"] == day)
-        rows = [row for file in _winners(plain_files) if file["ds"] == day for row in file["records"]]
+        rows = [
+            row for file in _winners(plain_files) if file["ds"] == day for row in file["records"]
+        ]
         prices = [_plain_number(row.get("precio")) or 0 for row in rows]
         filled = [sum(bool(row.get(name)) for row in rows) for name in ("venta_id", "producto")]
         repeated = sum(copies > 1 for copies in hashes.values())
-        expected.append((day, hashes.total(), repeated, len(rows), *filled, sum(p < 0 for p in prices)))
+        expected.append(
+            (day, hashes.total(), repeated, len(rows), *filled, sum(p < 0 for p in prices))
+        )
     assert_rows(queries.landing_bronze_checks(spark, source_dir), expected)
 
 

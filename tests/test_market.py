@@ -21,7 +21,8 @@ def answers(spark):
         texts = [body if isinstance(body, str | None) else json.dumps(body) for body in bodies]
         return spark.createDataFrame(
             [(number, endpoint, status, text, FETCHED) for number, text in enumerate(texts)],
-            "response_id bigint, endpoint string, status_code int, body string, fetched_at timestamp_ntz",
+            "response_id bigint, endpoint string, status_code int, body string, "
+            "fetched_at timestamp_ntz",
         )
 
     return build
@@ -60,8 +61,12 @@ def test_answers_are_rejected_whole_with_a_cause(answers):
 
 def test_ingesting_twice_appends_once(warehouse, answers):
     landed = answers([COIN, COIN | {"current_price": "NaN", "ath": "1e3"}], [])
-    assert [jobs.ingest_markets(warehouse, landed) for _ in range(2)] == [(1, 2, 2, 1), (0, 0, 2, 1)]
-    stored = warehouse.read(jobs.BRONZE).select("current_price", "ath", "ingested_at", "snapshot_ts")
+    assert [jobs.ingest_markets(warehouse, landed) for _ in range(2)] == [
+        (1, 2, 2, 1), (0, 0, 2, 1)
+    ]
+    stored = warehouse.read(jobs.BRONZE).select(
+        "current_price", "ath", "ingested_at", "snapshot_ts"
+    )
     clocks = ("2025-04-05T10:30:07.000120", "2025-04-05 10:30")
     assert_rows(stored, [(2.0, None, *clocks), (None, 1000.0, *clocks)])
 
@@ -85,7 +90,11 @@ def test_an_invalid_reload_is_not_replaced_by_an_older_row(snapshots):
     judged = silver.judged_snapshots(rows.withColumn("unnamed", F.lit(" kept ")))
     assert_rows(
         judged.select("name", "unnamed", "reasons"),
-        [("Uno", "kept", "symbol,current_price"), ("Uno-X2go D'Oro", "kept", None), ("Uno", "kept", "ds")],
+        [
+            ("Uno", "kept", "symbol,current_price"),
+            ("Uno-X2go D'Oro", "kept", None),
+            ("Uno", "kept", "ds"),
+        ],
     )
 
 
@@ -132,7 +141,9 @@ def test_a_failed_stage_stops_the_later_ones(warehouse, answers, monkeypatch):
 
 def test_the_coin_table_needs_no_whole_market_table(warehouse, snapshots):
     changes = [1.99, 2.0, 5.0, -6.0, None]
-    rows = [(1, 1, {"id": str(change), "price_change_percentage_24h": change}) for change in changes]
+    rows = [
+        (1, 1, {"id": str(change), "price_change_percentage_24h": change}) for change in changes
+    ]
     jobs.build_global_fact(warehouse, None)
     jobs.build_coin_table(warehouse, silver.valid_snapshots(snapshots(*rows)), None)
     assert warehouse.tables() == [jobs.COIN_TABLE]

@@ -47,7 +47,9 @@ def assert_sound_predictions(table, features) -> None:
     assert table.probability.between(0, 1).all()
     assert ((table.probability > 0.5) == table.prediction).all()
     accuracy = (table.prediction == table.label).groupby(table.split).mean()
-    assert accuracy["train"] >= table[table.split == "train"].label.value_counts(normalize=True).max()
+    assert accuracy["train"] >= table[
+        table.split == "train"
+    ].label.value_counts(normalize=True).max()
     assert accuracy["test"] >= best_threshold_accuracy(table, features) - TOLERANCE
 
 
@@ -62,7 +64,10 @@ def test_a_holdout_is_exact_and_ignores_partitioning(spark):
 
 def test_folds_never_share_a_day():
     days = [date(2025, 1, 1) + timedelta(n) for n in range(9)]
-    folds = [(fold.train_end.day, fold.test_start.day, fold.test_end.day) for fold in expanding_folds(days)]
+    folds = [
+        (fold.train_end.day, fold.test_start.day, fold.test_end.day)
+        for fold in expanding_folds(days)
+    ]
     assert folds == [(3, 4, 5), (5, 6, 7), (7, 8, 9)]
     assert len(expanding_folds(days[:3])) == 2 and expanding_folds(days[:2]) == []
 
@@ -88,7 +93,9 @@ def test_unseen_and_missing_values_drop_no_row(spark):
 def test_one_label_alone_is_simply_predicted(spark, label):
     rows = spark.range(5).withColumn("label", F.lit(label))
     forest = TrainingSet.of(rows, ["id"], ["id"]).fit("random_forest")
-    assert_rows(forest.score(rows).select("probability", "prediction").distinct(), [(float(label), label)])
+    assert_rows(
+        forest.score(rows).select("probability", "prediction").distinct(), [(float(label), label)]
+    )
 
 
 def test_the_direction_forest_holds_up_on_held_out_coins(spark, large_dir, coins):
@@ -125,7 +132,9 @@ def test_validation_trains_on_the_past_only(spark, source_dir):
     for fold in folds:
         past = panel[panel.fecha < fold.test_start]
         future = panel[panel.fecha.between(fold.test_start, fold.test_end)]
-        assert (fold.train_end, fold.n_train, fold.n_test) == (past.fecha.max(), len(past), len(future))
+        assert (fold.train_end, fold.n_train, fold.n_test) == (
+            past.fecha.max(), len(past), len(future)
+        )
         majority = past.target_next.mean() > 0.5
         assert fold.baseline_accuracy == pytest.approx((future.target_next == majority).mean())
         assert fold.accuracy == fold.correct / fold.n_test

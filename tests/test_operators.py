@@ -69,7 +69,9 @@ def test_scans_cross_slice_borders(frame, log, by_range):
         for index, row in enumerate(own):
             seen = [value for _, _, value in own[:index] if value is not None]
             following = own[index + 1][1] if index + 1 < len(own) else None
-            expected.append((*row, seen[-1] if seen else None, max(seen, default=None), sum(seen), following))
+            expected.append(
+                (*row, seen[-1] if seen else None, max(seen, default=None), sum(seen), following)
+            )
     assert_rows(scanned.drop(ordered.RANGE), expected)
 
 
@@ -80,7 +82,9 @@ def test_numbering_is_gapless_and_ordered(frame, log):
 
 
 def test_surrogate_keys_follow_code_points(spark):
-    names = spark.createDataFrame([("é",), ("z",), (None,), ("Z",), ("z",), ("😀",), ("ﬁ",)], ["name"])
+    names = spark.createDataFrame(
+        [("é",), ("z",), (None,), ("Z",), ("z",), ("😀",), ("ﬁ",)], ["name"]
+    )
     expected = enumerate(["Z", "z", "é", "ﬁ", "😀"], start=1)
     assert_rows(surrogate_dimension(names, "name", "id"), expected)
 
@@ -118,7 +122,9 @@ def test_asof_join_takes_the_latest_state_not_after_the_event(spark, frame, log)
         states = [row[1:] for row in log if known and row[0] == key and row[1] <= at]
         return states[-1] if states else (None, None)
 
-    joined = asof_join(spark.createDataFrame(events, "key string, at int"), frame, "at", "time", ["key"])
+    joined = asof_join(
+        spark.createDataFrame(events, "key string, at int"), frame, "at", "time", ["key"]
+    )
     assert_rows(joined, [(*event, *in_force(*event)) for event in events])
 
 
@@ -163,9 +169,13 @@ def test_parallel_arrays_pad_or_stop(spark):
 
 def test_cleaning_follows_column_types(spark):
     rows = spark.createDataFrame(
-        [(" k ", " ", float("nan"), 1, ["é"])], "id string, `a.b` string, x double, n int, tags array<string>"
+        [
+            (" k ", " ", float("nan"), 1, ["é"])
+        ], "id string, `a.b` string, x double, n int, tags array<string>"
+    )
+    assert_rows(
+        reshape.as_text(reshape.clean_by_type(rows, ["id"])), [(" k ", None, None, "1", '["é"]')]
     )
-    assert_rows(reshape.as_text(reshape.clean_by_type(rows, ["id"])), [(" k ", None, None, "1", '["é"]')])
 
 
 def _winds_around(ring, x, y) -> bool:
@@ -187,7 +197,9 @@ def test_points_in_polygons_of_very_different_sizes(spark):
         "vast": [(-5000, 3), (5000, 3), (0, 9000)],
         "flat": [(0, 1), (3, 1), (1, 1)],
     }
-    rings = {name: [(float(x), float(y)) for x, y in [*ring, ring[0]]] for name, ring in corners.items()}
+    rings = {
+        name: [(float(x), float(y)) for x, y in [*ring, ring[0]]] for name, ring in corners.items()
+    }
     points = [(x / 2, y / 2) for x in range(-4, 11) for y in range(-4, 11)] + [(1e300, -1e300)]
     found = points_in_polygons(
         spark.createDataFrame([*points, (None, 1.0)], "x double, y double"),

@@ -32,7 +32,9 @@ def test_any_table_can_be_profiled(spark):
 
 
 def test_trust_without_a_date_or_without_a_key(spark):
-    rows = spark.createDataFrame([("a", "x", 1), ("a ", "x", 1), ("a", "x", 2), ("b", None, 3)], "p string, q string, n int")
+    rows = spark.createDataFrame(
+        [("a", "x", 1), ("a ", "x", 1), ("a", "x", 2), ("b", None, 3)], "p string, q string, n int"
+    )
     assert_rows(profile.trust_score(rows), [(4, 1, 1, "q,p", 2, 100 * (1 - 0.05 - 0.0625 - 0.075))])
     assert_rows(profile.trust_score(rows.drop("q")), [(4, 0, 1, None, 0, 100 * (1 - 0.0625))])
 
@@ -45,7 +47,11 @@ def test_numeric_summary_of_odd_columns(spark):
     )
     assert_rows(
         profile.numeric_summary(rows).select("column_name", "n", "std_value", "p50", "outliers"),
-        [("large", 5, 1941.7**0.5, 1e9 + 2, 1), ("flat", 5, 0.8**0.5, 7.0, 0), ("missing", 0, None, None, 0)],
+        [
+            ("large", 5, 1941.7**0.5, 1e9 + 2, 1),
+            ("flat", 5, 0.8**0.5, 7.0, 0),
+            ("missing", 0, None, None, 0),
+        ],
     )
 
 
@@ -71,13 +77,17 @@ def test_sketches_stay_within_their_error(spark, source_dir):
     for estimate in estimates:
         rows = networks[estimate.network_id]
         assert estimate.readings == len(rows)
-        for found, column in [(estimate.stations, "station_id"), (estimate.snapshots, "ingested_at")]:
+        for found, column in [
+            (estimate.stations, "station_id"), (estimate.snapshots, "ingested_at")
+        ]:
             assert found == pytest.approx(len({row[column] for row in rows}), rel=0.05, abs=2)
         texts = [str(json.loads(row.station_payload)["free_bikes"]) for row in rows]
         bikes = sorted(int(text) for text in texts if re.fullmatch(r"-?\d+", text))
         for found, fraction in zip(estimate[4:], (0.05, 0.5, 0.95)):
             rank, slack = fraction * len(bikes), 0.01 * len(bikes) + 1
-            assert bisect_left(bikes, found) + 1 - slack <= rank <= bisect_right(bikes, found) + slack
+            assert bisect_left(
+                bikes, found
+            ) + 1 - slack <= rank <= bisect_right(bikes, found) + slack
 
 
 def test_the_clock_and_thresholds_are_parameters(spark, small_dir):
@@ -97,7 +107,9 @@ def test_fingerprints_of_a_hot_group_with_many_copies(spark, lines_per_task):
         None: [(None, None)],
     }
     rows = session.createDataFrame(
-        [(name, *row) for name, own in groups.items() for row in own], "g string, a string, b string"
+        [
+            (name, *row) for name, own in groups.items() for row in own
+        ], "g string, a string, b string"
     )
     expected = []
     for name, own in groups.items():

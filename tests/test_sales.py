@@ -18,10 +18,6 @@ from cupel.sources.raw import read_raw
 from cupel.sources.synthetic import synthetic_sales
 from tests.helpers import assert_contents, assert_rows, contents
 
-SALE_SCHEMA = """
-    venta_id bigint, cliente_id bigint, producto string, sucursal string, precio string,
-    cantidad string, total string, fecha string, cliente_email string, ingested_at timestamp_ntz
-"""
 SOUND_SALE = {
     "venta_id": 1,
     "cliente_id": 7,
@@ -41,7 +37,9 @@ RECORD_SCHEMA = """
 @pytest.fixture
 def sales(spark):
     """Raw sales, each given by how it differs from a sound one."""
-    return lambda *changes: spark.createDataFrame([SOUND_SALE | c for c in changes], SALE_SCHEMA)
+    return lambda *changes: spark.createDataFrame(
+        [SOUND_SALE | c for c in changes], silver.RAW_SCHEMA
+    )
 
 
 @pytest.fixture
@@ -82,8 +80,16 @@ def test_the_quarantine_keeps_raw_values_and_every_reason(warehouse, sales):
         warehouse.read(TILL_SALES.quarantine).select("precio", "reasons", "broken_rules"),
         [
             ("25.00", "cliente_email", ["cliente_email_email"]),
-            ("-50", "producto,precio,fecha", ["producto_min_length", "precio_gt", "fecha_not_null"]),
-            (None, "venta_id,precio,cantidad", ["venta_id_gt", "precio_not_null", "cantidad_not_null"]),
+            (
+                "-50",
+                "producto,precio,fecha",
+                ["producto_min_length", "precio_gt", "fecha_not_null"],
+            ),
+            (
+                None,
+                "venta_id,precio,cantidad",
+                ["venta_id_gt", "precio_not_null", "cantidad_not_null"],
+            ),
         ],
     )
     assert jobs.validate(warehouse, sales({})) == (1, 0)
@@ -143,7 +149,9 @@ def test_features_of_a_customer_without_readable_values(sales):
 
 
 def test_a_late_record_turns_an_unchanged_one_into_a_version(warehouse, records):
-    for batch in (records((1, 1, "A"), (2, 20, " A ")), records((3, 10, "B")), records((0, 10, "C"))):
+    for batch in (
+        records((1, 1, "A"), (2, 20, " A ")), records((3, 10, "B")), records((0, 10, "C"))
+    ):
         log = customer_jobs.log_changes(warehouse, batch)
         customer_jobs.merge_versions(warehouse, log)
         customer_jobs.merge_current(warehouse, log)
@@ -153,7 +161,9 @@ def test_a_late_record_turns_an_unchanged_one_into_a_version(warehouse, records)
         [(1, "A", 1, 10), (2, "B", 10, 20), (3, "A", 20, None)],
     )
     current = warehouse.read(customer_jobs.CURRENT)
-    assert_rows(current.select("ciudad", "ciudad_anterior", F.day("ciudad_cambiada_at")), [("A", "B", 20)])
+    assert_rows(
+        current.select("ciudad", "ciudad_anterior", F.day("ciudad_cambiada_at")), [("A", "B", 20)]
+    )
 
 
 def test_customer_history_is_the_same_in_batches(spark, warehouse, medium_dir):
@@ -167,7 +177,9 @@ def test_customer_history_is_the_same_in_batches(spark, warehouse, medium_dir):
 
 
 def test_a_sale_takes_the_version_in_force_when_its_day_began(sales, records):
-    versions = dimensions.customer_versions(dimensions.change_log(records((1, 10, "a"), (2, 15, "b"))))
+    versions = dimensions.customer_versions(
+        dimensions.change_log(records((1, 10, "a"), (2, 15, "b")))
+    )
     days = [{"fecha": f"2024-01-{day}"} for day in ("09", "14", "15", "16")]
     revenue = dimensions.revenue_by_version(
         silver.accepted_sales(sales(*days, {"cliente_id": None})), versions
@@ -178,10 +190,17 @@ def test_a_sale_takes_the_version_in_force_when_its_day_began(sales, records):
 
 def test_metrics_take_grains_and_dimensions(sales):
     raw = sales({}, {"fecha": "2024-06-01"}, {"producto": "TV", "cliente_id": None})
-    chosen, facts = [METRICS["revenue"], METRICS["customers"]], {"sales": silver.accepted_sales(raw)}
+    chosen, facts = [METRICS["revenue"], METRICS["customers"]], {
+        "sales": silver.accepted_sales(raw)
+    }
     assert_rows(
         evaluate_metrics(chosen, facts, ["year"], by=["producto"]).drop("grain", "period_start"),
-        [("revenue", "Mouse", 100.0), ("revenue", "Tv", 50.0), ("customers", "Mouse", 1.0), ("customers", "Tv", 0.0)],
+        [
+            ("revenue", "Mouse", 100.0),
+            ("revenue", "Tv", 50.0),
+            ("customers", "Mouse", 1.0),
+            ("customers", "Tv", 0.0),
+        ],
     )
     with pytest.raises(ValueError, match="fortnight"):
         evaluate_metrics(chosen, facts, ["fortnight"])

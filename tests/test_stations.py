@@ -37,7 +37,10 @@ def test_which_readings_are_valid(spark):
         "no bikes": ({"free_bikes": 0}, (5, 0, True, False)),
         "no docks": ({"empty_slots": "n/a", "extra": "flat"}, (5, 1, False, True)),
         "nothing": ({"free_bikes": 0, "empty_slots": 0}, (0, None, True, True)),
-        "vast": ({"free_bikes": 2**31 - 1, "empty_slots": 2**31 - 1}, (None, Decimal("0.5"), False, False)),
+        "vast": (
+            {"free_bikes": 2**31 - 1, "empty_slots": 2**31 - 1},
+            (None, Decimal("0.5"), False, False),
+        ),
     }
     dropped = [
         {"extra": {"renting": 0}},

@@ -81,7 +81,9 @@ def test_the_watermark_drops_only_what_is_too_late(spark, warehouse, deliver):
 def test_replayed_sales_are_not_doubled_but_repeated_ones_stay(spark, warehouse, deliver):
     for _ in range(2):
         deliver(sales.start_validation, synthetic_sales(spark, 200))
-    assert [warehouse.read(table).count() for table in (sales.ACCEPTED, sales.QUARANTINE)] == [396, 4]
+    assert [
+        warehouse.read(table).count() for table in (sales.ACCEPTED, sales.QUARANTINE)
+    ] == [396, 4]
 
 
 def test_a_replay_delivers_every_row_once_and_in_order(spark, warehouse):

@@ -133,7 +133,8 @@ def test_a_new_process_finds_the_tables(spark, warehouse, frame):
 def test_sql_binds_parameters_as_values(warehouse, frame):
     warehouse.replace(BY_DAY, frame(STORED))
     found = warehouse.sql(
-        "SELECT value, :note, '{}' FROM {silver.readings} WHERE array_contains(:ids, id) AND ds = :day",
+        "SELECT value, :note, '{}' FROM {silver.readings} "
+        "WHERE array_contains(:ids, id) AND ds = :day",
         ids=[2, 7],
         day=MONDAY,
         note="' OR 1 = 1 --",
@@ -150,7 +151,9 @@ def test_lineage_takes_its_clock_as_an_argument(frame):
 def test_csv_lookups_round_trip(spark, tmp_path):
     rows = list(enumerate([None, "", "  padded ", 'a "b", c', "two\nlines", "ñ\\"]))
     for version in (rows[:2], rows):
-        write_csv_lookup(spark.createDataFrame(version, "id int, name string"), str(tmp_path / "csv"))
+        write_csv_lookup(
+            spark.createDataFrame(version, "id int, name string"), str(tmp_path / "csv")
+        )
     assert_rows(read_csv_lookup(spark, str(tmp_path / "csv"), "id int, name string"), rows)
 
 

@@ -20,7 +20,9 @@ def answers(spark):
     """Answers for one city, as `(hour loaded, payload)`."""
 
     def build(*given, city="Salta"):
-        texts = [(hour, body if isinstance(body, str) else json.dumps(body)) for hour, body in given]
+        texts = [
+            (hour, body if isinstance(body, str) else json.dumps(body)) for hour, body in given
+        ]
         return spark.createDataFrame(
             [(hour, city, 0.0, 0.0, text, datetime(2025, 4, 1, hour)) for hour, text in texts],
             "raw_id bigint, city string, latitude double, longitude double, payload string, "
