@@ -59,6 +59,11 @@ def from_epoch_seconds(seconds: ColumnOrName) -> Column:
     return F.timestamp_add("SECOND", seconds, time_literal(EPOCH))
 
 
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Exact seconds, with fractions. Spark's `timestamp_diff` would apply the session's zone."""
+    return (as_column(end) - as_column(start)).cast("interval second").cast("decimal(24,6)")
+
+
 def date_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 

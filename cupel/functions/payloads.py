@@ -10,13 +10,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from cupel.functions.columns import ColumnOrName, holds
 
 
 def read_json(text: ColumnOrName, schema: str) -> Column:
-    """Parse in one pass; a member of the wrong shape is null, and so is all of a cut text."""
-    return F.from_json(text, schema, {"allowSingleQuotes": "false"})
+    """Parse in one pass. A member of the wrong shape is null; a cut or overlong text is, whole."""
+    # Left to itself, the parser returns what it had read when a text broke off. Inside a list, the
+    # document is the last element but one only if it ended exactly where it should.
+    listed = F.concat(F.lit("["), text, F.lit(",null]"))
+    parsed = F.from_json(
+        listed, ArrayType(DataType.fromDDL(schema)), {"allowSingleQuotes": "false"}
+    )
+    return F.try_element_at(parsed, F.lit(-2))
 
 
 def is_valid_json(text: ColumnOrName) -> Column:
@@ -26,7 +33,7 @@ def is_valid_json(text: ColumnOrName) -> Column:
 
 
 def read_valid_json(text: ColumnOrName, schema: str) -> Column:
-    """Like `read_json`, but a syntax error anywhere in the text makes the whole result null."""
+    """Like `read_json`, with a second pass that also catches a syntax error in mid-text."""
     return F.when(is_valid_json(text), read_json(text, schema))
 
 

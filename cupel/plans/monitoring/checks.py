@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import named
-from cupel.functions.dates import date_literal, date_of, time_literal
+from cupel.functions.dates import date_literal, date_of, seconds_between, time_literal
 from cupel.functions.numbers import percent, read_integer
 from cupel.functions.payloads import read_json
 from cupel.plans.sales.silver import amount, read_money, typed_sales
@@ -40,7 +40,7 @@ def sales_quality(
     now = time_literal(as_of)
     date_is_plausible = F.col("fecha").between(date_literal(EARLIEST_SALE), date_of(now))
     total_is_right = read_money("total") == amount()
-    age = (now - F.max("ingested_at")).cast("interval second").cast("decimal(24,6)")
+    age = seconds_between(F.max("ingested_at"), now)
     measures = typed_sales(raw_sales).agg(
         F.count("*").alias("rows"),
         F.count("cliente_id").alias("with_customer"),

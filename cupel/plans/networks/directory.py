@@ -5,27 +5,30 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import or_else
 from cupel.functions.dates import date_of
-from cupel.functions.payloads import quote_numbers, read_valid_json
+from cupel.functions.payloads import quote_numbers, read_json, read_valid_json
 from cupel.operators.asof import asof_join
 from cupel.operators.ranking import latest_per_key
+from cupel.operators.reshape import with_parsed
 
-PAGE_SCHEMA = """
-    networks array<struct<
-        id string,
-        name string,
-        href string,
-        location struct<city string, country string, latitude string, longitude string>,
-        company string
-    >>
+# Entries are read one by one, so that one which is no object spoils no other.
+PAGE_SCHEMA = "networks array<string>"
+ENTRY_SCHEMA = """
+    id string, name string, href string, company string,
+    location struct<city string, country string, latitude string, longitude string>
 """
 
 
+def answered_pages(responses: DataFrame) -> DataFrame:
+    return responses.where((F.col("endpoint") == "networks") & (F.col("status_code") == 200))
+
+
 def listed_networks(responses: DataFrame) -> DataFrame:
     """Each network of each run as last listed, all text as written; `company` stays JSON."""
-    pages = responses.where((F.col("endpoint") == "networks") & (F.col("status_code") == 200))
+    pages = answered_pages(responses)
     page = read_valid_json(quote_numbers("response_json", ["latitude", "longitude"]), PAGE_SCHEMA)
+    texts = pages.select("response_id", "ts", F.posexplode(page.networks).alias("position", "text"))
     entries = (
-        pages.select("response_id", "ts", F.posexplode(page.networks).alias("position", "entry"))
+        with_parsed(texts, {"entry": read_json("text", ENTRY_SCHEMA)})
         .withColumn("network_id", F.col("entry.id"))
         .dropna(subset=["network_id"])
     )

@@ -19,7 +19,8 @@ from cupel.quality.integrity import contract_audit
 from cupel.scratch import checkpoint
 from cupel.session import run_concurrently
 from cupel.sources.files import write_csv_lookup
-from cupel.warehouse import Table, Warehouse
+from cupel.warehouse import Table, Warehouse, upsert
+from cupel.warehouse.merges import in_partitions_of
 
 DIRECTORY = Table("bronze.network_directory", ("network_id", "ts"), ("ts",))
 TRACE = Table("bronze.bike_responses", ("response_id",), ("ts",))
@@ -27,11 +28,15 @@ POSITIONS = Table(POSITION_LOOKUP, tuple(neighbourhoods.POSITION))
 
 
 def ingest_directory(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Replace the directory and the trace of requests for every run that `responses` covers."""
+    """Replace the directory of every run that has answered pages, and trace each request."""
+    runs = None
+    if warehouse.has_rows(DIRECTORY):
+        runs = in_partitions_of(directory.answered_pages(responses), DIRECTORY.partition_by)
+    networks = directory.listed_networks(responses)
     run_concurrently(
         warehouse.spark,
-        lambda: warehouse.replace_partitions(DIRECTORY, directory.listed_networks(responses)),
-        lambda: warehouse.replace_partitions(TRACE, responses.withColumn("ds", date_of("ts"))),
+        lambda: warehouse.replace_partitions(DIRECTORY, networks, runs),
+        lambda: upsert(warehouse, TRACE, responses.withColumn("ds", date_of("ts"))),
     )
 
 

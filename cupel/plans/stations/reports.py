@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.aggregates import rounded_mean_percent
 from cupel.functions.columns import or_else
-from cupel.functions.numbers import percent, rounded_quotient
+from cupel.functions.numbers import percent, rounded_quotient, rounded_ratio
 from cupel.operators.ranking import top_per_group
 from cupel.scratch import stage
 from cupel.plans.stations.gold import LEVELS

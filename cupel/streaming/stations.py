@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel.functions.dates import EPOCH, from_epoch_seconds, start_of_hour, time_literal
+from cupel.functions import dates
 from cupel.operators.ordered import RANGE, cut_into_ranges, max_before, scan_in_order
 from cupel.plans.stations import jobs, silver
 from cupel.scratch import checkpoint, stage
@@ -54,7 +54,7 @@ def start_hourly(
 
     def handle(batch: DataFrame, _: int) -> None:
         jobs.insert_readings(warehouse, batch)
-        hours = batch.select(start_of_hour("ingested_at").alias("hour_bucket"))
+        hours = batch.select(dates.start_of_hour("ingested_at").alias("hour_bucket"))
         jobs.rebuild_hours(warehouse, in_partitions_of(hours, ["hour_bucket"]))
 
     return start(warehouse, "hourly", bronze, handle, every)
@@ -80,7 +80,7 @@ def late_arrivals(readings: DataFrame, earlier_clock: Column) -> DataFrame:
     return (
         scan_in_order(arrivals, [], ["ingestion_id"], RANGE, seen=max_before("ingested_at"))
         .withColumn("stream_clock", F.greatest("seen", earlier_clock))
-        .withColumn("cutoff", start_of_hour("stream_clock", jobs.LATE_HOURS))
+        .withColumn("cutoff", dates.start_of_hour("stream_clock", jobs.LATE_HOURS))
         .where(F.col("ingested_at") < F.col("cutoff"))
         .select("ingestion_id", "stream_clock", "cutoff")
     )
@@ -118,17 +118,17 @@ def start_activity(
     This is the light way to watch a feed: it stores no readings, and in return does not count
     one that is more than `lateness` behind the newest poll of the earlier batches.
     """
-    since_epoch = F.timestamp_diff("MICROSECOND", time_literal(EPOCH), "snapshot_at")
+    since_epoch = dates.seconds_between(dates.time_literal(dates.EPOCH), "snapshot_at")
     hours = (
         silver.valid_readings(bronze)
-        .select("network_id", "station_id", F.timestamp_micros(since_epoch).alias("event_time"))
+        .select("network_id", "station_id", F.timestamp_seconds(since_epoch).alias("event_time"))
         .withWatermark("event_time", lateness)
         .dropDuplicates()
         .groupBy("network_id", F.window("event_time", "1 hour"))
         .agg(F.count("*").alias("readings"))
         .select(
             "network_id",
-            from_epoch_seconds(F.unix_seconds("window.start")).alias("hour_bucket"),
+            dates.from_epoch_seconds(F.unix_seconds("window.start")).alias("hour_bucket"),
             "readings",
         )
     )

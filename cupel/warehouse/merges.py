@@ -24,7 +24,8 @@ def in_partitions_of(rows: DataFrame, columns: Sequence[str]) -> Column:
     """
     if not columns:
         return F.lit(True)
-    label = F.concat_ws("\n", *[or_else(F.col(name).cast("string"), "") for name in columns])
+    texts = [or_else(F.col(name).cast("string"), "") for name in columns]
+    label = F.concat_ws("\N{UNIT SEPARATOR}", *texts)
     touched = rows.select(*columns).distinct().select(label).collect()
     return label.isin([row[0] for row in touched])
 

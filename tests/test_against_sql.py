@@ -1,5 +1,6 @@
 """Every query whose result SQL can state gives the same rows as DuckDB does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -17,7 +18,23 @@ def statement_of(query: Query) -> str | None:
 STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, source_dir):
+    """The selected comparisons, run a few at a time, since one alone leaves most cores idle."""
+
+    def compare(query: Query) -> None:
+        assert_matches_sql(query(spark, source_dir), statement_of(query), source_dir)
+
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, STATED[name]) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, source_dir, name):
-    query = STATED[name]
-    assert_matches_sql(query(spark, source_dir), statement_of(query), source_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

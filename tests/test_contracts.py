@@ -170,3 +170,22 @@ def test_the_quarantine_holds_every_rule_break_with_its_source_row(spark, source
         restored = records.select(F.from_json("record", source.schema).alias("row")).select("row.*")
         assert not restored.isEmpty() and restored.subtract(source).isEmpty()
         assert list(json.loads(records.first().record)) == source.columns
+
+
+def test_the_directory_keeps_text_as_written_and_is_replaced_per_run(spark, warehouse):
+    def pages(hours, *entries):
+        body = f'{{"networks": [{", ".join(entries)}]}}'
+        return spark.createDataFrame(
+            [(hours, "networks", None, 200, body, at(hours))],
+            "response_id bigint, endpoint string, network_id string, status_code int, "
+            "response_json string, ts timestamp_ntz",
+        )
+
+    full = '{"id": "a", "company": [ "\\u00d1u" ], "location": {"latitude": 0.00050}}'
+    jobs.ingest_directory(warehouse, pages(1, '{"id": "kept"}').union(pages(2, '{"id": "old"}')))
+    jobs.ingest_directory(warehouse, pages(2, '{"id": "a"}', "7", '{"name": "no id"}', full))
+    stored = warehouse.read(jobs.DIRECTORY).select("network_id", "latitude", "company")
+    assert_rows(stored, [("kept", None, None), ("a", "0.00050", '["Ñu"]')])
+    jobs.ingest_directory(warehouse, pages(2))
+    assert_rows(warehouse.read(jobs.DIRECTORY).select("network_id"), [("kept",)])
+    assert warehouse.read(jobs.TRACE).count() == 2

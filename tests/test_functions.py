@@ -158,6 +158,17 @@ def test_json_is_valid_only_as_a_whole(check):
     check(payloads.is_valid_json, valid | dict.fromkeys([*broken, '{"a":NaN}'], False))
 
 
+def test_no_part_of_a_cut_or_overlong_document_is_read(check):
+    whole = '{"a":"x","n":-1.5e3,"o":{"list":[null,2],"flag":false},"skipped":{"on":true}}'
+    cut = [whole[:length] for length in range(len(whole))]
+    overlong = [whole + rest for rest in ("}", "]", " x", "{}")]
+    schema = "a string, n string, o struct<list array<string>, flag string>"
+    check(
+        lambda value: payloads.read_json(value, schema).a,
+        {whole: "x"} | dict.fromkeys(cut + overlong),
+    )
+
+
 def test_one_bad_member_spoils_nothing_else(check):
     schema = "a struct<b string>, c array<string>"
     cases = {'{"a":"flat","c":[1,"2",null,{"x":3}]}': (None, ["1", "2", None, '{"x":3}'])}
