@@ -15,7 +15,6 @@ from importlib import resources
 from pathlib import Path
 from typing import Any
 
-from cupel.functions.columns import quoted
 from cupel.functions.dates import ISO_DATE
 from cupel.warehouse import Table
 
@@ -178,11 +177,6 @@ class Contract:
     def names(self) -> list[str]:
         return [column.name for column in self.columns]
 
-    @property
-    def schema(self) -> str:
-        """The columns and their types, as Spark's readers take them."""
-        return ", ".join(f"{quoted(column.name)} {column.type}" for column in self.columns)
-
     @property
     def required(self) -> list[str]:
         """The columns that a delivery must bring: neither nullable, defaulted nor computed."""

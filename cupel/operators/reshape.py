@@ -22,8 +22,8 @@ def with_parsed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
         return rows
     projected = rows.withColumns(dict(columns))
     untouched = [quoted(name) for name in projected.columns if name not in columns]
-    parsed = F.inline(F.array(F.struct(*map(quoted, columns))))
-    return projected.select(*untouched, parsed).select(*map(quoted, projected.columns))
+    parsed = f"inline(array(struct({', '.join(map(quoted, columns))})))"
+    return projected.selectExpr(*untouched, parsed).selectExpr(*map(quoted, projected.columns))
 
 
 def unfold_arrays(

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.dates import date_of
 from cupel.plans.market import bronze, gold, silver
 from cupel.quality import integrity
 from cupel.quality.health import table_health
@@ -151,15 +152,21 @@ def run(
     market_history: DataFrame | None = None,
     global_history: DataFrame | None = None,
 ) -> None:
-    """Run bronze, silver and gold in order. A failed stage stops the rest; rerun to recover."""
-    stage = partial(run_concurrently, warehouse.spark)
-    stage(
+    """Run bronze, then silver for the days that the input covers, then gold.
+
+    A failed stage stops the rest; run it again with the same input to recover.
+    """
+    together = partial(run_concurrently, warehouse.spark)
+    together(
         lambda: ingest_markets(warehouse, responses, market_history, require_id=True),
         lambda: ingest_global(warehouse, responses, global_history),
     )
-    load_silver(warehouse, warehouse.read(BRONZE))
+    days = responses.select(date_of("fetched_at").alias("ds"))
+    if market_history is not None:
+        days = days.union(silver.with_day(market_history).select("ds"))
+    load_silver(warehouse, warehouse.read(BRONZE), in_partitions_of(days, ["ds"]))
     valid, global_market = warehouse.read(SILVER), warehouse.read_if_exists(BRONZE_GLOBAL)
-    stage(
+    together(
         lambda: build_star(warehouse, valid),
         lambda: build_global_fact(warehouse, global_market),
         lambda: build_coin_table(warehouse, valid, global_market),

@@ -7,7 +7,7 @@ from cupel.plans import flows
 from cupel.plans.market import gold, jobs, reports, silver
 from cupel.quality.scores import outcome_shares
 from cupel.scratch import stage
-from cupel.sources.raw import read_payloads, read_raw, read_raw_if_exists
+from cupel.sources.raw import read_payloads, read_raw, read_raw_if_exists, read_raw_or_empty
 from cupel.sources.scans import greatest_value
 from cupel.warehouse import Warehouse, without_lineage
 
@@ -102,7 +102,7 @@ def market_snapshot_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 def market_global_daily_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each day's whole-market figures as last loaded."""
     warehouse = Warehouse.scratch(spark)
-    jobs.build_global_fact(warehouse, read_raw(spark, source_dir, "global_market"))
+    jobs.build_global_fact(warehouse, read_raw_or_empty(spark, source_dir, "global_market"))
     return without_lineage(warehouse.read(jobs.GLOBAL_FACT))
 
 
@@ -125,7 +125,7 @@ def market_overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """The headline figures: tracked totals, whole-market totals and dominance."""
     return reports.overview(
         gold.latest_snapshots(_valid_snapshots(spark, source_dir)),
-        gold.global_daily_fact(read_raw(spark, source_dir, "global_market")),
+        gold.global_daily_fact(read_raw_or_empty(spark, source_dir, "global_market")),
     )
 
 

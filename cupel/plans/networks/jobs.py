@@ -18,12 +18,12 @@ from cupel.plans.networks.silver import (
 from cupel.quality.integrity import contract_audit
 from cupel.scratch import checkpoint
 from cupel.session import run_concurrently
-from cupel.sources.files import write_csv_lookup
 from cupel.warehouse import Table, Warehouse, upsert
 from cupel.warehouse.merges import in_partitions_of
 
 DIRECTORY = Table("bronze.network_directory", ("network_id", "ts"), ("ts",))
 TRACE = Table("bronze.bike_responses", ("response_id",), ("ts",))
+ASSIGNMENTS = Table("silver.station_barrios", file_format="csv")
 POSITIONS = Table(POSITION_LOOKUP, tuple(neighbourhoods.POSITION))
 
 
@@ -40,13 +40,9 @@ def ingest_directory(warehouse: Warehouse, responses: DataFrame) -> None:
     )
 
 
-def publish_assignments(
-    warehouse: Warehouse, snapshots: DataFrame, barrios: DataFrame
-) -> DataFrame:
-    """Replace the CSV lookup `station_barrios` of stations and their neighbourhoods."""
-    assignments = checkpoint(neighbourhoods.assignments(snapshots, barrios))
-    write_csv_lookup(assignments, f"{warehouse.root}/lookups/station_barrios")
-    return assignments
+def publish_assignments(warehouse: Warehouse, snapshots: DataFrame, barrios: DataFrame) -> None:
+    """Replace the CSV lookup of stations and their neighbourhoods."""
+    warehouse.replace(ASSIGNMENTS, neighbourhoods.assignments(snapshots, barrios))
 
 
 def build_stations(

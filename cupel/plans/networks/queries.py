@@ -47,10 +47,9 @@ def network_asof_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def station_barrio_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every known station position with the neighbourhood outlines that contain it."""
-    barrios = read_raw(spark, source_dir, "barrios")
-    return jobs.publish_assignments(
-        Warehouse.scratch(spark), _snapshots(spark, source_dir), barrios
-    )
+    warehouse, barrios = Warehouse.scratch(spark), read_raw(spark, source_dir, "barrios")
+    jobs.publish_assignments(warehouse, _snapshots(spark, source_dir), barrios)
+    return warehouse.read(jobs.ASSIGNMENTS)
 
 
 def contract_daily_networks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,10 +10,6 @@ from cupel.functions.numbers import read_decimal, read_whole_number
 from cupel.functions.text import title_case, trim_to_null
 
 CONTRACT = bundled_contract("ventas")
-RAW_SCHEMA = """
-    venta_id bigint, cliente_id bigint, producto string, sucursal string, precio string,
-    cantidad string, total string, fecha string, cliente_email string, ingested_at timestamp_ntz
-"""
 
 
 def read_money(column: str) -> Column:

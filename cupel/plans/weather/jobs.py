@@ -159,14 +159,14 @@ def build_city_summary(
 
 def run(warehouse: Warehouse, answers: DataFrame, as_of: datetime | None = None) -> None:
     """Take a batch of answers into bronze and silver, then bring all of gold up to date."""
-    stage, read = partial(run_concurrently, warehouse.spark), warehouse.read
-    stage(
+    together, read = partial(run_concurrently, warehouse.spark), warehouse.read
+    together(
         lambda: store_answers(warehouse, answers),
         lambda: load_observations(warehouse, answers),
         lambda: load_forecasts(warehouse, answers),
         lambda: load_hourly(warehouse, answers),
     )
-    stage(
+    together(
         lambda: build_code_dimension(warehouse),
         lambda: build_daily_fact(warehouse, read(BRONZE), read(OBSERVATIONS)),
         lambda: build_outdoor_days(warehouse, read(HOURLY)),
@@ -174,7 +174,7 @@ def run(warehouse: Warehouse, answers: DataFrame, as_of: datetime | None = None)
         lambda: build_city_summary(warehouse, read(BRONZE), as_of),
         lambda: load_distinct_hours(warehouse, read(BRONZE)),
     )
-    stage(
+    together(
         lambda: extend_calendar(warehouse, read(FORECASTS).select("fecha_pronostico")),
         lambda: build_error_fact(warehouse, read(FORECASTS), read(DAILY_FACT)),
     )

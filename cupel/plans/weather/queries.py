@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.plans.weather import gold, jobs, reports, silver
 from cupel.scratch import checkpoint
-from cupel.sources.raw import read_payloads
+from cupel.sources.raw import read_raw, read_raw_or_empty, spread
 from cupel.sources.scans import greatest_value
 from cupel.warehouse import Warehouse, without_lineage
 
 
 def _answers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_payloads(spark, source_dir, "weather_raw")
+    return spread(read_raw(spark, source_dir, "weather_raw"))
 
 
 def _forecasts_and_days(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -68,7 +68,7 @@ def weather_forecast_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 def weather_hourly_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The newest plausible forecast of each city and hour."""
     warehouse = Warehouse.scratch(spark)
-    jobs.load_hourly(warehouse, _answers(spark, source_dir))
+    jobs.load_hourly(warehouse, spread(read_raw_or_empty(spark, source_dir, "weather_raw")))
     return warehouse.read(jobs.HOURLY).drop("fecha")
 
 

@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.paths import StoragePath
+from cupel.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -17,14 +18,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach; only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="cupel-")
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+        if not (folder or is_local(context.master)):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cupel-"))
+    return folder or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

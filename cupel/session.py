@@ -9,42 +9,51 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even when the next operator then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# These have to be set before Spark starts.
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+CLUSTER_DEFAULTS = {
+    # Start wide enough for tens of terabytes; adaptive execution merges what turns out small.
+    "spark.sql.shuffle.partitions": "16384",
+    # Split a hot join key even when the next operator then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 # On one machine inputs are a few megabytes; Spark's defaults would leave most cores idle.
-LOCAL_SETTINGS = {
+LOCAL_DEFAULTS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
+def is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session tuned for the library; without `master`, spark-submit's choice stands.
 
-    The settings only affect speed: every job gives the same rows in a plain session.
+    The defaults yield to `settings` and to the cluster's configuration. They only affect speed:
+    every job gives the same rows in a plain session.
     """
-    builder = SparkSession.builder.appName("cupel").config(map=SETTINGS)
-    if master:
-        builder = builder.master(master)
-        if master.startswith("local"):
-            builder = builder.config(map=LOCAL_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("cupel").config(map=STARTUP_SETTINGS)
+    spark = (builder.master(master) if master else builder).config(map=settings or {}).getOrCreate()
+    defaults = LOCAL_DEFAULTS if is_local(spark.sparkContext.master) else CLUSTER_DEFAULTS
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:

@@ -29,15 +29,6 @@ DECODED_SCHEMA = """
     rule string, details string, columns array<string>, records bigint,
     chunk int, cells array<array<string>>
 """
-# CSV options under which any text, null or empty or padded, comes back as it was written.
-LOOKUP_CSV = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "nullValue": r"\N",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
 
 
 def read_landing_folder(
@@ -116,11 +107,7 @@ def decode_files(files: DataFrame, shape: decoders.Shape | None = None) -> DataF
     return files.select(*FILE_IDENTITY, "content").mapInArrow(decode, schema)
 
 
-def write_csv_lookup(rows: DataFrame, folder: str) -> None:
-    """Publish a lookup as CSV files with a header, replacing the previous version."""
-    rows.write.mode("overwrite").options(**LOOKUP_CSV).csv(folder)
-
-
-def read_csv_lookup(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a seed file or a published lookup; a malformed line fails the read."""
-    return spark.read.schema(schema).options(**LOOKUP_CSV, mode="FAILFAST").csv(path)
+def read_csv_seed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a hand-kept lookup with a header; a wrong header or a malformed line fails the read."""
+    strict = {"mode": "FAILFAST", "enforceSchema": "false", "escape": '"', "multiLine": "true"}
+    return spark.read.options(**strict).csv(path, schema, header=True)

@@ -3,6 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.paths import StoragePath
+from cupel.sources.literals import literal_table
+
+# The columns that the flows expect. Other tables are read as their files describe them; among
+# those is `crypto_markets`, whose further columns are carried into silver.
+SCHEMAS = {
+    "barrios": """
+        barrio_id bigint, nombre string, comuna int, ring array<struct<x double, y double>>""",
+    "bike_networks": """
+        network_id string, name string, city string, country string, latitude string,
+        longitude string, href string, ts timestamp_ntz""",
+    "bike_responses": """
+        response_id bigint, endpoint string, network_id string, status_code int,
+        response_json string, ts timestamp_ntz""",
+    "clientes_raw": """
+        change_id bigint, cliente_id bigint, nombre string, edad int, ciudad string, pais string,
+        segmento string, updated_at timestamp_ntz""",
+    "fx_responses": "response_id bigint, raw_json string, ingested_at timestamp_ntz",
+    "global_market": """
+        active_cryptocurrencies bigint, markets bigint, total_market_cap_usd double,
+        total_volume_usd double, btc_dominance double, eth_dominance double,
+        market_cap_change_pct_24h double, ingested_at string, snapshot_ts string""",
+    "landing_files": "file_id bigint, file_name string, ds date, content binary",
+    "market_responses": """
+        response_id bigint, endpoint string, status_code int, body string,
+        fetched_at timestamp_ntz""",
+    "station_snapshots": """
+        ingestion_id bigint, network_id string, network_name string, city string, country string,
+        station_id string, station_payload string, ingested_at timestamp_ntz""",
+    "ventas_raw": """
+        venta_id bigint, cliente_id bigint, producto string, sucursal string, precio string,
+        cantidad string, total string, fecha string, cliente_email string,
+        ingested_at timestamp_ntz""",
+    "weather_raw": """
+        raw_id bigint, city string, latitude double, longitude double, payload string,
+        ingested_at timestamp_ntz""",
+}
 
 
 def _location(source_dir: str, table: str) -> str:
@@ -10,7 +46,7 @@ def _location(source_dir: str, table: str) -> str:
 
 
 def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(_location(source_dir, table))
+    return spark.read.load(_location(source_dir, table), "parquet", SCHEMAS.get(table))
 
 
 def read_raw_if_exists(spark: SparkSession, source_dir: str, table: str) -> DataFrame | None:
@@ -18,14 +54,23 @@ def read_raw_if_exists(spark: SparkSession, source_dir: str, table: str) -> Data
     return read_raw(spark, source_dir, table) if exists else None
 
 
-def read_payloads(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Read a table of documents that starts with a unique id, ready to be parsed on every core.
+def read_raw_or_empty(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Read one of the `SCHEMAS`; if it has not been delivered yet, it has no rows."""
+    rows = read_raw_if_exists(spark, source_dir, table)
+    return literal_table(spark, [], SCHEMAS[table]) if rows is None else rows
+
+
+def spread(documents: DataFrame) -> DataFrame:
+    """Make sure that a table of documents, which starts with a unique id, is parsed on every core.
 
     Documents compress so well that Spark may give minutes of parsing to one or two tasks. Only
     such an input is spread out; one that fills the cluster by itself is not shuffled.
     """
-    rows = read_raw(spark, source_dir, table)
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() * 2 > cores:
-        return rows
-    return rows.repartition(cores, rows.columns[0])
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    if documents.rdd.getNumPartitions() * 2 > cores:
+        return documents
+    return documents.repartition(cores, documents.columns[0])
+
+
+def read_payloads(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    return spread(read_raw(spark, source_dir, table))

@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions.dates import date_of
-from cupel.plans.networks.silver import SNAPSHOTS
-from cupel.plans.sales.silver import RAW_SCHEMA
 from cupel.plans.stations import jobs
 from cupel.quality.scores import outcome_shares
-from cupel.sources.raw import read_raw
+from cupel.sources.raw import SCHEMAS, read_raw
 from cupel.streaming import sales, stations
 from cupel.streaming.runner import replay
 from cupel.warehouse import Warehouse
@@ -22,7 +20,7 @@ def _replay_readings(
 ) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     readings = read_raw(spark, source_dir, "station_snapshots")
-    replay(readings, SNAPSHOTS.schema, "ingestion_id", partial(job, warehouse))
+    replay(readings, SCHEMAS["station_snapshots"], "ingestion_id", partial(job, warehouse))
     return warehouse
 
 
@@ -72,7 +70,7 @@ def stream_ventas_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many sales of each load were accepted, and how many failed for which reasons."""
     warehouse = Warehouse.scratch(spark)
     raw = read_raw(spark, source_dir, "ventas_raw")
-    replay(raw, RAW_SCHEMA, "ingested_at", partial(sales.start_validation, warehouse))
+    replay(raw, SCHEMAS["ventas_raw"], "ingested_at", partial(sales.start_validation, warehouse))
     load_date = date_of("ingested_at").alias("load_date")
     accepted = warehouse.read(sales.ACCEPTED).select(load_date)
     quarantined = warehouse.read(sales.QUARANTINE).select(load_date, "reasons")

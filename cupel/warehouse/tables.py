@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from threading import Lock
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -27,24 +29,35 @@ from cupel.scratch import scratch_folder
 from cupel.sources.literals import literal_table
 
 DEFINITION_FILE = "_table.json"
-FIXED_PARTITION = "table_part"
+FIXED_PARTITION, FIXED_VALUE = "table_part", "all"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# A partition's values as text, in the order of the partition columns.
-Partition = tuple[str | None, ...]
+# The formats that a table can have. Under these options CSV keeps null, empty and padded text.
+FILE_OPTIONS = {
+    "parquet": {},
+    "csv": {
+        "header": "true",
+        "escape": '"',
+        "multiLine": "true",
+        "nullValue": r"\N",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+}
 
 
 class SchemaConflict(ValueError):
-    """A write would change the type of a stored column or how a table is partitioned."""
+    """A write would change the type of a stored column or the layout of a table."""
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's `layer.name`, the columns that identify a row, and its partition columns."""
+    """A table's `layer.name`, the columns that identify a row, and how its files are laid out."""
 
     name: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    file_format: str = "parquet"
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z]\w*\.[A-Za-z]\w*", self.name):
@@ -87,9 +100,8 @@ class Warehouse:
         return self._definition(table)[1]
 
     def read(self, table: Table) -> DataFrame:
-        schema = self.schema(table)
-        rows = self.spark.read.schema(schema).parquet(self.location(table))
-        return rows.select(*map(quoted, schema.names))
+        stored, schema = self._definition(table)
+        return self._scan(stored, schema).selectExpr(*map(quoted, schema.names))
 
     def read_if_exists(self, table: Table) -> DataFrame | None:
         return self.read(table) if self.exists(table) else None
@@ -128,7 +140,7 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows, and any columns that are new. Returns the number of rows written."""
         self._extend_schema(table, rows.schema)
-        return self._write(table, rows, "append")[0]
+        return self._write(table, rows, "append")["rows"]
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make `rows` the whole table, schema included. Returns their number."""
@@ -158,7 +170,8 @@ class Warehouse:
         if not file.exists():
             raise LookupError(f"there is no table {table.name} in {self.root}")
         stored = json.loads(file.read_text())
-        described = Table(table.name, tuple(stored["key"]), tuple(stored["partition_by"]))
+        key, partition_by = tuple(stored["key"]), tuple(stored["partition_by"])
+        described = Table(table.name, key, partition_by, stored["file_format"])
         return described, StructType.fromJson(stored["schema"])
 
     def _define(self, table: Table, schema: StructType) -> None:
@@ -167,8 +180,10 @@ class Warehouse:
 
     def _writable_schema(self, table: Table) -> StructType:
         stored, schema = self._definition(table)
-        if stored.partition_by != table.partition_by:
-            raise SchemaConflict(f"{table.name} is partitioned by {stored.partition_by}")
+        if (stored.file_format, stored.partition_by) != (table.file_format, table.partition_by):
+            raise SchemaConflict(
+                f"{table.name} is {stored.file_format} partitioned by {stored.partition_by}"
+            )
         return schema
 
     def _extend_schema(self, table: Table, incoming: StructType) -> None:
@@ -192,41 +207,37 @@ class Warehouse:
                 self._define(table, StructType(list(fields.values())))
 
     def _overwrite(self, table: Table, rows: DataFrame, processed: Column | None) -> int:
-        covered: set[Partition] = set()
-        if processed is not None and self.has_rows(table):
-            stored = self.partitions(table).where(processed).select(_partition_text(table))
-            covered = {tuple(row[0]) for row in stored.collect()}
-        count, written = self._write(table, rows, "overwrite")
-        for partition in covered - written:
+        if processed is None or not self.has_rows(table):
+            return self._write(table, rows, "overwrite")["rows"]
+        covered = self.partitions(table).where(processed).agg(_partitions_seen(table)).first()[0]
+        written = self._write(table, rows, "overwrite", _partitions_seen(table).alias("partitions"))
+        for partition in set(map(tuple, covered)) - set(map(tuple, written["partitions"])):
             self._overwrite_with_nothing(table, partition)
-        return count
+        return written["rows"]
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> tuple[int, set[Partition]]:
+    def _write(self, table: Table, rows: DataFrame, mode: str, *figures: Column) -> dict[str, Any]:
+        """Write, and return the number of `rows` and any other `figures` observed on the way."""
+        seen = Observation()
         if table.partition_by:
             # Gathers each partition into few files, and splits one that is too large for a task.
             rows = rows.hint("rebalance", *table.partition_by)
-        else:
-            rows = rows.withColumn(FIXED_PARTITION, F.lit("all"))
-        seen = Observation()
-        (
-            rows.observe(
-                seen,
-                F.count("*").alias("rows"),
-                F.collect_set(_partition_text(table)).alias("partitions"),
-            )
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*table.folder_columns)
-            .parquet(self.location(table))
-        )
-        figures = seen.get
-        return figures["rows"], set(map(tuple, figures["partitions"]))
-
-    def _overwrite_with_nothing(self, table: Table, partition: Partition) -> None:
+        rows = rows.observe(seen, F.count("*").alias("rows"), *figures)
+        if not table.partition_by:
+            # Added last, so that the writer sees a constant and does not sort by it.
+            rows = rows.withColumn(FIXED_PARTITION, F.lit(FIXED_VALUE))
+        writer = rows.write.format(table.file_format).options(**FILE_OPTIONS[table.file_format])
+        writer = writer.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*table.folder_columns).save(self.location(table))
+        return seen.get
+
+    def _scan(self, table: Table, schema: StructType, **options: str) -> DataFrame:
+        reader = self.spark.read.options(**FILE_OPTIONS[table.file_format], **options)
+        return reader.load(self.location(table), table.file_format, schema)
+
+    def _overwrite_with_nothing(self, table: Table, partition: Sequence[str | None]) -> None:
         """A dynamic overwrite skips partitions without new rows, so name this one outright."""
         names = table.folder_columns
-        reader = self.spark.read.schema(self.schema(table))
-        target = reader.option("partitionOverwriteMode", "static").parquet(self.location(table))
+        target = self._scan(table, self.schema(table), partitionOverwriteMode="static")
         spec = ", ".join(f"{quoted(name)} = :value{index}" for index, name in enumerate(names))
         self.spark.sql(
             f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{nothing}}",
@@ -236,6 +247,12 @@ class Warehouse:
         )
 
 
-def _partition_text(table: Table) -> Column:
-    texts = [F.col(name).cast("string") for name in table.folder_columns]
-    return F.array(*[F.when(text != "", text) for text in texts])
+def _partitions_seen(table: Table) -> Column:
+    """Aggregate: the distinct partitions, each as the texts that name its folders."""
+    values = F.struct(*table.partition_by or [F.lit(FIXED_VALUE).alias(FIXED_PARTITION)])
+
+    def texts(partition: Column) -> Column:
+        written = [partition[name].cast("string") for name in table.folder_columns]
+        return F.array(*[F.when(text != "", text) for text in written])
+
+    return F.transform(F.collect_set(values), texts)

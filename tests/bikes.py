@@ -5,14 +5,12 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.sources.raw import SCHEMAS
+
 START = datetime(2025, 3, 28)
 SOUND_PAYLOAD = {
     "name": "Plaza", "latitude": 1.0, "longitude": 1.0, "free_bikes": 5, "empty_slots": 5
 }
-SNAPSHOT_SCHEMA = """
-    ingestion_id bigint, network_id string, network_name string, city string, country string,
-    station_id string, station_payload string, ingested_at timestamp_ntz
-"""
 
 
 def at(hours: float) -> datetime:
@@ -26,4 +24,4 @@ def reading(hours: float, station: str = "s", network: str = "n", **changes) ->
 
 def snapshots(spark: SparkSession, *readings: tuple, first_id: int = 0) -> DataFrame:
     rows = [(number, *row) for number, row in enumerate(readings, first_id)]
-    return spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
+    return spark.createDataFrame(rows, SCHEMAS["station_snapshots"])

@@ -5,13 +5,14 @@ import pytest
 
 from cupel import Warehouse, build_session
 
+# Tests run thousands of tiny jobs, too short to repay the JVM's optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+SETTINGS = {"spark.driver.memory": "4g", "spark.driver.extraJavaOptions": JVM_OPTIONS}
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    shared = str(tmp_path_factory.mktemp("shared"))
-    session = build_session(
-        "local[*]", {"spark.driver.memory": "4g", "spark.checkpoint.dir": shared}
-    )
+def spark():
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -13,7 +13,7 @@ from cupel.contracts.tables import QUARANTINE, build_table
 from cupel.plans.networks import jobs, queries, sql
 from cupel.plans.networks.silver import AVAILABILITY, SNAPSHOTS, STATIONS
 from cupel.quality.integrity import IntegrityError, contract_audit, repeated_keys, require
-from cupel.sources.raw import read_raw
+from cupel.sources.raw import SCHEMAS, read_raw
 from tests.bikes import at, reading, snapshots
 from tests.helpers import assert_matches_sql, assert_rows
 
@@ -177,8 +177,7 @@ def test_the_directory_keeps_text_as_written_and_is_replaced_per_run(spark, ware
         body = f'{{"networks": [{", ".join(entries)}]}}'
         return spark.createDataFrame(
             [(hours, "networks", None, 200, body, at(hours))],
-            "response_id bigint, endpoint string, network_id string, status_code int, "
-            "response_json string, ts timestamp_ntz",
+            SCHEMAS["bike_responses"],
         )
 
     full = '{"id": "a", "company": [ "\\u00d1u" ], "location": {"latitude": 0.00050}}'

@@ -38,3 +38,8 @@ def test_everything_is_listed_with_a_description(capsys):
     cli.main(["list"])
     printed = capsys.readouterr().out
     assert all(f"  {name}: " in printed for name in [*FLOWS, *all_queries()])
+
+
+@pytest.mark.parametrize("name", ["market_global_daily_fact", "weather_hourly_upsert"])
+def test_a_table_that_has_not_been_delivered_gives_no_rows(spark, tmp_path, name):
+    assert all_queries()[name](spark, str(tmp_path)).collect() == []

@@ -10,7 +10,7 @@ import pytest
 from cupel import Warehouse
 from cupel.plans.fx import bronze, gold, jobs, reports, silver
 from cupel.sources.files import as_payloads, read_landing_folder
-from cupel.sources.raw import read_raw
+from cupel.sources.raw import SCHEMAS, read_raw
 from tests.helpers import assert_contents, assert_rows, contents
 
 DAY = 86_400
@@ -25,7 +25,7 @@ def responses(spark):
     def build(*texts, first_id=0):
         rows = [(n, text, datetime(2025, 1, 1, 0, n)) for n, text in enumerate(texts, first_id)]
         return spark.createDataFrame(
-            rows, "response_id bigint, raw_json string, ingested_at timestamp_ntz"
+            rows, SCHEMAS["fx_responses"]
         )
 
     return build

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cupel import Warehouse
 from cupel.plans.market import bronze, gold, jobs, reports, silver
-from cupel.sources.raw import read_raw
+from cupel.sources.raw import SCHEMAS, read_raw
 from tests.helpers import assert_contents, assert_rows, contents
 
 COIN = {"id": "uno", "symbol": "u", "name": "Uno", "current_price": 2.0, "last_updated": "t"}
@@ -21,8 +21,7 @@ def answers(spark):
         texts = [body if isinstance(body, str | None) else json.dumps(body) for body in bodies]
         return spark.createDataFrame(
             [(number, endpoint, status, text, FETCHED) for number, text in enumerate(texts)],
-            "response_id bigint, endpoint string, status_code int, body string, "
-            "fetched_at timestamp_ntz",
+            SCHEMAS["market_responses"],
         )
 
     return build

@@ -14,7 +14,7 @@ from cupel.plans.customers import jobs as customer_jobs
 from cupel.plans.metrics.definitions import METRICS
 from cupel.plans.sales import gold, jobs, silver
 from cupel.plans.sales.jobs import TILL_SALES
-from cupel.sources.raw import read_raw
+from cupel.sources.raw import SCHEMAS, read_raw
 from cupel.sources.synthetic import synthetic_sales
 from tests.helpers import assert_contents, assert_rows, contents
 
@@ -28,17 +28,13 @@ SOUND_SALE = {
     "fecha": "2024-01-15",
     "ingested_at": datetime(2024, 4, 1, 3),
 }
-RECORD_SCHEMA = """
-    change_id bigint, cliente_id bigint, nombre string, edad int, ciudad string, pais string,
-    segmento string, updated_at timestamp_ntz
-"""
 
 
 @pytest.fixture
 def sales(spark):
     """Raw sales, each given by how it differs from a sound one."""
     return lambda *changes: spark.createDataFrame(
-        [SOUND_SALE | c for c in changes], silver.RAW_SCHEMA
+        [SOUND_SALE | c for c in changes], SCHEMAS["ventas_raw"]
     )
 
 
@@ -47,7 +43,7 @@ def records(spark):
     """Records of one customer, as `(change_id, day of January, town)`."""
     return lambda *rows: spark.createDataFrame(
         [(n, 7, "Ana", 30, town, town, None, datetime(2024, 1, day)) for n, day, town in rows],
-        RECORD_SCHEMA,
+        SCHEMAS["clientes_raw"],
     )
 
 

@@ -1,11 +1,13 @@
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from cupel.scratch import SHARED_FOLDER_SETTING, scratch_folder, stage
-from cupel.sources.files import read_csv_lookup, write_csv_lookup
+from cupel.scratch import SHARED_FOLDER_SETTING, shared_folder, stage
+from cupel.sources.files import read_csv_seed
 from cupel.warehouse import (
     SchemaConflict,
     Table,
@@ -148,16 +150,32 @@ def test_lineage_takes_its_clock_as_an_argument(frame):
     assert_rows(stamped, [(*STORED[0], moment, "bronze.readings", "1.0")])
 
 
-def test_csv_lookups_round_trip(spark, tmp_path):
-    rows = list(enumerate([None, "", "  padded ", 'a "b", c', "two\nlines", "ñ\\"]))
-    for version in (rows[:2], rows):
-        write_csv_lookup(
-            spark.createDataFrame(version, "id int, name string"), str(tmp_path / "csv")
-        )
-    assert_rows(read_csv_lookup(spark, str(tmp_path / "csv"), "id int, name string"), rows)
+def test_a_csv_table_has_a_header_and_keeps_any_text(spark, warehouse):
+    table = Table("silver.lookup", file_format="csv")
+    texts = [None, "", "  padded ", 'a "b", c', "two\nlines", "ñ\\", "#hash", "\t"]
+    rows = [(text, number / 7) for number, text in enumerate(texts)]
+    for version in (rows[:2], [], rows):
+        warehouse.replace(table, spark.createDataFrame(version, "name string, share double"))
+        assert_rows(warehouse.read(Table(table.name)), version)
+    files = Path(warehouse.location(table)).glob("*/*.csv")
+    assert {file.read_text().splitlines()[0] for file in files} == {"name,share"}
+
+
+def test_a_seed_file_is_read_strictly(spark, tmp_path):
+    seed = tmp_path / "seed.csv"
+    seed.write_text('id,name\n1,"a, b"\n')
+    assert_rows(read_csv_seed(spark, str(seed), "id int, name string"), [(1, "a, b")])
+    with pytest.raises(Exception, match="header"):
+        read_csv_seed(spark, str(seed), "name string, id string").collect()
 
 
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
-    configured = spark.conf.get(SHARED_FOLDER_SETTING)
-    assert scratch_folder(spark, "test").startswith(configured)
-    assert all(configured in file for file in stage(spark.range(3)).inputFiles())
+    staged = stage(spark.range(3)).inputFiles()
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    assert staged and all(urlparse(named).path in file for file in staged)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

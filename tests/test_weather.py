@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel import Warehouse
 from cupel.plans.weather import gold, jobs, reports, silver
-from cupel.sources.raw import read_raw
+from cupel.sources.raw import SCHEMAS, read_raw
 from tests.helpers import assert_contents, assert_rows, contents
 
 DAYS = ["2025-04-01", "2025-04-02", "2025-04-03", "2025-04-04"]
@@ -25,8 +25,7 @@ def answers(spark):
         ]
         return spark.createDataFrame(
             [(hour, city, 0.0, 0.0, text, datetime(2025, 4, 1, hour)) for hour, text in texts],
-            "raw_id bigint, city string, latitude double, longitude double, payload string, "
-            "ingested_at timestamp_ntz",
+            SCHEMAS["weather_raw"],
         )
 
     return build
