@@ -1,6 +1,9 @@
 """Each subject's whole run, from a folder of raw tables into a warehouse that lasts.
 
 These are what a scheduler calls. Running one again, or after it was stopped, is always safe.
+The `landing`, `market`, `weather`, `fx`, `stations` and `bike_answers` flows merge their input into
+what is stored, so their source folder need only hold the new deliveries. `zones` replaces the days
+that it is given; `sales` and the wide tables of `customers` are rebuilt from all sales.
 """
 
 from collections.abc import Callable

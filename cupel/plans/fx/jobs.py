@@ -54,9 +54,9 @@ def merge_currencies(warehouse: Warehouse, rates: DataFrame) -> None:
 def refresh_fact(warehouse: Warehouse, since: date = date.min) -> None:
     """Rebuild the fact from the day `since` on, which also corrects what follows a late quote."""
     is_due = F.col("fecha") >= date_literal(since)
-    quotes = gold.peso_quotes(warehouse.read(RATES).where(is_due))
+    quotes = gold.peso_quotes(warehouse.read(RATES, is_due))
     if warehouse.has_rows(FACT):
-        earlier = warehouse.read(FACT).where(~is_due).select(*gold.QUOTE_COLUMNS)
+        earlier = warehouse.read(FACT, ~is_due).select(*gold.QUOTE_COLUMNS)
         quotes = quotes.union(latest_per_key(earlier, ["currency_code"], "api_timestamp"))
     facts = _dated(gold.peso_fact(quotes)).where(is_due)
     warehouse.replace_partitions(FACT, with_lineage(facts, RATES.name))
@@ -67,7 +67,7 @@ def run(warehouse: Warehouse, responses: DataFrame) -> None:
     payloads = ingest(warehouse, responses)
     load_rates(warehouse, payloads)
     since = payloads.agg(F.min("fecha")).first()[0] or date.min
-    rates = warehouse.read(RATES).where(F.col("fecha") >= date_literal(since))
+    rates = warehouse.read(RATES, F.col("fecha") >= date_literal(since))
     run_concurrently(
         warehouse.spark,
         lambda: merge_currencies(warehouse, rates),

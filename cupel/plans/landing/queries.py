@@ -1,12 +1,13 @@
 """Landing jobs and reports, run from a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel.plans.landing import jobs, reports
 from cupel.plans.landing.jobs import ANY_FILES, LANDED_SALES, SALES_FILES
 from cupel.plans.sales.reports import monthly_product_sales
 from cupel.sources.landing import Landing
-from cupel.sources.raw import read_payloads
+from cupel.sources.raw import read_payloads, read_raw, spread
 from cupel.warehouse import Warehouse
 
 SALE_COLUMNS = ("venta_id", "producto", "precio", "cantidad", "fecha", "cliente_email")
@@ -38,8 +39,14 @@ def landing_bronze_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def landing_schema_evolution(spark: SparkSession, source_dir: str) -> DataFrame:
-    """When each bronze column first came and how well it is filled."""
-    warehouse = _load(spark, source_dir, ANY_FILES)
+    """When each bronze column first came and how well it is filled.
+
+    The first landing day creates the table; the later files are appended and widen it.
+    """
+    warehouse, files = Warehouse.scratch(spark), read_raw(spark, source_dir, "landing_files")
+    on_first_day = F.col("ds") == F.lit(files.agg(F.min("ds")).first()[0])
+    for batch in (files.where(on_first_day), spread(files.where(~on_first_day))):
+        ANY_FILES.load(warehouse, batch)
     return reports.column_history(
         warehouse.read(ANY_FILES.ledger),
         warehouse.read(ANY_FILES.bronze),

@@ -107,7 +107,7 @@ def backfill(warehouse: Warehouse, snapshots: DataFrame, is_new: Column) -> Data
     touched = in_partitions_of(days.where("rebuilt"), ["ds"])
 
     compared = ["ds", *SILVER.key, "ingested_at"]
-    before = checkpoint(warehouse.read(SILVER).where(touched).select(*compared))
+    before = checkpoint(warehouse.read(SILVER, touched).select(*compared))
     load_silver(warehouse, snapshots, touched)
     after = warehouse.read(SILVER)
     changes = silver.daily_changes(before, after.where(touched))
@@ -164,7 +164,8 @@ def run(
     days = responses.select(date_of("fetched_at").alias("ds"))
     if market_history is not None:
         days = days.union(silver.with_day(market_history).select("ds"))
-    load_silver(warehouse, warehouse.read(BRONZE), in_partitions_of(days, ["ds"]))
+    covered = in_partitions_of(days, ["ds"])
+    load_silver(warehouse, warehouse.read(BRONZE, covered), covered)
     valid, global_market = warehouse.read(SILVER), warehouse.read_if_exists(BRONZE_GLOBAL)
     together(
         lambda: build_star(warehouse, valid),

@@ -60,7 +60,7 @@ def load_status(
     """
     watermark = None
     if (last_hour := _last_hour(warehouse, STATUS)) is not None:
-        newest = warehouse.read(STATUS).where(F.col("hour_bucket") == time_literal(last_hour))
+        newest = warehouse.read(STATUS, F.col("hour_bucket") == time_literal(last_hour))
         watermark = greatest_value(newest, "snapshot_at") - lookback
     return insert_readings(warehouse, above_watermark(snapshots, "ingested_at", watermark))
 
@@ -86,7 +86,7 @@ def is_trailing(as_of: datetime | None) -> Column:
 
 def rebuild_hours(warehouse: Warehouse, hours: Column) -> None:
     """Rebuild the fact from silver for the `hours`, a condition on `hour_bucket`."""
-    readings = warehouse.read(STATUS).where(hours).drop("hour_bucket")
+    readings = warehouse.read(STATUS, hours).drop("hour_bucket")
     warehouse.replace_partitions(HOURLY, gold.hourly_fact(readings), hours)
 
 
@@ -106,7 +106,7 @@ def run(
     if (built_until := _last_hour(warehouse, HOURLY)) is not None:
         trailing = is_trailing(as_of or greatest_value(snapshots, "ingested_at"))
         due = trailing | (F.col("hour_bucket") >= time_literal(built_until))
-    recent = warehouse.read(STATUS).where(due)
+    recent = warehouse.read(STATUS, due)
     run_concurrently(
         warehouse.spark,
         lambda: merge_dimensions(warehouse, recent),

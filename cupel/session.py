@@ -20,7 +20,7 @@ STARTUP_SETTINGS = {
 
 CLUSTER_DEFAULTS = {
     # Start wide enough for tens of terabytes; adaptive execution merges what turns out small.
-    "spark.sql.shuffle.partitions": "16384",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16384",
     # Split a hot join key even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

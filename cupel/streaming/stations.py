@@ -4,6 +4,7 @@ Most of these keep their state in tables and not under a watermark, because a wa
 what comes too late and these must lose nothing. `every` is as in `runner.start`.
 """
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from cupel.operators.ordered import RANGE, cut_into_ranges, max_before, scan_in_
 from cupel.plans.stations import jobs, silver
 from cupel.scratch import checkpoint, stage
 from cupel.session import run_concurrently
+from cupel.sources.scans import greatest_value
 from cupel.streaming.runner import BATCH, append_once, start
 from cupel.warehouse import Table, Warehouse, upsert
 from cupel.warehouse.merges import in_partitions_of
@@ -86,21 +88,25 @@ def late_arrivals(readings: DataFrame, earlier_clock: Column) -> DataFrame:
     )
 
 
+def _clock_before(warehouse: Warehouse, batch_id: int) -> datetime | None:
+    """The clock as the previous batch left it, whatever a failed try of this one has stored."""
+    if not warehouse.exists(CLOCK):
+        return None
+    return greatest_value(warehouse.read(CLOCK, F.col(BATCH) == batch_id - 1), "clock")
+
+
 def start_lateness(
     warehouse: Warehouse, bronze: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Route every reading, valid or not, to `ON_TIME` or to `LATE`."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clock = F.lit(None)
-        if warehouse.exists(CLOCK):
-            earlier = warehouse.read(CLOCK).where(F.col(BATCH) < batch_id)
-            clock = earlier.agg(F.max("clock")).scalar()
+        clock = dates.time_literal(_clock_before(warehouse, batch_id))
         late = stage(late_arrivals(batch, clock))
         outputs = {
             LATE: batch.join(late, "ingestion_id"),
             ON_TIME: batch.join(late, "ingestion_id", "left_anti"),
-            CLOCK: batch.agg(F.max("ingested_at").alias("clock")),
+            CLOCK: batch.agg(F.greatest(F.max("ingested_at"), clock).alias("clock")),
         }
         run_concurrently(
             warehouse.spark,

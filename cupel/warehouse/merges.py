@@ -46,7 +46,7 @@ def insert_new(
     """
     if warehouse.has_rows(table):
         rows = checkpoint(rows)
-        stored = warehouse.read(table).where(in_partitions_of(rows, table.partition_by))
+        stored = warehouse.read(table, in_partitions_of(rows, table.partition_by))
         rows = match_keys(rows, stored, on or table.key, "left_anti")
     return warehouse.append(table, rows)
 
@@ -62,7 +62,7 @@ def merge(
     if warehouse.has_rows(table):
         if table.partition_by:
             rows = checkpoint(rows)
-        stored = warehouse.read(table).where(in_partitions_of(rows, table.partition_by))
+        stored = warehouse.read(table, in_partitions_of(rows, table.partition_by))
         both = stored.withColumn(INCOMING, F.lit(False)).unionByName(
             rows.withColumn(INCOMING, F.lit(True)), allowMissingColumns=True
         )
@@ -98,8 +98,7 @@ def replace_matching(
         warehouse.append(table, rows)
         return
     rows = checkpoint(rows)
-    stored = warehouse.read(table)
-    searched = stored if within is None else stored.where(within)
+    searched = warehouse.read(table, within)
     stale = match_keys(searched, rows, on, "left_semi").select(*table.partition_by)
     stale_partitions = checkpoint(stale.distinct())
     if stale_partitions.isEmpty():
@@ -107,5 +106,5 @@ def replace_matching(
         return
     old_and_new = stale_partitions.unionByName(rows.select(*table.partition_by))
     touched = in_partitions_of(old_and_new, table.partition_by)
-    kept = match_keys(stored.where(touched), rows, on, "left_anti")
+    kept = match_keys(warehouse.read(table, touched), rows, on, "left_anti")
     warehouse.replace_partitions(table, rows.unionByName(kept, allowMissingColumns=True), touched)

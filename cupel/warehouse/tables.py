@@ -19,7 +19,7 @@ from threading import Lock
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -99,9 +99,19 @@ class Warehouse:
     def schema(self, table: Table) -> StructType:
         return self._definition(table)[1]
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, partitions: Column | None = None) -> DataFrame:
+        """Read the table, or only the `partitions` that meet a condition on their columns.
+
+        A filter would give the same rows, but only after Spark had listed every file of the table.
+        """
         stored, schema = self._definition(table)
-        return self._scan(stored, schema).selectExpr(*map(quoted, schema.names))
+        folders = [self.location(table)]
+        if partitions is not None:
+            chosen = self._listing(stored, schema).where(partitions).select("_folder")
+            folders = [row[0] for row in chosen.collect()]
+        if not folders:
+            return literal_table(self.spark, [], schema)
+        return self._reader(stored, schema).load(folders).selectExpr(*map(quoted, schema.names))
 
     def read_if_exists(self, table: Table) -> DataFrame | None:
         return self.read(table) if self.exists(table) else None
@@ -126,16 +136,7 @@ class Warehouse:
 
     def partitions(self, table: Table) -> DataFrame:
         """One row per stored partition, taken from the folder names without opening a file."""
-        names = table.folder_columns
-        folders = self._path(table, "/".join(f"{name}=*" for name in names)).matches()
-        values = [
-            [unquote(part.partition("=")[2]) for part in folder.split("/")[-len(names) :]]
-            for folder in folders
-        ]
-        types = {field.name: field.dataType for field in self.schema(table)}
-        texts = StructType([StructField(name, StringType()) for name in names])
-        listing = literal_table(self.spark, values, texts).replace(NULL_PARTITION, None)
-        return listing.select(*[F.col(name).cast(types.get(name, "string")) for name in names])
+        return self._listing(*self._definition(table)).drop("_folder")
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows, and any columns that are new. Returns the number of rows written."""
@@ -230,14 +231,27 @@ class Warehouse:
         writer.partitionBy(*table.folder_columns).save(self.location(table))
         return seen.get
 
-    def _scan(self, table: Table, schema: StructType, **options: str) -> DataFrame:
-        reader = self.spark.read.options(**FILE_OPTIONS[table.file_format], **options)
-        return reader.load(self.location(table), table.file_format, schema)
+    def _reader(self, table: Table, schema: StructType) -> DataFrameReader:
+        reader = self.spark.read.format(table.file_format).schema(schema)
+        return reader.options(**FILE_OPTIONS[table.file_format], basePath=self.location(table))
+
+    def _listing(self, table: Table, schema: StructType) -> DataFrame:
+        names = table.folder_columns
+        folders = self._path(table, "/".join(f"{name}=*" for name in names)).matches()
+        values = re.compile("=([^/]*)/".join(map(re.escape, names)) + "=([^/]*)$")
+        rows = [[folder, *map(unquote, values.search(folder).groups())] for folder in folders]
+        texts = StructType([StructField(name, StringType()) for name in ("_folder", *names)])
+        types = {field.name: field.dataType for field in schema}
+        listing = literal_table(self.spark, rows, texts).replace(NULL_PARTITION, None)
+        return listing.withColumns(
+            {name: F.col(name).cast(types[name]) for name in table.partition_by}
+        )
 
     def _overwrite_with_nothing(self, table: Table, partition: Sequence[str | None]) -> None:
         """A dynamic overwrite skips partitions without new rows, so name this one outright."""
         names = table.folder_columns
-        target = self._scan(table, self.schema(table), partitionOverwriteMode="static")
+        reader = self._reader(*self._definition(table)).option("partitionOverwriteMode", "static")
+        target = reader.load(self.location(table))
         spec = ", ".join(f"{quoted(name)} = :value{index}" for index, name in enumerate(names))
         self.spark.sql(
             f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{nothing}}",

@@ -81,12 +81,12 @@ def test_the_star_reads_only_what_it_needs(spark, small_dir, plan_of):
     assert "ReadSchema: struct<l_orderkey:bigint,l_partkey:bigint,l_extendedprice:double>" in plan
 
 
-def test_a_merge_prunes_the_partitions_that_a_batch_misses(spark, warehouse, plan_of):
+def test_only_the_partitions_of_a_batch_are_listed(spark, warehouse):
     table = Table("silver.days", ("id", "ds"), ("ds",))
     rows = spark.createDataFrame([(day, date(2025, 1, day)) for day in (1, 2)], "id int, ds date")
     warehouse.replace(table, rows)
-    plan = plan_of(warehouse.read(table).where(in_partitions_of(rows.where("id = 2"), ["ds"])))
-    assert re.search(r"DataFilters: \[\].*PartitionFilters: \[.*2025-01-02", plan)
+    stored = warehouse.read(table, in_partitions_of(rows.where("id = 2"), ["ds"]))
+    assert [file.split("/")[-2] for file in stored.inputFiles()] == ["ds=2025-01-02"]
 
 
 @pytest.mark.parametrize(

@@ -68,6 +68,7 @@ def test_partition_values_may_hold_any_character(spark, warehouse):
     rows = [(1, name, moment) for name in ("a/b", "../c", "50% + x=y", "007", "ñ'{}")]
     warehouse.replace(table, spark.createDataFrame(rows, "n int, name string, at timestamp_ntz"))
     assert_rows(warehouse.partitions(table), [row[1:] for row in rows])
+    assert_rows(warehouse.read(table, F.col("name") != "a/b"), rows[1:])
     warehouse.replace(table, warehouse.read(table).where("name = '007'"))
     assert_rows(warehouse.read(table), [(1, "007", moment)])
 
