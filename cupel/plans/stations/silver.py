@@ -105,7 +105,7 @@ def with_occupancy(readings: DataFrame) -> DataFrame:
 def first_readings(bronze: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """The first valid reading of each station and poll, with its occupancy."""
     readings = valid_readings(bronze, extras)
-    first = first_per_key(readings, ["snapshot_at", "station_id"], arrival_order(bronze))
+    first = first_per_key(readings, ["station_id", "snapshot_at"], arrival_order(bronze))
     return with_occupancy(first)
 
 

@@ -40,6 +40,11 @@ def start(
     )
 
 
+def batch_table(name: str, key: tuple[str, ...] = ()) -> Table:
+    """A table for `append_once`."""
+    return Table(name, key, (BATCH,), rebalance=False)
+
+
 def append_once(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> int:
     """Append a batch as a partition of its own, so that replaying it doubles nothing."""
     stamped = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))

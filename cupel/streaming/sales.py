@@ -7,11 +7,11 @@ from cupel.contracts import Contract, rows
 from cupel.plans.sales.silver import CONTRACT
 from cupel.quality.scores import SplitCounts
 from cupel.session import run_concurrently
-from cupel.streaming.runner import BATCH, append_once, start
-from cupel.warehouse import Table, Warehouse
+from cupel.streaming.runner import append_once, batch_table, start
+from cupel.warehouse import Warehouse
 
-ACCEPTED = Table("silver.ventas_stream", partition_by=(BATCH,))
-QUARANTINE = Table("silver.quarantine_ventas_stream", partition_by=(BATCH,))
+ACCEPTED = batch_table("silver.ventas_stream")
+QUARANTINE = batch_table("silver.quarantine_ventas_stream")
 
 
 def start_validation(

@@ -17,14 +17,14 @@ from cupel.plans.stations import jobs, silver
 from cupel.scratch import checkpoint, stage
 from cupel.session import run_concurrently
 from cupel.sources.scans import greatest_value
-from cupel.streaming.runner import BATCH, append_once, start
+from cupel.streaming.runner import BATCH, append_once, batch_table, start
 from cupel.warehouse import Table, Warehouse, upsert
 from cupel.warehouse.merges import in_partitions_of
 
 LIVE = Table("gold.station_live", ("station_id",))
-ON_TIME = Table("bronze.station_readings_on_time", ("ingestion_id",), (BATCH,))
-LATE = Table("bronze.station_readings_late", ("ingestion_id",), (BATCH,))
-CLOCK = Table("bronze.station_stream_clock", partition_by=(BATCH,))
+ON_TIME = batch_table("bronze.station_readings_on_time", ("ingestion_id",))
+LATE = batch_table("bronze.station_readings_late", ("ingestion_id",))
+CLOCK = batch_table("bronze.station_stream_clock")
 ACTIVITY = Table("gold.network_hourly_activity", ("network_id", "hour_bucket"))
 
 LIVE_COLUMNS = (

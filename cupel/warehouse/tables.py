@@ -58,6 +58,9 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    # Whether a write first shuffles rows to their partitions, for few files of even size. That is
+    # wasted on a table whose writes each fill a single partition.
+    rebalance: bool = True
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z]\w*\.[A-Za-z]\w*", self.name):
@@ -172,7 +175,7 @@ class Warehouse:
             raise LookupError(f"there is no table {table.name} in {self.root}")
         stored = json.loads(file.read_text())
         key, partition_by = tuple(stored["key"]), tuple(stored["partition_by"])
-        described = Table(table.name, key, partition_by, stored["file_format"])
+        described = Table(table.name, key, partition_by, stored["file_format"], stored["rebalance"])
         return described, StructType.fromJson(stored["schema"])
 
     def _define(self, table: Table, schema: StructType) -> None:
@@ -219,8 +222,7 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, mode: str, *figures: Column) -> dict[str, Any]:
         """Write, and return the number of `rows` and any other `figures` observed on the way."""
         seen = Observation()
-        if table.partition_by:
-            # Gathers each partition into few files, and splits one that is too large for a task.
+        if table.partition_by and table.rebalance:
             rows = rows.hint("rebalance", *table.partition_by)
         rows = rows.observe(seen, F.count("*").alias("rows"), *figures)
         if not table.partition_by:
