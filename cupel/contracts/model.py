@@ -149,7 +149,7 @@ class Contract:
     primary_key_name: str | None = None
     partition_by: Sequence[str] = ()
     allow_new_columns: bool = True
-    format: FileFormat | None = None
+    format: FileFormat = FileFormat()
     source: Source | None = None
     lookups: Sequence[Lookup] = ()
     quality_rules: Sequence[QualityRule] = ()
@@ -157,6 +157,22 @@ class Contract:
     checks: Sequence[Check] = ()
     history: History | None = None
 
+    def __post_init__(self) -> None:
+        source = self.source
+        if source is None:
+            return
+        joined = {None, *(lookup.table for lookup in self.lookups)}
+        needs = {
+            "its key among its columns": set(self.primary_key) <= set(self.names),
+            "its partitioning among its columns": set(self.partition_by) <= set(self.names),
+            "a join for every lookup": all(column.lookup in joined for column in self.columns),
+            "a primary_key for keep_first_by": self.primary_key or not source.keep_first_by,
+            "a time for latest_per": source.time or source.latest_per is None,
+            "a payload_schema": source.payload_schema or not source.payload_column,
+        }
+        if unmet := [need for need, met in needs.items() if not met]:
+            raise ValueError(f"the contract {self.dataset} needs {' and '.join(unmet)}")
+
     @classmethod
     def from_dict(cls, document: Mapping[str, Any]) -> Contract:
         def section(name: str, content: Any) -> Any:

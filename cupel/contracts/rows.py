@@ -2,6 +2,7 @@
 
 import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -179,10 +180,7 @@ def _read_text(value: Column, field: Field, data_type: DataType) -> Column:
 
 
 def _any_broken(rules: Sequence[Rule]) -> Column:
-    broken = F.lit(False)
-    for rule in rules:
-        broken = broken | rule.broken
-    return broken
+    return reduce(operator.or_, [rule.broken for rule in rules], F.lit(False))
 
 
 def _reasons(rules: Sequence[Rule]) -> Column:

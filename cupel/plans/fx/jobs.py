@@ -27,18 +27,23 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("fecha", date_of(from_epoch_seconds("api_timestamp")))
 
 
-def ingest(warehouse: Warehouse, responses: DataFrame, source: str = "fx_responses") -> DataFrame:
-    """Store the payloads that bronze lacks and note unusable responses; return the usable ones."""
+def ingest(warehouse: Warehouse, responses: DataFrame, source: str = "fx_responses") -> list[date]:
+    """Store the payloads that bronze lacks and note unusable responses.
+
+    Returns the days that the usable ones quote, stored before or not.
+    """
     checked = checkpoint(bronze.checked_responses(responses))
     unusable = checked.dropna(subset=["cause"]).select("response_id", "ingested_at", "cause")
     payloads = _dated(bronze.distinct_payloads(checked))
-    counts = run_concurrently(
+    days = _dated(checked.where(F.col("cause").isNull())).select("fecha").distinct()
+    added, refused, quoted = run_concurrently(
         warehouse.spark,
         lambda: insert_new(warehouse, BRONZE, with_lineage(payloads, source)),
         lambda: insert_new(warehouse, UNUSABLE, unusable),
+        days.collect,
     )
-    log.info("%s: %d new payloads, %d unusable responses", BRONZE.name, *counts)
-    return payloads
+    log.info("%s: %d new payloads, %d unusable responses", BRONZE.name, added, refused)
+    return [row.fecha for row in quoted]
 
 
 def load_rates(warehouse: Warehouse, payloads: DataFrame) -> int:
@@ -64,9 +69,9 @@ def refresh_fact(warehouse: Warehouse, since: date = date.min) -> None:
 
 def run(warehouse: Warehouse, responses: DataFrame) -> None:
     """Take a batch of responses through bronze, silver and gold, from its earliest day on."""
-    payloads = ingest(warehouse, responses)
-    load_rates(warehouse, payloads)
-    since = payloads.agg(F.min("fecha")).first()[0] or date.min
+    days = ingest(warehouse, responses)
+    load_rates(warehouse, warehouse.read(BRONZE, F.col("fecha").isin(days)))
+    since = min(days, default=date.max)
     rates = warehouse.read(RATES, F.col("fecha") >= date_literal(since))
     run_concurrently(
         warehouse.spark,

@@ -22,36 +22,28 @@ BALANCED_OCCUPANCY = (Decimal("0.4"), Decimal("0.6"))
 USAGE_EXTRAS = ("address", "slots", "is_virtual")
 
 
-def network_precedence() -> list[Column]:
-    """Which reading describes a network: its latest, and of those the first station's."""
-    return [F.desc("snapshot_at"), F.asc("station_id")]
+def memberships(status: DataFrame) -> DataFrame:
+    """Each station in each of its networks, as last seen there: all that the dimensions need."""
+    key = ["station_id", "network_id"]
+    described = ["network_name", "station_name", "city", "country", "latitude", "longitude"]
+    times = [F.col("snapshot_at").alias(name) for name in ("first_seen", "last_seen")]
+    readings = status.select(*key, *described, "total_slots", *times)
+    return sightings(readings, key, "first_seen", "last_seen")
 
 
-def network_dimension(status: DataFrame) -> DataFrame:
-    columns = ["network_id", "network_name", "city", "country", "snapshot_at", "station_id"]
-    return first_per_key(status.select(*columns), ["network_id"], network_precedence())
+def network_precedence() -> list[Column]:
+    """Which reading describes a network: its latest, and of those the first station's."""
+    return [F.desc("last_seen"), F.asc("station_id")]
 
 
-def station_sightings(rows: DataFrame) -> DataFrame:
-    return sightings(rows, ["station_id"], "first_seen", "last_seen")
+def network_dimension(members: DataFrame) -> DataFrame:
+    columns = ["network_id", "network_name", "city", "country", "last_seen", "station_id"]
+    return first_per_key(members.select(*columns), ["network_id"], network_precedence())
 
 
-def station_dimension(status: DataFrame) -> DataFrame:
-    """Each station as last seen, with its first and last sighting."""
-    return station_sightings(
-        status.select(
-            "station_id",
-            "network_id",
-            "station_name",
-            "city",
-            "country",
-            "latitude",
-            "longitude",
-            "total_slots",
-            F.col("snapshot_at").alias("first_seen"),
-            F.col("snapshot_at").alias("last_seen"),
-        )
-    )
+def station_dimension(members: DataFrame) -> DataFrame:
+    """Each station as last seen, with its first and last sighting. Also merges its own results."""
+    return sightings(members.drop("network_name"), ["station_id"], "first_seen", "last_seen")
 
 
 def current_state(latest: DataFrame) -> DataFrame:

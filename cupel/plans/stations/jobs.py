@@ -66,12 +66,13 @@ def load_status(
 
 
 def merge_dimensions(warehouse: Warehouse, status: DataFrame) -> None:
-    """Merge stored readings into both dimensions; the order of batches does not matter."""
-    networks, stations = gold.network_dimension(status), gold.station_dimension(status)
+    """Merge readings into both dimensions; the order of batches does not matter."""
+    members = checkpoint(gold.memberships(status))
+    networks, stations = gold.network_dimension(members), gold.station_dimension(members)
     run_concurrently(
         warehouse.spark,
         lambda: upsert(warehouse, DIM_NETWORK, networks, prefer=gold.network_precedence()),
-        lambda: merge(warehouse, DIM_STATION, stations, gold.station_sightings),
+        lambda: merge(warehouse, DIM_STATION, stations, gold.station_dimension),
     )
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.operators.ranking import latest_per_key
 from cupel.plans.stations import gold, jobs, reports, silver
 from cupel.scratch import stage
 from cupel.sources.raw import read_payloads
@@ -34,7 +35,7 @@ def station_status_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def station_dimension_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each station as last seen, with its network's name and its first and last sighting."""
     warehouse = Warehouse.scratch(spark)
-    jobs.merge_dimensions(warehouse, stage(_readings(spark, source_dir)))
+    jobs.merge_dimensions(warehouse, _readings(spark, source_dir))
     stations = warehouse.read(jobs.DIM_STATION)
     names = warehouse.read(jobs.DIM_NETWORK).select("network_id", "network_name")
     return stations.join(names, "network_id").select(
@@ -76,13 +77,15 @@ def station_hour_of_day_pattern(spark: SparkSession, source_dir: str) -> DataFra
 def station_critical_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each network's ten stations most often empty and ten most often full."""
     status = stage(_readings(spark, source_dir))
-    return reports.critical_ranking(gold.hourly_fact(status), gold.station_dimension(status))
+    stations = latest_per_key(status, ["station_id"], "snapshot_at")
+    return reports.critical_ranking(gold.hourly_fact(status), stations)
 
 
 def station_city_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cities by mean occupancy and number of stations."""
     status = stage(_readings(spark, source_dir))
-    return reports.city_comparison(gold.hourly_fact(status), gold.network_dimension(status))
+    networks = gold.network_dimension(gold.memberships(status))
+    return reports.city_comparison(gold.hourly_fact(status), networks)
 
 
 def station_empty_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ class SplitCounts(NamedTuple):
         return 100 * self.accepted / total if total else None
 
     def logged(self, table: str) -> Self:
-        log.info("%s: %d accepted, %d quarantined, success %s%%", table, *self, self.success_pct)
+        success = "no rows" if self.success_pct is None else f"{self.success_pct:.2f}% success"
+        log.info("%s: %d accepted, %d quarantined, %s", table, *self, success)
         return self
 
 

@@ -62,7 +62,7 @@ class Landing:
         verdicts = decoded.where("chunk = 0").drop("chunk", "cells")
         refused = verdicts.where(F.col("rule").isNotNull()).select(
             *FILE_IDENTITY,
-            F.lit(self.dataset).alias("dataset"),
+            F.lit((self.contract or self).dataset).alias("dataset"),
             "contract_version",
             "rule",
             "details",

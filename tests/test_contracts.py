@@ -82,6 +82,14 @@ def test_a_misspelt_key_or_rule_is_an_error(spark):
         )
 
 
+@pytest.mark.parametrize(
+    "change", [{"primary_key": []}, {"partition_by": ["day"]}, {"lookups": []}]
+)
+def test_a_contract_must_agree_with_itself(change):
+    with pytest.raises(ValueError, match="needs"):
+        Contract.from_dict(PARCELS | change)
+
+
 def test_a_table_is_built_from_a_users_contract(warehouse, build):
     report = build(
         (1, MONDAY, "a", "10"),
