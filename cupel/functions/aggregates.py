@@ -2,19 +2,27 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from cupel.functions.columns import ColumnOrName, as_column, or_else
-from cupel.functions.numbers import rounded_quotient
+
+
+def decimal_mean(value: ColumnOrName) -> Column:
+    """The mean of a decimal column of up to 18 digits, with ten or more further decimals.
+
+    Spark's `avg` keeps only four more, so that rounding its result can be off by a unit.
+    """
+    return F.try_divide(F.sum(value), F.count(value))
 
 
 def rounded_mean(value: ColumnOrName, precision: int, scale: int) -> Column:
-    """The exact mean of a decimal column, rounded once, half away from zero."""
-    return rounded_quotient(F.sum(value), F.count(value), precision, scale)
+    """The `decimal_mean`, rounded half away from zero."""
+    return decimal_mean(value).try_cast(DecimalType(precision, scale))
 
 
 def rounded_mean_percent(share: ColumnOrName) -> Column:
-    """The exact mean of decimal shares from 0 to 1, as a percentage with one decimal."""
-    return rounded_quotient(F.sum(share) * 100, F.count(share), 4, 1)
+    """The mean of decimal shares from 0 to 1, as a percentage with one decimal."""
+    return rounded_mean(as_column(share) * 100, 4, 1)
 
 
 def share_of(condition: ColumnOrName) -> Column:

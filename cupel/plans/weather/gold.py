@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.aggregates import rounded_mean
+from cupel.functions.aggregates import decimal_mean, rounded_mean
 from cupel.functions.columns import named, or_else
 from cupel.functions.dates import LOCAL_ZONE, date_of, local_time, spanish_day_name
 from cupel.functions.labels import Bands, first_match
@@ -75,9 +75,7 @@ def daily_fact(observations: DataFrame, *extra_aggregates: Column) -> DataFrame:
             F.max("temperatura_c").alias("temp_max_real_c"),
             F.min("temperatura_c").alias("temp_min_real_c"),
             _two_places(F.sum("lluvia_mm")).alias("lluvia_total_mm"),
-            COMFORT.of(F.try_divide(F.sum("temperatura_c"), F.count("temperatura_c"))).alias(
-                "confort_termico"
-            ),
+            COMFORT.of(decimal_mean("temperatura_c")).alias("confort_termico"),
             *extra_aggregates,
         )
     )
@@ -169,13 +167,9 @@ def _with_outdoor_verdict(days: DataFrame) -> DataFrame:
 
 def city_summary(forecasts: DataFrame) -> DataFrame:
     """Each city's coming days in one row, rounded half to even."""
-
-    def mean(name: str) -> Column:
-        return F.try_divide(F.sum(name), F.count(name))
-
     figures = {
-        "avg_temp_max": mean("temp_max"),
-        "avg_temp_min": mean("temp_min"),
+        "avg_temp_max": decimal_mean("temp_max"),
+        "avg_temp_min": decimal_mean("temp_min"),
         "max_temp_max": F.max("temp_max"),
         "min_temp_min": F.min("temp_min"),
         "total_precipitation": or_else(F.sum("lluvia_mm"), 0),

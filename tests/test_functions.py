@@ -189,6 +189,12 @@ def test_canonical_json_ignores_order_and_spacing(check):
     check(payloads.canonical_json, dict.fromkeys(documents, canonical) | {"{": None, "[NaN]": None})
 
 
+def test_a_mean_just_below_a_tie_goes_down(spark):
+    share = F.when(F.col("id") < 50_000, Decimal("0.0001")).otherwise(0).cast("decimal(5,4)")
+    assert spark.range(100_001).agg(aggregates.rounded_mean(share, 5, 4)).first()[0] == 0
+    assert spark.range(100_000).agg(aggregates.rounded_mean(share, 5, 4)).first()[0] > 0
+
+
 def test_aggregates(spark):
     rows = spark.createDataFrame(
         [("b", 3, 0.1, True), ("a", 3, 0.1, None), (None, 9, 0.1, False)],
