@@ -10,6 +10,10 @@ class StoragePath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """Return the location in full, with the scheme of its file system."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -29,9 +33,12 @@ class StoragePath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._files.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
