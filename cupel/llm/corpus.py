@@ -1,9 +1,10 @@
 """The choices that the queries and the pipeline share: source weights and held-out documents."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import holds
+from cupel.sources.raw import read_raw
 
 # The weights that the sources get in turn, in the order of their names.
 WEIGHT_CYCLE = (5, 2, 1)
@@ -20,3 +21,8 @@ def held_out_from_classifier() -> Column:
 
 def held_out_from_language_model() -> Column:
     return in_fold(0, 10)
+
+
+def training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The labels that a classifier may learn from; the others are left to measure it."""
+    return read_raw(spark, source_dir, "labels").where(~held_out_from_classifier())

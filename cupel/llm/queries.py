@@ -7,17 +7,22 @@ quality) and `embeddings` (vec_id, embedding).
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.llm import corpus, mixing
+from cupel.llm import corpus, mixing, neighbours, quality
 from cupel.llm.columns import word_count
 from cupel.llm.exact_dedup import mark_exact_duplicates
 from cupel.llm.html import extract_text
+from cupel.llm.language_model import score_texts, train_model
 from cupel.llm.line_dedup import drop_boilerplate_lines, host_of
 from cupel.llm.packing import pack
 from cupel.llm.pii import KINDS, find_personal_data
+from cupel.llm.simhash import group_near_duplicates
 from cupel.llm.tokens import Tokenizer, with_token_count
 from cupel.scratch import stage
 from cupel.sources.raw import read_raw
 
+# Every so many vectors is a query for its so many nearest neighbours.
+QUERY_EVERY, NEIGHBOURS = 20, 20
+
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Render every web page as the text that a reader sees, with its layout."""
@@ -53,6 +58,49 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document's quality with a model that has not seen the held-out labels."""
+    documents = read_raw(spark, source_dir, "documents")
+    model = quality.fit_quality_model(documents, corpus.training_labels(spark, source_dir))
+    score = F.col("quality_score")
+    return quality.score_quality(documents, model).select(
+        "doc_id",
+        corpus.held_out_from_classifier().alias("held_out"),
+        score.alias("score"),
+        (score >= quality.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document with a trigram model of nine tenths of them, and a unigram baseline."""
+    documents = read_raw(spark, source_dir, "documents")
+    held_out = corpus.held_out_from_language_model()
+    model = train_model(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_log10_probability").alias("base_score"),
+        F.col("log10_probability").alias("score"),
+        "perplexity",
+    )
+
+
+def nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Index every embedding, and find the twenty largest inner products of every twentieth."""
+    vectors = read_raw(spark, source_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.search(neighbours.build_index(vectors), queries, NEIGHBOURS)
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give every document its SimHash and the least id among its near duplicates and theirs."""
+    grouped = group_near_duplicates(read_raw(spark, source_dir, "documents"))
+    return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Say of every document how many have its text, white space aside, and which of them stays."""
     marked = mark_exact_duplicates(read_raw(spark, source_dir, "documents"))
