@@ -5,16 +5,16 @@ and adds a small part of it to its table. Then all pairs are ranked by what they
 explain, and the best are boosted in the same way, on coarser bins.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise, product
 
 import numpy as np
 
 from cupel.llm.quality.additive import AdditiveModel, Term, logistic
 
 # A range of bins on each axis of a table.
-Box = tuple[slice, ...]
+Leaf = tuple[slice, ...]
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,6 @@ class Boosting:
     leaves: int = 3
     pairs: int = 8
     pair_bins: int = 16
-    pair_leaves: int = 4
     # Shrinks the values of leaves that have few examples.
     ridge: float = 1.0
     # The least drop in deviance for which a leaf is split. Boosting ends when no split is worth it.
@@ -63,52 +62,62 @@ class _Booster:
         """The drop in deviance from giving a leaf with these sums its best value."""
         return sums[..., 0] ** 2 / (sums[..., 1] + self._settings.ridge)
 
-    def _splits(self, sums: np.ndarray, box: Box) -> Iterator[tuple[float, Box, list[Box]]]:
-        """For each axis, the gain of the box's best cut, the box, and its halves."""
-        for axis, span in enumerate(box):
-            others = tuple(other for other in range(len(box)) if other != axis)
-            below = sums[box].sum(axis=others).cumsum(axis=0)
-            gains = self._explained(below) + self._explained(below[-1] - below)
-            cut = span.start + int(gains.argmax()) + 1
-            sides = (slice(span.start, cut), slice(cut, span.stop))
-            yield gains.max() - gains[-1], box, [(*box[:axis], s, *box[axis + 1 :]) for s in sides]
-
-    def _tree(self, sums: np.ndarray, leaves: int) -> np.ndarray | None:
-        """Grow a tree best split first and return its value in every cell; None if it has no split."""
-        boxes = [tuple(slice(0, size) for size in sums.shape[:-1])]
-        while len(boxes) < leaves:
-            splits = [split for box in boxes for split in self._splits(sums, box)]
-            gain, box, halves = max(splits, key=lambda split: split[0])
+    def _best_cut(self, sums: np.ndarray, start: int, end: int) -> tuple[float, int]:
+        below = sums[start:end].cumsum(axis=0)
+        gains = self._explained(below) + self._explained(below[-1] - below)
+        return gains.max() - gains[-1], start + int(gains.argmax()) + 1
+
+    def _intervals(self, sums: np.ndarray) -> list[Leaf]:
+        """The leaves of a tree on one feature, grown best split first."""
+        cuts = [0, len(sums)]
+        while len(cuts) <= self._settings.leaves:
+            gain, cut = max(self._best_cut(sums, *leaf) for leaf in pairwise(cuts))
             if gain <= self._settings.min_gain:
                 break
-            boxes = [other for other in boxes if other != box] + halves
-        if len(boxes) == 1:
-            return None
-        tree = np.empty(sums.shape[:-1])
-        for box in boxes:
-            residual, curvature = sums[box].reshape(-1, 2).sum(axis=0)
-            tree[box] = residual / (curvature + self._settings.ridge)
-        return tree
-
-    def boost(self, terms: list[Term], values: np.ndarray, leaves: int) -> None:
+            cuts = sorted([*cuts, cut])
+        return [(slice(*leaf),) for leaf in pairwise(cuts)]
+
+    def _best_cross(self, sums: np.ndarray) -> tuple[float, list[int]]:
+        """The gain of the best two cuts, one on each axis, and where they lie.
+
+        They are chosen together, since a pure interaction gains nothing from either alone.
+        """
+        corner = sums.cumsum(axis=0).cumsum(axis=1)
+        rows, columns, whole = corner[:, -1:], corner[-1:], corner[-1, -1]
+        quadrants = (corner, rows - corner, columns - corner, whole - rows - columns + corner)
+        gains = sum(map(self._explained, quadrants)) - self._explained(whole)
+        return gains.max(), [last + 1 for last in np.unravel_index(gains.argmax(), gains.shape)]
+
+    def _quadrants(self, sums: np.ndarray) -> list[Leaf]:
+        """The leaves of a tree on two features."""
+        gain, cuts = self._best_cross(sums)
+        if gain <= self._settings.min_gain:
+            return []
+        return list(product(*((slice(cut), slice(cut, None)) for cut in cuts)))
+
+    def _step(self, term: Term, cells: np.ndarray) -> bool:
+        """Add a part of one tree to the term's table; false if no split was worth making."""
+        sums = self._sums(term, cells)
+        leaves = self._intervals(sums) if len(term.features) == 1 else self._quadrants(sums)
+        if len(leaves) < 2:
+            return False
+        tree = np.empty_like(term.table)
+        for leaf in leaves:
+            residual, curvature = sums[leaf].reshape(-1, 2).sum(axis=0)
+            tree[leaf] = self._settings.learning_rate * residual / (curvature + self._settings.ridge)
+        term.table += tree
+        self._set_log_odds(self._log_odds + tree.take(cells))
+        return True
+
+    def boost(self, terms: list[Term], values: np.ndarray) -> None:
         located = [(term, term.cells(values)) for term in terms]
         for _ in range(self._settings.cycles):
-            improved = False
-            for term, cells in located:
-                if (tree := self._tree(self._sums(term, cells), leaves)) is not None:
-                    step = self._settings.learning_rate * tree
-                    term.table += step
-                    self._set_log_odds(self._log_odds + step.take(cells))
-                    improved = True
-            if not improved:
+            if not sum(self._step(term, cells) for term, cells in located):
                 return
 
     def interaction(self, pair: Term, values: np.ndarray) -> float:
-        """How much of the residuals the best four quadrants of a pair's table would explain."""
-        corner = self._sums(pair, pair.cells(values)).cumsum(axis=0).cumsum(axis=1)
-        rows, columns, whole = corner[:, -1:], corner[-1:], corner[-1, -1]
-        quadrants = (corner, rows - corner, columns - corner, whole - rows - columns + corner)
-        return float(sum(map(self._explained, quadrants)).max())
+        """How much of the residuals one tree on the pair would explain."""
+        return self._best_cross(self._sums(pair, pair.cells(values)))[0]
 
 
 def fit_additive_model(
@@ -126,10 +135,10 @@ def fit_additive_model(
     intercept = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     booster = _Booster(labels, intercept, settings)
     singles = blank_terms(1, settings.bins)
-    booster.boost(singles, values, settings.leaves)
+    booster.boost(singles, values)
 
     pairs = blank_terms(2, settings.pair_bins)
     pairs = sorted(pairs, key=lambda pair: -booster.interaction(pair, values))[: settings.pairs]
-    booster.boost(pairs, values, settings.pair_leaves)
+    booster.boost(pairs, values)
     terms = [term for term in singles + pairs if term.table.any()]
     return AdditiveModel(list(feature_names), intercept, terms)
