@@ -4,8 +4,8 @@ Edges are a matrix with one row of neighbours per node, padded with -1. Points a
 batches of growing size: a greedy search of the graph so far proposes each one's neighbours, robust
 pruning keeps a diverse few of them, and those link back, pruning in turn when they overflow.
 
-The inner product is no distance, so the graph joins directions, and searches rank by the inner
-product of the vectors themselves. The longest vectors, which win most often, are where they start.
+The inner product is no distance, so the graph joins vectors of like direction and length, and
+searches rank by the inner product itself. They start at the longest vectors, which win most often.
 """
 
 from dataclasses import dataclass
@@ -83,10 +83,16 @@ def robust_prune(
 
     A candidate is passed over if a chosen neighbour is nearer to it than the node is. A second
     pass relaxes that by `alpha` and fills what room is left, so a dense cluster cannot take the
-    places of the few long edges that lead out of it. `points` have length 1.
+    places of the few long edges that lead out of it.
     """
     rows, around = np.arange(len(nodes)), points.take(candidates, axis=0)
-    distance = (2 - 2 * (around @ points[nodes, :, None])[:, :, 0]).clip(0)
+    squares = np.einsum("ijk,ijk->ij", around, around)
+
+    def squared_distances(centres: np.ndarray) -> np.ndarray:
+        products = (around @ centres[:, :, None])[:, :, 0]
+        return (squares + (centres**2).sum(axis=1, keepdims=True) - 2 * products).clip(0)
+
+    distance = squared_distances(points[nodes])
     distance[candidates == NO_NODE] = np.inf
     to_chosen = np.full_like(distance, np.inf)
     chosen = np.full((len(nodes), settings.degree), NO_NODE, np.int32)
@@ -99,7 +105,7 @@ def robust_prune(
             taking = np.flatnonzero((eligible[rows, nearest] < np.inf) & (counts < settings.degree))
             if not len(taking):
                 break
-            between = 2 - 2 * (around @ around[rows, nearest, :, None])[taking, :, 0]
+            between = squared_distances(around[rows, nearest])[taking]
             to_chosen[taking] = np.minimum(to_chosen[taking], between)
             chosen[taking, counts[taking]] = candidates[taking, nearest[taking]]
             distance[taking, nearest[taking]] = np.inf
@@ -150,16 +156,26 @@ def insertion_order(vectors: np.ndarray) -> np.ndarray:
     return shuffled[np.argsort(-np.linalg.norm(scaled(vectors), axis=1)[shuffled], kind="stable")]
 
 
+def _log_polar(vectors: np.ndarray) -> np.ndarray:
+    """Each vector's direction, and the logarithm of its length relative to the others'."""
+    directions = scaled(vectors, axis=1)
+    lengths = np.linalg.norm(directions, axis=1, keepdims=True)
+    logarithms = np.log(np.abs(vectors).max(axis=1, keepdims=True)) + np.log(lengths)
+    return np.hstack([directions / lengths, logarithms - np.median(logarithms)], dtype=np.float32)
+
+
 def build_graph(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
     """Return the edges over distinct, non-zero vectors that come in `insertion_order`."""
-    points = scaled(vectors, axis=1)
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points = _log_polar(vectors)
+    # With one more coordinate on either side, the nearest point has the largest inner product.
+    targets = np.hstack([points, (points**2).sum(axis=1, keepdims=True) / -2])
+    seekers = np.hstack([points, np.ones((len(points), 1), np.float32)])
     edges = np.full((len(points), settings.degree * 3 // 2), NO_NODE, np.int32)
     inserted = 1
     while inserted < len(points):
         batch = min(max(1, inserted // 4), SEARCHES_AT_ONCE, len(points) - inserted)
         new = np.arange(inserted, inserted + batch)
-        _, proposed = beam_search(points[:inserted], edges, points[new], settings.build_beam)
+        _, proposed = beam_search(targets[:inserted], edges, seekers[new], settings.build_beam)
         edges[new, : settings.degree] = robust_prune(points, new, _compact(proposed), settings)
         _link_back(points, edges, new, settings)
         inserted += batch
