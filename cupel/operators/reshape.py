@@ -1,12 +1,13 @@
-"""Adding, cleaning and unfolding columns, without a shuffle."""
+"""Adding, cleaning and unfolding columns, and laying counts side by side."""
 
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StringType, StructType
 
-from cupel.functions.columns import quoted
+from cupel.functions.columns import or_else, quoted
 from cupel.functions.numbers import finite
 from cupel.functions.text import trim_to_null
 
@@ -71,3 +72,10 @@ def as_text(rows: DataFrame) -> DataFrame:
 def long_form(rows: DataFrame) -> DataFrame:
     """One `(column_name, value)` row per cell. The columns must share a type."""
     return rows.unpivot([], list(map(quoted, rows.columns)), "column_name", "value")
+
+
+def side_by_side(counts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """One row per key from tables that each count something else; an absent count is 0."""
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), counts)
+    sums = [or_else(F.sum(name), 0).alias(name) for name in stacked.drop(*keys).columns]
+    return stacked.groupBy(*keys).agg(*sums)

@@ -1,5 +1,9 @@
 """Small file operations on whatever file system Spark is configured for."""
 
+from __future__ import annotations
+
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -7,8 +11,15 @@ class StoragePath:
     """A path on local disk, HDFS or an object store, reached through Hadoop's file API."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._created = False
+
+    def __truediv__(self, name: str) -> StoragePath:
+        child = copy(self)
+        child._path, child._created = self._path.suffix(f"/{name}"), False
+        return child
 
     def uri(self) -> str:
         """Return the location in full, with the scheme of its file system."""
@@ -19,8 +30,13 @@ class StoragePath:
 
     def matches(self) -> list[str]:
         """Return the locations that the path matches when read as a glob pattern."""
-        found = self._files.globStatus(self._path) or []
-        return [status.getPath().toString() for status in found]
+        found = self._files.globStatus(self._path)
+        if not found:
+            return []
+        # Joined in the JVM, so that a long listing costs one call and not several per entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self._jvm, "scala.Predef").genericWrapArray(paths)
+        return listed.mkString("\0").split("\0")
 
     def has_matches(self) -> bool:
         return bool(self._files.globStatus(self._path))
@@ -42,13 +58,29 @@ class StoragePath:
         finally:
             stream.close()
 
-    def move_to(self, destination: "StoragePath") -> None:
+    def move_to(self, destination: StoragePath) -> None:
+        """Rename to a `destination` that does not exist yet."""
+        if destination.exists():
+            raise FileExistsError(destination._path.toString())
+        if not self._files.exists(parent := destination._path.getParent()):
+            self._files.mkdirs(parent)
         if not self._files.rename(self._path, destination._path):
             raise OSError(f"cannot move {self._path.toString()}")
 
-    def create_temporary_folder(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def create_folder(self) -> None:
+        """Create the folder, which must be new."""
         if self.exists():
             raise FileExistsError(self._path.toString())
         self._files.mkdirs(self._path)
+        self._created = True
+
+    def remove_created_folder(self) -> None:
+        """Remove the folder that this very object created; any other is refused."""
+        if not self._created:
+            raise PermissionError(f"{self._path.toString()} was not created here")
+        self._files.delete(self._path, True)
+
+    def create_temporary_folder(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        self.create_folder()
         self._files.deleteOnExit(self._path)

@@ -15,6 +15,12 @@ from cupel.session import is_local
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def _temporary(spark: SparkSession, parent: str, purpose: str) -> str:
+    folder = f"{parent.rstrip('/')}/{purpose}-{uuid4().hex}"
+    StoragePath(spark, folder).create_temporary_folder()
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach; only a local session may leave it unset."""
     context = spark.sparkContext
@@ -22,15 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not (folder or is_local(context.master)):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cupel-"))
+        context.setCheckpointDir(folder or _temporary(spark, tempfile.gettempdir(), "cupel"))
     return folder or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create an empty folder in the shared folder that lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
-    StoragePath(spark, folder).create_temporary_folder()
-    return folder
+    return _temporary(spark, shared_folder(spark), purpose)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

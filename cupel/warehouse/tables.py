@@ -1,9 +1,10 @@
 """A warehouse is a folder of Hive-partitioned Parquet tables, `<root>/<layer>/<table>`.
 
-Every replacement is a dynamic partition overwrite: Spark writes the new files aside and swaps
-each partition in only after the whole job has succeeded. A failed job therefore leaves the old
-rows in place, and a job may read the table that it replaces. A table without partition columns
-keeps its files in one fixed partition to get the same guarantee.
+A replacement is first written aside, under `<root>/pending-changes`, and takes effect when a marker
+there says that all its tables are complete. Its partitions are then put in place, in steps that can
+all be repeated. A job that stops before the marker has changed no row; one that stops after it is
+finished by whoever touches one of its tables next. A job may read the table that it replaces. A
+table without partition columns keeps its files in one fixed partition.
 
 The schema is kept beside the data, so reading needs no pass over file footers, older files show
 newer columns as null, and a table without rows is still a table.
@@ -13,11 +14,12 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from threading import Lock
-from typing import Any
+from typing import NamedTuple
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +28,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cupel.functions.columns import quoted
 from cupel.paths import StoragePath
 from cupel.scratch import scratch_folder
+from cupel.session import run_concurrently
 from cupel.sources.literals import literal_table
 
 DEFINITION_FILE = "_table.json"
+PENDING_FOLDER, MARKER_FILE = "pending-changes", "complete.json"
 FIXED_PARTITION, FIXED_VALUE = "table_part", "all"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -45,6 +49,10 @@ FILE_OPTIONS = {
     },
 }
 
+# The changes that this application is putting in place right now, and which need no finishing.
+_changes_under_way: set[str] = set()
+_finishing = Lock()
+
 
 class SchemaConflict(ValueError):
     """A write would change the type of a stored column or the layout of a table."""
@@ -66,17 +74,39 @@ class Table:
         if not re.fullmatch(r"[A-Za-z]\w*\.[A-Za-z]\w*", self.name):
             raise ValueError(f"a table is named layer.table, not {self.name!r}")
 
+    @property
+    def layer(self) -> str:
+        return self.name.partition(".")[0]
+
     @property
     def folder_columns(self) -> tuple[str, ...]:
         return self.partition_by or (FIXED_PARTITION,)
 
 
+class Replacement(NamedTuple):
+    """New rows for a table, with the meaning that `Warehouse.replace_partitions` gives them."""
+
+    table: Table
+    rows: DataFrame
+    processed: Column | None = None
+    # Whether the table's columns become those of the rows; otherwise they are only added to.
+    sets_schema: bool = False
+
+    @classmethod
+    def whole(cls, table: Table, rows: DataFrame) -> Replacement:
+        return cls(table, rows, F.lit(True), sets_schema=True)
+
+
 class Warehouse:
-    """Reads and writes the tables under `root`. Each table takes one writer at a time."""
+    """Reads and writes the tables under `root`.
+
+    While an application writes a table, no other may open that table through this class.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._folder = StoragePath(spark, self.root)
         self._schema_lock = Lock()
 
     @classmethod
@@ -88,18 +118,21 @@ class Warehouse:
         return f"{self.root}/{table.name.replace('.', '/')}"
 
     def exists(self, table: Table) -> bool:
+        self._finish_stopped_changes(table)
         return self._path(table, DEFINITION_FILE).exists()
 
     def has_rows(self, table: Table) -> bool:
-        return self._path(table, "*=*").has_matches()
+        self._finish_stopped_changes(table)
+        return self._path(table, _partition_pattern(table)).has_matches()
 
     def tables(self, layer: str = "*") -> list[Table]:
         """List the stored tables, of one layer or of all, by name."""
-        found = StoragePath(self.spark, f"{self.root}/{layer}/*/{DEFINITION_FILE}").matches()
+        found = (self._folder / f"{layer}/*/{DEFINITION_FILE}").matches()
         names = sorted(".".join(location.split("/")[-3:-1]) for location in found)
         return [self._definition(Table(name))[0] for name in names]
 
     def schema(self, table: Table) -> StructType:
+        self._finish_stopped_changes(table)
         return self._definition(table)[1]
 
     def read(self, table: Table, partitions: Column | None = None) -> DataFrame:
@@ -107,14 +140,16 @@ class Warehouse:
 
         A filter would give the same rows, but only after Spark had listed every file of the table.
         """
+        self._finish_stopped_changes(table)
         stored, schema = self._definition(table)
         folders = [self.location(table)]
         if partitions is not None:
             chosen = self._listing(stored, schema).where(partitions).select("_folder")
-            folders = [row[0] for row in chosen.collect()]
+            folders = [f"{self.location(table)}/{row[0]}" for row in chosen.collect()]
         if not folders:
             return literal_table(self.spark, [], schema)
-        return self._reader(stored, schema).load(folders).selectExpr(*map(quoted, schema.names))
+        rows = self._reader(stored, schema).load(folders).selectExpr(*map(quoted, schema.names))
+        return _respell(stored, rows, r"^\\(\\+N)\z", "$1")
 
     def read_if_exists(self, table: Table) -> DataFrame | None:
         return self.read(table) if self.exists(table) else None
@@ -139,21 +174,29 @@ class Warehouse:
 
     def partitions(self, table: Table) -> DataFrame:
         """One row per stored partition, taken from the folder names without opening a file."""
+        self._finish_stopped_changes(table)
         return self._listing(*self._definition(table)).drop("_folder")
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows, and any columns that are new. Returns the number of rows written."""
+        self._finish_stopped_changes(table)
         self._extend_schema(table, rows.schema)
-        return self._write(table, rows, "append")["rows"]
+        seen = Observation()
+        if table.partition_by and table.rebalance:
+            rows = rows.hint("rebalance", *table.partition_by)
+        rows = _respell(table, rows, r"^(\\+N)\z", r"\\$1")
+        rows = rows.observe(seen, F.count("*").alias("rows"))
+        if not table.partition_by:
+            # Added last, so that the writer sees a constant and does not sort by it.
+            rows = rows.withColumn(FIXED_PARTITION, F.lit(FIXED_VALUE))
+        self._write(table, rows, "append")
+        return seen.get["rows"]
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make `rows` the whole table, schema included. Returns their number."""
         if not self.exists(table):
-            return self.replace_partitions(table, rows)
-        self._writable_schema(table)
-        written = self._overwrite(table, rows, F.lit(True))
-        self._define(table, rows.schema.toNullable())
-        return written
+            return self.append(table, rows)
+        return self.replace_together(Replacement.whole(table, rows))[0]
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, processed: Column | None = None
@@ -163,11 +206,84 @@ class Warehouse:
         `processed` is a condition on the partition columns that says what the run covered: a
         stored partition that meets it but gets no rows ends empty. Returns the rows written.
         """
-        self._extend_schema(table, rows.schema)
-        return self._overwrite(table, rows, processed)
+        if not self.has_rows(table):
+            return self.append(table, rows)
+        return self.replace_together(Replacement(table, rows, processed))[0]
+
+    def replace_together(self, *replacements: Replacement) -> list[int]:
+        """Change several tables, all or none, such as a table and its quarantine.
+
+        They are written side by side. Returns the number of rows written to each.
+        """
+        for table, rows, _, sets_schema in replacements:
+            if self.exists(table) and sets_schema:
+                self._writable_schema(table)
+            else:
+                self._extend_schema(table, rows.schema)
+        name = uuid4().hex
+        change = self._change(name)
+        change._folder.create_folder()
+        _changes_under_way.add(name)
+        try:
+            counts = self._write_aside(change, replacements)
+            self._put_in_place(change)
+        finally:
+            if not (change._folder / MARKER_FILE).exists():
+                change._folder.remove_created_folder()
+            _changes_under_way.discard(name)
+        return counts
+
+    def _change(self, name: str) -> Warehouse:
+        """A change is a small warehouse of its own, which holds the new partitions."""
+        return Warehouse(self.spark, f"{self.root}/{PENDING_FOLDER}/{name}")
+
+    def _write_aside(self, change: Warehouse, replacements: tuple[Replacement, ...]) -> list[int]:
+        writes = [partial(change.append, each.table, each.rows) for each in replacements]
+        counts = run_concurrently(self.spark, *writes)
+        steps = {}
+        for table, _, processed, sets_schema in replacements:
+            emptied = set()
+            if processed is not None and self.has_rows(table):
+                covered = self._listing(*self._definition(table)).where(processed).collect()
+                emptied = {row["_folder"] for row in covered} - change._partition_folders(table)
+            steps[table.name] = {"emptied": sorted(emptied), "sets_schema": sets_schema}
+        draft = change._folder / "draft.json"
+        draft.write_text(json.dumps(steps))
+        draft.move_to(change._folder / MARKER_FILE)
+        return counts
+
+    def _put_in_place(self, change: Warehouse) -> None:
+        """Move in the partitions that are new, and have Spark overwrite or empty the others."""
+        marker = change._folder / MARKER_FILE
+        for name, step in json.loads(marker.read_text()).items():
+            table, schema = change._definition(Table(name))
+            staged, stored = change._partition_folders(table), self._partition_folders(table)
+            if step["sets_schema"]:
+                self._define(table, schema)
+            for folder in staged - stored:
+                change._path(table, folder).move_to(self._path(table, folder))
+            if staged & stored:
+                copies = change._reader(table, schema).load(change.location(table))
+                self._write(table, copies, "overwrite")
+            for folder in stored.intersection(step["emptied"]):
+                self._overwrite_with_nothing(table, _partition_values(folder))
+        marker.move_to(change._folder / "finished.json")
+
+    def _finish_stopped_changes(self, table: Table) -> None:
+        """Complete any change to the table that was marked but not put in place.
+
+        Its folder then stays behind, since it may be another run's.
+        """
+        for marker in (self._folder / f"{PENDING_FOLDER}/*/{MARKER_FILE}").matches():
+            if (name := marker.split("/")[-2]) not in _changes_under_way:
+                change = self._change(name)
+                with _finishing:
+                    concerned = change._path(table, DEFINITION_FILE).exists()
+                    if concerned and (change._folder / MARKER_FILE).exists():
+                        self._put_in_place(change)
 
     def _path(self, table: Table, child: str) -> StoragePath:
-        return StoragePath(self.spark, f"{self.location(table)}/{child}")
+        return self._folder / f"{table.name.replace('.', '/')}/{child}"
 
     def _definition(self, table: Table) -> tuple[Table, StructType]:
         file = self._path(table, DEFINITION_FILE)
@@ -193,7 +309,7 @@ class Warehouse:
     def _extend_schema(self, table: Table, incoming: StructType) -> None:
         """Create the table or add columns to it. Columns are never dropped or retyped."""
         with self._schema_lock:
-            if self.exists(table):
+            if self._path(table, DEFINITION_FILE).exists():
                 fields = {field.name.lower(): field for field in self._writable_schema(table)}
             elif self._path(table, "*").has_matches():
                 raise FileExistsError(f"{self.location(table)} holds files of something else")
@@ -210,46 +326,31 @@ class Warehouse:
             if len(fields) > known:
                 self._define(table, StructType(list(fields.values())))
 
-    def _overwrite(self, table: Table, rows: DataFrame, processed: Column | None) -> int:
-        if processed is None or not self.has_rows(table):
-            return self._write(table, rows, "overwrite")["rows"]
-        covered = self.partitions(table).where(processed).agg(_partitions_seen(table)).first()[0]
-        written = self._write(table, rows, "overwrite", _partitions_seen(table).alias("partitions"))
-        for partition in set(map(tuple, covered)) - set(map(tuple, written["partitions"])):
-            self._overwrite_with_nothing(table, partition)
-        return written["rows"]
-
-    def _write(self, table: Table, rows: DataFrame, mode: str, *figures: Column) -> dict[str, Any]:
-        """Write, and return the number of `rows` and any other `figures` observed on the way."""
-        seen = Observation()
-        if table.partition_by and table.rebalance:
-            rows = rows.hint("rebalance", *table.partition_by)
-        rows = rows.observe(seen, F.count("*").alias("rows"), *figures)
-        if not table.partition_by:
-            # Added last, so that the writer sees a constant and does not sort by it.
-            rows = rows.withColumn(FIXED_PARTITION, F.lit(FIXED_VALUE))
+    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         writer = rows.write.format(table.file_format).options(**FILE_OPTIONS[table.file_format])
         writer = writer.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*table.folder_columns).save(self.location(table))
-        return seen.get
 
     def _reader(self, table: Table, schema: StructType) -> DataFrameReader:
         reader = self.spark.read.format(table.file_format).schema(schema)
         return reader.options(**FILE_OPTIONS[table.file_format], basePath=self.location(table))
 
+    def _partition_folders(self, table: Table) -> set[str]:
+        """The partitions' folders, relative to the table's."""
+        found = self._path(table, _partition_pattern(table)).matches()
+        return {"/".join(folder.split("/")[-len(table.folder_columns) :]) for folder in found}
+
     def _listing(self, table: Table, schema: StructType) -> DataFrame:
         names = table.folder_columns
-        folders = self._path(table, "/".join(f"{name}=*" for name in names)).matches()
-        values = re.compile("=([^/]*)/".join(map(re.escape, names)) + "=([^/]*)$")
-        rows = [[folder, *map(unquote, values.search(folder).groups())] for folder in folders]
+        rows = [[folder, *_partition_values(folder)] for folder in self._partition_folders(table)]
         texts = StructType([StructField(name, StringType()) for name in ("_folder", *names)])
         types = {field.name: field.dataType for field in schema}
-        listing = literal_table(self.spark, rows, texts).replace(NULL_PARTITION, None)
+        listing = literal_table(self.spark, rows, texts)
         return listing.withColumns(
             {name: F.col(name).cast(types[name]) for name in table.partition_by}
         )
 
-    def _overwrite_with_nothing(self, table: Table, partition: Sequence[str | None]) -> None:
+    def _overwrite_with_nothing(self, table: Table, partition: list[str | None]) -> None:
         """A dynamic overwrite skips partitions without new rows, so name this one outright."""
         names = table.folder_columns
         reader = self._reader(*self._definition(table)).option("partitionOverwriteMode", "static")
@@ -263,12 +364,20 @@ class Warehouse:
         )
 
 
-def _partitions_seen(table: Table) -> Column:
-    """Aggregate: the distinct partitions, each as the texts that name its folders."""
-    values = F.struct(*table.partition_by or [F.lit(FIXED_VALUE).alias(FIXED_PARTITION)])
+def _partition_pattern(table: Table) -> str:
+    return "/".join(f"{name}=*" for name in table.partition_by) or "*=*"
+
+
+def _partition_values(folder: str) -> list[str | None]:
+    values = (unquote(level.partition("=")[2]) for level in folder.split("/"))
+    return [None if value == NULL_PARTITION else value for value in values]
 
-    def texts(partition: Column) -> Column:
-        written = [partition[name].cast("string") for name in table.folder_columns]
-        return F.array(*[F.when(text != "", text) for text in written])
 
-    return F.transform(F.collect_set(values), texts)
+def _respell(table: Table, rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """In CSV, a text that reads like the mark for null is stored with one more backslash."""
+    if table.file_format != "csv":
+        return rows
+    texts = {name for name, kind in rows.dtypes if kind == "string"} - set(table.partition_by)
+    return rows.withColumns(
+        {name: F.regexp_replace(quoted(name), pattern, replacement) for name in texts}
+    )

@@ -7,12 +7,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from cupel import Warehouse
+from cupel import Table, Warehouse
 from cupel.warehouse import without_lineage
 
 
 def _sort_key(row: Sequence) -> tuple:
     """Exact values first, so that floating-point noise cannot change the order."""
+    row = [repr(value) if isinstance(value, dict) else value for value in row]
     exact = [(value is None, 0 if isinstance(value, float | None) else value) for value in row]
     return exact, [f"{value + 0:.6e}" for value in row if isinstance(value, float)]
 
@@ -60,3 +61,13 @@ def assert_contents(warehouse: Warehouse, expected: dict[str, list[tuple]]) -> N
     for name, rows in expected.items():
         frame = without_lineage(warehouse.read(stored[name]))
         assert_rows(frame.select(*sorted(frame.columns)), rows)
+
+
+def stored_files(warehouse: Warehouse, table: Table) -> set[Path]:
+    return set(Path(warehouse.location(table)).rglob("*.parquet"))
+
+
+def changed_partitions(warehouse: Warehouse, table: Table, files_before: set[Path]) -> set[str]:
+    """The values of the partitions that have gained or lost a file."""
+    changed = files_before ^ stored_files(warehouse, table)
+    return {file.parent.name.partition("=")[2] for file in changed}

@@ -6,9 +6,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from cupel.paths import StoragePath
 from cupel.scratch import SHARED_FOLDER_SETTING, shared_folder, stage
 from cupel.sources.files import read_csv_seed
 from cupel.warehouse import (
+    Replacement,
     SchemaConflict,
     Table,
     Warehouse,
@@ -54,6 +56,60 @@ def test_a_failed_write_leaves_the_table_as_it_was(warehouse, frame, table):
     assert_rows(warehouse.read(table), STORED)
 
 
+@either_layout
+def test_a_stop_in_mid_swap_is_made_good_by_the_next_run(
+    spark, warehouse, frame, table, monkeypatch
+):
+    warehouse.replace(table, frame(STORED))
+    write = Warehouse._write
+
+    def stop_after_removing_the_old_files(self, table, rows, mode):
+        if mode == "overwrite":
+            self._overwrite_with_nothing(table, [str(MONDAY) if table.partition_by else "all"])
+            raise InterruptedError
+        write(self, table, rows, mode)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "_write", stop_after_removing_the_old_files)
+        upsert(warehouse, table, frame([(3, MONDAY, 50)]))
+    restarted = Warehouse(spark, warehouse.root)
+    upsert(restarted, table, frame([(4, MONDAY, 60)]))
+    assert_rows(restarted.read(table), [*STORED, (3, MONDAY, 50), (4, MONDAY, 60)])
+
+
+@pytest.mark.parametrize("moves_before_the_stop", [0, 1, 2, 3])
+def test_tables_replaced_together_agree_wherever_a_job_stops(
+    spark, warehouse, frame, monkeypatch, moves_before_the_stop
+):
+    sound, failed = BY_DAY, Table("silver.quarantine", partition_by=("ds",))
+    monday, tuesday = STORED[:1], STORED[2:3]
+    warehouse.replace_together(
+        Replacement(sound, frame(monday)), Replacement(failed, frame(tuesday))
+    )
+    assert list(Path(warehouse.root, "pending-changes").iterdir()) == []
+    move, allowed = StoragePath.move_to, iter(range(moves_before_the_stop))
+
+    def move_or_stop(self, destination):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(self, destination)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoragePath, "move_to", move_or_stop)
+        warehouse.replace_together(
+            Replacement.whole(sound, frame(tuesday)), Replacement.whole(failed, frame(monday))
+        )
+    restarted = Warehouse(spark, warehouse.root)
+    assert_rows(restarted.read(failed), monday if moves_before_the_stop else tuesday)
+    assert_rows(restarted.read(sound), tuesday if moves_before_the_stop else monday)
+
+
+def test_only_a_folder_made_by_the_same_object_can_be_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        StoragePath(spark, str(tmp_path)).remove_created_folder()
+    assert tmp_path.exists()
+
+
 def test_replacing_days_touches_no_other_day(warehouse, frame):
     warehouse.replace(BY_DAY, frame(STORED))
     tuesday = files_of(warehouse, BY_DAY, f"ds={TUESDAY}")
@@ -153,7 +209,7 @@ def test_lineage_takes_its_clock_as_an_argument(frame):
 
 def test_a_csv_table_has_a_header_and_keeps_any_text(spark, warehouse):
     table = Table("silver.lookup", file_format="csv")
-    texts = [None, "", "  padded ", 'a "b", c', "two\nlines", "ñ\\", "#hash", "\t"]
+    texts = [None, "", "  padded ", 'a "b", c', "two\nlines", "ñ\\", "#hash", "\t", r"\N", r"\\N"]
     rows = [(text, number / 7) for number, text in enumerate(texts)]
     for version in (rows[:2], [], rows):
         warehouse.replace(table, spark.createDataFrame(version, "name string, share double"))
