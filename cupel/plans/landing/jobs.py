@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from cupel.plans.landing import reports
 from cupel.plans.sales import jobs as sales
 from cupel.plans.sales.silver import CONTRACT
+from cupel.sources.files import read_landing_folder
 from cupel.sources.landing import Landing
 from cupel.warehouse import Warehouse
 
@@ -14,13 +16,20 @@ SALES_FILES = Landing("ventas_landed", CONTRACT)
 LANDED_SALES = sales.SalesTables.of(SALES_FILES.dataset)
 
 
-def run(warehouse: Warehouse, files: DataFrame) -> None:
+def run(warehouse: Warehouse, files: DataFrame, landing: Landing = SALES_FILES) -> None:
     """Load new sales files, then rebuild silver and the product star from all of bronze.
 
     One contract drives both the file check and the row check. Bronze holds each content once and
     the later layers follow from it alone, so the run may be repeated or restarted at any point.
     """
-    SALES_FILES.load(warehouse, files)
-    records = SALES_FILES.records(warehouse, CONTRACT.names)
-    sales.validate(warehouse, records, SALES_FILES.bronze.name, LANDED_SALES, CONTRACT)
+    landing.load(warehouse, files)
+    records = landing.records(warehouse, CONTRACT.names)
+    sales.validate(warehouse, records, landing.bronze.name, LANDED_SALES, CONTRACT)
     sales.build_product_star(warehouse, warehouse.read(LANDED_SALES.accepted), LANDED_SALES)
+
+
+def folder_account(warehouse: Warehouse, landing: Landing, folder: str) -> DataFrame:
+    """Account, by landing day, for every file of a folder that `landing` has been loading."""
+    files = read_landing_folder(warehouse.spark, folder)
+    stored = map(warehouse.read, (landing.ledger, landing.bronze))
+    return reports.daily_account(files, landing.owns_file(), *stored)

@@ -47,11 +47,7 @@ def landing_schema_evolution(spark: SparkSession, source_dir: str) -> DataFrame:
     on_first_day = F.col("ds") == F.lit(files.agg(F.min("ds")).first()[0])
     for batch in (files.where(on_first_day), spread(files.where(~on_first_day))):
         ANY_FILES.load(warehouse, batch)
-    return reports.column_history(
-        warehouse.read(ANY_FILES.ledger),
-        warehouse.read(ANY_FILES.bronze),
-        ANY_FILES.payload_columns(warehouse),
-    )
+    return reports.column_history(*map(warehouse.read, (ANY_FILES.ledger, ANY_FILES.bronze)))
 
 
 def landing_contract_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """What became of the landed files. These reports inform; they never stop a load."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import or_else, quoted
+from cupel.functions.aggregates import sum_if
+from cupel.functions.columns import or_else
+from cupel.operators.ranking import latest_per_key
+from cupel.operators.reshape import side_by_side
 from cupel.plans.sales.silver import read_money
 from cupel.sources.files import FILE_IDENTITY
 from cupel.sources.landing import loaded_files
@@ -47,7 +48,7 @@ def daily_checks(ledger: DataFrame, records: DataFrame) -> DataFrame:
     return files.join(values, "ds", "left").fillna(0)
 
 
-def column_history(ledger: DataFrame, bronze: DataFrame, stored_as: Mapping[str, str]) -> DataFrame:
+def column_history(ledger: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per payload column: when it first came, in how many files, and how well bronze fills it."""
     arrivals = (
         loaded_files(ledger)
@@ -55,13 +56,42 @@ def column_history(ledger: DataFrame, bronze: DataFrame, stored_as: Mapping[str,
         .groupBy("column_name")
         .agg(F.min("ds").alias("first_ds"), F.count("*").alias("files"))
     )
-    filled = F.map_from_arrays(
-        F.array(*map(F.lit, stored_as)).cast("array<string>"),
-        F.array(*[F.count(quoted(column)) for column in stored_as.values()]).cast("array<bigint>"),
-    )
-    fill = bronze.agg(F.count("*").alias("total"), filled.alias("filled")).select(
-        "total", F.explode("filled").alias("column_name", "filled_rows")
+    cells = bronze.select(F.explode("cells").alias("column_name", "value"))
+    fill = cells.groupBy("column_name").agg(F.count("value").alias("filled_rows"))
+    total = bronze.agg(F.count("*")).scalar()
+    return arrivals.join(fill, "column_name").withColumn("null_rows", total - F.col("filled_rows"))
+
+
+def daily_account(
+    files: DataFrame, is_own: Column, ledger: DataFrame, bronze: DataFrame
+) -> DataFrame:
+    """Per landing day, what became of each of its `files`, and how many of its rows are still kept.
+
+    A readable file was loaded if no copy that had come by the time of its run took precedence.
+    """
+    precedence = ("ds", "file_name", "file_id")
+    readable = ledger.where(F.col("rule").isNull())
+    so_far = Window.partitionBy("file_hash").orderBy("_processed_at")
+    best_of_run = latest_per_key(readable, ["file_hash", "_processed_at"], *precedence).withColumn(
+        "won", F.struct(*precedence) == F.max(F.struct(*precedence)).over(so_far)
     )
-    return arrivals.join(fill, "column_name").select(
-        *arrivals.columns, "filled_rows", (F.col("total") - F.col("filled_rows")).alias("null_rows")
+    counts = [
+        files.groupBy("ds").agg(F.count("*").alias("files"), F.count_if(~is_own).alias("ignored")),
+        ledger.groupBy("ds").agg(
+            F.count("rule").alias("quarantined"), F.count("records").alias("readable")
+        ),
+        best_of_run.groupBy("ds").agg(
+            F.count_if("won").alias("loaded"), sum_if(F.col("won"), "records").alias("rows_written")
+        ),
+        bronze.groupBy("ds").agg(F.count("*").alias("rows_kept")),
+    ]
+    return side_by_side(counts, ["ds"]).select(
+        "ds",
+        "files",
+        "ignored",
+        "quarantined",
+        (F.col("readable") - F.col("loaded")).alias("superseded"),
+        "loaded",
+        "rows_written",
+        "rows_kept",
     )

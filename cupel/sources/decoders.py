@@ -1,24 +1,31 @@
 """Turning one landed file's bytes into text records, inside an executor's task.
 
 Spark's readers repair or skip what they cannot parse and respell numbers. A landed file must
-instead load exactly as written or be refused whole, so it is decoded strictly here.
+instead load exactly as written or be refused whole, so it is decoded strictly here. Records come
+in bounded chunks, each an Arrow array of maps from column name to text. A file may be refused
+after some chunks have come; those are then void.
 """
 
 import csv
 import io
-import json
-from collections.abc import Iterable, Sequence
-from typing import Any, NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, islice
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from cupel.sources import exact_json
+
 # File extensions and the formats that they stand for.
 FORMATS = {"csv": "csv", "json": "json", "jsonl": "jsonl", "ndjson": "jsonl", "parquet": "parquet"}
 DELIMITERS = ",;\t|"
 UNREADABLE = (ValueError, OSError, OverflowError, RecursionError, csv.Error, pa.ArrowException)
 
-Records = list[list[str | None]]
+RECORD = pa.map_(pa.string(), pa.string())
+RECORDS_PER_CHUNK = 5000
 
 
 class Shape(NamedTuple):
@@ -30,6 +37,8 @@ class Shape(NamedTuple):
     required: Sequence[str] = ()
     # The only columns that a file may have; None allows any.
     allowed: Sequence[str] | None = None
+    # Whether text after a closing quote, as in `"Mouse" XL`, is an error or joins the field.
+    strict_quotes: bool = False
 
 
 class Refused(Exception):
@@ -40,53 +49,54 @@ class Refused(Exception):
         self.rule = rule
 
 
-class Number(str):
-    """A JSON number, kept as it was written."""
-
-
 def format_of(file_name: str) -> str | None:
     _, dot, extension = file_name.rpartition(".")
     return FORMATS.get(extension.lower()) if dot else None
 
 
-def decode_any(file_name: str, content: bytes) -> tuple[list[str], Records]:
-    """Return the column names and records of a file in any supported format."""
+def decode_any(file_name: str, content: bytes) -> Iterator[pa.MapArray]:
+    """Yield the records of a file in any supported format."""
     file_format = format_of(file_name)
     if file_format is None:
         raise Refused("unsupported_format", f"no reader for {file_name}")
     try:
-        header, records = _parse(content, Shape(file_format))
+        yield from _chunks(content, Shape(file_format, strict_quotes=True))
     except UNREADABLE as error:
         raise Refused("unreadable", str(error)) from error
-    return _column_names(header), records
 
 
-def decode_checked(file_name: str, content: bytes, shape: Shape) -> tuple[list[str], Records]:
+def decode_checked(file_name: str, content: bytes, shape: Shape) -> Iterator[pa.MapArray]:
     """Like `decode_any`, but refuse a file at the first point where it departs from `shape`."""
     if format_of(file_name) != shape.file_format:
         raise Refused("extension", f"expected a {shape.file_format} file")
+    names: dict[str, None] = {}
     try:
         if shape.file_format == "csv":
-            _check_header(_check_delimiter(_text(content, shape), shape), shape)
-        header, records = _parse(content, shape)
+            _check_header(_csv_header(content, shape), shape)
+        for chunk in _chunks(content, shape):
+            names |= dict.fromkeys(chunk.keys.unique().to_pylist())
+            yield chunk
     except UnicodeDecodeError as error:
         raise Refused("encoding", str(error)) from error
     except UNREADABLE as error:
         raise Refused("post_contract_load_error", str(error)) from error
-    _check_header(header, shape)
-    return _column_names(header), records
+    if shape.file_format != "csv":
+        _check_header(names, shape)
 
 
-def _check_delimiter(text: str, shape: Shape) -> list[str]:
-    """Return the header, read leniently, unless another delimiter fits the first line better."""
-    first_line = io.StringIO(text, newline="").readline()
+def _csv_header(content: bytes, shape: Shape) -> list[str]:
+    """Return the header, read leniently, if all the text decodes and no other delimiter fits."""
+    lines = _lines(content, shape)
+    first_line = next(lines)
+    for _ in lines:
+        pass
     likeliest = max(shape.delimiter + DELIMITERS, key=first_line.count)
     if likeliest != shape.delimiter:
         raise Refused("delimiter", f"expected {shape.delimiter!r}, found {likeliest!r}")
-    return next(_csv_rows(text, shape, strict=False), [])
+    return next(_csv_rows(content, shape._replace(strict_quotes=False)), [])
 
 
-def _check_header(header: Sequence[str], shape: Shape) -> None:
+def _check_header(header: Iterable[str], shape: Shape) -> None:
     names = [name.strip(" ") for name in header]
     if missing := [name for name in shape.required if name not in names]:
         raise Refused("required_columns", ",".join(missing))
@@ -94,82 +104,95 @@ def _check_header(header: Sequence[str], shape: Shape) -> None:
         raise Refused("new_columns", ",".join(extra))
 
 
-def _column_name(written: str) -> str:
-    return written.strip(" ").replace(" ", "_")
-
-
 def _column_names(header: Iterable[str]) -> list[str]:
     """Normalise the names, and number one that comes again."""
-    names: dict[str, None] = {}
+    names: dict[str, int] = {}
     for written in header:
-        name = base = _column_name(written)
-        repeat = 0
+        name = base = written.strip(" ").replace(" ", "_")
         while name in names:
-            repeat += 1
-            name = f"{base}.{repeat}"
-        names[name] = None
+            names[base] += 1
+            name = f"{base}.{names[base]}"
+        names[name] = 0
     return list(names)
 
 
-def _text(content: bytes, shape: Shape) -> str:
-    return content.decode(shape.encoding).removeprefix("\N{BYTE ORDER MARK}")
+def _lines(content: bytes, shape: Shape, newline: str = "") -> Iterator[str]:
+    text = io.TextIOWrapper(io.BytesIO(content), shape.encoding, newline=newline)
+    return chain([text.readline().removeprefix("\N{BYTE ORDER MARK}")], text)
 
 
-def _csv_rows(text: str, shape: Shape, strict: bool) -> Iterable[list[str]]:
-    csv.field_size_limit(max(len(text) + 1, csv.field_size_limit()))
-    lines = io.StringIO(text, newline="")
-    return filter(None, csv.reader(lines, delimiter=shape.delimiter, strict=strict))
+def _in_chunks(records: Iterable) -> Iterator[list]:
+    records = iter(records)
+    return iter(lambda: list(islice(records, RECORDS_PER_CHUNK)), [])
 
 
-def _parse(content: bytes, shape: Shape) -> tuple[list[str], Records]:
-    if shape.file_format == "parquet":
-        table = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
-        columns = [map(_as_text, column.to_pylist()) for column in table.columns]
-        return table.column_names, [list(record) for record in zip(*columns)]
-    text = _text(content, shape)
-    if not text.strip("\r\n"):
-        raise ValueError("the file is empty")
-    return _parse_csv(text, shape) if shape.file_format == "csv" else _parse_json(text, shape)
-
-
-def _parse_csv(text: str, shape: Shape) -> tuple[list[str], Records]:
-    header, *rows = _csv_rows(text, shape, strict=True)
-    if any(len(row) > len(header) for row in rows):
-        raise ValueError("a record is longer than the header")
-    return header, [[value or None for value in row] for row in rows]
+def _as_maps(names: list[str], cells: pa.Array, count: int) -> pa.MapArray:
+    """Records from the cells of `count` whole rows, end to end."""
+    keys = pa.array(names, pa.string()).take(np.tile(np.arange(len(names)), count))
+    return pa.MapArray.from_arrays(np.arange(count + 1) * len(names), keys, cells)
 
 
-def _parse_json(text: str, shape: Shape) -> tuple[list[str], Records]:
-    def reject(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    load = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=reject).decode
+def _chunks(content: bytes, shape: Shape) -> Iterator[pa.MapArray]:
+    if shape.file_format == "parquet":
+        return _parquet_chunks(content)
+    if not any(line.strip("\r\n") for line in _lines(content, shape)):
+        raise ValueError("the file is empty")
+    return (_csv_chunks if shape.file_format == "csv" else _json_chunks)(content, shape)
+
+
+def _csv_rows(content: bytes, shape: Shape) -> Iterator[list[str]]:
+    csv.field_size_limit(max(len(content) + 2, csv.field_size_limit()))
+    # One more empty line comes out as an empty row, unless an open quote swallows it.
+    lines = chain(_lines(content, shape), ["\n"])
+    for row in csv.reader(lines, delimiter=shape.delimiter, strict=shape.strict_quotes):
+        if row:
+            yield row
+    if row:
+        raise ValueError("a quote is open at the end of data")
+
+
+def _csv_chunks(content: bytes, shape: Shape) -> Iterator[pa.MapArray]:
+    rows = _csv_rows(content, shape)
+    names = _column_names(next(rows))
+    for chunk in _in_chunks(rows):
+        if max(map(len, chunk)) > len(names):
+            raise ValueError("a record is longer than the header")
+        records = pa.array(chunk, pa.list_(pa.string()))
+        cells = pc.list_slice(records, 0, len(names), return_fixed_size_list=True).flatten()
+        yield _as_maps(names, pc.if_else(pc.equal(cells, ""), None, cells), len(chunk))
+
+
+def _json_chunks(content: bytes, shape: Shape) -> Iterator[pa.MapArray]:
+    """JSON lines are read as they come; a single JSON document has to be parsed whole."""
+    load, lines = exact_json.decoder().decode, _lines(content, shape, newline="\n")
     if shape.file_format == "jsonl":
-        objects = [load(line) for line in text.split("\n") if line.strip(" \t\r")]
+        objects = (load(line) for line in lines if line.strip(" \t\r\n"))
     else:
-        document = load(text)
+        document = load("".join(lines))
         objects = document.get("data") if isinstance(document, dict) else document
-    if not isinstance(objects, list) or not all(isinstance(item, dict) for item in objects):
-        raise ValueError("expected a list of objects")
-    objects = [{_column_name(key): value for key, value in item.items()} for item in objects]
-    header = list(dict.fromkeys(key for item in objects for key in item))
-    records = [[_as_text(item.get(key)) for key in header] for item in objects]
-    return list(map(_as_text, header)), records
-
-
-def _as_text(value: Any) -> str | None:
-    if value is None:
-        return None
-    text = _as_json(value) if isinstance(value, (bool, dict, list)) else str(value)
-    # An escape can spell half of a surrogate pair, which is no character; encoding refuses it.
-    return text if text.isascii() else text.encode().decode()
-
-
-def _as_json(value: Any) -> str:
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_as_json(key)}:{_as_json(value[key])}" for key in value) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_as_json, value)) + "]"
-    if isinstance(value, Number):
-        return value
-    return json.dumps(value, ensure_ascii=False, default=str)
+        if not isinstance(objects, list):
+            raise ValueError("expected a list of objects")
+    for chunk in _in_chunks(objects):
+        if not all(isinstance(item, dict) for item in chunk):
+            raise ValueError("expected a list of objects")
+        names = {keys: _column_names(keys) for keys in set(map(tuple, chunk))}
+        cells = [zip(names[tuple(item)], map(exact_json.as_text, item.values())) for item in chunk]
+        yield pa.array(list(map(list, cells)), RECORD)
+
+
+def _parquet_text(column: pa.Array) -> pa.Array:
+    """Arrow writes these types as Python would; floats, times and nested values it would not."""
+    plain = (pa.types.is_string, pa.types.is_integer, pa.types.is_boolean, pa.types.is_date32)
+    if any(is_plain(column.type) for is_plain in plain):
+        column.validate(full=True)
+        return column.cast(pa.string())
+    return pa.array(map(exact_json.as_text, column.to_pylist()), pa.string())
+
+
+def _parquet_chunks(content: bytes) -> Iterator[pa.MapArray]:
+    file = pq.ParquetFile(pa.BufferReader(content))
+    names = _column_names(file.schema_arrow.names)
+    for batch in file.iter_batches(RECORDS_PER_CHUNK, use_threads=False):
+        by_column = pa.concat_arrays(list(map(_parquet_text, batch.columns)))
+        by_row = np.arange(len(by_column)).reshape(len(names), batch.num_rows).T.ravel()
+        yield _as_maps(names, by_column.take(by_row), batch.num_rows)

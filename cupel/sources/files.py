@@ -5,71 +5,103 @@ A landed file is a row `(file_id, file_name, ds, content)`; files are the unit o
 
 from collections.abc import Iterator
 from datetime import date
-from urllib.parse import unquote
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cupel.functions.columns import or_else
+from cupel.functions.columns import ColumnOrName, or_else
 from cupel.functions.dates import EPOCH, time_literal
-from cupel.sources import decoders
-from cupel.sources.literals import literal_table
+from cupel.sources import decoders, exact_json
 
 # The decoders travel with the task, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(decoders)
+cloudpickle.register_pickle_by_value(exact_json)
 
 FILE_IDENTITY = ("ds", "file_name", "file_id", "file_hash")
-RECORDS_PER_CHUNK = 5000
 DECODED_SCHEMA = """
     ds date, file_name string, file_id bigint, file_hash string, file_format string,
     rule string, details string, columns array<string>, records bigint,
-    chunk int, cells array<array<string>>
+    cells array<map<string, string>>
 """
 
 
 def read_landing_folder(
-    spark: SparkSession, folder: str, ds: date | None = None, pattern: str = "*"
+    spark: SparkSession,
+    folder: str,
+    ds: date | None = None,
+    pattern: str = "*",
+    processed: DataFrame | None = None,
 ) -> DataFrame:
-    """List the files of a folder whose names match `pattern`; none is moved or changed.
+    """List the files in and below a folder whose names match `pattern`; none is moved or changed.
 
-    The landing day is `ds` if given, else that of a `ds=yyyy-MM-dd` folder on the file's path,
-    else the day the file was written. `file_id` is that time, so it rises in order of arrival.
-    Spark does not say when an empty file was written; its id is 0 and its day may be null.
+    A name that starts with "." or "_" marks a file that is still arriving, and is passed by. The
+    landing day is `ds` if given, else that of a `ds=yyyy-MM-dd` folder on the file's path, else the
+    day of `landed_at`, when the file was written; Spark does not know that of an empty file.
+    `file_id` is a hash of the path and that time. The files whose ids are in `processed` are left
+    out, and those older than every new file are not even opened.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern)
     listed = reader.option("recursiveFileLookup", "true").load(folder)
-    files = listed.unionByName(_empty_files(listed), allowMissingColumns=True)
+    written = F.unix_micros("modificationTime")
+    file_id = F.xxhash64("path", written).alias("file_id")
+    files, empty = listed.withColumn("file_id", file_id), _empty_files(listed)
+    empty = empty.withColumn("file_id", F.xxhash64("path"))
+    if processed is not None:
+        files, empty = (each.join(processed, "file_id", "left_anti") for each in (files, empty))
+        oldest = F.lit(files.agg(F.min(written)).first()[0]).cast("bigint")
+        files = files.where(F.col("modificationTime") >= F.timestamp_micros(oldest))
+
+    landed_at = F.timestamp_add("MICROSECOND", written, time_literal(EPOCH))
     folder_day = F.regexp_extract("path", r"/ds=(\d{4}-\d\d-\d\d)/", 1).try_cast("date")
-    written_day = F.date_from_unix_date((F.unix_seconds("modificationTime") / 86400).cast("int"))
-    return files.select(
-        or_else(F.unix_micros("modificationTime"), 0).alias("file_id"),
+    return files.unionByName(empty, allowMissingColumns=True).select(
+        "file_id",
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.coalesce(F.lit(ds), folder_day, written_day).alias("ds"),
+        F.coalesce(F.lit(ds), folder_day, landed_at.cast("date")).alias("ds"),
         or_else("content", b"").alias("content"),
+        landed_at.alias("landed_at"),
     )
 
 
 def _empty_files(listed: DataFrame) -> DataFrame:
-    """The paths that Spark has listed but yields no row for. They must reach the quarantine too."""
-    paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in listed.inputFiles()]
-    listing = literal_table(listed.sparkSession, paths, "path string")
-    return listing.join(listed.select("path"), "path", "left_anti")
+    """The paths that Spark has listed but yields no row for. They must reach the quarantine too.
+
+    The listing that Spark holds anyway becomes a table without leaving the JVM.
+    """
+    spark = listed.sparkSession
+    uris = spark._jsparkSession.createDataset(
+        getattr(spark._jvm, "scala.Predef").genericWrapArray(listed._jdf.inputFiles()).toSeq(),
+        getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING(),
+    )
+    decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    paths = DataFrame(uris.toDF(), spark).select(F.regexp_replace(decoded, r"^(\w+:/)//", "$1"))
+    return paths.toDF("path").join(listed.select("path"), "path", "left_anti")
 
 
 def as_payloads(files: DataFrame) -> DataFrame:
     """Landed answers of a service, one per file, as rows that keep the whole text unparsed."""
     return files.select(
-        F.xxhash64("ds", "file_name", "file_id").alias("response_id"),
+        F.col("file_id").alias("response_id"),
         F.col("file_name").alias("source_file"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("payload"),
-        F.timestamp_add("MICROSECOND", "file_id", time_literal(EPOCH)).alias("ingested_at"),
+        F.coalesce("landed_at", time_literal(EPOCH)).alias("ingested_at"),
     )
 
 
+def objects_as_written(text: ColumnOrName, listed_under: str, unfolded: str) -> Column:
+    """A column of `exact_json.flat_objects`, for small payloads that must keep their spelling."""
+
+    def read(texts: pa.Array) -> pa.Array:
+        found = [exact_json.flat_objects(each.as_py(), listed_under, unfolded) for each in texts]
+        return pa.array(found, pa.list_(decoders.RECORD))
+
+    return F.arrow_udf(read, "array<map<string, string>>")(text)
+
+
 def with_hash(files: DataFrame) -> DataFrame:
     return files.withColumn("file_hash", F.sha2("content", 256))
 
@@ -77,32 +109,51 @@ def with_hash(files: DataFrame) -> DataFrame:
 def decode_files(files: DataFrame, shape: decoders.Shape | None = None) -> DataFrame:
     """Decode hashed files where they are read, checking them against `shape` if there is one.
 
-    Every file gives a row with `chunk` 0. A refused file has the `rule` it broke; a readable one
-    has its `columns`, its number of `records`, and their `cells` spread over as many chunks as it
-    takes to keep rows small.
+    A file gives rows with the `cells` of a bounded chunk of records each, and one row without
+    cells, its verdict: the `rule` that it broke, which voids its chunks, or else its `columns` and
+    its number of `records`. Chunks are handed on as they fill, so no whole file is held decoded.
     """
     schema = StructType.fromDDL(DECODED_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
+    described = arrow_schema.remove(len(arrow_schema) - 1)
 
-    def chunks_of(file: dict) -> Iterator[dict]:
+    def rows_of(file: dict) -> Iterator[tuple[dict, pa.MapArray | None]]:
         name, content = file["file_name"], file.pop("content")
         file["file_format"] = decoders.format_of(name)
+        if shape is None:
+            chunks = decoders.decode_any(name, content)
+        else:
+            chunks = decoders.decode_checked(name, content, shape)
+        columns, records = {}, 0
         try:
-            if shape is None:
-                columns, cells = decoders.decode_any(name, content)
-            else:
-                columns, cells = decoders.decode_checked(name, content, shape)
+            for chunk in chunks:
+                columns |= dict.fromkeys(chunk.keys.unique().to_pylist())
+                records += len(chunk)
+                yield file, chunk
+            yield file | {"columns": list(columns), "records": records}, None
         except decoders.Refused as refusal:
-            yield file | {"rule": refusal.rule, "details": str(refusal), "chunk": 0}
-            return
-        file |= {"columns": columns if cells else [], "records": len(cells)}
-        for chunk, start in enumerate(range(0, max(len(cells), 1), RECORDS_PER_CHUNK)):
-            yield file | {"chunk": chunk, "cells": cells[start : start + RECORDS_PER_CHUNK]}
+            yield file | {"rule": refusal.rule, "details": str(refusal)}, None
+
+    def as_batch(rows: list[tuple[dict, pa.MapArray | None]]) -> pa.RecordBatch:
+        descriptions, chunks = zip(*rows)
+        cells = pa.ListArray.from_arrays(
+            [0, *accumulate(len(chunk or ()) for chunk in chunks)],
+            pa.concat_arrays([pa.array([], decoders.RECORD), *filter(None, chunks)]),
+            mask=pa.array([chunk is None for chunk in chunks]),
+        )
+        return pa.RecordBatch.from_pylist(descriptions, described).append_column("cells", cells)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chunks = [chunk for file in batch.to_pylist() for chunk in chunks_of(file)]
-            yield from pa.Table.from_pylist(chunks, arrow_schema).to_batches()
+        held, size = [], 0
+        for file in (file for batch in batches for file in batch.to_struct_array()):
+            for description, chunk in rows_of(file.as_py()):
+                held.append((description, chunk))
+                size += len(chunk) if chunk else 1
+                if size >= decoders.RECORDS_PER_CHUNK:
+                    yield as_batch(held)
+                    held, size = [], 0
+        if held:
+            yield as_batch(held)
 
     return files.select(*FILE_IDENTITY, "content").mapInArrow(decode, schema)
 

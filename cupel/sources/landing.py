@@ -1,28 +1,29 @@
-"""Loading landed files into an all-text bronze table, once per content."""
+"""Loading landed files into an all-text bronze table, once per content.
+
+A bronze row keeps its record's `cells` as a map from column name to text, and the ledger lists the
+names that each file brought. So any file may add any number of columns, of any name, at no cost to
+the others; `Landing.records` lays out the wanted ones, null in the rows that lack them.
+"""
 
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.contracts import Contract
-from cupel.functions.columns import quoted
 from cupel.operators.ranking import latest_per_key
 from cupel.scratch import stage
 from cupel.session import run_concurrently
 from cupel.sources.decoders import Shape
-from cupel.sources.files import FILE_IDENTITY, decode_files, with_hash
+from cupel.sources.files import FILE_IDENTITY, decode_files, read_landing_folder, with_hash
 from cupel.warehouse import Table, Warehouse, insert_new, replace_matching, with_lineage
 from cupel.warehouse.merges import in_partitions_of, match_keys
 
 log = logging.getLogger(__name__)
 
 AUDIT_COLUMNS = ("ds", "source_file", "file_hash", "file_format", "contract_version")
-# The metadata key under which a stored column remembers the name that files give it.
-LANDED_NAME = "landed_name"
-MAX_COLUMNS = 4096
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,8 @@ class Landing:
 
     dataset: str
     contract: Contract | None = None
+    # How the names of its files start, in any case; by default, as the contract says.
+    prefix: str = ""
 
     @property
     def bronze(self) -> Table:
@@ -52,14 +55,14 @@ class Landing:
         `(ds, file_name, file_id)`, in whatever order they arrive. The ledger is written last, so
         a run that stops early is simply done again.
         """
-        files = with_hash(self._own_files(files))
+        files = with_hash(files.where(self.owns_file()))
         earlier = warehouse.read_if_exists(self.ledger)
         if earlier is not None:
             files = match_keys(files, earlier, FILE_IDENTITY, "left_anti")
         decoded = stage(decode_files(files, self._shape())).withColumn(
             "contract_version", F.lit(self.contract and self.contract.version).cast("string")
         )
-        verdicts = decoded.where("chunk = 0").drop("chunk", "cells")
+        verdicts = decoded.drop("cells").dropna("all", subset=["records", "rule"])
         refused = verdicts.where(F.col("rule").isNotNull()).select(
             *FILE_IDENTITY,
             F.lit((self.contract or self).dataset).alias("dataset"),
@@ -75,29 +78,23 @@ class Landing:
         processed = warehouse.append(self.ledger, with_lineage(verdicts))
         log.info("%s: %d new files, %d quarantined", self.dataset, processed, quarantined)
 
-    def payload_columns(self, warehouse: Warehouse) -> dict[str, str]:
-        """The bronze column of each name that files have brought."""
-        fields = warehouse.schema(self.bronze) if warehouse.exists(self.bronze) else []
-        return {
-            field.metadata[LANDED_NAME]: field.name
-            for field in fields
-            if LANDED_NAME in field.metadata
-        }
+    def load_folder(self, warehouse: Warehouse, folder: str) -> None:
+        """Load the new files of a landing folder, which is left as it is."""
+        self.load(warehouse, self.new_files(warehouse, folder))
+
+    def new_files(self, warehouse: Warehouse, folder: str) -> DataFrame:
+        ledger = warehouse.read_if_exists(self.ledger)
+        return read_landing_folder(warehouse.spark, folder, processed=ledger)
 
     def records(self, warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
         """The audit columns and the named payload columns; one that no file has brought is null."""
-        stored_as = self.payload_columns(warehouse)
-        values = {
-            name: F.col(quoted(stored_as[name])) if name in stored_as else F.lit(None)
-            for name in names
-        }
-        texts = [value.cast("string").alias(name) for name, value in values.items()]
+        texts = [F.col("cells")[F.lit(name)].alias(name) for name in names]
         return warehouse.read(self.bronze).select(*AUDIT_COLUMNS, *texts)
 
-    def _own_files(self, files: DataFrame) -> DataFrame:
-        if self.contract is None:
-            return files
-        return files.where(F.lower("file_name").startswith(self.contract.format.prefix.lower()))
+    def owns_file(self) -> Column:
+        """Whether a `file_name` is one of this dataset's. Other files are left alone."""
+        prefix = self.prefix or (self.contract.format.prefix if self.contract else "")
+        return F.lower("file_name").startswith(prefix.lower())
 
     def _shape(self) -> Shape | None:
         if self.contract is None:
@@ -120,25 +117,11 @@ class Landing:
             rivals = match_keys(earlier, verdicts, ["file_hash"], "left_semi")
             verdicts = verdicts.unionByName(rivals.select(*verdicts.columns))
             days = in_partitions_of(verdicts, ["ds"])
-        winners = loaded_files(verdicts).select(*FILE_IDENTITY)
-        chunks = decoded.join(winners, list(FILE_IDENTITY), "left_semi")
-
-        names = _distinct_names(chunks)
-        stored_as = _storage_names(names, self.payload_columns(warehouse))
-        # Where each column stands in a file's records is looked up once per chunk, not per record.
-        places = [(F.array_position("columns", name) - 1).cast("int") for name in names]
+        winners = loaded_files(verdicts)
         records = (
-            chunks.withColumns({"source_file": F.col("file_name"), "_places": F.array(*places)})
-            .select(*AUDIT_COLUMNS, "_places", F.explode("cells").alias("_cells"))
-            .select(
-                *AUDIT_COLUMNS,
-                *[
-                    F.get("_cells", F.col("_places")[index]).alias(
-                        stored_as[name], metadata={LANDED_NAME: name}
-                    )
-                    for index, name in enumerate(names)
-                ],
-            )
+            match_keys(decoded, winners, FILE_IDENTITY, "left_semi")
+            .withColumnRenamed("file_name", "source_file")
+            .select(*AUDIT_COLUMNS, F.explode("cells").alias("cells"))
         )
         replace_matching(warehouse, self.bronze, records, ["file_hash"], within=days)
 
@@ -147,27 +130,3 @@ def loaded_files(ledger: DataFrame) -> DataFrame:
     """The ledger rows of the files whose records are in bronze."""
     readable = ledger.where(F.col("rule").isNull())
     return latest_per_key(readable, ["file_hash"], "ds", "file_name", "file_id")
-
-
-def _distinct_names(chunks: DataFrame) -> list[str]:
-    found = chunks.select(F.explode("columns")).distinct().limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the files name over {MAX_COLUMNS} columns; do they have headers?")
-    return sorted(row[0] for row in found)
-
-
-def _storage_names(names: Iterable[str], stored: dict[str, str]) -> dict[str, str]:
-    """Give each new name a column of its own.
-
-    Spark ignores case in column names and files do not, so a name that only differs in case from
-    another column, or is that of an audit column, gains underscores until it is free.
-    """
-    columns = dict(stored)
-    taken = {"", *AUDIT_COLUMNS, *map(str.lower, stored.values())}
-    for name in sorted(set(names) - set(stored), key=lambda name: (name != name.lower(), name)):
-        column = name
-        while column.lower() in taken:
-            column += "_"
-        taken.add(column.lower())
-        columns[name] = column
-    return columns

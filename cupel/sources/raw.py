@@ -40,6 +40,9 @@ SCHEMAS = {
         ingested_at timestamp_ntz""",
 }
 
+# The hidden columns that say where a row of a raw table is stored.
+PLACE_IN_FILE = ("_metadata.file_name", "_metadata.row_index")
+
 
 def _location(source_dir: str, table: str) -> str:
     return f"{str(source_dir).rstrip('/')}/{table}.parquet"

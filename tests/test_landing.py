@@ -5,6 +5,7 @@ import hashlib
 import io
 import json
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
@@ -14,12 +15,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cupel import Warehouse
+from cupel import Warehouse, cli
 from cupel.plans.landing import jobs, queries, reports
 from cupel.plans.landing.jobs import ANY_FILES, SALES_FILES
 from cupel.plans.landing.queries import SALE_COLUMNS
-from cupel.sources.decoders import Refused, Shape, decode_any, decode_checked
-from cupel.sources.files import RECORDS_PER_CHUNK, read_landing_folder
+from cupel.sources.decoders import RECORDS_PER_CHUNK, Refused, Shape, decode_any, decode_checked
+from cupel.sources.files import read_landing_folder
+from cupel.sources.landing import Landing
 from cupel.sources.raw import read_raw
 from tests.helpers import assert_contents, assert_rows, contents
 
@@ -33,6 +35,13 @@ def landed(spark, *files):
     return spark.createDataFrame(rows, "file_id bigint, file_name string, ds date, content binary")
 
 
+def as_table(chunks) -> tuple[list[str], list[list]]:
+    """Decoded records as column names and rows; an absent value is null."""
+    records = [dict(record) for chunk in chunks for record in chunk.to_pylist()]
+    names = list(dict.fromkeys(name for record in records for name in record))
+    return names, [list(map(record.get, names)) for record in records]
+
+
 def parquet_bytes(**columns) -> bytes:
     sink = io.BytesIO()
     pq.write_table(pa.table(columns), sink)
@@ -48,7 +57,7 @@ def parquet_bytes(**columns) -> bytes:
             ["a_b", "c"],
             [[" 1", 'x\r\n"y"']],
         ),
-        ("a.csv", b'a,b\n24" tv,""\nshort', ["a", "b"], [['24" tv', None], ["short"]]),
+        ("a.csv", b'a,b\n24" tv,""\nshort', ["a", "b"], [['24" tv', None], ["short", None]]),
         ("a.csv", b"a,a, a\n1,2,3", ["a", "a.1", "a.2"], [["1", "2", "3"]]),
         ("a.csv", b"a\n" + b"x" * 200_000, ["a"], [["x" * 200_000]]),
         (
@@ -64,6 +73,7 @@ def parquet_bytes(**columns) -> bytes:
             [['{"m":"ó","n":[1e3,true]}']],
         ),
         ("a.json", b'[{"a b": 1}, {"a_b": 2}]', ["a_b"], [["1"], ["2"]]),
+        ("a.json", b'[{"a b": 1, "a_b": 2}]', ["a_b", "a_b.1"], [["1", "2"]]),
         ("a.json", b"[]", [], []),
         (
             "a.ndjson",
@@ -72,11 +82,17 @@ def parquet_bytes(**columns) -> bytes:
             [["false"], ["x\N{LINE SEPARATOR}y"]],
         ),
         ("a.parquet", parquet_bytes(a=[1, None]), ["a"], [["1"], [None]]),
+        (
+            "b.parquet",
+            parquet_bytes(a=[5.0, 0.1], b=[True, None], c=[FIRST, None], d=[["é"], []]),
+            ["a", "b", "c", "d"],
+            [["5.0", "true", "2025-01-01", '["é"]'], ["0.1", None, None, "[]"]],
+        ),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
 def test_values_are_kept_as_written(name, content, columns, records):
-    assert decode_any(name, content) == (columns, records)
+    assert as_table(decode_any(name, content)) == (columns, records)
 
 
 @pytest.mark.parametrize(
@@ -100,7 +116,7 @@ def test_values_are_kept_as_written(name, content, columns, records):
 )
 def test_a_file_that_is_unreadable_anywhere_is_refused_whole(name, content):
     with pytest.raises(Refused):
-        decode_any(name, content)
+        as_table(decode_any(name, content))
 
 
 @pytest.mark.parametrize(
@@ -122,15 +138,41 @@ def test_a_file_that_is_unreadable_anywhere_is_refused_whole(name, content):
 )
 def test_the_first_broken_rule_is_reported(name, content, rule, details):
     with pytest.raises(Refused, match=details) as refusal:
-        decode_checked(name, content, Shape("csv", required=REQUIRED))
+        as_table(decode_checked(name, content, Shape("csv", required=REQUIRED)))
     assert refusal.value.rule == rule
 
 
 def test_the_shape_decides_encoding_delimiter_and_new_columns():
     shape = Shape("csv", "latin-1", ";", ["a"], allowed=["a", "b"])
-    assert decode_checked("v.csv", b"a;b\n\xf1;1,5", shape) == (["a", "b"], [["ñ", "1,5"]])
+    decoded = as_table(decode_checked("v.csv", b"a;b\n\xf1;1,5", shape))
+    assert decoded == (["a", "b"], [["ñ", "1,5"]])
     with pytest.raises(Refused, match="c"):
-        decode_checked("v.csv", b"a;c\n1;2", shape)
+        as_table(decode_checked("v.csv", b"a;c\n1;2", shape))
+
+
+def test_text_after_a_closing_quote_breaks_no_rule():
+    decoded = as_table(decode_checked("v.csv", b'a,b\n"Mouse" XL,1', Shape("csv")))
+    assert decoded == (["a", "b"], [["Mouse XL", "1"]])
+
+
+@pytest.mark.parametrize("name, line", [("a.csv", b"123,text\n"), ("a.jsonl", b'{"a": "text"}\n')])
+def test_memory_does_not_grow_with_the_length_of_a_file(name, line):
+    def peak(chunks):
+        content = line * (chunks * RECORDS_PER_CHUNK)
+        tracemalloc.start()
+        assert sum(1 for _ in decode_any(name, content)) == chunks
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(4) * 1.2 > peak(20)
+
+
+def test_a_file_with_thousands_of_keys_loads_beside_a_sound_one(spark, warehouse):
+    wide = json.dumps([{f"k{number}": number for number in range(5000)}]).encode()
+    ANY_FILES.load(warehouse, landed(spark, ("a.csv", FIRST, b"a\n1"), ("b.json", FIRST, wide)))
+    stored = ANY_FILES.records(warehouse, ["a", "k4999"]).select("a", "k4999")
+    assert_rows(stored, [("1", None), (None, "4999")])
 
 
 @pytest.mark.parametrize("later_first", [False, True])
@@ -139,7 +181,7 @@ def test_one_content_is_stored_once_under_its_latest_name(spark, warehouse, late
     loads = [[("z.csv", FIRST, content)], [("b.csv", SECOND, content), ("c.txt", SECOND, content)]]
     for files in [*(reversed(loads) if later_first else loads), loads[0]]:
         ANY_FILES.load(warehouse, landed(spark, *files))
-    stored = warehouse.read(ANY_FILES.bronze).select("ds", "source_file", "a")
+    stored = ANY_FILES.records(warehouse, ["a"]).select("ds", "source_file", "a")
     assert_rows(stored, [(SECOND, "b.csv", "1")] * 2)
     manifest = warehouse.read(ANY_FILES.quarantine).select("file_name", "rule")
     assert_rows(manifest, [("c.txt", "unsupported_format")])
@@ -150,11 +192,7 @@ def test_any_name_can_become_a_column(spark, warehouse):
     ANY_FILES.load(warehouse, landed(spark, ("old.csv", FIRST, b"Total\nold")))
     text = f"{','.join(names)}\n1,2,3,4,5,6,7"
     ANY_FILES.load(warehouse, landed(spark, ("new.csv", SECOND, text.encode())))
-    report = reports.column_history(
-        warehouse.read(ANY_FILES.ledger),
-        warehouse.read(ANY_FILES.bronze),
-        ANY_FILES.payload_columns(warehouse),
-    )
+    report = reports.column_history(*map(warehouse.read, (ANY_FILES.ledger, ANY_FILES.bronze)))
     newer = [(name, SECOND, 1, 1, 1) for name in names if name != "Total"]
     assert_rows(report, [("Total", FIRST, 2, 2, 0), *newer])
     totals = ANY_FILES.records(warehouse, ["total"]).select("ds", "total")
@@ -165,7 +203,7 @@ def test_a_long_file_loses_no_record(spark, warehouse):
     count = 2 * RECORDS_PER_CHUNK + 1
     content = "\n".join(["n", *map(str, range(count))]).encode()
     ANY_FILES.load(warehouse, landed(spark, ("long.csv", FIRST, content)))
-    stored = warehouse.read(ANY_FILES.bronze).agg(F.count("n"), F.count_distinct("n"))
+    stored = ANY_FILES.records(warehouse, ["n"]).agg(F.count("n"), F.count_distinct("n"))
     assert_rows(stored, [(count, count)])
     assert_rows(warehouse.read(ANY_FILES.ledger).select("records"), [(count,)])
 
@@ -194,6 +232,28 @@ def test_files_are_read_from_a_folder_and_left_there(spark, warehouse, tmp_path)
     assert {path.name for path in folder.iterdir()} == set(files)
 
 
+def test_a_growing_folder_is_loaded_and_accounted_for(spark, warehouse, tmp_path, capsys):
+    folder = tmp_path / "landing + more"
+
+    def drop_and_land(files, *options):
+        for name, content in files.items():
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (folder / name).write_bytes(content)
+        cli.main(["land", str(folder), "--warehouse", warehouse.root, *options])
+
+    sales, own = HEADER + b"1,TV,500,2025-01-03\n2,PC,9,2025-01-03\n", ("--prefix", "ventas")
+    first = {"a/Ventas.csv": sales, "b/Ventas.csv": sales, "ventas 0.csv": b"", "other.csv": sales}
+    drop_and_land({f"ds={FIRST}/{name}": first[name] for name in first}, "--dataset", "any", *own)
+    for files in ({f"ds={SECOND}/ventas.csv": sales}, {}):
+        drop_and_land(files, "--dataset", "any", *own)
+    account = jobs.folder_account(warehouse, Landing("any", prefix="ventas"), str(folder))
+    assert_rows(account, [(FIRST, 4, 1, 1, 1, 1, 2, 0), (SECOND, 1, 0, 0, 0, 1, 2, 2)])
+    assert "rows_kept" in capsys.readouterr().out
+
+    drop_and_land({}, "--sales")
+    assert_rows(warehouse.read(jobs.LANDED_SALES.facts).select("monto_total"), [(500,), (9,)])
+
+
 def test_a_run_stopped_before_its_ledger_is_done_again(spark, warehouse, small_dir, monkeypatch):
     files = read_raw(spark, small_dir, "landing_files")
     at_once = Warehouse.scratch(spark)
