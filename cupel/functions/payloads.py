@@ -5,8 +5,6 @@ one bad value becomes null on its own instead of spoiling the array or object ar
 """
 
 import json
-import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,8 +13,7 @@ from pyspark.sql.types import ArrayType, DataType
 from cupel.functions.columns import ColumnOrName, holds
 
 
-def read_json(text: ColumnOrName, schema: str) -> Column:
-    """Parse in one pass. A member of the wrong shape is null; a cut or overlong text is, whole."""
+def _parse(text: ColumnOrName, schema: str) -> Column:
     # Left to itself, the parser returns what it had read when a text broke off. Inside a list, the
     # document is the last element but one only if it ended exactly where it should.
     listed = F.concat(F.lit("["), text, F.lit(",null]"))
@@ -28,20 +25,24 @@ def read_json(text: ColumnOrName, schema: str) -> Column:
 
 def is_valid_json(text: ColumnOrName) -> Column:
     """True if the whole text is one JSON value, with nothing missing or left over."""
-    # The closing 0 is only reached as the second element if the text ended where it should.
-    return holds(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)
+    # A text cannot spell its own hash, so this is the list's second element only if the parser
+    # took all of the text for the first.
+    closing = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(","), closing, F.lit("]"))
+    return holds(F.get_json_object(listed, "$[1]") == closing)
 
 
-def read_valid_json(text: ColumnOrName, schema: str) -> Column:
-    """Like `read_json`, with a second pass that also catches a syntax error in mid-text."""
-    return F.when(is_valid_json(text), read_json(text, schema))
+def read_json(text: ColumnOrName, schema: str) -> Column:
+    """Parse in one pass. A member of the wrong shape is null; a cut or overlong text is, whole.
+
+    Only a text with a bracket, which could end the parse early, is checked in a second pass.
+    """
+    return F.when(~F.contains(text, F.lit("]")) | is_valid_json(text), _parse(text, schema))
 
 
-def quote_numbers(text: ColumnOrName, keys: Sequence[str]) -> Column:
-    """Quote the numbers under `keys`, so that parsing keeps their spelling (`1.50`, `0.0005`)."""
-    names = "|".join(map(re.escape, keys))
-    number = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
-    return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({number})', '$1"$2"')
+def read_valid_json(text: ColumnOrName, schema: str) -> Column:
+    """Like `read_json`, but always with the second pass, which catches an error in mid-text."""
+    return F.when(is_valid_json(text), _parse(text, schema))
 
 
 def canonical_json(text: ColumnOrName) -> Column:

@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import or_else
 from cupel.functions.dates import date_of
-from cupel.functions.payloads import quote_numbers, read_json, read_valid_json
 from cupel.operators.asof import asof_join
 from cupel.operators.ranking import latest_per_key
-from cupel.operators.reshape import with_parsed
+from cupel.sources.files import objects_as_written
 
-# Entries are read one by one, so that one which is no object spoils no other.
-PAGE_SCHEMA = "networks array<string>"
-ENTRY_SCHEMA = """
-    id string, name string, href string, company string,
-    location struct<city string, country string, latitude string, longitude string>
-"""
+# The directory's columns, and their keys in an entry. Any other key is kept under `extra`.
+COLUMNS = {
+    "name": "name",
+    **{name: f"location.{name}" for name in ("city", "country", "latitude", "longitude")},
+    "href": "href",
+    "company": "company",
+}
 
 
 def answered_pages(responses: DataFrame) -> DataFrame:
@@ -23,23 +23,21 @@ def answered_pages(responses: DataFrame) -> DataFrame:
 
 
 def listed_networks(responses: DataFrame) -> DataFrame:
-    """Each network of each run as last listed, all text as written; `company` stays JSON."""
-    pages = answered_pages(responses)
-    page = read_valid_json(quote_numbers("response_json", ["latitude", "longitude"]), PAGE_SCHEMA)
-    texts = pages.select("response_id", "ts", F.posexplode(page.networks).alias("position", "text"))
+    """Each network of each run as last listed, all text as written; nested values stay JSON."""
+    page = objects_as_written("response_json", listed_under="networks", unfolded="location")
+    entry = F.col("entry")
     entries = (
-        with_parsed(texts, {"entry": read_json("text", ENTRY_SCHEMA)})
-        .withColumn("network_id", F.col("entry.id"))
+        answered_pages(responses)
+        .select("response_id", "ts", F.posexplode_outer(page).alias("position", "entry"))
+        .withColumn("network_id", entry["id"])
         .dropna(subset=["network_id"])
     )
     return latest_per_key(entries, ["network_id", "ts"], "response_id", "position").select(
         "network_id",
         "ts",
         date_of("ts").alias("ds"),
-        "entry.name",
-        "entry.location.*",
-        "entry.href",
-        "entry.company",
+        *[entry[F.lit(key)].alias(name) for name, key in COLUMNS.items()],
+        F.map_filter(entry, lambda key, _: ~key.isin("id", *COLUMNS.values())).alias("extra"),
     )
 
 

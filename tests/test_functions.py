@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.functions import aggregates, dates, labels, numbers, payloads, text
+from cupel.sources.files import objects_as_written
 
 
 @pytest.fixture
@@ -154,6 +155,7 @@ def test_band_limits_are_open_or_closed(check):
 def test_json_is_valid_only_as_a_whole(check):
     # Deliberately corrupted documents, made up for the test.
     broken = ['{"a":1', '{"a":1} x', '{"a":1}]', '{"a":{"b":2,},"c":3}', "[1,tru]", "1,2", "", None]
+    broken += ['{"a":1},null] junk', '{"a":1},0]']
     valid = dict.fromkeys(['{"a":[1,{"b":null}]}', " [] \n", '"text"'], True)
     check(payloads.is_valid_json, valid | dict.fromkeys([*broken, '{"a":NaN}'], False))
 
@@ -161,7 +163,7 @@ def test_json_is_valid_only_as_a_whole(check):
 def test_no_part_of_a_cut_or_overlong_document_is_read(check):
     whole = '{"a":"x","n":-1.5e3,"o":{"list":[null,2],"flag":false},"skipped":{"on":true}}'
     cut = [whole[:length] for length in range(len(whole))]
-    overlong = [whole + rest for rest in ("}", "]", " x", "{}")]
+    overlong = [whole + rest for rest in ("}", "]", " x", "{}", ",null] junk")]
     schema = "a string, n string, o struct<list array<string>, flag string>"
     check(
         lambda value: payloads.read_json(value, schema).a,
@@ -175,12 +177,11 @@ def test_one_bad_member_spoils_nothing_else(check):
     check(lambda value: payloads.read_valid_json(value, schema), cases)
 
 
-def test_quoting_keeps_the_spelling_of_numbers(check):
-    def spelled(value):
-        return payloads.read_json(payloads.quote_numbers(value, ["x"]), "x string, note string")
-
+def test_listed_objects_keep_their_spelling(check):
     note = '"x": 1'
-    check(spelled, {f'{{"note":{json.dumps(note)},"x" : 0.00050}}': ("0.00050", note)})
+    page = f'{{"list": [{{"note":{json.dumps(note)}, "at": {{"x" : 0.00050}}}}, 7]}}'
+    cases = {page: [{"note": note, "at.x": "0.00050"}, {}], page[:-1]: [], "[]": [], None: []}
+    check(lambda value: objects_as_written(value, "list", "at"), cases)
 
 
 def test_canonical_json_ignores_order_and_spacing(check):
