@@ -82,7 +82,7 @@ class Source:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A join by equal columns, given as own column to lookup column."""
+    """A join by equal columns, given as own column to lookup column; the latter must be unique."""
 
     table: str
     match: Mapping[str, str]
@@ -100,6 +100,15 @@ class QualityRule:
     description: str = ""
 
 
+@dataclass(frozen=True)
+class Unique:
+    """Of the rows that share these columns and break no other rule, exactly one is accepted."""
+
+    columns: Sequence[str]
+    # SQL over the row as read. The least value wins, and each decides the ties of those before it.
+    prefer: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class ForeignKey:
     name: str
@@ -128,7 +137,7 @@ class History:
     remembered_columns: Sequence[str] = ()
 
 
-_SECTIONS = {"format": FileFormat, "source": Source, "history": History}
+_SECTIONS = {"format": FileFormat, "source": Source, "unique": Unique, "history": History}
 _LISTS = {
     "columns": Field,
     "lookups": Lookup,
@@ -153,6 +162,7 @@ class Contract:
     source: Source | None = None
     lookups: Sequence[Lookup] = ()
     quality_rules: Sequence[QualityRule] = ()
+    unique: Unique | None = None
     foreign_keys: Sequence[ForeignKey] = ()
     checks: Sequence[Check] = ()
     history: History | None = None
@@ -167,6 +177,7 @@ class Contract:
             "its partitioning among its columns": set(self.partition_by) <= set(self.names),
             "a join for every lookup": all(column.lookup in joined for column in self.columns),
             "a primary_key for keep_first_by": self.primary_key or not source.keep_first_by,
+            "keep_first_by in place of unique": self.unique is None,
             "a time for latest_per": source.time or source.latest_per is None,
             "a payload_schema": source.payload_schema or not source.payload_column,
         }

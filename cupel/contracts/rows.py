@@ -17,11 +17,13 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from cupel.contracts.model import Contract, ContractViolation, Field
+from cupel.contracts.model import Contract, ContractViolation, Field, Unique
 from cupel.functions import numbers, text
-from cupel.functions.columns import holds, or_else, quoted
+from cupel.functions.columns import all_of, holds, or_else, quoted
 from cupel.functions.dates import read_date
+from cupel.operators.ranking import first_per_key
 from cupel.operators.reshape import with_parsed
+from cupel.scratch import stage
 
 NORMALISERS: dict[str, Callable[[Column], Column]] = {
     "trim": F.trim,
@@ -121,17 +123,15 @@ def read_fields(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
 def judge(rows: DataFrame, contract: Contract) -> DataFrame:
     """Read the rows by the contract and add `reasons`: all that fails, or null if nothing does."""
     require_columns(rows, contract)
-    return read_fields(rows, contract.columns).withColumn("reasons", _reasons(rules_of(contract)))
+    return _judged(rows, contract)[0].drop("_repeat")
 
 
 def split(rows: DataFrame, contract: Contract) -> Split:
     """Part a batch into the rows that meet the contract and those that do not."""
     require_columns(rows, contract)
-    rules = rules_of(contract)
-    with_raw = rows.withColumn("_raw", F.struct(*map(quoted, rows.columns)))
-    judged = read_fields(with_raw, contract.columns).withColumn("reasons", _reasons(rules))
+    judged, rules = _judged(rows.withColumn("_raw", F.struct(*map(quoted, rows.columns))), contract)
     return Split(
-        accepted=judged.where(F.col("reasons").isNull()).drop("_raw", "reasons"),
+        accepted=judged.where(F.col("reasons").isNull()).drop("_raw", "_repeat", "reasons"),
         quarantined=judged.where(F.col("reasons").isNotNull()).select(
             "_raw.*", "reasons", broken_rules(rules).alias("broken_rules")
         ),
@@ -145,11 +145,13 @@ def broken_rules(rules: Sequence[Rule]) -> Column:
 
 
 def conform(rows: DataFrame, contract: Contract) -> DataFrame:
-    """Select and cast the contract's columns. A null in a required one fails the write."""
+    """Select or compute the contract's columns. A null in a required one fails the write."""
     require_columns(rows, contract)
 
     def checked(field: Field) -> Column:
         value = F.col(field.name) if field.name in rows.columns else F.lit(field.default)
+        if field.formula:
+            value = F.expr(field.formula)
         if not field.nullable:
             value = F.coalesce(value, F.raise_error(f"{contract.table}.{field.name} is null"))
         return value.cast(field.type).alias(field.name)
@@ -157,6 +159,28 @@ def conform(rows: DataFrame, contract: Contract) -> DataFrame:
     return rows.select(*map(checked, contract.columns))
 
 
+def _judged(rows: DataFrame, contract: Contract) -> tuple[DataFrame, list[Rule]]:
+    rows, rules = read_fields(rows, contract.columns), rules_of(contract)
+    if unique := contract.unique:
+        rows, subject = _with_repeats(rows, unique, ~_any_broken(rules)), "_".join(unique.columns)
+        description = f"{subject} must be unique"
+        rules.append(Rule(f"{subject}_unique", subject, description, F.col("_repeat")))
+    return rows.withColumn("reasons", _reasons(rules)), rules
+
+
+def _with_repeats(rows: DataFrame, unique: Unique, is_sound: Column) -> DataFrame:
+    """Mark as `_repeat` the sound rows that lose to another of their key; a null key repeats none.
+
+    Winners are picked on the map side and joined back by row number, so a hot key crowds no task.
+    """
+    numbered = stage(rows.withColumn("_row", F.monotonically_increasing_id()))
+    competes = is_sound & all_of(F.col(name).isNotNull() for name in unique.columns)
+    order = [*(F.expr(term).asc_nulls_last() for term in unique.prefer), "_row"]
+    winners = first_per_key(numbered.where(competes), unique.columns, order)
+    marked = numbered.join(winners.select("_row", F.lit(True).alias("_won")), "_row", "left")
+    return marked.withColumn("_repeat", competes & F.col("_won").isNull()).drop("_row", "_won")
+
+
 def _known(choices: dict[str, Callable], name: str) -> Callable:
     if name not in choices:
         raise ValueError(f"a contract names {name!r}, which is none of {', '.join(choices)}")

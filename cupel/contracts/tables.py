@@ -1,7 +1,7 @@
 """Building a table from nothing but its contract, with one quarantine shared by all tables."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 
 from cupel.contracts.model import Contract, ContractViolation, Lookup
 from cupel.contracts.rows import broken_rules, read_fields, rules_of
-from cupel.functions.columns import named, or_else, quoted
+from cupel.functions.columns import holds, named, or_else, quoted
 from cupel.functions.dates import date_of, time_literal
 from cupel.functions.labels import display_name
 from cupel.functions.payloads import read_json
 from cupel.operators.ranking import first_per_key
 from cupel.operators.reshape import with_parsed
 from cupel.scratch import checkpoint
-from cupel.session import run_concurrently
 from cupel.sources.scans import latest_snapshots
-from cupel.warehouse import Table, Warehouse, with_lineage
+from cupel.warehouse import Replacement, Table, Warehouse, with_lineage
 from cupel.warehouse.merges import in_partitions_of
 
 log = logging.getLogger(__name__)
@@ -117,11 +116,14 @@ def rule_breaks(contract: Contract, evaluated: DataFrame) -> DataFrame:
     )
 
 
-def write_table(warehouse: Warehouse, contract: Contract, evaluated: DataFrame) -> BuildReport:
-    """Replace the evaluated partitions of the table and of its share of the quarantine.
+def write_table(
+    warehouse: Warehouse, contract: Contract, evaluated: DataFrame, only: Column | None = None
+) -> BuildReport:
+    """Replace, together, the evaluated partitions of the table and of its share of the quarantine.
 
-    A partition whose rows all moved to the other side ends empty, and columns that the contract
-    has gained are added.
+    A partition ends empty if all its rows moved to the other side, or if it meets `only` and has
+    none any more. Columns that the contract has gained are added. If a primary key would be stored
+    twice, nothing is written.
     """
     table, source = contract.target, contract.source.table
     evaluated = checkpoint(evaluated)
@@ -130,16 +132,21 @@ def write_table(warehouse: Warehouse, contract: Contract, evaluated: DataFrame)
         gained = set(contract.names) - set(warehouse.schema(table).names)
         if gained and not contract.allow_new_columns:
             raise ContractViolation(f"{table.name} may not gain {', '.join(sorted(gained))}")
-        processed = in_partitions_of(evaluated, table.partition_by)
-        processed_in_quarantine = in_partitions_of(
-            evaluated.select(*_quarantine_partition(contract)), QUARANTINE.partition_by
-        )
-    kept = with_lineage(kept_rows(contract, evaluated), source, contract.version)
+        partitions = evaluated.select(*table.partition_by)
+        if only is not None and table.partition_by:
+            partitions = partitions.unionByName(_stored_partitions(warehouse, contract).where(only))
+        processed = in_partitions_of(partitions, table.partition_by)
+        processed_in_quarantine = F.col("target_table") == quarantine_label(contract)
+        if table.partition_by:
+            labels = partitions.select(*_quarantine_partition(contract))
+            processed_in_quarantine &= in_partitions_of(labels, ["target_partition"])
+
+    kept = kept_rows(contract, evaluated)
+    _require_unique_key(warehouse, contract, kept, processed)
     breaks = with_lineage(rule_breaks(contract, evaluated), source, contract.version)
-    counts = run_concurrently(
-        warehouse.spark,
-        lambda: warehouse.replace_partitions(table, kept, processed),
-        lambda: warehouse.replace_partitions(QUARANTINE, breaks, processed_in_quarantine),
+    counts = warehouse.replace_together(
+        Replacement(table, with_lineage(kept, source, contract.version), processed),
+        Replacement(QUARANTINE, breaks, processed_in_quarantine),
     )
     report = BuildReport(table.name, *counts)
     log.info("%s", report)
@@ -153,7 +160,10 @@ def build_table(
     only: Column | None = None,
     as_of: datetime | None = None,
 ) -> BuildReport:
-    """Build or refresh a contract's table. Tables not among `inputs` come from the warehouse."""
+    """Build or refresh a contract's table. Tables not among `inputs` come from the warehouse.
+
+    `only`, a condition on the partition columns, narrows the run to some partitions.
+    """
 
     def find(name: str) -> DataFrame | None:
         return inputs[name] if name in (inputs or {}) else warehouse.read_if_exists(Table(name))
@@ -163,7 +173,44 @@ def build_table(
         raise LookupError(f"{contract.table} needs the table {contract.source.table}")
     lookups = {lookup.table: find(lookup.table) for lookup in contract.lookups}
     selected = select_source(contract, source, only, as_of)
-    return write_table(warehouse, contract, evaluate(contract, selected, lookups))
+    return write_table(warehouse, contract, evaluate(contract, selected, lookups), only)
+
+
+def _require_unique(rows: DataFrame, key: Sequence[str], table: str) -> None:
+    copies = rows.groupBy(*key).agg(F.count("*").alias("_copies"))
+    if repeated := copies.where("_copies > 1").first():
+        raise ContractViolation(f"{table} has {repeated[-1]} rows for {dict(zip(key, repeated))}")
+
+
+def _require_unique_key(
+    warehouse: Warehouse, contract: Contract, kept: DataFrame, processed: Column | None
+) -> None:
+    """Look for a repeated key among the new rows and in the stored partitions that may hold one."""
+    table = contract.target
+    shared = [name for name in table.partition_by if name in table.key]
+    can_move = processed is not None and len(shared) < len(table.partition_by)
+    if not table.key or (contract.source.keep_first_by and not can_move):
+        return
+    keys = kept.select(*table.key)
+    if can_move:
+        others = in_partitions_of(kept, shared) & ~holds(processed)
+        keys = keys.union(warehouse.read(table, others).select(*table.key))
+    _require_unique(keys, table.key, table.name)
+
+
+def _stored_partitions(warehouse: Warehouse, contract: Contract) -> DataFrame:
+    """The partitions of the contract's table that have rows there or in the quarantine."""
+    own = warehouse.partitions(contract.target)
+    if not warehouse.exists(QUARANTINE):
+        return own
+    labels = warehouse.partitions(QUARANTINE)
+    texts = F.split("target_partition", ",", len(own.columns))
+    values = [
+        F.nullif(F.get(texts, index), F.lit("null")).try_cast(field.dataType)
+        for index, field in enumerate(own.schema)
+    ]
+    quarantined = labels.where(F.col("target_table") == quarantine_label(contract))
+    return own.union(quarantined.select(*values))
 
 
 def _typed_rows(contract: Contract, selected: DataFrame) -> DataFrame:
@@ -196,6 +243,8 @@ def _join_lookup(
         if not lookup.optional:
             raise LookupError(f"{contract.table} needs the table {lookup.table}")
         return read_fields(rows, fields)
+    matched = list(lookup.match.values())
+    _require_unique(table.dropna(subset=matched), matched, lookup.table)
     values = {field.name: F.expr(field.expr or quoted(field.name)) for field in fields}
     keys = {own: F.col(theirs) for own, theirs in lookup.match.items()}
     joined = rows.join(table.select(*named(keys), *named(values)), list(keys), lookup.how)

@@ -18,11 +18,11 @@ from cupel.plans.networks.silver import (
 from cupel.quality.integrity import contract_audit
 from cupel.scratch import checkpoint
 from cupel.session import run_concurrently
-from cupel.warehouse import Table, Warehouse, upsert
+from cupel.warehouse import Table, Warehouse, insert_new
 from cupel.warehouse.merges import in_partitions_of
 
 DIRECTORY = Table("bronze.network_directory", ("network_id", "ts"), ("ts",))
-TRACE = Table("bronze.bike_responses", ("response_id",), ("ts",))
+TRACE = Table("bronze.bike_responses", ("response_id",), ("ds",))
 ASSIGNMENTS = Table("silver.station_barrios", file_format="csv")
 POSITIONS = Table(POSITION_LOOKUP, tuple(neighbourhoods.POSITION))
 
@@ -36,7 +36,7 @@ def ingest_directory(warehouse: Warehouse, responses: DataFrame) -> None:
     run_concurrently(
         warehouse.spark,
         lambda: warehouse.replace_partitions(DIRECTORY, networks, runs),
-        lambda: upsert(warehouse, TRACE, responses.withColumn("ds", date_of("ts"))),
+        lambda: insert_new(warehouse, TRACE, responses.withColumn("ds", date_of("ts"))),
     )
 
 
@@ -58,7 +58,7 @@ def build_stations(
         closing_polls = checkpoint(closing_polls)
         warehouse.replace(POSITIONS, neighbourhoods.position_lookup(closing_polls, barrios))
     lookups = {POSITIONS.name: warehouse.read_if_exists(POSITIONS)}
-    return write_table(warehouse, STATIONS, evaluate(STATIONS, closing_polls, lookups))
+    return write_table(warehouse, STATIONS, evaluate(STATIONS, closing_polls, lookups), only)
 
 
 def run(

@@ -1,19 +1,22 @@
 """Directory and contract jobs, run from a folder of raw tables."""
 
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cupel.contracts import Contract
-from cupel.contracts.tables import QUARANTINE, build_table, quarantine_label
+from cupel.contracts.builds import build_from_folder
+from cupel.contracts.tables import QUARANTINE, build_table
 from cupel.plans.networks import directory, jobs, silver
-from cupel.plans.networks.silver import AVAILABILITY, NETWORKS, REQUESTS, SNAPSHOTS, STATIONS
+from cupel.plans.networks.silver import AVAILABILITY, NETWORKS, SNAPSHOTS, STATIONS
 from cupel.scratch import stage
 from cupel.session import run_concurrently
 from cupel.sources.raw import read_payloads, read_raw
 from cupel.warehouse import Warehouse
 
+BIKE_CONTRACTS = (NETWORKS, STATIONS, AVAILABILITY, silver.REQUESTS, silver.CLOSINGS)
+
 
 def _snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_payloads(spark, source_dir, "station_snapshots")
@@ -34,7 +37,7 @@ def network_directory_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The networks on the landed directory pages of each run, as text."""
     warehouse = Warehouse.scratch(spark)
     jobs.ingest_directory(warehouse, read_payloads(spark, source_dir, "bike_responses"))
-    return warehouse.read(jobs.DIRECTORY)
+    return warehouse.read(jobs.DIRECTORY).drop("extra")
 
 
 def network_asof_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -90,30 +93,8 @@ def contract_key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.audit(bronze | dict(run_concurrently(spark, *builds)))
 
 
-def contract_table_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build four tables from their contracts alone; report each day's stored rows and rule breaks.
-
-    The requests come last, since their contract looks names up in the stored networks.
-    """
-    warehouse = Warehouse.scratch(spark)
-
-    def built(*contracts: Contract) -> list[DataFrame]:
-        return [
-            _build(warehouse, source_dir, contract).select(
-                F.lit(quarantine_label(contract)).alias("target_table"), "ds"
-            )
-            for contract in contracts
-        ]
-
-    chains = [(NETWORKS, REQUESTS), (STATIONS,), (AVAILABILITY,)]
-    tables = run_concurrently(spark, *[partial(built, *chain) for chain in chains])
-    stored = reduce(DataFrame.union, [table for chain in tables for table in chain])
-    breaks = warehouse.read(QUARANTINE).select("target_table", "ds", "rule_name")
-    return (
-        stored.unionByName(breaks, allowMissingColumns=True)
-        .groupBy("target_table", "ds")
-        .agg(
-            F.count_if(F.col("rule_name").isNull()).alias("stored_rows"),
-            F.count("rule_name").alias("rule_breaks"),
-        )
-    )
+def contract_table_build(
+    spark: SparkSession, source_dir: str, contracts: Sequence[Contract] = BIKE_CONTRACTS
+) -> DataFrame:
+    """Build silver and gold tables from contracts alone; report each day's rows and rule breaks."""
+    return build_from_folder(Warehouse.scratch(spark), contracts, source_dir)

@@ -12,6 +12,7 @@ NETWORKS = bundled_contract("networks")
 STATIONS = bundled_contract("stations")
 AVAILABILITY = bundled_contract("station_availability")
 REQUESTS = bundled_contract("requests")
+CLOSINGS = bundled_contract("station_closings")
 POSITION_LOOKUP = "silver.position_barrios"
 
 

@@ -130,11 +130,15 @@ requests AS (
     SELECT ts::DATE AS ds, (endpoint NOT IN ('network', 'networks'))::INTEGER
         + ((status_code BETWEEN 100 AND 599) IS NOT TRUE)::INTEGER AS breaks
     FROM bike_responses),
+closings AS (
+    SELECT ds, arg_max(free_bikes IS NULL, ts)::INTEGER AS breaks
+    FROM availability SEMI JOIN stations USING (station_id, ds) GROUP BY station_id, ds),
 outcomes (target_table, ds, stored, breaks) AS (
     SELECT 'networks', ds, 1, 0 FROM networks
     UNION ALL SELECT 'stations', ds, 1, 0 FROM stations
     UNION ALL SELECT 'station_availability', ds, 1, 0 FROM availability
     UNION ALL SELECT 'requests', ds, (breaks = 0)::INTEGER, breaks FROM requests
+    UNION ALL SELECT 'gold.station_closings', ds, 1 - breaks, breaks FROM closings
     UNION ALL SELECT target_table, ds, 0, 1 FROM rule_breaks)
 SELECT target_table, ds, sum(stored)::BIGINT AS stored_rows, sum(breaks)::BIGINT AS rule_breaks
 FROM outcomes GROUP BY 1, 2

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from cupel import Table
+from cupel import Table, cli
 from cupel.contracts import Contract, ContractViolation, load_contract
 from cupel.contracts.model import Field
 from cupel.contracts.rows import conform, judge
@@ -130,6 +130,50 @@ def test_only_processed_partitions_change_on_either_side(warehouse, build):
     assert_rows(state(), [(1, "kept"), (2, "weight_le")])
 
 
+def test_a_named_partition_ends_empty_when_its_source_has(warehouse, build):
+    wednesday = date(2025, 1, 8)
+    build((1, MONDAY, "a", "1"), (2, TUESDAY, "a", "-1"), (3, wednesday, "a", "1"))
+    build(only=F.col("ds") < wednesday)
+    assert_rows(warehouse.read(Table("gold.parcels")).select("parcel_id"), [(3,)])
+    assert warehouse.read(QUARANTINE).isEmpty()
+
+
+def test_a_key_is_never_stored_twice(warehouse, build):
+    contract = Contract.from_dict(PARCELS)
+    build((1, MONDAY, "a", "1"))
+    with pytest.raises(ContractViolation, match="gold.parcels has 2 rows"):
+        build((1, TUESDAY, "a", "1"))
+    keeping_all = replace(contract, source=replace(contract.source, keep_first_by=()))
+    with pytest.raises(ContractViolation, match="gold.parcels has 2 rows"):
+        build((2, MONDAY, "a", "1"), (2, MONDAY, "a", "2"), contract=keeping_all)
+    warehouse.append(DEPOTS, warehouse.read(DEPOTS))
+    with pytest.raises(ContractViolation, match="silver.depots has 2 rows"):
+        build((2, MONDAY, "a", "1"))
+    assert_rows(warehouse.read(contract.target).select("parcel_id", "ds"), [(1, MONDAY)])
+
+
+def test_a_users_contracts_are_built_in_order_from_the_command_line(spark, warehouse, tmp_path):
+    parcels = [(0, 1, MONDAY, "a", "20"), (1, 2, MONDAY, "a", "2"), (2, 3, MONDAY, "a", "-1")]
+    schema = "seq int, parcel_id int, ds date, depot string, grams string"
+    spark.createDataFrame(parcels, schema).write.parquet(f"{tmp_path}/raw/parcels.parquet")
+    dear = {
+        **{"dataset": "dear", "version": "1", "table": "gold.dear"},
+        "source": {"table": "gold.parcels", "where": "price > 50"},
+        "columns": [{"name": "parcel_id", "type": "int"}],
+    }
+    files = {"dear.json": json.dumps(dear), "parcels.json": json.dumps(PARCELS)}
+    for name, text in (files | {"depots.csv": "code,cents_per_gram\nA,3\n"}).items():
+        (tmp_path / name).write_text(text)
+
+    stored, columns = ["--warehouse", warehouse.root], "code string, cents_per_gram int"
+    cli.main(["seed", DEPOTS.name, f"{tmp_path}/depots.csv", "--schema", columns, *stored])
+    options = ["--source", f"{tmp_path}/raw", "--output", f"{tmp_path}/report", *stored]
+    cli.main(["build", *(f"{tmp_path}/{name}" for name in files), *options])
+    assert_rows(warehouse.read(Table("gold.dear")).select("parcel_id"), [(1,)])
+    totals = spark.read.parquet(f"{tmp_path}/report").groupBy("target_table").sum()
+    assert_rows(totals, [("gold.parcels", 2, 1), ("gold.dear", 1, 0)])
+
+
 def test_a_table_gains_columns_only_if_its_contract_allows(warehouse, build):
     contract = Contract.from_dict(PARCELS)
     grown = replace(
@@ -188,11 +232,15 @@ def test_the_directory_keeps_text_as_written_and_is_replaced_per_run(spark, ware
             SCHEMAS["bike_responses"],
         )
 
-    full = '{"id": "a", "company": [ "\\u00d1u" ], "location": {"latitude": 0.00050}}'
+    full = """{"id": "a", "name": 1.50, "company": [ "\\u00d1u 😀" ], "license": {"free": true},
+        "location": {"latitude": 0.00050}}"""
     jobs.ingest_directory(warehouse, pages(1, '{"id": "kept"}').union(pages(2, '{"id": "old"}')))
     jobs.ingest_directory(warehouse, pages(2, '{"id": "a"}', "7", '{"name": "no id"}', full))
-    stored = warehouse.read(jobs.DIRECTORY).select("network_id", "latitude", "company")
-    assert_rows(stored, [("kept", None, None), ("a", "0.00050", '["Ñu"]')])
+    stored = warehouse.read(jobs.DIRECTORY)
+    assert_rows(
+        stored.select("network_id", "name", "latitude", "company", "extra.license"),
+        [("kept", None, None, None, None), ("a", "1.50", "0.00050", '["Ñu 😀"]', '{"free":true}')],
+    )
     jobs.ingest_directory(warehouse, pages(2))
     assert_rows(warehouse.read(jobs.DIRECTORY).select("network_id"), [("kept",)])
     assert warehouse.read(jobs.TRACE).count() == 2
