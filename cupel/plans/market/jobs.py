@@ -14,7 +14,7 @@ from cupel.quality.health import table_health
 from cupel.quality.scores import SplitCounts
 from cupel.scratch import checkpoint
 from cupel.session import run_concurrently
-from cupel.warehouse import Table, Warehouse, insert_new, with_lineage
+from cupel.warehouse import Replacement, Table, Warehouse, insert_new, with_lineage
 from cupel.warehouse.merges import in_partitions_of
 
 log = logging.getLogger(__name__)
@@ -26,12 +26,14 @@ SILVER = bronze.CONTRACT.target
 QUARANTINE = Table("silver.quarantine_crypto_markets", SILVER.key, SILVER.partition_by)
 DIM_COIN = Table("gold.dim_crypto", ("crypto_id",))
 DIM_DATE = Table("gold.dim_tiempo", ("fecha_id",))
-FACT = Table("gold.fact_crypto_markets", ("crypto_id", "snapshot_ts"))
+FACT = Table("gold.fact_crypto_markets", ("crypto_id", "snapshot_ts"), ("fecha_id",))
 GLOBAL_FACT = Table("gold.fact_global_market", ("fecha_id",))
 COIN_TABLE = Table("gold.gold_abt_crypto", ("id",))
 
-# What identifies a load in bronze. Rows taken over from an earlier system have no response.
-LOAD = ("response_id", "ingested_at")
+# What identifies a row of bronze. Those taken over from an earlier system have no response, and
+# may come in any number of deliveries.
+GLOBAL_LOAD = ("response_id", "snapshot_ts", "ingested_at")
+COIN_LOAD = (*GLOBAL_LOAD, "id")
 
 
 class IngestReport(NamedTuple):
@@ -64,7 +66,7 @@ def ingest_markets(
     counts = run_concurrently(
         warehouse.spark,
         lambda: insert_new(warehouse, REJECTED, rejected),
-        lambda: insert_new(warehouse, BRONZE, rows, on=LOAD),
+        lambda: insert_new(warehouse, BRONZE, rows, on=COIN_LOAD),
     )
     totals = warehouse.read(BRONZE).agg(F.count("*"), F.count_distinct("snapshot_ts")).first()
     report = IngestReport(*counts, *totals)
@@ -76,7 +78,7 @@ def ingest_global(
     warehouse: Warehouse, responses: DataFrame, history: DataFrame | None = None
 ) -> int:
     rows = _with_history(bronze.global_rows(responses), history)
-    return insert_new(warehouse, BRONZE_GLOBAL, rows, on=LOAD)
+    return insert_new(warehouse, BRONZE_GLOBAL, rows, on=GLOBAL_LOAD)
 
 
 def load_silver(
@@ -84,7 +86,8 @@ def load_silver(
 ) -> SplitCounts:
     """Rebuild silver and its quarantine for the `days`, a condition on `ds`; by default all.
 
-    Other days stay untouched, and a day that comes out empty ends empty.
+    Other days stay untouched, and a day that comes out empty ends empty. Both tables change
+    together, so a stop never leaves a snapshot in both or in neither.
     """
     if days is None:
         days = F.lit(True)
@@ -92,10 +95,9 @@ def load_silver(
         snapshots = silver.with_day(snapshots).where(days)
     judged = checkpoint(silver.judged_snapshots(snapshots))
     judged = with_lineage(judged, BRONZE.name, bronze.CONTRACT.version)
-    counts = run_concurrently(
-        warehouse.spark,
-        lambda: warehouse.replace_partitions(SILVER, silver.valid_only(judged), days),
-        lambda: warehouse.replace_partitions(QUARANTINE, judged.dropna(subset=["reasons"]), days),
+    counts = warehouse.replace_together(
+        Replacement(SILVER, silver.valid_only(judged), days),
+        Replacement(QUARANTINE, judged.dropna(subset=["reasons"]), days),
     )
     return SplitCounts(*counts).logged(SILVER.name)
 

@@ -1,5 +1,7 @@
 """Market jobs and reports, run from a folder of raw tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,6 +137,18 @@ def market_leaderboards(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.leaderboards(gold.with_measures(latest))
 
 
+def market_price_screener(
+    spark: SparkSession,
+    source_dir: str,
+    prices: tuple[float, float] = (1, 10_000),
+    rank_limit: int = 50,
+    names: Collection[str] | None = None,
+) -> DataFrame:
+    """The coins within a price range and a rank limit, marking those chosen for comparison."""
+    latest = gold.latest_snapshots(_valid_snapshots(spark, source_dir))
+    return reports.price_screener(latest, prices, rank_limit, names)
+
+
 def market_dominance_top_others(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten largest coins and one row for all the others."""
     return reports.concentration(_coin_table(spark, source_dir))

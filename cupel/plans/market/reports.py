@@ -1,11 +1,12 @@
 """The tables behind the market dashboards."""
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import or_else
+from cupel.functions.columns import holds, or_else
 from cupel.functions.numbers import percent
 from cupel.operators.ranking import number_rows, top_per_group, top_rows
 from cupel.plans.market.gold import PRICE_TIERS, SIZE_TIERS, VOLATILITY
@@ -31,6 +32,18 @@ TIERS = {
     "price_tier": PRICE_TIERS,
     "volatility_category": VOLATILITY,
 }
+SCREENER_COLUMNS = (
+    "market_cap_rank",
+    "name",
+    "symbol",
+    "current_price",
+    "market_cap",
+    "total_volume",
+    "price_change_percentage_24h",
+    "high_24h",
+    "low_24h",
+)
+COMPARED_BY_DEFAULT = 3
 
 
 def overview(coins: DataFrame, global_days: DataFrame) -> DataFrame:
@@ -85,6 +98,27 @@ def leaderboards(latest: DataFrame, ranking_up_to: int = 50) -> DataFrame:
     return boards.select(*columns).unionByName(ranking.select(*columns))
 
 
+def price_screener(
+    latest: DataFrame,
+    prices: tuple[float, float],
+    rank_limit: int,
+    names: Collection[str] | None = None,
+) -> DataFrame:
+    """The coins whose latest price lies in `prices`, ends included, and whose rank is in the limit.
+
+    They are numbered by market value, and those with one of the `names` are marked as `compared`.
+    Without names, the first few in the order of the alphabet are.
+    """
+    chosen = F.col("current_price").between(*prices) & (F.col("market_cap_rank") <= rank_limit)
+    coins = latest.where(chosen).select(F.col("id").alias("crypto_id"), *SCREENER_COLUMNS)
+    coins = number_rows(coins, [F.desc_nulls_last("market_cap"), "crypto_id"], "position")
+    if names is None:
+        first = coins.select("name").dropna().distinct().orderBy("name").limit(COMPARED_BY_DEFAULT)
+        names = [row.name for row in first.collect()]
+    compared = holds(F.col("name").isin(list(names))).alias("compared")
+    return coins.select("crypto_id", F.col("position").cast("int"), *SCREENER_COLUMNS, compared)
+
+
 def concentration(coins: DataFrame, leaders: int = 10) -> DataFrame:
     """The coins with the largest shares, and one last row for all the others together."""
     shares = coins.select(F.col("id").alias("label"), "market_cap", "market_dominance").dropna()

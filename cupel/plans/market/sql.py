@@ -232,6 +232,18 @@ boards AS (
 SELECT board, position, crypto_id, name, symbol, value FROM boards JOIN dim_crypto USING (crypto_id)
 """
 
+MARKET_PRICE_SCREENER = f"""
+WITH {MARKET_VIEWS},
+newest AS (SELECT DISTINCT ON (crypto_id) * FROM facts ORDER BY snapshot_ts DESC)
+SELECT crypto_id,
+    row_number() OVER (ORDER BY market_cap DESC NULLS LAST, crypto_id)::INTEGER AS position,
+    market_cap_rank, name, symbol, current_price, market_cap, total_volume,
+    price_change_percentage_24h, high_24h, low_24h,
+    dense_rank() OVER (ORDER BY name) <= 3 AS compared
+FROM newest JOIN (SELECT crypto_id, name, symbol FROM dim_crypto) USING (crypto_id)
+WHERE current_price BETWEEN 1 AND 10000 AND market_cap_rank <= 50
+"""
+
 MARKET_DOMINANCE_TOP_OTHERS = f"""
 WITH {MARKET_VIEWS},
 ranked AS (

@@ -70,6 +70,17 @@ def test_ingesting_twice_appends_once(warehouse, answers):
     assert_rows(stored, [(2.0, None, *clocks), (None, 1000.0, *clocks)])
 
 
+def test_history_in_several_deliveries_gives_the_same_bronze(spark, warehouse, answers, small_dir):
+    coins = read_raw(spark, small_dir, "crypto_markets")
+    whole = read_raw(spark, small_dir, "global_market")
+    whole = whole.withColumn("ingested_at", F.lit("2025-04-05T00:00:00.000000"))
+    for half in (0, 1, 1):
+        jobs.ingest_markets(warehouse, answers(), coins.where(F.crc32("id") % 2 == half))
+        jobs.ingest_global(warehouse, answers(), whole.where(F.crc32("snapshot_ts") % 2 == half))
+    assert_rows(coins, warehouse.read(jobs.BRONZE))
+    assert_rows(whole, warehouse.read(jobs.BRONZE_GLOBAL))
+
+
 def test_whole_market_answers_tolerate_missing_keys(answers):
     data = [{}, {"markets": "12", "total_volume": 5, "total_market_cap": {"usd": "7.5"}}, [], None]
     rows = bronze.global_rows(answers(*[{"data": each} for each in data], endpoint="global"))
@@ -111,6 +122,21 @@ def test_a_backfill_can_empty_a_day_and_leaves_the_others(warehouse, snapshots):
     assert warehouse.read(jobs.SILVER).where("ds = '2025-04-02'").collect() == untouched
 
 
+def test_a_failed_quarantine_write_leaves_the_snapshot_in_silver(warehouse, snapshots, monkeypatch):
+    jobs.load_silver(warehouse, snapshots((1, 1, {})))
+    write = Warehouse._write
+
+    def stop_at_quarantine(self, table, rows, mode):
+        if table == jobs.QUARANTINE:
+            raise InterruptedError
+        write(self, table, rows, mode)
+
+    monkeypatch.setattr(Warehouse, "_write", stop_at_quarantine)
+    with pytest.raises(InterruptedError):
+        jobs.load_silver(warehouse, snapshots((1, 1, {}), (1, 9, {"name": None})))
+    assert [warehouse.read(table).count() for table in (jobs.SILVER, jobs.QUARANTINE)] == [1, 0]
+
+
 def test_a_repeated_backfill_equals_one_whole_load(spark, warehouse, medium_dir):
     rows, at_once = read_raw(spark, medium_dir, "crypto_markets"), Warehouse.scratch(spark)
     is_new = F.col("ingested_at") >= "2025-04-03"
@@ -169,3 +195,25 @@ def test_the_panel_steps_over_gaps_and_carries_volume_forward(snapshots):
         panel.select(F.day("fecha"), "ret_1d", "vol_chg", "target_next"),
         [(1, None, None, 0), (2, -1.0, 0.0, 1), (5, None, 0.5, 0)],
     )
+
+
+def test_the_screener_goes_by_each_coins_latest_snapshot(snapshots):
+    def coin(day, coin_id, name, price, rank, value):
+        figures = {"current_price": price, "market_cap_rank": rank, "market_cap": value}
+        return day, day, {"id": coin_id, "name": name, **figures}
+
+    rows = [
+        coin(1, "a", "Zeta", 1.0, 5.0, None),
+        coin(1, "b", "Beta", 10.0, 5.0, 7.0),
+        coin(1, "c", "Beta", 2.0, 1.0, 7.0),
+        coin(1, "d", "Alfa", 2.0, 1.0, 9.0),
+        coin(1, "e", "Gama", 2.0, 1.0, 1.0),
+        coin(1, "unranked", "Aa", 2.0, None, 1.0),
+        coin(1, "risen", "Aa", 2.0, 1.0, 1.0),
+        coin(2, "risen", "Aa", 10.5, 1.0, 1.0),
+    ]
+    latest = gold.latest_snapshots(silver.valid_snapshots(snapshots(*rows)))
+    for names, compared in [(None, "bcde"), (["Zeta", "x' OR '1"], "a"), ([], "")]:
+        found = reports.price_screener(latest, (1, 10), 5, names)
+        expected = [(each, place, each in compared) for place, each in enumerate("dbcea", 1)]
+        assert_rows(found.select("crypto_id", "position", "compared"), expected)
