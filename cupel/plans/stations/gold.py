@@ -20,14 +20,16 @@ LEVELS = Bands({"Sin bicis": 0.34, "A medias": 0.67}, "Con bicis")
 BALANCED_OCCUPANCY = (Decimal("0.4"), Decimal("0.6"))
 # The optional columns that the usage table needs in its readings.
 USAGE_EXTRAS = ("address", "slots", "is_virtual")
+# What the live state needs of a reading, beyond what describes its station.
+LIVE_COUNTS = ("free_bikes", "empty_slots", "occupancy_rate")
 
 
 def memberships(status: DataFrame) -> DataFrame:
-    """Each station in each of its networks, as last seen there: all that the dimensions need."""
+    """Each station in each network as last seen there: all that dimensions and live state need."""
     key = ["station_id", "network_id"]
     described = ["network_name", "station_name", "city", "country", "latitude", "longitude"]
     times = [F.col("snapshot_at").alias(name) for name in ("first_seen", "last_seen")]
-    readings = status.select(*key, *described, "total_slots", *times)
+    readings = status.select(*key, *described, "total_slots", *LIVE_COUNTS, *times)
     return sightings(readings, key, "first_seen", "last_seen")
 
 
@@ -43,7 +45,8 @@ def network_dimension(members: DataFrame) -> DataFrame:
 
 def station_dimension(members: DataFrame) -> DataFrame:
     """Each station as last seen, with its first and last sighting. Also merges its own results."""
-    return sightings(members.drop("network_name"), ["station_id"], "first_seen", "last_seen")
+    stations = members.drop("network_name", *LIVE_COUNTS)
+    return sightings(stations, ["station_id"], "first_seen", "last_seen")
 
 
 def current_state(latest: DataFrame) -> DataFrame:

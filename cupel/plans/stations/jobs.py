@@ -1,25 +1,34 @@
 """The station tables and the incremental jobs that keep them fresh.
 
-Silver and the hourly fact are partitioned by hour, so a run touches only the last few.
+Polls and landed answers share one bronze table. Silver and the hourly fact are partitioned by
+hour, so a run touches only the last few.
 """
 
 import logging
 from datetime import datetime, timedelta
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.columns import holds, named
 from cupel.functions.dates import date_of, start_of_hour, time_literal
 from cupel.operators.ranking import latest_per_key
+from cupel.operators.reshape import side_by_side
 from cupel.plans.stations import bronze, gold, silver
 from cupel.scratch import checkpoint
 from cupel.session import run_concurrently
+from cupel.sources.literals import literal_table
+from cupel.sources.raw import SCHEMAS
 from cupel.sources.scans import above_watermark, greatest_value
 from cupel.warehouse import Table, Warehouse, insert_new, merge, upsert, with_lineage
+from cupel.warehouse.merges import in_partitions_of, match_keys
 
 log = logging.getLogger(__name__)
 
-BRONZE = Table("bronze.station_answers", ("response_id", "position"), ("ds",))
+BRONZE = Table(
+    "bronze.station_readings", ("ingestion_id", "response_id", "position"), ("ds", "run")
+)
 FAILED = Table("bronze.failed_network_requests", ("response_id",))
 STATUS = Table("silver.station_status", ("station_id", "snapshot_at"), ("hour_bucket",))
 DIM_NETWORK = Table("gold.dim_network", ("network_id",))
@@ -33,16 +42,40 @@ HOURLY = Table(
 LATE_HOURS = 3
 
 
-def ingest(warehouse: Warehouse, responses: DataFrame, source: str = "bike_responses") -> None:
-    """Append the stations of new answers to bronze. A failed network is noted and skipped."""
-    answers = checkpoint(bronze.checked_answers(responses))
-    rows = bronze.station_rows(answers).withColumn("ds", date_of("ingested_at"))
-    counts = run_concurrently(
-        warehouse.spark,
-        lambda: insert_new(warehouse, BRONZE, with_lineage(rows, source), on=["response_id"]),
-        lambda: insert_new(warehouse, FAILED, answers.dropna(subset=["cause"]).drop("network")),
+class Run(NamedTuple):
+    """A finished run: its number, and the condition on `hour_bucket` of the facts that it wrote."""
+
+    number: int
+    rebuilt_hours: Column
+
+
+def ingest(
+    warehouse: Warehouse,
+    responses: DataFrame | None = None,
+    polls: DataFrame | None = None,
+    run: int = 1,
+    watermark: datetime | None = None,
+) -> None:
+    """Append the polled and answered readings that bronze lacks. A failed request is noted.
+
+    Each row keeps the `run` that received it and the `watermark` that silver then had.
+    """
+    rows = polls
+    if rows is None:
+        rows = literal_table(warehouse.spark, [], SCHEMAS["station_snapshots"])
+    if responses is not None:
+        answers = checkpoint(bronze.checked_answers(responses))
+        failed = insert_new(warehouse, FAILED, answers.dropna(subset=["cause"]).drop("network"))
+        log.info("%s: %d new rows", FAILED.name, failed)
+        rows = bronze.station_rows(answers).unionByName(rows, allowMissingColumns=True)
+    rows = rows.withColumns(
+        {"ds": date_of("ingested_at"), "run": F.lit(run), "watermark": time_literal(watermark)}
     )
-    log.info("%s: %d new rows, %d failed requests", BRONZE.name, *counts)
+    if warehouse.has_rows(BRONZE):
+        stored = warehouse.read(BRONZE, in_partitions_of(rows, ["ds"]))
+        identity = [name for name in BRONZE.key if name in rows.columns and name in stored.columns]
+        rows = match_keys(rows, stored, identity, "left_anti")
+    log.info("%s: %d new rows", BRONZE.name, warehouse.append(BRONZE, with_lineage(rows)))
 
 
 def insert_readings(warehouse: Warehouse, snapshots: DataFrame) -> int:
@@ -51,28 +84,32 @@ def insert_readings(warehouse: Warehouse, snapshots: DataFrame) -> int:
     return insert_new(warehouse, STATUS, rows)
 
 
+def watermark_of(warehouse: Warehouse, lookback: timedelta = timedelta(0)) -> datetime | None:
+    """Silver's latest poll, lowered by `lookback` to take in polls that reached bronze late."""
+    if (last_hour := _greatest_partition(warehouse, STATUS, "hour_bucket")) is None:
+        return None
+    newest = warehouse.read(STATUS, F.col("hour_bucket") == time_literal(last_hour))
+    return greatest_value(newest, "snapshot_at") - lookback
+
+
 def load_status(
     warehouse: Warehouse, snapshots: DataFrame, lookback: timedelta = timedelta(0)
 ) -> int:
-    """Load the bronze rows above silver's watermark, its latest poll.
-
-    `lookback` lowers the watermark to take in polls that reached bronze late.
-    """
-    watermark = None
-    if (last_hour := _last_hour(warehouse, STATUS)) is not None:
-        newest = warehouse.read(STATUS, F.col("hour_bucket") == time_literal(last_hour))
-        watermark = greatest_value(newest, "snapshot_at") - lookback
+    """Load the bronze rows above silver's watermark."""
+    watermark = watermark_of(warehouse, lookback)
     return insert_readings(warehouse, above_watermark(snapshots, "ingested_at", watermark))
 
 
 def merge_dimensions(warehouse: Warehouse, status: DataFrame) -> None:
-    """Merge readings into both dimensions; the order of batches does not matter."""
+    """Merge readings into both dimensions and the live state, in any order of batches."""
     members = checkpoint(gold.memberships(status))
     networks, stations = gold.network_dimension(members), gold.station_dimension(members)
+    latest = latest_per_key(members, ["station_id"], "last_seen")
     run_concurrently(
         warehouse.spark,
         lambda: upsert(warehouse, DIM_NETWORK, networks, prefer=gold.network_precedence()),
         lambda: merge(warehouse, DIM_STATION, stations, gold.station_dimension),
+        lambda: update_current(warehouse, latest.withColumnRenamed("last_seen", "snapshot_at")),
     )
 
 
@@ -96,27 +133,101 @@ def run(
     snapshots: DataFrame,
     as_of: datetime | None = None,
     lookback: timedelta = timedelta(0),
-) -> None:
-    """Load silver, then refresh gold for the hours trailing `as_of`, by default the last poll.
+    catch_up: bool = True,
+) -> Column:
+    """Load silver from bronze rows, then refresh gold. Returns the condition of the rebuilt hours.
 
-    The first run builds all hours, and one after a pause also those that it missed. The fact is
-    written last because it records how far gold has come.
+    The dimensions and the live state take in every hour that can have gained a reading. The fact is
+    rebuilt for the hours trailing `as_of`, by default the last poll, and with `catch_up` also for
+    those that it has not reached yet. It is written last because it records how far gold has come.
     """
     load_status(warehouse, snapshots, lookback)
-    due = F.lit(True)
-    if (built_until := _last_hour(warehouse, HOURLY)) is not None:
-        trailing = is_trailing(as_of or greatest_value(snapshots, "ingested_at"))
-        due = trailing | (F.col("hour_bucket") >= time_literal(built_until))
-    recent = warehouse.read(STATUS, due)
-    run_concurrently(
-        warehouse.spark,
-        lambda: merge_dimensions(warehouse, recent),
-        lambda: update_current(warehouse, latest_per_key(recent, ["station_id"], "snapshot_at")),
-    )
+    built_until = _greatest_partition(warehouse, HOURLY, "hour_bucket")
+    changed = _from_hour_of(built_until and built_until - lookback)
+    merge_dimensions(warehouse, warehouse.read(STATUS, changed))
+
+    due = _from_hour_of(built_until) if catch_up else F.lit(False)
+    if built_until or not catch_up:
+        due |= is_trailing(as_of or greatest_value(snapshots, "ingested_at"))
     rebuild_hours(warehouse, due)
+    return due
+
+
+def deliver(
+    warehouse: Warehouse,
+    polls: DataFrame | None = None,
+    responses: DataFrame | None = None,
+    number: int | None = None,
+    lookback: timedelta = timedelta(0),
+    catch_up: bool = True,
+) -> Run:
+    """Take a delivery of polls, landed answers or both through bronze, silver and gold.
+
+    Readings at or below the watermark stay in bronze and are counted in a warning; a later run with
+    enough `lookback` loads them from there. Run 1 always builds all hours. A delivery may be
+    repeated, or made again after a stop.
+    """
+    number = number or (_greatest_partition(warehouse, BRONZE, "run") or 0) + 1
+    watermark = watermark_of(warehouse, lookback)
+    ingest(warehouse, responses, polls, number, watermark)
+    if watermark and (skipped := _received(warehouse, number).where(_is_skipped()).count()):
+        log.warning("%d readings came at or below the watermark %s", skipped, watermark)
+    recent = watermark and F.col("ds") >= date_of(time_literal(watermark))
+    readings = warehouse.read(BRONZE, recent)
+    return Run(number, run(warehouse, readings, None, lookback, catch_up or number == 1))
+
+
+def run_report(warehouse: Warehouse, last_run: Run) -> DataFrame:
+    """Per network, what the latest run received, skipped, inserted and rebuilt, and what is stored.
+
+    `inserted` counts silver above the run's watermark, so after a `lookback` it includes the rows
+    that were there already. `uncovered` counts the readings that no fact takes in.
+    """
+    received = _received(warehouse, last_run.number)
+    rows, watermark = received.agg(F.count("*"), F.min("watermark")).first()
+    watermark = watermark if rows else watermark_of(warehouse)
+    is_new = ~holds(F.col("snapshot_at") <= time_literal(watermark))
+
+    def by_network(table: Table, **figures: Column) -> DataFrame:
+        return warehouse.read(table).groupBy("network_id").agg(*named(figures))
+
+    in_run = F.col("run") == last_run.number
+    counts = [
+        by_network(BRONZE, received=F.count_if(in_run), skipped=F.count_if(in_run & _is_skipped())),
+        by_network(STATUS, inserted=F.count_if(is_new), readings=F.count("*")),
+        by_network(DIM_STATION, stations=F.count("*")),
+        by_network(CURRENT, bikes=F.sum("free_bikes")),
+        by_network(
+            HOURLY,
+            facts_written=F.count_if(last_run.rebuilt_hours),
+            fact_rows=F.count("*"),
+            covered=F.sum("snapshots"),
+        ),
+    ]
+    report = side_by_side(counts, ["network_id"]).select(
+        F.lit(last_run.number).alias("run"),
+        "network_id",
+        time_literal(watermark).alias("watermark"),
+        *("received", "skipped", "inserted", "facts_written", "stations", "bikes", "fact_rows"),
+        (F.col("readings") - F.col("covered")).alias("uncovered"),
+    )
+    return checkpoint(report)
+
+
+def _received(warehouse: Warehouse, number: int) -> DataFrame:
+    return warehouse.read(BRONZE, F.col("run") == number)
+
+
+def _is_skipped() -> Column:
+    return F.col("ingested_at") <= F.col("watermark")
+
+
+def _from_hour_of(moment: datetime | None) -> Column:
+    """Whether `hour_bucket` is the hour of `moment` or later; without one, any hour is."""
+    return F.col("hour_bucket") >= start_of_hour(time_literal(moment)) if moment else F.lit(True)
 
 
-def _last_hour(warehouse: Warehouse, table: Table) -> datetime | None:
+def _greatest_partition(warehouse: Warehouse, table: Table, column: str) -> Any:
     if not warehouse.has_rows(table):
         return None
-    return greatest_value(warehouse.partitions(table), "hour_bucket")
+    return greatest_value(warehouse.partitions(table), column)

@@ -1,6 +1,9 @@
 """Station jobs and reports, run from a folder of raw tables."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel.operators.ranking import latest_per_key
 from cupel.plans.stations import gold, jobs, reports, silver
@@ -22,7 +25,8 @@ def station_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per station of every landed network answer that succeeded."""
     warehouse = Warehouse.scratch(spark)
     jobs.ingest(warehouse, read_payloads(spark, source_dir, "bike_responses"))
-    return without_lineage(warehouse.read(jobs.BRONZE)).drop("ds")
+    stored = without_lineage(warehouse.read(jobs.BRONZE))
+    return stored.drop("ingestion_id", "ds", "run", "watermark")
 
 
 def station_status_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,6 +62,28 @@ def station_hourly_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.read(jobs.HOURLY).withColumn("refreshed", jobs.is_trailing(as_of))
 
 
+def station_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What three runs skip, insert and rebuild: the early polls, the last ones, and landed answers.
+
+    The second delivery begins with the first row of the latest poll.
+    """
+    warehouse = Warehouse.scratch(spark)
+    snapshots = read_raw(spark, source_dir, "station_snapshots")
+    arrivals = snapshots.select("ingested_at", "ingestion_id")
+    opening = arrivals.orderBy(F.desc("ingested_at"), "ingestion_id").first()
+    is_early = F.col("ingestion_id") < (opening.ingestion_id if opening else 0)
+    deliveries = [
+        {"polls": snapshots.where(is_early)},
+        {"polls": snapshots.where(~is_early)},
+        {"responses": read_payloads(spark, source_dir, "bike_responses")},
+    ]
+    runs = []
+    for number, delivery in enumerate(deliveries, 1):
+        run = jobs.deliver(warehouse, **delivery, number=number, catch_up=False)
+        runs.append(jobs.run_report(warehouse, run))
+    return reduce(DataFrame.union, runs)
+
+
 def station_network_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """The live state of each network."""
     latest = silver.latest_readings(_snapshots(spark, source_dir))

@@ -48,8 +48,7 @@ hourly AS (
     FROM status GROUP BY 1, 2, 3)
 """
 
-# The spelling of a station's JSON is free, so this leaves `station_payload` out.
-LANDED_STATIONS = f"""
+_LANDED_PAYLOADS = f"""
 WITH answers AS (
     SELECT *, {valid_json("response_json")} AS doc,
         json_extract(doc, '$.network.stations[*]') AS stations
@@ -59,10 +58,13 @@ SELECT response_id, (i - 1)::INTEGER AS position, network_id,
     {member("doc", "network.location.city")} AS city,
     {member("doc", "network.location.country")} AS country,
     {member("stations[i]", "id")} AS station_id, {member("stations[i]", "name")} AS station_name,
-    ts AS ingested_at
+    ts AS ingested_at, stations[i]::VARCHAR AS station_payload
 FROM (SELECT *, generate_subscripts(stations, 1) AS i FROM answers) WHERE station_id IS NOT NULL
 """
 
+# The spelling of a station's JSON is free, so this leaves it out.
+LANDED_STATIONS = f"SELECT * EXCLUDE (station_payload) FROM ({_LANDED_PAYLOADS})"
+
 STATION_STATUS_LOAD = f"WITH {READING_VIEWS} SELECT * EXCLUDE (ingestion_id, doc) FROM status"
 
 STATION_DIMENSION_MERGE = f"""
@@ -89,6 +91,56 @@ SELECT *, hour_bucket >= (
 FROM hourly
 """
 
+# A valid reading that is skipped lies at or below one that was loaded, so a run's watermark is the
+# latest valid reading of the runs before it.
+STATION_INCREMENTAL_REFRESH = f"""
+WITH polls AS (FROM station_snapshots),
+delivered AS (
+    SELECT *, 1 + (ingestion_id >= (
+        SELECT ingestion_id FROM polls ORDER BY ingested_at DESC, 1 LIMIT 1))::INTEGER AS run
+    FROM polls
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (station_name), 3 AS run, (SELECT max(ingestion_id) FROM polls)
+        + row_number() OVER (ORDER BY response_id, position) AS ingestion_id
+    FROM ({_LANDED_PAYLOADS})),
+{READING_VIEWS.replace("FROM station_snapshots", "FROM delivered")},
+sound AS (SELECT status.*, run AS own_run FROM status JOIN delivered USING (ingestion_id)),
+runs AS (
+    SELECT run, (SELECT max(snapshot_at) FROM sound WHERE own_run < run) AS watermark,
+        (SELECT date_trunc('hour', max(ingested_at)) - INTERVAL 3 HOUR
+            FROM delivered WHERE delivered.run <= numbers.run) AS trailing_from
+    FROM (VALUES (1), (2), (3)) numbers (run)),
+silver AS (
+    SELECT sound.*, date_trunc('hour', snapshot_at) AS bucket FROM sound JOIN runs ON run = own_run
+    WHERE watermark IS NULL OR snapshot_at > watermark),
+written AS (
+    SELECT run AS written_in, network_id, station_id, bucket, count(*) AS snapshots
+    FROM silver JOIN runs ON own_run <= run AND (run = 1 OR bucket >= trailing_from) GROUP BY ALL),
+facts AS (
+    SELECT run, network_id, count(*) FILTER (written_in = run) AS facts_written,
+        count(*) AS fact_rows, sum(snapshots)::BIGINT AS covered
+    FROM (SELECT DISTINCT ON (run, network_id, station_id, bucket) *
+        FROM written JOIN runs ON written_in <= run ORDER BY written_in DESC)
+    GROUP BY ALL),
+live AS (
+    SELECT run, network_id, count(*) AS stations, sum(free_bikes)::BIGINT AS bikes
+    FROM (SELECT DISTINCT ON (run, station_id) *
+        FROM silver JOIN runs ON own_run <= run ORDER BY snapshot_at DESC)
+    GROUP BY ALL),
+loaded AS (
+    SELECT run, network_id, count(*) FILTER (own_run = run) AS inserted, count(*) AS stored
+    FROM silver JOIN runs ON own_run <= run GROUP BY ALL),
+arrived AS (
+    SELECT runs.run, network_id, watermark, count(*) FILTER (delivered.run = runs.run) AS received,
+        count(*) FILTER (delivered.run = runs.run AND ingested_at <= watermark) AS skipped
+    FROM delivered JOIN runs ON delivered.run <= runs.run GROUP BY ALL)
+SELECT arrived.*, coalesce(inserted, 0) AS inserted, coalesce(facts_written, 0) AS facts_written,
+    coalesce(stations, 0) AS stations, coalesce(bikes, 0) AS bikes,
+    coalesce(fact_rows, 0) AS fact_rows, coalesce(stored, 0) - coalesce(covered, 0) AS uncovered
+FROM arrived LEFT JOIN loaded USING (run, network_id) LEFT JOIN live USING (run, network_id)
+LEFT JOIN facts USING (run, network_id)
+"""
+
 STATION_NETWORK_KPIS = f"""
 WITH {READING_VIEWS}
 SELECT network_id, count(*) AS stations, sum(free_bikes)::BIGINT AS bikes,

@@ -2,13 +2,14 @@ import json
 from datetime import timedelta
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from cupel import Warehouse
 from cupel.plans.stations import jobs, queries, silver, sql
 from cupel.scratch import stage
-from cupel.sources.raw import read_raw
-from tests.bikes import at, reading, snapshots
+from cupel.sources.raw import SCHEMAS, read_raw
+from tests.bikes import SOUND_PAYLOAD, at, reading, snapshots
 from tests.helpers import assert_contents, assert_matches_sql, assert_rows, contents
 
 
@@ -80,6 +81,42 @@ def test_a_refresh_rebuilds_only_the_trailing_hours(spark, warehouse):
     assert_rows(hours(), [(5, 1), (6, 2), (9, 2), (11, 1), (20, 1)])
 
 
+def test_a_late_reading_reaches_the_dimension_and_the_live_state(spark, warehouse):
+    jobs.run(warehouse, snapshots(spark, reading(20)))
+    late = snapshots(spark, reading(2), reading(3, "late"))
+    jobs.run(warehouse, late, as_of=at(20), lookback=timedelta(days=1))
+    seen = warehouse.read(jobs.DIM_STATION).select("station_id", "first_seen", "last_seen")
+    assert_rows(seen, [("s", at(2), at(20)), ("late", at(3), at(3))])
+    live = warehouse.read(jobs.CURRENT).select("station_id", "snapshot_at")
+    assert_rows(live, [("s", at(20)), ("late", at(3))])
+
+
+def test_answers_continue_the_polls_even_after_a_stop(spark, warehouse, monkeypatch, caplog):
+    def answer(number, hours, station, bikes):
+        listed = SOUND_PAYLOAD | {"id": station, "free_bikes": bikes}
+        body = json.dumps({"network": {"stations": [listed, listed | {"free_bikes": 99}]}})
+        return number, "network", "n", 200, body, at(hours)
+
+    def stop(*_):
+        raise InterruptedError
+
+    first = jobs.deliver(warehouse, snapshots(spark, reading(1), reading(10)), catch_up=False)
+    assert_rows(jobs.run_report(warehouse, first), [(1, "n", None, 2, 0, 2, 2, 1, 5, 2, 0)])
+
+    answers = [answer(0, 10, "skipped", 1), answer(1, 11, "new", 2), answer(2, 20, "s", 7)]
+    delivery = {"responses": spark.createDataFrame(answers, SCHEMAS["bike_responses"])}
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(jobs, "merge_dimensions", stop)
+        jobs.deliver(warehouse, **delivery, number=2, catch_up=False)
+    second = jobs.deliver(warehouse, **delivery, number=2, catch_up=False)
+    # Hour 11 is neither in the first run nor trailing the second, so its reading has no fact.
+    assert_rows(jobs.run_report(warehouse, second), [(2, "n", at(10), 6, 2, 2, 1, 2, 9, 3, 1)])
+    assert "2 readings came at or below the watermark" in caplog.text
+
+    jobs.deliver(warehouse, lookback=timedelta(hours=12))
+    assert warehouse.read(jobs.CURRENT).where("station_id = 'skipped'").count() == 1
+
+
 def test_successive_runs_give_the_same_tables_as_one(spark, warehouse, small_dir):
     raw, at_once = read_raw(spark, small_dir, "station_snapshots"), Warehouse.scratch(spark)
     jobs.run(at_once, raw)
