@@ -1,11 +1,11 @@
 """Telling distinct exchange-rate payloads from repeated and unusable ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import holds
 from cupel.functions.labels import first_match
-from cupel.functions.payloads import canonical_json, read_json
+from cupel.functions.payloads import canonical_json, read_json, read_valid_json
 from cupel.operators.ranking import first_per_key
 from cupel.operators.reshape import with_parsed
 
@@ -15,10 +15,8 @@ PAYLOAD_SCHEMA = (
 LAST_EPOCH_SECOND = 9_999_999_999
 
 
-def checked_responses(responses: DataFrame) -> DataFrame:
-    """Each response with its canonical text, hash and members, and a `cause` if it is unusable."""
-    canonical = with_parsed(responses, {"raw_json": canonical_json("raw_json")})
-    parsed = with_parsed(canonical, {"payload": read_json("raw_json", PAYLOAD_SCHEMA)})
+def _checked(responses: DataFrame, document: Column) -> DataFrame:
+    parsed = with_parsed(responses, {"payload": document})
     payload = F.col("payload")
     cause = first_match(
         [
@@ -29,7 +27,6 @@ def checked_responses(responses: DataFrame) -> DataFrame:
         ]
     )
     return parsed.select(
-        F.sha2("raw_json", 256).alias("payload_hash"),
         "response_id",
         "ingested_at",
         payload.base.try_cast("string").alias("base_currency"),
@@ -43,6 +40,22 @@ def checked_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def checked_responses(responses: DataFrame) -> DataFrame:
+    """Each response with its canonical text, hash and members, and a `cause` if it is unusable."""
+    canonical = with_parsed(responses, {"raw_json": canonical_json("raw_json")})
+    checked = _checked(canonical, read_json("raw_json", PAYLOAD_SCHEMA))
+    return checked.select(F.sha2("raw_json", 256).alias("payload_hash"), "*")
+
+
+def usable_payloads(responses: DataFrame) -> DataFrame:
+    """The members of every usable response, repeats included, parsed in the JVM and not shuffled.
+
+    This is enough for readers that store no hash, since a repeated payload wins no rate.
+    """
+    checked = _checked(responses, read_valid_json("raw_json", PAYLOAD_SCHEMA))
+    return checked.where(F.col("cause").isNull()).drop("cause")
+
+
 def distinct_payloads(checked: DataFrame) -> DataFrame:
     """The first arrival of each usable payload, whatever its key order and spacing."""
     usable = checked.where(F.col("cause").isNull()).drop("cause")

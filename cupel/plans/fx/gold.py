@@ -54,7 +54,7 @@ def peso_quotes(rates: DataFrame) -> DataFrame:
         "api_timestamp", F.col("exchange_rate").alias("ars_per_usd")
     )
     quotes = rates.withColumnRenamed("exchange_rate", "rate_per_usd").join(peso, "api_timestamp")
-    return quotes.select(*QUOTE_COLUMNS)
+    return quotes.select(*(name for name in QUOTE_COLUMNS if name in quotes.columns))
 
 
 def peso_fact(quotes: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from cupel.operators.ranking import latest_per_key
 from cupel.plans.fx import bronze, gold, silver
 from cupel.scratch import checkpoint
 from cupel.session import run_concurrently
-from cupel.warehouse import Table, Warehouse, insert_new, merge, upsert, with_lineage
+from cupel.warehouse import Replacement, Table, Warehouse, insert_new, merge, upsert, with_lineage
 
 log = logging.getLogger(__name__)
 
@@ -19,8 +19,10 @@ BRONZE = Table("bronze.fx_payloads", ("payload_hash",), ("fecha",))
 UNUSABLE = Table("bronze.fx_unusable_responses", ("response_id",))
 RATES = Table("silver.exchange_rates", ("api_timestamp", "currency_code"), ("fecha",))
 DIM_CURRENCY = Table("gold.dim_currency", ("currency_code",))
-DIM_TIME = Table("gold.dim_fx_time", ("api_timestamp",))
+DIM_TIME = Table("gold.dim_fx_time", ("api_timestamp",), ("fecha",))
 FACT = Table("gold.fact_ars_rates", RATES.key, RATES.partition_by)
+# Each currency's last quote of each day, from which a refresh continues without reading the fact.
+CLOSES = Table("gold.closing_ars_quotes", ("fecha", "currency_code"), ("fecha",))
 
 
 def _dated(rows: DataFrame) -> DataFrame:
@@ -58,13 +60,15 @@ def merge_currencies(warehouse: Warehouse, rates: DataFrame) -> None:
 
 def refresh_fact(warehouse: Warehouse, since: date = date.min) -> None:
     """Rebuild the fact from the day `since` on, which also corrects what follows a late quote."""
-    is_due = F.col("fecha") >= date_literal(since)
+    is_due = F.col("fecha") >= date_literal(since if warehouse.has_rows(CLOSES) else date.min)
     quotes = gold.peso_quotes(warehouse.read(RATES, is_due))
-    if warehouse.has_rows(FACT):
-        earlier = warehouse.read(FACT, ~is_due).select(*gold.QUOTE_COLUMNS)
-        quotes = quotes.union(latest_per_key(earlier, ["currency_code"], "api_timestamp"))
-    facts = _dated(gold.peso_fact(quotes)).where(is_due)
-    warehouse.replace_partitions(FACT, with_lineage(facts, RATES.name))
+    closes = latest_per_key(_dated(quotes), CLOSES.key, "api_timestamp")
+    if warehouse.has_rows(CLOSES):
+        earlier = warehouse.read(CLOSES, ~is_due).drop("fecha")
+        previous = latest_per_key(earlier, ["currency_code"], "api_timestamp")
+        quotes = quotes.unionByName(previous, allowMissingColumns=True)
+    facts = with_lineage(_dated(gold.peso_fact(quotes)).where(is_due), RATES.name)
+    warehouse.replace_together(Replacement(FACT, facts), Replacement(CLOSES, closes))
 
 
 def run(warehouse: Warehouse, responses: DataFrame) -> None:

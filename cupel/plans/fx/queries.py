@@ -22,7 +22,7 @@ def _payloads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver.rates(_payloads(spark, source_dir))
+    return silver.rates(bronze.usable_payloads(_responses(spark, source_dir)))
 
 
 def fx_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -96,5 +96,5 @@ def fx_daily_open_close(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fx_cross_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The table of cross rates at each day's close."""
-    rates = _rates(spark, source_dir).drop("base_currency", "response_id", "source_payload_hash")
+    rates = _rates(spark, source_dir).drop("base_currency", "response_id")
     return reports.closing_cross_rates(stage(rates))

@@ -10,7 +10,12 @@ from cupel.operators.reshape import with_parsed
 
 
 def rates(payloads: DataFrame) -> DataFrame:
-    """The positive rates of named currencies. First write wins: a correction only adds codes."""
+    """The positive rates of named currencies. First write wins: a correction only adds codes.
+
+    Payloads that have a hash hand it on as `source_payload_hash`.
+    """
+    hashed = "payload_hash" in payloads.columns
+    lineage = [F.col("payload_hash").alias("source_payload_hash")] if hashed else []
     entries = (
         payloads.withColumn("base_currency", F.upper(F.trim("base_currency")))
         .where(F.col("base_currency") != "")
@@ -35,5 +40,5 @@ def rates(payloads: DataFrame) -> DataFrame:
         "base_currency",
         "exchange_rate",
         "response_id",
-        F.col("payload_hash").alias("source_payload_hash"),
+        *lineage,
     )

@@ -11,7 +11,7 @@ from cupel import Warehouse
 from cupel.plans.fx import bronze, gold, jobs, reports, silver
 from cupel.sources.files import as_payloads, read_landing_folder
 from cupel.sources.raw import SCHEMAS, read_raw
-from tests.helpers import assert_contents, assert_rows, contents
+from tests.helpers import assert_contents, assert_rows, changed_partitions, contents, stored_files
 
 DAY = 86_400
 
@@ -84,6 +84,26 @@ def test_a_late_snapshot_corrects_the_variation_after_it(warehouse, responses):
     assert_rows(euro(), [(0, 1250, None), (3 * DAY, 2750, 120), (5 * DAY, 1375, -50)])
 
 
+def test_a_new_day_neither_reads_the_fact_nor_rewrites_old_days(
+    spark, warehouse, responses, monkeypatch
+):
+    texts = [payload(day * DAY, ARS=1000 + day, EUR=0.8) for day in range(3)]
+    at_once, read = Warehouse.scratch(spark), Warehouse.read
+    jobs.run(at_once, responses(*texts))
+    jobs.run(warehouse, responses(*texts[:2]))
+    before = {table: stored_files(warehouse, table) for table in (jobs.DIM_TIME, jobs.FACT)}
+
+    def read_any_but_the_fact(self, table, *partitions):
+        assert table != jobs.FACT
+        return read(self, table, *partitions)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "read", read_any_but_the_fact)
+        jobs.run(warehouse, responses(texts[2], first_id=2))
+    assert all(changed_partitions(warehouse, *each) == {"1970-01-03"} for each in before.items())
+    assert_contents(warehouse, contents(at_once))
+
+
 def test_extreme_rates_fit_or_become_null(rates):
     extremes = [payload(0, ARS=9e11, X=1e-6, Y=4e11), payload(1, ARS=9e11, X=1e-6, Y=2e11)]
     facts = gold.peso_fact(gold.peso_quotes(rates(*extremes))).where("api_timestamp = 1")

@@ -58,6 +58,12 @@ def test_python_sees_each_exchange_payload_once(spark, small_dir, plan_of):
     assert re.findall(r"\w+EvalPython", plan) == ["ArrowEvalPython"]
 
 
+def test_rates_without_a_hash_need_no_python_and_one_shuffle(spark, small_dir, plan_of):
+    payloads = fx_bronze.usable_payloads(read_raw(spark, small_dir, "fx_responses"))
+    plan = plan_of(fx_silver.rates(payloads))
+    assert plan.count("Exchange ") == 1 and "Python" not in plan and "sha2" not in plan
+
+
 def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, plan_of):
     rows = spark.range(100).withColumn("key", F.col("id") % 3)
     plan = plan_of(latest_per_key(rows, ["key"], "id"))
