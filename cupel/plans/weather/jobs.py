@@ -1,16 +1,17 @@
 """The weather tables and the jobs that maintain them. Any job can be repeated safely."""
 
 import logging
-from datetime import datetime
-from functools import partial
+from collections import defaultdict
+from datetime import date, datetime, timedelta
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import holds
-from cupel.functions.dates import date_of
-from cupel.plans.weather import gold, silver
+from cupel.functions.dates import date_of, local_time, time_literal
+from cupel.plans.weather import gold, reports, silver
 from cupel.quality import integrity
 from cupel.quality.tally import Tally
 from cupel.scratch import checkpoint
@@ -23,17 +24,21 @@ log = logging.getLogger(__name__)
 BRONZE = Table("bronze.weather_raw", ("raw_id",), ("load_date",))
 OBSERVATIONS = Table("silver.clima_actual", ("city", "fecha_hora"), ("fecha",))
 FORECASTS = Table("silver.clima_pronostico", ("city", "fecha_pronostico"), ("fecha_pronostico",))
-ALL_FORECASTS = Table("silver.clima_pronostico_completo", ("raw_id", "position"))
+ALL_FORECASTS = Table(
+    "silver.clima_pronostico_completo", ("raw_id", "position"), FORECASTS.partition_by
+)
 FRESH_FORECASTS = Table("silver.clima_pronostico_reciente", FORECASTS.key, FORECASTS.partition_by)
 HOURLY = Table("silver.weather_hourly", ("city", "forecast_time"), ("fecha",))
-DISTINCT_HOURS = Table("silver.weather_hourly_distinct")
+DISTINCT_HOURS = Table(
+    "silver.weather_hourly_distinct", (*HOURLY.key, *silver.HOURLY_BRIEF), ("fecha",)
+)
 
 DIM_CITY = Table("gold.dim_ciudad", ("city",))
 DIM_DATE = Table("gold.dim_fecha_clima", ("fecha",))
 DIM_CODE = Table("gold.dim_weather_code", ("weather_code",))
 DAILY_FACT = Table("gold.fact_clima_diario", ("city", "fecha"), ("fecha",))
 ERROR_FACT = Table("gold.fact_error_pronostico", ("city", "fecha_evaluada"), ("fecha_evaluada",))
-ALERTS = Table("gold.alertas_clima", ALL_FORECASTS.key)
+ALERTS = Table("gold.alertas_clima", ALL_FORECASTS.key, ALL_FORECASTS.partition_by)
 OUTDOOR_DAYS = Table("gold.weather_outdoor_days", ("city", "forecast_date"), ("forecast_date",))
 CITY_SUMMARY = Table("gold.weather_city_summary", ("city",))
 
@@ -96,9 +101,10 @@ def load_hourly(warehouse: Warehouse, answers: DataFrame | None) -> HourlyReport
 
 
 def load_distinct_hours(warehouse: Warehouse, answers: DataFrame) -> bool:
-    """Replace the table of distinct hourly forecasts. Returns whether it passed: it has rows."""
-    rows = with_lineage(silver.distinct_hours(answers), BRONZE.name)
-    passed = warehouse.replace(DISTINCT_HOURS, rows) > 0
+    """Add to the table of distinct hourly forecasts. Returns whether it passed: it has rows."""
+    rows = silver.distinct_hours(answers).withColumn("fecha", date_of("forecast_time"))
+    insert_new(warehouse, DISTINCT_HOURS, with_lineage(rows, BRONZE.name))
+    passed = warehouse.has_rows(DISTINCT_HOURS)
     if not passed:
         log.error("check failed: %s came out empty", DISTINCT_HOURS.name)
     return passed
@@ -138,6 +144,13 @@ def build_alerts(warehouse: Warehouse, answers: DataFrame) -> None:
     warehouse.replace(ALERTS, gold.forecast_alerts(warehouse.read(ALL_FORECASTS)))
 
 
+def extend_alerts(warehouse: Warehouse, answers: DataFrame) -> None:
+    """Add a batch's forecasts and their alerts; no stored one ever changes."""
+    forecasts = checkpoint(silver.complete_forecasts(answers))
+    insert_new(warehouse, ALL_FORECASTS, forecasts)
+    insert_new(warehouse, ALERTS, gold.forecast_alerts(forecasts))
+
+
 def build_outdoor_days(warehouse: Warehouse, hourly: DataFrame) -> None:
     upsert(warehouse, OUTDOOR_DAYS, with_lineage(gold.outdoor_days(hourly), HOURLY.name))
 
@@ -157,24 +170,86 @@ def build_city_summary(
     )
 
 
+def _refresh_outdoor_days(warehouse: Warehouse, local_days: list[date]) -> None:
+    """Rescore some local days; their hours lie in the UTC days around them."""
+    around = {day + timedelta(shift) for day in local_days for shift in (-1, 0, 1)}
+    hours = warehouse.read(HOURLY, F.col("fecha").isin(list(around)))
+    is_due = date_of(local_time("forecast_time")).isin(local_days)
+    build_outdoor_days(warehouse, hours.where(is_due))
+
+
+def _refresh_city_summary(warehouse: Warehouse, as_of: datetime | None) -> None:
+    """The summary looks back some hours, so the last two load days hold all that it needs."""
+    last_day = as_of.date() if as_of else greatest_value(warehouse.partitions(BRONZE), "load_date")
+    recent = F.col("load_date") >= F.date_sub(F.lit(last_day), 1)
+    build_city_summary(warehouse, warehouse.read(BRONZE, recent), as_of)
+
+
 def run(warehouse: Warehouse, answers: DataFrame, as_of: datetime | None = None) -> None:
-    """Take a batch of answers into bronze and silver, then bring all of gold up to date."""
-    together, read = partial(run_concurrently, warehouse.spark), warehouse.read
+    """Take a batch of answers into bronze, then silver, then the days of gold that it touches.
+
+    Those days follow from the batch and not from what was new in it, so a run that was stopped is
+    completed by delivering the batch again.
+    """
+    together, days = partial(run_concurrently, warehouse.spark), defaultdict(list)
+    _, touched = together(
+        lambda: store_answers(warehouse, answers), silver.days_touched(answers).collect
+    )
+    for kind, day in touched:
+        days[kind].append(day)
+
+    def read(table: Table, *kinds: str) -> DataFrame:
+        wanted = [day for kind in kinds for day in days[kind]]
+        return warehouse.read(table, F.col(table.partition_by[0]).isin(wanted))
+
     together(
-        lambda: store_answers(warehouse, answers),
         lambda: load_observations(warehouse, answers),
         lambda: load_forecasts(warehouse, answers),
         lambda: load_hourly(warehouse, answers),
+        lambda: load_distinct_hours(warehouse, answers),
     )
     together(
         lambda: build_code_dimension(warehouse),
-        lambda: build_daily_fact(warehouse, read(BRONZE), read(OBSERVATIONS)),
-        lambda: build_outdoor_days(warehouse, read(HOURLY)),
-        lambda: build_alerts(warehouse, read(BRONZE)),
-        lambda: build_city_summary(warehouse, read(BRONZE), as_of),
-        lambda: load_distinct_hours(warehouse, read(BRONZE)),
+        lambda: build_daily_fact(warehouse, answers, read(OBSERVATIONS, "observed")),
+        lambda: _refresh_outdoor_days(warehouse, days["local"]),
+        lambda: extend_alerts(warehouse, answers),
+        lambda: _refresh_city_summary(warehouse, as_of),
     )
+    forecasts, observed = (read(table, "forecast", "observed") for table in (FORECASTS, DAILY_FACT))
     together(
-        lambda: extend_calendar(warehouse, read(FORECASTS).select("fecha_pronostico")),
-        lambda: build_error_fact(warehouse, read(FORECASTS), read(DAILY_FACT)),
+        lambda: extend_calendar(warehouse, forecasts.select("fecha_pronostico")),
+        lambda: build_error_fact(warehouse, forecasts, observed),
+    )
+
+
+def status(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """The size and freshness of the main tables, each under the name of the job that fills it.
+
+    A gold table is as fresh as the freshest of the silver tables that it is made of.
+    """
+    read = warehouse.read
+
+    def latest(rows: DataFrame, clock: str = "ingested_at") -> Column:
+        return time_literal(greatest_value(rows, clock))
+
+    landed, observed, forecast, hourly = run_concurrently(
+        warehouse.spark,
+        lambda: latest(read(BRONZE)),
+        lambda: latest(read(BRONZE).join(read(OBSERVATIONS), "raw_id", "left_semi")),
+        lambda: latest(read(FORECASTS), "snapshot_ts"),
+        lambda: latest(read(HOURLY)),
     )
+    tables = {
+        "weather_raw": (BRONZE, landed),
+        "weather_observations_load": (OBSERVATIONS, observed),
+        "weather_forecast_upsert": (FORECASTS, forecast),
+        "weather_hourly_upsert": (HOURLY, hourly),
+        "weather_daily_fact": (DAILY_FACT, observed),
+        "weather_forecast_error_fact": (ERROR_FACT, F.greatest(observed, forecast)),
+        "weather_outdoor_score": (OUTDOOR_DAYS, hourly),
+    }
+    rows = [
+        reports.table_status(name, table.layer, read(table), table.partition_by[0], loaded, as_of)
+        for name, (table, loaded) in tables.items()
+    ]
+    return reduce(DataFrame.union, rows)

@@ -1,13 +1,20 @@
 """Weather jobs and reports, run from a folder of raw tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cupel.functions.dates import start_of_day, time_literal
 from cupel.plans.weather import gold, jobs, reports, silver
 from cupel.scratch import checkpoint
 from cupel.sources.raw import read_raw, read_raw_or_empty, spread
 from cupel.sources.scans import greatest_value
 from cupel.warehouse import Warehouse, without_lineage
 
+# The first hour after the night load of 1 April 2025: the default time to judge freshness at.
+STATUS_TIME = datetime(2025, 4, 2, 1)
+
 
 def _answers(spark: SparkSession, source_dir: str) -> DataFrame:
     return spread(read_raw(spark, source_dir, "weather_raw"))
@@ -90,7 +97,18 @@ def weather_hourly_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     """All hourly forecasts of temperature and rain, without incomplete or repeated rows."""
     warehouse = Warehouse.scratch(spark)
     jobs.load_distinct_hours(warehouse, _answers(spark, source_dir))
-    return without_lineage(warehouse.read(jobs.DISTINCT_HOURS))
+    return without_lineage(warehouse.read(jobs.DISTINCT_HOURS)).drop("fecha")
+
+
+def weather_end_to_end_run(
+    spark: SparkSession, source_dir: str, as_of: datetime = STATUS_TIME
+) -> DataFrame:
+    """Each table's size and freshness after two runs of the flow: earlier days, then the last."""
+    warehouse, answers = Warehouse.scratch(spark), read_raw(spark, source_dir, "weather_raw")
+    last_day = start_of_day(time_literal(greatest_value(answers, "ingested_at")))
+    for delivered in (F.col("ingested_at") < last_day, F.col("ingested_at") >= last_day):
+        jobs.run(warehouse, spread(answers.where(delivered)))
+    return jobs.status(warehouse, as_of)
 
 
 def weather_current_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,10 +136,12 @@ def weather_alert_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.alert_overview(gold.forecast_alerts(forecasts))
 
 
-def weather_outlook_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The headline figures of the coming days over all cities."""
+def weather_outlook_kpis(
+    spark: SparkSession, source_dir: str, as_of: datetime | None = None
+) -> DataFrame:
+    """Headline figures of the forecasts fetched in the six hours up to `as_of` or the last load."""
     answers = _answers(spark, source_dir)
-    fresh = silver.fresh_forecasts(answers, greatest_value(answers, "ingested_at"))
+    fresh = silver.fresh_forecasts(answers, as_of or greatest_value(answers, "ingested_at"))
     return reports.outlook(gold.city_summary(fresh))
 
 

@@ -1,18 +1,21 @@
 """The tables behind the weather dashboards."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.aggregates import highest, rounded_mean
-from cupel.functions.dates import date_of
-from cupel.functions.labels import display_name
-from cupel.functions.numbers import percent
+from cupel.functions.dates import date_of, seconds_between, time_literal
+from cupel.functions.labels import Bands, display_name
+from cupel.functions.numbers import percent, rounded_ratio
 from cupel.operators.ranking import rows_at_max
 from cupel.plans.weather.gold import daily_fact
 from cupel.scratch import checkpoint
 
+# A table's traffic light by the seconds since its last load.
+FRESHNESS = Bands({"verde": 2 * 3600, "amarillo": 4 * 3600}, "rojo")
+
 
 def current_conditions(observations: DataFrame, codes: DataFrame) -> DataFrame:
     """Each city's weather on the latest observed day; a city whose last code is unknown is out."""
@@ -113,3 +116,27 @@ def outdoor_kpis(outdoor_days: DataFrame) -> DataFrame:
         rounded_mean("avg_wind_speed", 12, 2).alias("avg_wind_speed"),
         highest("forecast_date", "outdoor_score").alias("best_day"),
     )
+
+
+def table_status(
+    name: str, layer: str, rows: DataFrame, day: str, loaded: Column, as_of: datetime
+) -> DataFrame:
+    """One row on a table's size and on how long before `as_of` it was `loaded`.
+
+    A table of forecast errors also gives its mean error and its share of right rain calls.
+    """
+    scored = "acierto_lluvia" in rows.columns
+    error = rounded_mean("error_max_c", 12, 2) if scored else F.lit(None)
+    hits = F.count_if("acierto_lluvia") if scored else F.lit(None)
+    latest = F.when(F.count("*") > 0, loaded)
+    age = seconds_between(latest, time_literal(as_of))
+    return rows.agg(
+        F.lit(name).alias("tabla"),
+        F.lit(layer).alias("capa"),
+        F.count("*").alias("filas"),
+        F.count_distinct(day).alias("dias"),
+        latest.alias("ultima_ingesta"),
+        F.when(latest.isNull(), "sin datos").otherwise(FRESHNESS.of(age)).alias("estado"),
+        error.cast("decimal(12,2)").alias("error_promedio_c"),
+        rounded_ratio(hits * 100, F.count("*"), 4, 1).alias("precision_lluvia_pct"),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import holds
-from cupel.functions.dates import read_date, read_minute
+from cupel.functions.dates import date_of, local_time, read_date, read_minute
 from cupel.functions.numbers import read_double, read_integer
 from cupel.functions.payloads import read_valid_json
 from cupel.operators.ranking import first_per_key, latest_per_key
@@ -148,3 +148,23 @@ def distinct_hours(answers: DataFrame) -> DataFrame:
     """Every different complete pair of temperature and rain forecast for a city and hour."""
     hours = hourly_candidates(hourly_sections(answers, HOURLY_BRIEF), HOURLY_BRIEF)
     return hours.select("city", "forecast_time", *HOURLY_BRIEF).dropna().distinct()
+
+
+def days_touched(answers: DataFrame) -> DataFrame:
+    """The distinct dates that answers speak of: `observed`, `forecast`, and by `local` hours."""
+    times = """
+        current struct<time string>, daily struct<time array<string>>,
+        hourly struct<time array<string>>
+    """
+    parsed = with_parsed(answers, {"times": read_valid_json("payload", times)})
+    written = parsed.selectExpr(
+        """stack(3, 'observed', array(times.current.time), 'forecast', times.daily.time,
+        'local', times.hourly.time) AS (kind, texts)"""
+    )
+    day = (
+        F.when(F.col("kind") == "forecast", read_date("text"))
+        .when(F.col("kind") == "observed", date_of(read_minute("text")))
+        .otherwise(date_of(local_time(read_minute("text"))))
+    )
+    distinct = written.select("kind", F.explode("texts").alias("text")).distinct()
+    return distinct.select("kind", day.alias("day")).dropna().distinct()

@@ -175,6 +175,37 @@ SELECT DISTINCT city, forecast_time, temperature_2m + 0 AS temperature, precipit
 FROM hours WHERE temperature_2m IS NOT NULL AND precipitation IS NOT NULL
 """
 
+WEATHER_END_TO_END_RUN = f"""
+WITH {_VIEWS},
+observed AS (SELECT max(ingested_at) FROM observations JOIN answers USING (raw_id)),
+sizes (tabla, capa, filas, dias, loaded) AS (
+    SELECT 'weather_raw', 'bronze', count(*), count(DISTINCT ingested_at::DATE), max(ingested_at)
+        FROM answers
+    UNION ALL SELECT 'weather_observations_load', 'silver', count(*),
+        count(DISTINCT fecha_hora::DATE), (FROM observed) FROM observations
+    UNION ALL SELECT 'weather_forecast_upsert', 'silver', count(*),
+        count(DISTINCT fecha_pronostico), max(snapshot_ts) FROM forecasts
+    UNION ALL SELECT 'weather_hourly_upsert', 'silver', count(*),
+        count(DISTINCT forecast_time::DATE), max(ingested_at) FROM newest_hours
+    UNION ALL SELECT 'weather_daily_fact', 'gold', count(*), count(DISTINCT fecha), (FROM observed)
+        FROM observed_days
+    UNION ALL SELECT 'weather_forecast_error_fact', 'gold', count(*),
+        count(DISTINCT fecha_evaluada),
+        greatest((FROM observed), (SELECT max(snapshot_ts) FROM forecasts)) FROM errors
+    UNION ALL SELECT 'weather_outdoor_score', 'gold', count(*), count(DISTINCT forecast_date),
+        (SELECT max(ingested_at) FROM newest_hours) FROM outdoors),
+scores AS (
+    SELECT 'weather_forecast_error_fact' AS tabla,
+        {exact_mean("error_max_c", 12, 2)} AS error_promedio_c,
+        {exact_mean("if(acierto_lluvia, 100, 0)", 4, 1)} AS precision_lluvia_pct
+    FROM errors)
+SELECT tabla, capa, filas, dias, if(filas > 0, loaded, NULL) AS ultima_ingesta,
+    CASE WHEN filas = 0 THEN 'sin datos' WHEN loaded > '2025-04-01 23:00:00' THEN 'verde'
+        WHEN loaded > '2025-04-01 21:00:00' THEN 'amarillo' ELSE 'rojo' END AS estado,
+    error_promedio_c, precision_lluvia_pct
+FROM sizes LEFT JOIN scores USING (tabla)
+"""
+
 WEATHER_CURRENT_CONDITIONS = f"""
 WITH {_VIEWS}
 SELECT *,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cupel import Warehouse
 from cupel.plans.weather import gold, jobs, reports, silver
 from cupel.sources.raw import SCHEMAS, read_raw
-from tests.helpers import assert_contents, assert_rows, contents
+from tests.helpers import assert_contents, assert_rows, changed_partitions, contents, stored_files
 
 DAYS = ["2025-04-01", "2025-04-02", "2025-04-03", "2025-04-04"]
 
@@ -126,3 +126,34 @@ def test_two_batches_give_the_same_tables_as_one(spark, warehouse, small_dir):
     fresh_at_the_end = expected.pop(jobs.FRESH_FORECASTS.name)
     assert set(fresh_at_the_end) < set(contents(warehouse, "silver")[jobs.FRESH_FORECASTS.name])
     assert_contents(warehouse, expected)
+
+
+def test_a_later_answer_rewrites_only_its_days(spark, warehouse, answers):
+    def observed(day):
+        now = {"time": f"{day}T09:00", "temperature_2m": 10, "precipitation": 1}
+        hours = {"time": [f"{day}T02:00"], "temperature_2m": [9], "precipitation": [0]}
+        return {"current": now, "hourly": hours}
+
+    week = {"daily": {"time": DAYS, **dict.fromkeys(silver.DAILY.values(), [12, 0, 13, 0])}}
+    first = [(1, week), (2, observed(DAYS[0])), (3, observed(DAYS[1]))]
+    later = (5, observed(DAYS[2]))
+    at_once = Warehouse.scratch(spark)
+    jobs.run(at_once, answers(*first, later))
+    jobs.run(warehouse, answers(*first))
+    # Two in the morning, UTC, still belongs to the local day before.
+    touched = {jobs.DAILY_FACT: {DAYS[2]}, jobs.ERROR_FACT: {DAYS[2]}, jobs.OUTDOOR_DAYS: {DAYS[1]}}
+    touched |= {jobs.ALERTS: set(), jobs.DISTINCT_HOURS: {DAYS[2]}}
+    before = {table: stored_files(warehouse, table) for table in touched}
+    jobs.run(warehouse, answers(later))
+    for table, days in touched.items():
+        assert changed_partitions(warehouse, table, before[table]) == days
+    assert_contents(warehouse, contents(at_once))
+
+    status = jobs.status(warehouse, as_of=datetime(2025, 4, 1, 7)).where("tabla LIKE '%forecast%'")
+    assert_rows(
+        status.withColumn("ultima_ingesta", F.hour("ultima_ingesta")),
+        [
+            ("weather_forecast_upsert", "silver", 4, 4, 1, "rojo", None, None),
+            ("weather_forecast_error_fact", "gold", 3, 3, 5, "amarillo", 5, Decimal("66.7")),
+        ],
+    )
