@@ -1,27 +1,36 @@
-"""The customer tables and the jobs that maintain them."""
+"""The customer tables and the jobs that maintain them.
+
+The change log and both dimensions are laid out in buckets by a hash of the customer, so a batch
+reads and rewrites only the buckets of the customers that it names.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.dates import date_of
 from cupel.plans.customers import dimensions, features
 from cupel.plans.sales import silver as sales
 from cupel.quality import integrity
 from cupel.scratch import stage
 from cupel.warehouse import Table, Warehouse, replace_matching, upsert
-from cupel.warehouse.merges import match_keys
+from cupel.warehouse.merges import in_partitions_of, match_keys
 
 HISTORY = dimensions.CONTRACT.history
 CUSTOMER = list(HISTORY.business_key)
+# Part of the stored layout: tables written with one number cannot be continued with another.
+BUCKETS = 32
 
 CHANGE_LOG = dimensions.CONTRACT.target
-VERSIONS = Table("gold.dim_cliente_historia", (*CUSTOMER, "version"))
-CURRENT = Table("gold.dim_cliente", tuple(CUSTOMER))
+VERSIONS = Table("gold.dim_cliente_historia", (*CUSTOMER, "version"), CHANGE_LOG.partition_by)
+CURRENT = Table("gold.dim_cliente", tuple(CUSTOMER), CHANGE_LOG.partition_by)
 FEATURES = Table("gold.abt_clientes_features", tuple(CUSTOMER))
 SEGMENTS = Table("gold.abt_clientes", tuple(CUSTOMER))
 CHURN = Table("gold.abt_churn", tuple(CUSTOMER))
 
 
+def _bucketed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(*CUSTOMER), F.lit(BUCKETS)).cast("int"))
+
+
 def log_changes(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Add a batch to the change log and return the whole log of the customers that it names.
 
@@ -29,25 +38,26 @@ def log_changes(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     turn it into a change.
     """
     first_batch = not warehouse.has_rows(CHANGE_LOG)
-    month = F.trunc(date_of(HISTORY.effective_at), "month")
-    records = dimensions.change_log(batch).withColumn("updated_month", month)
+    records = _bucketed(dimensions.change_log(batch))
     upsert(warehouse, CHANGE_LOG, records, prefer=[F.desc(HISTORY.sequence)])
-    log = warehouse.read(CHANGE_LOG)
     if first_batch:
-        return log
-    return match_keys(log, batch, CUSTOMER, "left_semi")
+        return warehouse.read(CHANGE_LOG)
+    log = warehouse.read(CHANGE_LOG, in_partitions_of(records, ["bucket"]))
+    return match_keys(log, records, CUSTOMER, "left_semi")
 
 
 def merge_versions(warehouse: Warehouse, log: DataFrame) -> None:
     """Redo the type 2 history of the customers in `log`; everyone else's stays as stored."""
-    replace_matching(warehouse, VERSIONS, dimensions.customer_versions(log), CUSTOMER)
-    per_customer = warehouse.read(VERSIONS).groupBy(*CUSTOMER)
+    buckets = in_partitions_of(log, ["bucket"]) if warehouse.has_rows(VERSIONS) else None
+    versions = _bucketed(dimensions.customer_versions(log))
+    replace_matching(warehouse, VERSIONS, versions, CUSTOMER, within=buckets)
+    per_customer = warehouse.read(VERSIONS, buckets).groupBy(*CUSTOMER)
     active = per_customer.agg(F.count_if("version_activa").alias("active"))
     integrity.require({"one_active_version": integrity.failing_rows(active, F.col("active") == 1)})
 
 
 def merge_current(warehouse: Warehouse, log: DataFrame) -> None:
-    current = dimensions.current_customers(log)
+    current = _bucketed(dimensions.current_customers(log))
     upsert(warehouse, CURRENT, current, prefer=[F.desc(HISTORY.effective_at)])
 
 
@@ -76,4 +86,4 @@ def run(warehouse: Warehouse, raw_customers: DataFrame, raw_sales: DataFrame) ->
     accepted, as_of = stage(sales.accepted_sales(raw_sales)), sales.last_load_date(raw_sales)
     build_features(warehouse, sales.branch_sales(raw_sales), as_of)
     build_segments(warehouse, accepted, as_of)
-    build_churn(warehouse, warehouse.read(CURRENT), accepted, as_of)
+    build_churn(warehouse, warehouse.read(CURRENT).drop("bucket"), accepted, as_of)

@@ -14,7 +14,7 @@ def customer_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     log = jobs.log_changes(warehouse, read_raw(spark, source_dir, "clientes_raw"))
     jobs.merge_versions(warehouse, log)
-    return warehouse.read(jobs.VERSIONS)
+    return warehouse.read(jobs.VERSIONS).drop("bucket")
 
 
 def customer_scd_current(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def customer_scd_current(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     log = jobs.log_changes(warehouse, read_raw(spark, source_dir, "clientes_raw"))
     jobs.merge_current(warehouse, log)
-    return warehouse.read(jobs.CURRENT)
+    return warehouse.read(jobs.CURRENT).drop("bucket")
 
 
 def ventas_by_customer_version(spark: SparkSession, source_dir: str) -> DataFrame:

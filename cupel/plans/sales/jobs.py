@@ -1,15 +1,18 @@
 """The sales tables and the jobs that rebuild them. Every job replaces its tables in full."""
 
+from collections.abc import Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cupel.contracts import Contract, rows
 from cupel.operators.dimensions import observed_calendar, surrogate_dimension
 from cupel.plans.sales import gold, silver
+from cupel.quality import integrity
 from cupel.quality.scores import SplitCounts
 from cupel.session import run_concurrently
-from cupel.warehouse import Table, Warehouse, with_lineage
+from cupel.warehouse import Replacement, Table, Warehouse, with_lineage, without_lineage
 
 SOURCE = "ventas_raw"
 
@@ -18,7 +21,8 @@ CLEANED = Table("silver.ventas_limpias")
 BRANCH_SALES = Table("silver.ventas_sucursal")
 DIM_BRANCH = Table("gold.dim_sucursal", ("sucursal_id",))
 DIM_DATE = Table("gold.dim_fecha_venta", ("fecha",))
-BRANCH_FACT = Table("gold.fact_ventas_sucursal", ("fact_id",))
+# The facts are numbered by date, so they reach the writer in the order of their partitions.
+BRANCH_FACT = Table("gold.fact_ventas_sucursal", ("fact_id",), ("mes_venta",), rebalance=False)
 
 
 class SalesTables(NamedTuple):
@@ -54,17 +58,20 @@ def validate(
     source: str = SOURCE,
     tables: SalesTables = TILL_SALES,
     contract: Contract = silver.CONTRACT,
+    carried: Sequence[str] = (),
 ) -> SplitCounts:
-    """Split raw sales into silver and a quarantine that keeps the raw values and all reasons."""
-    accepted, quarantined = rows.split(raw, contract)
-
-    def store(table: Table, part: DataFrame) -> int:
-        return warehouse.replace(table, with_lineage(part, source, contract.version))
+    """Split raw sales into silver and a quarantine that keeps the raw values and all reasons.
 
-    counts = run_concurrently(
-        warehouse.spark,
-        lambda: store(tables.accepted, accepted.select(*contract.names)),
-        lambda: store(tables.quarantine, quarantined),
+    Both change together. Beside the contract's columns, silver keeps those named as `carried`.
+    """
+    accepted, quarantined = rows.split(raw, contract)
+    kept = accepted.select(*contract.names, *carried)
+    parts = {tables.accepted: kept, tables.quarantine: quarantined}
+    counts = warehouse.replace_together(
+        *[
+            Replacement.whole(table, with_lineage(part, source, contract.version))
+            for table, part in parts.items()
+        ]
     )
     return SplitCounts(*counts).logged(tables.accepted.name)
 
@@ -78,7 +85,8 @@ def build_branch_star(warehouse: Warehouse, raw: DataFrame) -> None:
 
     def branches_then_fact() -> None:
         warehouse.replace(DIM_BRANCH, surrogate_dimension(sales, "sucursal", "sucursal_id"))
-        warehouse.replace(BRANCH_FACT, gold.branch_fact(sales, warehouse.read(DIM_BRANCH)))
+        facts = gold.branch_fact(sales, warehouse.read(DIM_BRANCH))
+        warehouse.replace(BRANCH_FACT, facts.withColumn("mes_venta", F.trunc("fecha", "month")))
 
     run_concurrently(warehouse.spark, branches_then_fact, lambda: warehouse.replace(DIM_DATE, days))
 
@@ -100,6 +108,35 @@ def build_product_star(
     run_concurrently(warehouse.spark, products_then_fact, days)
 
 
+def load(warehouse: Warehouse, raw: DataFrame, contract: Contract = silver.CONTRACT) -> None:
+    """Take raw sales through bronze, silver and its quarantine to the product star."""
+    warehouse.replace(BRONZE, with_lineage(raw, SOURCE))
+    validate(warehouse, without_lineage(warehouse.read(BRONZE)), BRONZE.name, contract=contract)
+    build_product_star(warehouse, warehouse.read(TILL_SALES.accepted))
+
+
+def reprocess(warehouse: Warehouse, before: Contract, after: Contract) -> None:
+    """Judge the stored bronze sales anew, by the contract `after`, and rebuild all that follows.
+
+    Bronze stays as it is. Every row of silver and of the quarantine notes what the contract
+    `before` made of it, as `accepted_before` and `monto_before`. Those too follow from bronze
+    alone, so the job can be repeated or restarted.
+    """
+    bronze = without_lineage(warehouse.read(BRONZE))
+    accepted = F.col("reasons").isNull()
+    noted = rows.judge(bronze.withColumn("delivered", F.struct("*")), before).select(
+        "delivered.*",
+        accepted.alias("accepted_before"),
+        F.when(accepted, silver.amount()).alias("monto_before"),
+    )
+    carried = ("ingested_at", "accepted_before", "monto_before")
+    validate(warehouse, noted, BRONZE.name, contract=after, carried=carried)
+    build_product_star(warehouse, warehouse.read(TILL_SALES.accepted))
+    if after.unique:
+        facts = warehouse.read(TILL_SALES.facts)
+        integrity.require({"unique_sales": integrity.repeated_keys(facts, after.unique.columns)})
+
+
 def run(warehouse: Warehouse, raw: DataFrame) -> None:
     """Rebuild every sales table from the raw sales."""
     clean(warehouse, raw)

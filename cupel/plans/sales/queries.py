@@ -77,6 +77,15 @@ def ventas_product_star(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def ventas_contract_reprocess(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales and revenue of each load that move when bronze meets the revised contract."""
+    warehouse = Warehouse.scratch(spark)
+    jobs.load(warehouse, read_raw(spark, source_dir, "ventas_raw"))
+    jobs.reprocess(warehouse, silver.CONTRACT, silver.REVISED_CONTRACT)
+    stored = map(warehouse.read, (TILL_SALES.accepted, TILL_SALES.quarantine))
+    return reports.reprocessing_effect(*stored)
+
+
 def calendar_full_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """A gapless calendar with holidays over the whole span of accepted sales."""
     return gold.full_calendar(silver.accepted_sales(read_raw(spark, source_dir, "ventas_raw")))

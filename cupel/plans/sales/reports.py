@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.columns import or_else
+from cupel.functions.dates import date_of
 from cupel.functions.numbers import percent
 from cupel.operators.ranking import top_per_group
 from cupel.plans.sales.silver import amount
@@ -45,3 +47,21 @@ def monthly_best_sellers(sales: DataFrame, count: int = 5) -> DataFrame:
         "monto_mes",
         percent("monto_total", "monto_mes").alias("share_pct"),
     )
+
+
+def reprocessing_effect(accepted: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Per load day, the sales and the revenue that reprocessing kept, released and withdrew."""
+    noted = [date_of("ingested_at").alias("load_date"), "accepted_before", "monto_before"]
+    sales = accepted.select(*noted, F.lit(True).alias("accepted"), amount().alias("monto_after"))
+    sales = sales.union(quarantined.select(*noted, F.lit(False), F.lit(None)))
+    before, after = F.col("accepted_before"), F.col("accepted")
+    return sales.groupBy("load_date").agg(
+        F.count_if(before & after).alias("kept"),
+        F.count_if(~before & after).alias("released"),
+        F.count_if(before & ~after).alias("withdrawn"),
+        F.count_if(~before & ~after).alias("rejected"),
+        *[
+            or_else(F.sum(name), 0).cast("decimal(34,4)").alias(name)
+            for name in ("monto_before", "monto_after")
+        ],
+    )

@@ -10,6 +10,7 @@ from cupel.functions.numbers import read_decimal, read_whole_number
 from cupel.functions.text import title_case, trim_to_null
 
 CONTRACT = bundled_contract("ventas")
+REVISED_CONTRACT = bundled_contract("ventas_v2")
 
 
 def read_money(column: str) -> Column:

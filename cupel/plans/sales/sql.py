@@ -21,7 +21,7 @@ branch_sales AS (
     FROM typed_sales),
 read_sales AS (
     SELECT venta_id, cliente_id, titulo AS producto, precio, cantidad, fecha_iso AS fecha,
-        lower({trimmed("cliente_email")}) AS cliente_email, ingested_at
+        lower({trimmed("cliente_email")}) AS cliente_email, ingested_at, fecha AS any_date
     FROM typed_sales),
 judged_sales AS (
     SELECT *, nullif(concat_ws(',',
@@ -48,7 +48,7 @@ FROM typed_sales
 
 VENTAS_CONTRACT_SPLIT = f"""
 WITH {SALES_VIEWS}
-SELECT * EXCLUDE (ingested_at, reasons),
+SELECT * EXCLUDE (ingested_at, any_date, reasons),
     if(reasons IS NULL, 'accepted', 'quarantined') AS status, reasons
 FROM judged_sales
 """
@@ -74,6 +74,25 @@ SELECT venta_id, cliente_id, dense_rank() OVER (ORDER BY producto)::INTEGER AS p
 FROM accepted_sales
 """
 
+VENTAS_CONTRACT_REPROCESS = f"""
+WITH {SALES_VIEWS},
+twice AS (
+    SELECT *, precio::DECIMAL(24,4) * cantidad AS monto, reasons IS NULL AS before,
+        coalesce(reasons, 'fecha') = 'fecha' AND any_date IS NOT NULL AS sound
+    FROM judged_sales),
+decided AS (
+    SELECT *, sound AND 1 = row_number() OVER (
+        PARTITION BY venta_id, sound ORDER BY ingested_at, NOT before, monto) AS after
+    FROM twice)
+SELECT ingested_at::DATE AS load_date,
+    count(*) FILTER (before AND after) AS kept, count(*) FILTER (after > before) AS released,
+    count(*) FILTER (before > after) AS withdrawn,
+    count(*) FILTER (NOT (before OR after)) AS rejected,
+    sum(if(before, monto, 0))::DECIMAL(34,4) AS monto_before,
+    sum(if(after, monto, 0))::DECIMAL(34,4) AS monto_after
+FROM decided GROUP BY 1
+"""
+
 CALENDAR_FULL_DIMENSION = f"""
 WITH {SALES_VIEWS},
 days AS (

@@ -12,11 +12,11 @@ from cupel.operators.metrics import evaluate_metrics
 from cupel.plans.customers import dimensions, features
 from cupel.plans.customers import jobs as customer_jobs
 from cupel.plans.metrics.definitions import METRICS
-from cupel.plans.sales import gold, jobs, silver
+from cupel.plans.sales import gold, jobs, reports, silver
 from cupel.plans.sales.jobs import TILL_SALES
 from cupel.sources.raw import SCHEMAS, read_raw
 from cupel.sources.synthetic import synthetic_sales
-from tests.helpers import assert_contents, assert_rows, contents
+from tests.helpers import assert_contents, assert_rows, changed_partitions, contents, stored_files
 
 SOUND_SALE = {
     "venta_id": 1,
@@ -172,6 +172,46 @@ def test_customer_history_is_the_same_in_batches(spark, warehouse, medium_dir):
     assert_contents(warehouse, contents(at_once))
 
 
+def test_one_record_rewrites_one_bucket(spark, warehouse, records, medium_dir):
+    def merge(batch):
+        log = customer_jobs.log_changes(warehouse, batch)
+        customer_jobs.merge_versions(warehouse, log)
+        customer_jobs.merge_current(warehouse, log)
+
+    merge(read_raw(spark, medium_dir, "clientes_raw"))
+    before = {table: stored_files(warehouse, table) for table in warehouse.tables()}
+    merge(records((10**9, 5, "Elsewhere")))
+    assert all(len(files) > 10 for files in before.values())
+    assert [len(changed_partitions(warehouse, *each)) for each in before.items()] == [1, 1, 1]
+
+
+def test_reprocessing_releases_other_dates_and_withdraws_repeats(warehouse, sales):
+    later = {"ingested_at": datetime(2024, 4, 2, 3)}
+    raw = sales(
+        *[{"venta_id": 1}] * 2,
+        {"venta_id": 1, "precio": "30"},
+        {"venta_id": 1, "precio": "1", "fecha": "15/01/2024"},
+        {"venta_id": 2, "precio": "5", "fecha": "2024/01/15"},
+        {"venta_id": 2, **later},
+        {"venta_id": 3, "precio": "s/d"},
+        {"venta_id": 3, "precio": "4", **later},
+    )
+    jobs.load(warehouse, raw)
+    bronze = stored_files(warehouse, jobs.BRONZE)
+    for _ in range(2):
+        jobs.reprocess(warehouse, silver.CONTRACT, silver.REVISED_CONTRACT)
+    accepted, quarantined = map(warehouse.read, (TILL_SALES.accepted, TILL_SALES.quarantine))
+    assert_rows(
+        reports.reprocessing_effect(accepted, quarantined),
+        [(date(2024, 4, 1), 1, 1, 2, 2, 160, 60), (date(2024, 4, 2), 1, 0, 1, 0, 58, 8)],
+    )
+    reasons = quarantined.select("reasons", "_contract_version")
+    assert_rows(reasons, [("precio", "2.0"), *[("venta_id", "2.0")] * 4])
+    facts = warehouse.read(TILL_SALES.facts).select("venta_id", "monto_total")
+    assert_rows(facts, [(1, 50), (2, 10), (3, 8)])
+    assert stored_files(warehouse, jobs.BRONZE) == bronze
+
+
 def test_a_sale_takes_the_version_in_force_when_its_day_began(sales, records):
     versions = dimensions.customer_versions(
         dimensions.change_log(records((1, 10, "a"), (2, 15, "b")))
