@@ -58,12 +58,9 @@ def stream_late_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def stream_network_activity(
-    spark: SparkSession, source_dir: str, lateness: str = "3 days"
-) -> DataFrame:
-    """Each network's distinct valid readings per hour, from watermarked tumbling windows."""
-    job = partial(stations.start_activity, lateness=lateness)
-    return _replay_readings(spark, source_dir, job).read(stations.ACTIVITY)
+def stream_network_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each network's distinct valid readings per hour, the late ones included."""
+    return _replay_readings(spark, source_dir, stations.start_activity).read(stations.ACTIVITY)
 
 
 def stream_ventas_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from cupel.warehouse import Table, Warehouse
 # The partition column of tables that a stream appends to.
 BATCH = "batch_id"
 SMALLEST_FILE_ROWS = 5000
+BATCH_BYTES = 100 << 30
 
 
 def start(
@@ -23,7 +24,6 @@ def start(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], object],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each batch of `stream` to `handle`, resuming where the query `name` last stopped.
 
@@ -33,7 +33,6 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/progress/{name}")
         .trigger(**trigger)
         .start()
@@ -51,9 +50,15 @@ def append_once(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: i
     return warehouse.replace_partitions(table, stamped)
 
 
-def watch(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The stream of the Parquet files that appear in `folder` or below it."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+def watch(
+    spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The stream of the Parquet files that appear in `folder` or below it.
+
+    A backlog is worked off in batches of about `batch_bytes`, oldest files first.
+    """
+    options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 def replay(

@@ -1,7 +1,7 @@
 """Streams of bronze station readings.
 
-Most of these keep their state in tables and not under a watermark, because a watermark discards
-what comes too late and these must lose nothing. `every` is as in `runner.start`.
+They keep their state in tables and not under a watermark, because a watermark discards what
+comes too late and these must lose nothing. `every` is as in `runner.start`.
 """
 
 from datetime import datetime
@@ -18,14 +18,17 @@ from cupel.scratch import checkpoint, stage
 from cupel.session import run_concurrently
 from cupel.sources.scans import greatest_value
 from cupel.streaming.runner import BATCH, append_once, batch_table, start
-from cupel.warehouse import Table, Warehouse, upsert
+from cupel.warehouse import Table, Warehouse, insert_new, upsert
 from cupel.warehouse.merges import in_partitions_of
 
 LIVE = Table("gold.station_live", ("station_id",))
 ON_TIME = batch_table("bronze.station_readings_on_time", ("ingestion_id",))
 LATE = batch_table("bronze.station_readings_late", ("ingestion_id",))
 CLOCK = batch_table("bronze.station_stream_clock")
-ACTIVITY = Table("gold.network_hourly_activity", ("network_id", "hour_bucket"))
+COUNTED = Table(
+    "silver.counted_readings", ("network_id", "station_id", "snapshot_at"), ("hour_bucket",)
+)
+ACTIVITY = Table("gold.network_hourly_activity", ("network_id", "hour_bucket"), ("hour_bucket",))
 
 LIVE_COLUMNS = (
     "station_id",
@@ -117,29 +120,20 @@ def start_lateness(
 
 
 def start_activity(
-    warehouse: Warehouse, bronze: DataFrame, lateness: str = "3 hours", every: str | None = None
+    warehouse: Warehouse, bronze: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Count each network's distinct valid readings per hour, with state bounded by a watermark.
+    """Count each network's distinct valid readings per hour.
 
-    This is the light way to watch a feed: it stores no readings, and in return does not count
-    one that is more than `lateness` behind the newest poll of the earlier batches.
+    This is the light way to watch a feed: it stores only the readings' keys. A batch recounts the
+    hours that it touches, so a reading corrects its hour however late it is, and a repeat does not.
     """
-    since_epoch = dates.seconds_between(dates.time_literal(dates.EPOCH), "snapshot_at")
-    hours = (
-        silver.valid_readings(bronze)
-        .select("network_id", "station_id", F.timestamp_seconds(since_epoch).alias("event_time"))
-        .withWatermark("event_time", lateness)
-        .dropDuplicates()
-        .groupBy("network_id", F.window("event_time", "1 hour"))
-        .agg(F.count("*").alias("readings"))
-        .select(
-            "network_id",
-            dates.from_epoch_seconds(F.unix_seconds("window.start")).alias("hour_bucket"),
-            "readings",
-        )
-    )
-
-    def handle(changed: DataFrame, _: int) -> None:
-        upsert(warehouse, ACTIVITY, checkpoint(changed))
 
-    return start(warehouse, "activity", hours, handle, every, output_mode="update")
+    def handle(batch: DataFrame, _: int) -> None:
+        keys = silver.valid_readings(batch).select(*COUNTED.key).distinct()
+        keys = checkpoint(keys.withColumn("hour_bucket", dates.start_of_hour("snapshot_at")))
+        insert_new(warehouse, COUNTED, keys)
+        counted = warehouse.read(COUNTED, in_partitions_of(keys, COUNTED.partition_by))
+        hours = counted.groupBy(*ACTIVITY.key).agg(F.count("*").alias("readings"))
+        warehouse.replace_partitions(ACTIVITY, hours)
+
+    return start(warehouse, "activity", bronze, handle, every)

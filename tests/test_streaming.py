@@ -11,7 +11,7 @@ from cupel.plans.stations import jobs
 from cupel.sources.synthetic import synthetic_sales
 from cupel.streaming import runner, sales, stations
 from tests.bikes import at, reading, snapshots
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, changed_partitions, stored_files
 
 
 @pytest.fixture
@@ -71,11 +71,22 @@ def test_the_clock_survives_restarts_and_moves_within_a_batch(spark, warehouse,
     assert_rows(on_time, [(0,), (1,), (2,), (21,), (22,)])
 
 
-def test_the_watermark_drops_only_what_is_too_late(spark, warehouse, deliver):
+def test_activity_counts_a_reading_once_however_late_it_is(spark, warehouse, deliver):
     deliver(stations.start_activity, snapshots(spark, reading(1), reading(8), reading(10)))
-    deliver(stations.start_activity, snapshots(spark, reading(1.5), reading(8), reading(8.5)))
+    before = stored_files(warehouse, stations.ACTIVITY)
+    deliver(stations.start_activity, snapshots(spark, *map(reading, [1, 1.5, 8, 8.5])))
     hours = warehouse.read(stations.ACTIVITY).select(F.hour("hour_bucket"), "readings")
-    assert_rows(hours, [(1, 1), (8, 2), (10, 1)])
+    assert_rows(hours, [(1, 2), (8, 2), (10, 1)])
+    assert len(changed_partitions(warehouse, stations.ACTIVITY, before)) == 2
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, warehouse, tmp_path):
+    sizes, inbox = [], str(tmp_path / "backlog")
+    spark.range(0, 30, 1, 3).write.parquet(inbox)
+    stream = runner.watch(spark, inbox, "id bigint", batch_bytes=1)
+    query = runner.start(warehouse, "sizes", stream, lambda batch, _: sizes.append(batch.count()))
+    query.awaitTermination()
+    assert sizes == [10, 10, 10]
 
 
 def test_replayed_sales_are_not_doubled_but_repeated_ones_stay(spark, warehouse, deliver):
