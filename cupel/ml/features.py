@@ -4,20 +4,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import or_else
-from cupel.operators.ranking import top_per_group
-from cupel.operators.reshape import long_form
-
-# The commonest values of a category get a feature each; the rest share one with null and unseen.
-FEATURES_PER_CATEGORY = 256
 
 
 @dataclass(frozen=True)
 class Encoding:
+    """Every value seen in training has a sparse feature of its own; null and unseen share one."""
+
     fill_values: Mapping[str, float]
     categories: Mapping[str, Sequence[str]]
 
@@ -27,14 +24,10 @@ class Encoding:
         means = [F.round(F.avg(F.col(name).cast("double")), 6).alias(name) for name in numeric]
         fill_values = train.agg(*means).fillna(0.0).first().asDict()
 
-        counts = long_form(train.select(*categorical)).dropna().groupBy("column_name", "value")
-        commonest = top_per_group(
-            counts.count(), ["column_name"], [F.desc("count"), "value"], FEATURES_PER_CATEGORY
-        )
-        categories: dict[str, list[str]] = {}
-        for row in sorted(commonest.collect(), key=lambda row: (row.column_name, row.position)):
-            categories.setdefault(row.column_name, []).append(row.value)
-        return cls(fill_values, categories)
+        indexes = [f"{name}_index" for name in categorical]
+        indexer = StringIndexer(inputCols=list(categorical), outputCols=indexes)
+        seen = zip(categorical, indexer.fit(train).labelsArray if categorical else [])
+        return cls(fill_values, {name: values for name, values in seen if values})
 
     @property
     def features(self) -> list[str]:

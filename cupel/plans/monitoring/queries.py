@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.functions.dates import date_of
 from cupel.plans.monitoring import checks
 from cupel.quality import fingerprint, profile
-from cupel.sources.raw import read_payloads, read_raw
+from cupel.sources.raw import PLACE_IN_FILE, read_payloads, read_raw
 
 # Noon after the first quarter of 2025 closed: the default time to judge the sales at.
 QUARTER_CLOSE = datetime(2025, 4, 1, 12)
@@ -30,7 +30,7 @@ def profile_column_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profile_sampled_roles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The roles of the raw sales columns, inferred cheaply from 2,000 random rows."""
-    return profile.sampled_roles(_sale_values(spark, source_dir))
+    return profile.sampled_roles(_sale_values(spark, source_dir), place=PLACE_IN_FILE)
 
 
 def profile_trust_score(spark: SparkSession, source_dir: str) -> DataFrame:

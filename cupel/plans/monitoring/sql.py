@@ -108,7 +108,8 @@ FROM scores
 
 _LINES = f"""
 SELECT ingested_at::DATE AS load_date,
-    array_to_string([coalesce(text, 'None') FOR text IN {_TEXTS}], '|') AS line
+    array_to_string([coalesce(text, 'None') FOR text IN {_TEXTS}], '|') AS line,
+    array_to_string([coalesce(strlen(text) || ':' || text, '-') FOR text IN {_TEXTS}], '') AS sized
 FROM ventas_raw
 """
 
@@ -121,6 +122,6 @@ FROM ({_LINES}) GROUP BY 1
 
 LOAD_CHECKSUM = f"""
 SELECT load_date, count(*) AS row_count,
-    printf('%015X', (sum(('0x' || sha256(line)[:15])::BIGINT) % {16**15})::BIGINT) AS checksum
+    printf('%015X', (sum(('0x' || sha256(sized)[:15])::BIGINT) % {16**15})::BIGINT) AS checksum
 FROM ({_LINES}) GROUP BY 1
 """

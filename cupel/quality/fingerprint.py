@@ -1,12 +1,11 @@
 """Digests of groups of rows that do not depend on row order, to compare reruns and copies."""
 
-import hashlib
-import math
 from collections.abc import Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
+from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +15,12 @@ from cupel.functions.columns import or_else, quoted
 from cupel.operators.ordered import RANGE, cut_into_ranges, scan_in_order, sum_before
 from cupel.quality import resumable_hash
 from cupel.scratch import checkpoint, stage
-from cupel.sources.scans import greatest_value
 
 # The helper travels with the task, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(resumable_hash)
 
 LINES_PER_TASK = 20_000_000
-# Identical lines are fed to the hash at most this many at a time.
-COPIES_PER_UPDATE = 4096
+LINES_PER_UPDATE = 4096
 
 
 def _line(columns: Sequence[str]) -> Column:
@@ -31,9 +28,16 @@ def _line(columns: Sequence[str]) -> Column:
     return F.concat_ws("|", *values)
 
 
+def _unambiguous_line(columns: Sequence[str]) -> Column:
+    """Each value after its length, or a dash for null, so that different rows never read alike."""
+    texts = [F.col(quoted(name)).cast("string") for name in columns]
+    return F.concat(*(or_else(F.concat(F.octet_length(t), F.lit(":"), t), "-") for t in texts))
+
+
 def checksums(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """Per group, the sum of its lines' hashes. Sums combine in any order, so any size scales."""
-    line_hash = F.conv(F.sha2(_line(columns), 256).substr(1, 15), 16, 10).cast("decimal(20,0)")
+    digest = F.sha2(_unambiguous_line(columns), 256)
+    line_hash = F.conv(digest.substr(1, 15), 16, 10).cast("decimal(20,0)")
     total = F.pmod(F.sum(line_hash), F.lit(16**15)).cast("bigint")
     return rows.groupBy(group).agg(
         F.count("*").alias("row_count"), F.lpad(F.hex(total), 15, "0").alias("checksum")
@@ -45,27 +49,24 @@ def fingerprints(
 ) -> DataFrame:
     """Per group, the first 8 hex digits of the SHA-256 of a header and the sorted lines.
 
-    A SHA-256 has to take its text in order. Groups are hashed side by side, but one with more than
-    `lines_per_task` lines is sorted across the cluster and then hashed in turns, each task picking
+    A SHA-256 has to take its text in order. The lines are sorted across the cluster and hashed in
+    turns: groups side by side, at most `lines_per_task` distinct lines of each, every task picking
     up the state that the last one left. Where any digest will do, `checksums` is much faster.
     """
-    lines = rows.groupBy(group, _line(columns).alias("text")).agg(F.count("*").alias("copies"))
-    largest = greatest_value(rows.groupBy(group).count(), "count") or 0
-    turns = [lines]
-    if largest > lines_per_task:
-        ranged = cut_into_ranges(lines, [group, "text"])
-        placed = scan_in_order(ranged, [group], ["text"], RANGE, before=sum_before("copies"))
-        turn = F.floor(F.col("before") / lines_per_task).alias("turn")
-        staged = stage(placed.select(*lines.columns, turn), partition_by=["turn"])
-        numbers = range(math.ceil(largest / lines_per_task))
-        turns = [staged.where(F.col("turn") == number).drop("turn") for number in numbers]
+    text = F.concat(F.lit("\n"), _line(columns)).alias("text")
+    lines = rows.groupBy(group, text).agg(F.count("*").alias("copies"))
+    ranged = cut_into_ranges(lines, [group, "text"])
+    placed = scan_in_order(ranged, [group], ["text"], RANGE, before=sum_before(F.lit(1)))
+    turn = F.floor(F.col("before") / lines_per_task).alias("turn")
+    staged = stage(placed.select(*lines.columns, turn), partition_by=["turn"])
 
     header, hashed = ",".join(columns).encode(), None
-    for due in turns:
+    for number in range((staged.agg(F.max("turn")).first()[0] or 0) + 1):
+        due = staged.where(F.col("turn") == number).drop("turn")
         due = due.withColumn("state", F.lit(None).cast("binary"))
         if hashed is not None:
             due = due.union(checkpoint(hashed))
-        hashed = _continue_hashes(due, group, header, resumable=len(turns) > 1)
+        hashed = _continue_hashes(due, group, header)
     return hashed.select(
         group,
         F.col("copies").alias("row_count"),
@@ -73,7 +74,7 @@ def fingerprints(
     )
 
 
-def _continue_hashes(due: DataFrame, group: str, header: bytes, resumable: bool) -> DataFrame:
+def _continue_hashes(due: DataFrame, group: str, header: bytes) -> DataFrame:
     """Reduce each group to one row: its digest so far as `text`, its lines, and the hash `state`.
 
     Such a row may be fed back in with further lines, which then continue from it.
@@ -81,24 +82,33 @@ def _continue_hashes(due: DataFrame, group: str, header: bytes, resumable: bool)
     schema = due.schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
 
-    def fold(key: object, members: Iterator[tuple]) -> dict:
-        digest = resumable_hash.Sha256() if resumable else hashlib.sha256()
+    def runs_of_one_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch[group]).run_ends.to_pylist()
+            yield from (batch[start:end] for start, end in pairwise([0, *ends]))
+
+    def written_out(run: pa.RecordBatch) -> Iterator[bytes]:
+        """The run's lines, each as often as it has copies, as a few contiguous buffers."""
+        ends = np.cumsum(run["copies"].to_numpy())
+        for first in range(0, ends.max(initial=0), LINES_PER_UPDATE):
+            places = np.arange(first, min(first + LINES_PER_UPDATE, ends[-1]))
+            texts = run["text"].take(np.searchsorted(ends, places, side="right"))
+            yield texts.buffers()[2][: pc.sum(pc.binary_length(texts)).as_py()].to_pybytes()
+
+    def fold(key: object, runs: Iterator[pa.RecordBatch]) -> dict:
+        digest, total = resumable_hash.Sha256(), 0
         digest.update(header)
-        total = 0
-        for _, text, copies, state in members:
-            total += copies
-            if state is not None:
-                digest = resumable_hash.Sha256(state)
-                continue
-            for done in range(0, copies, COPIES_PER_UPDATE):
-                digest.update(f"\n{text}".encode() * min(copies - done, COPIES_PER_UPDATE))
-        values = (key, digest.hexdigest(), total, digest.state if resumable else None)
-        return dict(zip(schema.names, values, strict=True))
+        for run in runs:
+            total += pc.sum(run["copies"]).as_py()
+            if state := run["state"][0].as_py():
+                digest, run = resumable_hash.Sha256(state), run[1:]
+            for buffer in written_out(run):
+                digest.update(buffer)
+        return dict(zip(schema.names, (key, digest.hexdigest(), total, digest.state), strict=True))
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        folded = [fold(*own) for own in groupby(members, itemgetter(0))]
-        yield from pa.Table.from_pylist(folded, arrow_schema).to_batches()
+        groups = groupby(runs_of_one_group(batches), lambda run: run[group][0].as_py())
+        yield from pa.Table.from_pylist([fold(*own) for own in groups], arrow_schema).to_batches()
 
     in_order = due.repartition(group).sortWithinPartitions(group, F.isnull("state"), "text")
     return in_order.mapInArrow(fold_partition, schema)

@@ -96,10 +96,17 @@ def column_report(rows: DataFrame) -> DataFrame:
     )
 
 
-def sampled_roles(rows: DataFrame, size: int = 2000, seed: int = 42) -> DataFrame:
-    """Infer each column's role from a uniform sample of exactly `size` rows, or all if fewer."""
+def sampled_roles(
+    rows: DataFrame, size: int = 2000, seed: int = 42, place: Sequence[str] = ()
+) -> DataFrame:
+    """Infer each column's role from a uniform sample of exactly `size` rows, or all if fewer.
+
+    Rows are drawn by a seeded hash, so the sample does not depend on how the input is split. Equal
+    rows are drawn together unless the columns of `place`, such as `PLACE_IN_FILE`, tell them apart.
+    """
+    draw = F.xxhash64(F.lit(seed), *map(quoted, rows.columns), *place)
     # Cut off right at the limit, this is a top-k per task; with more on top it can become a sort.
-    lowest_draws = checkpoint(rows.withColumn("_draw", F.rand(seed)).orderBy("_draw").limit(size))
+    lowest_draws = checkpoint(rows.withColumn("_draw", draw).orderBy("_draw").limit(size))
     shares = (
         _read_values(long_form(_trimmed_text(lowest_draws.drop("_draw"))))
         .groupBy("column_name")

@@ -1,7 +1,7 @@
 """A SHA-256 that one task can begin and another finish, which `hashlib` does not allow."""
 
+import _hashlib
 import ctypes
-from ctypes.util import find_library
 
 # At least the size of OpenSSL's SHA256_CTX, a flat struct without pointers.
 STATE_BYTES = 128
@@ -14,7 +14,8 @@ class Sha256:
 
     def __init__(self, state: bytes | None = None):
         if Sha256._openssl is None:
-            Sha256._openssl = ctypes.CDLL(find_library("crypto") or "libcrypto.so.3")
+            # The copy behind `hashlib`, whether that is a module file or built into Python.
+            Sha256._openssl = ctypes.CDLL(getattr(_hashlib, "__file__", None))
         self._context = ctypes.create_string_buffer(state or b"", STATE_BYTES)
         if state is None:
             self._openssl.SHA256_Init(self._context)

@@ -89,6 +89,12 @@ def test_unseen_and_missing_values_drop_no_row(spark):
     assert encoded == [(15, [0, 0, 1]), (1, [0, 0, 1]), (2, [0, 1, 0])]
 
 
+def test_every_value_of_a_category_has_a_sparse_feature_of_its_own(spark):
+    train = spark.range(1000).withColumn("town", F.col("id").cast("string"))
+    encoded = Encoding.learn(train, ["id"], ["town"]).apply(train).collect()
+    assert len({tuple(row.town_one_hot.indices) for row in encoded}) == 1000
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_one_label_alone_is_simply_predicted(spark, label):
     rows = spark.range(5).withColumn("label", F.lit(label))

@@ -126,3 +126,19 @@ def test_checksums_ignore_order_but_not_copies(spark):
 
     assert checksum(rows) == checksum(rows.repartition(3).orderBy(F.desc("id")))
     assert checksum(rows) != checksum(rows.union(rows.limit(1)).union(rows.limit(1)))
+
+
+def test_checksums_tell_apart_rows_that_would_join_alike(spark):
+    pairs = [("a|b", "c"), ("a", "b|c"), (None, "x"), ("None", "x"), ("-", "x"), ("x", None)]
+    numbered = [(number, *pair) for number, pair in enumerate(pairs)]
+    rows = spark.createDataFrame(numbered, "g int, a string, b string")
+    assert fingerprint.checksums(rows, "g", ["a", "b"]).select("checksum").distinct().count() == 6
+
+
+def test_the_sample_does_not_depend_on_how_files_are_split(spark, medium_dir, tmp_path):
+    raw = read_raw(spark, medium_dir, "ventas_raw")
+    raw.repartition(6).write.parquet(f"{tmp_path}/ventas_raw.parquet")
+    one_split = spark.newSession()
+    one_split.conf.set("spark.sql.files.minPartitionNum", "1")
+    roles = [queries.profile_sampled_roles(each, str(tmp_path)) for each in (spark, one_split)]
+    assert_rows(*roles)
