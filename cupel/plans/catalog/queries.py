@@ -1,6 +1,10 @@
 """Catalogue reports, run from a folder of raw tables."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel.functions.labels import Bands
 from cupel.plans.catalog import reports
@@ -8,6 +12,8 @@ from cupel.sources.raw import read_raw
 
 # Parts cost from 900 to 1000, so their bands are cut inside that range.
 PART_PRICE_BANDS = Bands({"economico": 920, "medio": 950}, "premium")
+# The saved searches, each with its price floor and its name prefix.
+SEARCHES = {"price": (30, None), "prefix": (910, "b")}
 
 
 def _products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -33,6 +39,20 @@ def catalog_price_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.price_bands(_products(spark, source_dir), PART_PRICE_BANDS)
 
 
+def catalog_product_search(
+    spark: SparkSession,
+    source_dir: str,
+    searches: Mapping[str, tuple[float, str | None]] = SEARCHES,
+) -> DataFrame:
+    """The products that each search by price floor and name prefix finds, dearest first."""
+    products = _products(spark, source_dir)
+    results = [
+        reports.ranked_matches(products, *criteria).select(F.lit(name).alias("search_name"), "*")
+        for name, criteria in searches.items()
+    ]
+    return reduce(DataFrame.union, results)
+
+
 def catalog_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten best-selling products and the three dearest of every category."""
     lineitem = read_raw(spark, source_dir, "lineitem")

@@ -11,9 +11,11 @@ from cupel.functions.dates import time_literal
 from cupel.functions.labels import Bands
 from cupel.functions.numbers import finite, rounded_ratio
 from cupel.functions.text import contains_text, trim_to_null
-from cupel.operators.ranking import top_per_group, top_rows
+from cupel.operators.ranking import number_rows, top_per_group, top_rows
 from cupel.scratch import checkpoint
 
+UNPRICED = "sin precio"
+
 
 def products_of(part: DataFrame) -> DataFrame:
     return part.select(
@@ -40,6 +42,15 @@ def search_products(
     return products.orderBy(F.desc_nulls_last("price"), "product_id")
 
 
+def ranked_matches(products: DataFrame, price_floor: float, prefix: str | None = None) -> DataFrame:
+    """Number, dearest first, the products above a price whose name starts with a literal prefix."""
+    found = products.where(F.col("price") > price_floor)
+    if prefix is not None:
+        found = found.where(F.col("name").startswith(prefix))
+    found = found.select("product_id", F.col("name").alias("product_name"), "price")
+    return number_rows(found, [F.desc("price"), "product_id"], "position")
+
+
 def category_profile(products: DataFrame, more_than: int = 10) -> DataFrame:
     """Size, share of the whole catalogue and price range of the larger categories."""
     catalogue_size = products.agg(F.count("*")).scalar()
@@ -60,15 +71,12 @@ def category_profile(products: DataFrame, more_than: int = 10) -> DataFrame:
 
 
 def price_bands(products: DataFrame, bands: Bands) -> DataFrame:
-    """How many priced products each category has in each price band."""
-    return (
-        products.dropna(subset=["price"])
-        .groupBy("category", bands.of("price").alias("band"))
-        .agg(
-            F.count("*").alias("products"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-        )
+    """How many products each category has in each price band; those without a price form one."""
+    band = F.when(F.col("price").isNull(), UNPRICED).otherwise(bands.of("price"))
+    return products.groupBy("category", band.alias("band")).agg(
+        F.count("*").alias("products"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
     )
 
 

@@ -32,9 +32,21 @@ FROM products GROUP BY 1 HAVING count(*) > 10
 
 CATALOG_PRICE_BANDS = f"""
 WITH {_PRODUCTS}
-SELECT category, if(price < 920, 'economico', if(price < 950, 'medio', 'premium')) AS band,
+SELECT category,
+    CASE WHEN price < 920 THEN 'economico' WHEN price < 950 THEN 'medio'
+        WHEN price >= 950 THEN 'premium' ELSE 'sin precio' END AS band,
     count(*) AS products, min(price) AS min_price, max(price) AS max_price
-FROM products WHERE price IS NOT NULL GROUP BY 1, 2
+FROM products GROUP BY 1, 2
+"""
+
+CATALOG_PRODUCT_SEARCH = """
+WITH found AS (
+    SELECT 'price' AS search_name, * FROM part WHERE p_retailprice > 30
+    UNION ALL
+    SELECT 'prefix', * FROM part WHERE p_retailprice > 910 AND starts_with(p_name, 'b'))
+SELECT search_name, p_partkey AS product_id, p_name AS product_name, p_retailprice AS price,
+    row_number() OVER (PARTITION BY search_name ORDER BY price DESC, product_id) AS position
+FROM found WHERE isfinite(price)
 """
 
 CATALOG_TOP_PRODUCTS = f"""

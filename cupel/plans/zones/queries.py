@@ -46,7 +46,7 @@ def zone_hourly_occupancy_fact(spark: SparkSession, source_dir: str) -> DataFram
         lambda: stage(_stations(spark, source_dir)),
     )
     jobs.build_occupancy(warehouse, availability, stations)
-    return warehouse.read(jobs.OCCUPANCY.target)
+    return warehouse.read(jobs.OCCUPANCY.target).drop("fecha_id")
 
 
 def zone_station_current_type(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,6 +66,19 @@ def zone_critical_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.critical_hours(_occupancy(spark, source_dir))
 
 
+def zone_hour_drilldown(
+    spark: SparkSession,
+    source_dir: str,
+    tipo_dia: str | None = None,
+    comuna: str | None = None,
+    barrio: str | None = None,
+) -> DataFrame:
+    """Hourly bikes and docks with the critical hours, by day type, district and neighbourhood."""
+    stations = stage(_stations(spark, source_dir))
+    occupancy = gold.hourly_occupancy(_availability(spark, source_dir), stations)
+    return reports.hour_drilldown(occupancy, stations, tipo_dia, comuna, barrio)
+
+
 def zone_station_role_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of the time each station acts as a return, balanced or rental station."""
     stations = checkpoint(_stations(spark, source_dir))

@@ -1,15 +1,30 @@
 """The tables behind the neighbourhood dashboard. Every hour of the fact weighs the same."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.aggregates import rounded_mean, rounded_mean_percent
+from cupel.functions.columns import named
 from cupel.functions.dates import LOCAL_ZONE, from_hour_key, is_weekend, local_time
 from cupel.functions.labels import first_match
 from cupel.operators.ranking import top_per_group
 
 RESOURCES = ["free_bikes", "empty_slots"]
 ROLES = ["devolucion", "equilibrada", "alquiler"]
+# The dashboard's three filters, each with the choice that lets every fact pass.
+EVERYTHING = {
+    "tipo_dia": "Todos los días",
+    "comuna": "Todas las comunas",
+    "barrio": "Todos los barrios",
+}
+
+
+def _day_type(local: Column | str) -> Column:
+    return F.when(is_weekend(local), "Fin de semana").otherwise("Semana")
+
+
+def _district() -> Column:
+    return F.concat(F.lit("Comuna "), F.col("comuna").cast("string")).alias("comuna")
 
 
 def _mean_resources(occupancy: DataFrame, *groups: str) -> DataFrame:
@@ -26,7 +41,7 @@ def time_band_profile(occupancy: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame
     timed = occupancy.withColumn("local", local_time(from_hour_key("time_id"), zone))
     labelled = timed.withColumns(
         {
-            "tipo_dia": F.when(is_weekend("local"), "Fin de semana").otherwise("Semana"),
+            "tipo_dia": _day_type("local"),
             "franja": first_match(bands, "Noche (18-6)"),
         }
     )
@@ -46,6 +61,53 @@ def critical_hours(occupancy: DataFrame, count: int = 3, zone: str = LOCAL_ZONE)
     ).select("zona_id", "metrica", "position", "hora", "promedio")
 
 
+def hour_drilldown(
+    occupancy: DataFrame,
+    stations: DataFrame,
+    tipo_dia: str | None = None,
+    comuna: str | None = None,
+    barrio: str | None = None,
+    count: int = 3,
+    zone: str = LOCAL_ZONE,
+) -> DataFrame:
+    """Mean bikes and free docks by local hour, with the `count` worst hours, for each selection.
+
+    A filter that is not given takes each of its values in turn, and its choice of `EVERYTHING`.
+    The facts are summed once; only those sums are repeated for the selections that they pass.
+    """
+    local = local_time(from_hour_key("time_id"), zone)
+    hours = (
+        occupancy.join(stations.select("station_id", _district(), "barrio"), "station_id", "left")
+        .withColumns({"tipo_dia": _day_type(local), "hora": F.hour(local)})
+        .groupBy(*EVERYTHING, "hora")
+        .agg(
+            F.count("*").alias("fact_rows"),
+            *[F.sum(f"{name}_promedio").alias(name) for name in RESOURCES],
+        )
+    )
+    for (name, everything), chosen in zip(EVERYTHING.items(), (tipo_dia, comuna, barrio)):
+        passed = F.array_distinct(F.array_compact(F.array(name, F.lit(everything))))
+        hours = hours.withColumn(name, F.explode(passed))
+        if chosen is not None:
+            hours = hours.where(F.col(name) == chosen)
+    sums = {name: F.sum(name) for name in ("fact_rows", *RESOURCES)}
+
+    def position(name: str) -> Column:
+        exact_mean = F.col(name).cast("decimal(20,2)") / F.col("fact_rows")
+        rank = F.row_number().over(Window.partitionBy(*EVERYTHING).orderBy(exact_mean, "hora"))
+        return F.when(rank <= count, rank)
+
+    selections = hours.groupBy(*EVERYTHING, "hora").agg(*named(sums))
+    return selections.select(
+        *EVERYTHING,
+        "hora",
+        "fact_rows",
+        *[(F.col(n).cast("double") / F.col("fact_rows")).alias(f"avg_{n}") for n in RESOURCES],
+        position("free_bikes").alias("bikes_position"),
+        position("empty_slots").alias("slots_position"),
+    )
+
+
 def role_profile(occupancy: DataFrame, stations: DataFrame) -> DataFrame:
     """How much of the time each listed station acts in each role."""
     profile = occupancy.groupBy("station_id").agg(
@@ -62,10 +124,9 @@ def role_profile(occupancy: DataFrame, stations: DataFrame) -> DataFrame:
 
 def availability_means(current: DataFrame, stations: DataFrame) -> DataFrame:
     """Mean bikes and free docks right now, per neighbourhood and per district."""
-    district = F.concat(F.lit("Comuna "), F.col("comuna").cast("string")).alias("comuna")
     counts = [f"{name}_actuales" for name in RESOURCES]
     return (
-        current.join(stations.select("station_id", "barrio", district), "station_id")
+        current.join(stations.select("station_id", "barrio", _district()), "station_id")
         .unpivot(counts, ["barrio", "comuna"], "agrupacion", "zona")
         .dropna(subset=["zona"])
         .groupBy("agrupacion", "zona")

@@ -36,7 +36,7 @@ current_roles AS (
         coalesce(short OR ample, false) AS estado_critico_actual
     FROM classed ORDER BY ts DESC),
 local_hours AS (
-    SELECT zona_id, timezone('America/Argentina/Buenos_Aires',
+    SELECT zona_id, station_id, timezone('America/Argentina/Buenos_Aires',
             timezone('UTC', strptime(time_id::VARCHAR, '%Y%m%d%H'))) AS moment,
         unnest(['free_bikes', 'empty_slots']) AS metrica,
         unnest([free_bikes_promedio, empty_slots_promedio]) AS amount
@@ -69,6 +69,32 @@ WINDOW scarcest AS (PARTITION BY zona_id, metrica ORDER BY promedio, hora)
 QUALIFY row_number() OVER scarcest <= 3
 """
 
+ZONE_HOUR_DRILLDOWN = f"""
+WITH {_VIEWS},
+placed AS (
+    SELECT if(isodow(moment) > 5, 'Fin de semana', 'Semana') AS day,
+        'Comuna ' || comuna AS district,
+        barrio AS place, hour(moment)::INTEGER AS hora, metrica, amount
+    FROM local_hours LEFT JOIN dim_station USING (station_id)),
+selections AS (
+    SELECT if(grouping(day) = 1, 'Todos los días', day) AS tipo_dia,
+        if(grouping(district) = 1, 'Todas las comunas', district) AS comuna,
+        if(grouping(place) = 1, 'Todos los barrios', place) AS barrio,
+        hora, count(*) // 2 AS fact_rows,
+        sum(100 * amount) FILTER (metrica = 'free_bikes') / (50 * count(*)) AS avg_free_bikes,
+        sum(100 * amount) FILTER (metrica = 'empty_slots') / (50 * count(*)) AS avg_empty_slots
+    FROM placed GROUP BY hora, CUBE (day, district, place)),
+ranked AS (
+    SELECT *,
+        row_number() OVER (selection ORDER BY avg_free_bikes, hora)::INTEGER AS bikes,
+        row_number() OVER (selection ORDER BY avg_empty_slots, hora)::INTEGER AS slots
+    FROM selections WHERE comuna IS NOT NULL AND barrio IS NOT NULL
+    WINDOW selection AS (PARTITION BY tipo_dia, comuna, barrio))
+SELECT * EXCLUDE (bikes, slots),
+    if(bikes <= 3, bikes, NULL) AS bikes_position, if(slots <= 3, slots, NULL) AS slots_position
+FROM ranked
+"""
+
 ZONE_STATION_ROLE_PROFILE = f"""
 WITH {_VIEWS}
 SELECT station_id, name AS station_name, barrio, comuna,

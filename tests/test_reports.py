@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from cupel.functions.labels import Bands
 from cupel.plans.catalog import reports
 from cupel.plans.events.reports import daily_activity
 from tests.helpers import assert_rows
@@ -75,3 +76,25 @@ def test_outliers_are_rejected_unless_all_ordinary_values_are_equal(spark):
             (date(2024, 1, 1), "sin dato", 6, 1, 8, 1, 4, 0, 1, 184.0, 900.0),
         ],
     )
+
+
+def test_price_bands_add_up_to_their_category(products):
+    bands = reports.price_bands(products, Bands({"low": 9}, "high"))
+    expected = [("A", "low", 2), ("A", "sin precio", 1), ("B", "high", 1)]
+    expected += [(None, "low", 1), (None, "sin precio", 1)]
+    assert_rows(bands.select("category", "band", "products"), expected)
+
+
+@pytest.mark.parametrize(
+    "floor, prefix, found",
+    [
+        (-2, None, [6, 1, 2, 4]),
+        (5, None, [6]),
+        (-2, "red", [6, 2]),
+        (-2, "r_d%", []),
+        (-2, "", [6, 1, 2]),
+    ],
+)
+def test_a_search_is_strictly_above_its_floor_and_literal(products, floor, prefix, found):
+    matches = reports.ranked_matches(products, floor, prefix)
+    assert_rows(matches.select("position", "product_id"), enumerate(found, 1))
