@@ -1,17 +1,24 @@
-"""The command line: run a flow into a warehouse, run one query, or look at what is stored."""
+"""The command line: fill a warehouse from tables, files or contracts, and query or inspect it."""
 
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import timedelta
 from inspect import getdoc
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.plans.flows import FLOWS
+from cupel.contracts import load_contract
+from cupel.contracts.builds import build_from_folder
+from cupel.plans.flows import FLOWS, WATERMARKED
+from cupel.plans.landing import jobs as landing_jobs
 from cupel.quality.health import table_health
 from cupel.registry import all_queries
 from cupel.session import build_session
-from cupel.warehouse import Warehouse
+from cupel.sources.files import read_csv_seed
+from cupel.sources.landing import Landing
+from cupel.warehouse import Table, Warehouse
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -30,6 +37,22 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="describe every flow and query")
     run = commands.add_parser("run", parents=[source, stored], help="run flows into a warehouse")
     run.add_argument("flows", nargs="+", choices=FLOWS)
+    run.add_argument(
+        "--lookback", type=float, default=0, help="hours by which to lower the station watermark"
+    )
+    land = commands.add_parser("land", parents=[stored, result], help="load a folder's new files")
+    land.add_argument("folder", help="where CSV, JSON, JSON-lines and Parquet files are dropped")
+    dataset = land.add_mutually_exclusive_group(required=True)
+    dataset.add_argument("--dataset", help="the bronze table for whatever can be read")
+    dataset.add_argument("--sales", action="store_true", help="check sales files and build gold")
+    land.add_argument("--prefix", default="", help="how the names of the files to load start")
+    build = commands.add_parser("build", parents=[stored, result], help="build contracts' tables")
+    build.add_argument("contracts", nargs="+", type=load_contract, help="TOML, JSON or YAML files")
+    build.add_argument("--source", help="a folder of raw tables that stand for bronze ones")
+    seed = commands.add_parser("seed", parents=[stored, result], help="store a hand-kept lookup")
+    seed.add_argument("table", type=Table, help="the table to replace, as layer.name")
+    seed.add_argument("file", help="a CSV file with a header")
+    seed.add_argument("--schema", required=True, help='its columns, as in "code string, rate int"')
     query = commands.add_parser("query", parents=[source, result], help="run one query")
     query.add_argument("name", choices=all_queries(), metavar="name")
     commands.add_parser("tables", parents=[stored, result], help="report on the stored tables")
@@ -45,13 +68,40 @@ def _describe() -> None:
             print(f"  {name}: {getdoc(function).splitlines()[0]}")
 
 
+def _run_flows(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    for flow in map(FLOWS.get, options.flows):
+        if flow in WATERMARKED:
+            flow(warehouse, options.source, timedelta(hours=options.lookback))
+        else:
+            flow(warehouse, options.source)
+
+
+def _land(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    if options.sales:
+        landing = replace(landing_jobs.SALES_FILES, prefix=options.prefix)
+        landing_jobs.run(warehouse, landing.new_files(warehouse, options.folder), landing)
+    else:
+        landing = Landing(options.dataset, prefix=options.prefix)
+        landing.load_folder(warehouse, options.folder)
+    return landing_jobs.folder_account(warehouse, landing, options.folder)
+
+
 def _result(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.command == "query":
         return all_queries()[options.name](spark, options.source)
     warehouse = Warehouse(spark, options.warehouse)
-    if options.command == "sql":
-        return warehouse.sql(options.statement)
-    return table_health(warehouse, warehouse.tables())
+    match options.command:
+        case "land":
+            return _land(warehouse, options)
+        case "build":
+            return build_from_folder(warehouse, options.contracts, options.source)
+        case "seed":
+            warehouse.replace(options.table, read_csv_seed(spark, options.file, options.schema))
+            return warehouse.read(options.table)
+        case "sql":
+            return warehouse.sql(options.statement)
+        case _:
+            return table_health(warehouse, warehouse.tables())
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -63,8 +113,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("cupel").setLevel(logging.INFO)
     spark = build_session(options.master)
     if options.command == "run":
-        for flow in options.flows:
-            FLOWS[flow](Warehouse(spark, options.warehouse), options.source)
+        _run_flows(Warehouse(spark, options.warehouse), options)
     elif options.output:
         _result(spark, options).write.parquet(options.output)
     else:

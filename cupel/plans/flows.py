@@ -7,6 +7,7 @@ that it is given; `sales` and the wide tables of `customers` are rebuilt from al
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from cupel.plans.customers import jobs as customer_jobs
 from cupel.plans.fx import jobs as fx_jobs
@@ -60,15 +61,16 @@ def fx(warehouse: Warehouse, source_dir: str) -> None:
     fx_jobs.run(warehouse, read_payloads(warehouse.spark, source_dir, "fx_responses"))
 
 
-def stations(warehouse: Warehouse, source_dir: str) -> None:
-    """New station readings to silver, the dimensions, the live state and the hourly fact."""
-    station_jobs.run(warehouse, read_payloads(warehouse.spark, source_dir, "station_snapshots"))
+def stations(warehouse: Warehouse, source_dir: str, lookback: timedelta = timedelta(0)) -> None:
+    """Polled readings to bronze, silver, the dimensions, the live state and the hourly fact."""
+    polls = read_raw(warehouse.spark, source_dir, "station_snapshots")
+    station_jobs.deliver(warehouse, polls, lookback=lookback)
 
 
-def bike_answers(warehouse: Warehouse, source_dir: str) -> None:
-    """Landed answers of the bike service to bronze stations, the directory and a request trace."""
+def bike_answers(warehouse: Warehouse, source_dir: str, lookback: timedelta = timedelta(0)) -> None:
+    """Landed answers of the bike service to the same station tables, the directory and a trace."""
     responses = read_payloads(warehouse.spark, source_dir, "bike_responses")
-    station_jobs.ingest(warehouse, responses)
+    station_jobs.deliver(warehouse, responses=responses, lookback=lookback)
     network_jobs.ingest_directory(warehouse, responses)
 
 
@@ -84,6 +86,9 @@ def zones(warehouse: Warehouse, source_dir: str) -> None:
     zone_jobs.run(warehouse)
 
 
+# The flows that load above a watermark, which a `lookback` lowers.
+WATERMARKED = (stations, bike_answers)
+
 FLOWS: dict[str, Callable[[Warehouse, str], None]] = {
     flow.__name__: flow
     for flow in (sales, landing, customers, market, weather, fx, stations, bike_answers, zones)
