@@ -61,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the source folder's documents through all stages, and return the layout of the batches."""
+    """Take the source folder's documents through all stages; return the layout of the batches."""
     docs = read_raw(spark, sf_dir, "documents")
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))

@@ -31,7 +31,7 @@ def display_width(text: str) -> int:
 
 
 def _place(rows: list[list[Cell]]) -> bool:
-    """Give each cell the first column not held by a cell from above; false if there are too many."""
+    """Give each cell the first column not held from above; false if there are too many columns."""
     hanging: list[Cell] = []
     for number, row in enumerate(rows):
         hanging = [cell for cell in hanging if cell.row + cell.row_span > number]

@@ -37,9 +37,14 @@ class Scorer:
         return fields[Field.TOTAL], weights @ fields
 
     def _interpolate(
-        self, length: int, count: np.ndarray, total: np.ndarray, freed: np.ndarray, lower: np.ndarray
+        self,
+        length: int,
+        count: np.ndarray,
+        total: np.ndarray,
+        freed: np.ndarray,
+        lower: np.ndarray,
     ) -> np.ndarray:
-        """The discounted count plus the freed mass times `lower`; after an unseen context, `lower`."""
+        """Mix the discounted count with `lower`, which stands alone after an unseen context."""
         discounts = np.array([0.0, *self._model.discounts[length - 1]])
         kept = count - discounts.take(count.astype(np.int64), mode="clip")
         return np.divide(kept + freed * lower, total, out=lower, where=total > 0)

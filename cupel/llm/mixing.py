@@ -153,7 +153,7 @@ def with_copies(documents: DataFrame, plan: MixPlan) -> DataFrame:
 
 
 def mix(documents: DataFrame, plan: MixPlan) -> DataFrame:
-    """Return every row, unchanged, as often as the plan takes it; unplanned sources are left out."""
+    """Return every row, unchanged, as often as the plan takes it; it takes no unplanned source."""
     rule, copy = unused_name(documents, "rule"), unused_name(documents, "copy")
     ruled, copies = _with_rule(documents, plan, rule)
     return ruled.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies))).drop(rule, copy)

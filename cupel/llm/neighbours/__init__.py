@@ -70,7 +70,7 @@ def _lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 def _distinct_rows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct vectors, the ascending ids, and each id's vector: the least, if it has several."""
+    """The distinct vectors, the ascending ids, and each id's vector: of several, the least."""
     vectors, vector_of = np.unique(_matrix(rows["vector"]), axis=0, return_inverse=True)
     order = np.argsort(vector_of, kind="stable")
     ids, first = np.unique(rows["id"].to_numpy()[order], return_index=True)
@@ -129,7 +129,8 @@ def _search_shard(
 
         members = leading_ids.take(found.ravel())
         places = members.value_parent_indices().to_numpy()
-        query, ids, score = places // found.shape[1], members.flatten().to_numpy(), scores.take(places)
+        ids = members.flatten().to_numpy()
+        query, score = places // found.shape[1], scores.take(places)
         order = np.lexsort((ids, -score, query))
         if exclude_own_id:
             order = order[ids[order] != own_ids[query[order]]]
@@ -140,7 +141,7 @@ def _search_shard(
 def _search(
     index: DataFrame, queries: DataFrame, find: Finder, k: int, exclude_own_id: bool, block: int
 ) -> DataFrame:
-    """Let every block of usable queries meet every shard in a task, and keep the best `k` of each."""
+    """Let every block of queries meet every shard in a task, and keep each query's best `k`."""
     if k < 1:
         raise ValueError("at least one neighbour must be asked for")
     ship_package(index.sparkSession)

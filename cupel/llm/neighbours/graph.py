@@ -29,7 +29,7 @@ class GraphSettings:
 
 
 def scaled(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
-    """The vectors in single precision, at a scale where their products neither overflow nor vanish."""
+    """The vectors in single precision, scaled so that products neither overflow nor vanish."""
     return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
 
 

@@ -74,7 +74,9 @@ def _score(documents: DataFrame, model: AdditiveModel, text_column: str) -> Colu
     return F.arrow_udf(probability, "double")(_features(documents, text_column))
 
 
-def score_quality(documents: DataFrame, model: AdditiveModel, text_column: str = "text") -> DataFrame:
+def score_quality(
+    documents: DataFrame, model: AdditiveModel, text_column: str = "text"
+) -> DataFrame:
     """Add `quality_score`, the probability of label 1, without a shuffle.
 
     Every row gets one: a null text is scored as the empty text, and equal texts score alike.

@@ -34,13 +34,11 @@ class AdditiveModel:
     terms: list[Term]
 
     def contributions(self, values: np.ndarray) -> dict[str, np.ndarray]:
-        """What each term adds to the log-odds of each row, which is the whole reason for a score."""
-        return {
-            " x ".join(self.feature_names[feature] for feature in term.features): term.table.take(
-                term.cells(values)
-            )
-            for term in self.terms
-        }
+        """What each term adds to the log-odds of each row: the whole reason for its score."""
+        return {self._name(term): term.table.take(term.cells(values)) for term in self.terms}
+
+    def _name(self, term: Term) -> str:
+        return " x ".join(self.feature_names[feature] for feature in term.features)
 
     def probability(self, values: np.ndarray) -> np.ndarray:
         start = np.full(len(values), self.intercept)
@@ -53,7 +51,7 @@ class AdditiveModel:
     def from_json(cls, text: str) -> "AdditiveModel":
         fields = json.loads(text)
         terms = [
-            Term(tuple(term["features"]), list(map(np.array, term["edges"])), np.array(term["table"]))
+            Term(tuple(term["features"]), [*map(np.array, term["edges"])], np.array(term["table"]))
             for term in fields["terms"]
         ]
         return cls(fields["feature_names"], fields["intercept"], terms)

@@ -34,7 +34,8 @@ class Boosting:
 def _edges(values: np.ndarray, bins: int) -> np.ndarray:
     """Borders near the quantiles and in the widest gaps, each halfway between two seen values."""
     distinct, counts = np.unique(values.astype(float), return_counts=True)
-    quantiles = np.searchsorted(counts.cumsum(), np.linspace(0, len(values), bins - bins // 8)[1:-1])
+    ranks = np.linspace(0, len(values), bins - bins // 8)[1:-1]
+    quantiles = np.searchsorted(counts.cumsum(), ranks)
     gaps = np.argsort(-np.diff(distinct), kind="stable")[: bins // 8]
     after = np.union1d(quantiles, gaps)
     after = after[after < len(distinct) - 1]
@@ -104,7 +105,8 @@ class _Booster:
         tree = np.empty_like(term.table)
         for leaf in leaves:
             residual, curvature = sums[leaf].reshape(-1, 2).sum(axis=0)
-            tree[leaf] = self._settings.learning_rate * residual / (curvature + self._settings.ridge)
+            tree[leaf] = residual / (curvature + self._settings.ridge)
+        tree *= self._settings.learning_rate
         term.table += tree
         self._set_log_odds(self._log_odds + tree.take(cells))
         return True

@@ -50,7 +50,8 @@ def _class_of(character: str) -> int:
         return _PUNCTUATION
     if character.isupper():
         return _UPPER
-    return {"L": _LETTER, "M": _LETTER, "N": _DIGIT}.get(unicodedata.category(character)[0], _SYMBOL)
+    category = unicodedata.category(character)[0]
+    return {"L": _LETTER, "M": _LETTER, "N": _DIGIT}.get(category, _SYMBOL)
 
 
 @cache

@@ -1,8 +1,8 @@
 """Near-duplicate detection by SimHash.
 
 `fingerprints` reduces each text to 64 bits. `search` links all distinct fingerprints within a
-Hamming distance, exactly, by the generalised pigeonhole principle that `pigeonhole` plans. Documents
-that are linked, directly or through others, form a group, which the least id represents.
+Hamming distance, exactly, by the generalised pigeonhole principle that `pigeonhole` plans.
+Documents that are linked, directly or through others, form a group, which the least id represents.
 """
 
 from pyspark.sql import DataFrame
@@ -51,7 +51,7 @@ def group_near_duplicates(
     text_column: str = "text",
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """Return, for every row, its id, its `fingerprint` and the least id of its group, `component_id`.
+    """Return every row's id, its `fingerprint`, and the least id of its group as `component_id`.
 
     Two fingerprints are linked if at most `max_distance` bits differ. A text that is null or has no
     words has the fingerprint 0 and is linked like any other. A repeated row gets the same result

@@ -51,7 +51,9 @@ def best_part_count(fingerprints: int, max_distance: int) -> int:
 
     def cost(parts: int) -> float:
         shares = zip(_even_split(BITS, parts), _even_split(max_distance - parts + 1, parts))
-        return sum(_ball(bits, radius) * (PROBE_COST + fingerprints / 2**bits) for bits, radius in shares)
+        return sum(
+            _ball(bits, radius) * (PROBE_COST + fingerprints / 2**bits) for bits, radius in shares
+        )
 
     return min(range(1, max_distance + 2), key=cost)
 

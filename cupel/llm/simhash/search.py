@@ -59,7 +59,8 @@ def plan_search(prints: DataFrame, max_distance: int, parts: int | None = None)
     shares = {}
     for number, field in enumerate(fields):
         own = numbers == number
-        histogram = np.bincount(pigeonhole.extract(values[own], field), counts[own], 2 ** len(field))
+        bins = pigeonhole.extract(values[own], field)
+        histogram = np.bincount(bins, counts[own], minlength=2 ** len(field))
         shares[field] = pigeonhole.shares_by_distance(histogram, max_distance)
     return SearchPlan(groups, shares, count, max_distance)
 

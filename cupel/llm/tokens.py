@@ -39,7 +39,7 @@ def _encoding(rank_file: bytes, pattern: str) -> tiktoken.Encoding:
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """A rank file's content, which travels with the tasks, so executors need no copy of the file."""
+    """A rank file's content. It travels with the tasks, so executors need no copy of the file."""
 
     rank_file: bytes = field(repr=False)
     pattern: str = SPLIT_PATTERN

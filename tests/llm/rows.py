@@ -11,8 +11,8 @@ from cupel.sources.literals import literal_table
 
 # Names that the operators use for their working columns, and two that are awkward to refer to.
 CLASHING_NAMES = """
-    id key value count size digest item keep_id fingerprint draw load _digest _winner _position _rule
-    _copy _fields _salt _salts _hot_key _table_key _boilerplate _key _score a.b `c""".split()
+    id key value count size digest item keep_id fingerprint draw load _digest _winner _position
+    _rule _copy _fields _salt _salts _hot_key _table_key _boilerplate _key a.b `c""".split()
 
 
 def documents(spark: SparkSession, rows) -> DataFrame:

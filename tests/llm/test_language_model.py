@@ -2,13 +2,23 @@ import math
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
+from zlib import crc32
 
 import numpy as np
 import pytest
 
+from cupel.llm import queries
 from cupel.llm.language_model import NgramModel, blocks, score_texts, train_model
 from cupel.llm.language_model.tables import ShardedTable
-from tests.llm.rows import assert_carried_along, documents, plan_of, prose, with_clashing_columns
+from tests.helpers import assert_rows
+from tests.llm.rows import (
+    assert_carried_along,
+    documents,
+    plan_of,
+    prose,
+    stored,
+    with_clashing_columns,
+)
 
 START, END = object(), object()
 
@@ -158,7 +168,8 @@ def test_table_finds_its_keys_and_no_others_after_a_repeated_write(tmp_path, siz
     for shard in (0, 1, 2, 1):
         own = blocks.shard_of(hashes, 3) == shard
         table.write(shard, hashes[own], block[1:, own])
-    assert table.open().find([keys])[0].tolist() == np.where(keys < size, keys % 700 + 1, 0).tolist()
+    (found,) = table.open().find([keys])
+    assert found.tolist() == np.where(keys < size, keys % 700 + 1, 0).tolist()
 
 
 def test_blocks_survive_dealing_and_gathering():
@@ -170,3 +181,26 @@ def test_blocks_survive_dealing_and_gathering():
     dealt = [blocks.deal(part, 2, 7) for part in np.hsplit(block, 5)]
     _, summed = blocks.gather(dealt, 2, 3, buffer_records=300)
     assert {(first, second): count for first, second, count in summed.T.tolist()} == dict(expected)
+
+
+def test_query_learns_from_nine_tenths_and_beats_the_unigrams_on_the_rest(spark, source_dir):
+    texts = {i: tokens_of(text) for i, text in stored(source_dir, "documents", "doc_id", "text")}
+    held_out = {doc_id for doc_id in texts if crc32(str(doc_id).encode()) % 10 == 0}
+    counts = Counter(token for i, tokens in texts.items() if i not in held_out for token in tokens)
+    total = counts.total()
+    smoothed_total = total + 0.1 * (len(counts) + 1)
+    expected = [
+        (
+            doc_id,
+            doc_id in held_out,
+            len(tokens),
+            sum(token in counts for token in tokens),
+            total,
+            sum(math.log10((counts[token] + 0.1) / smoothed_total) for token in tokens),
+        )
+        for doc_id, tokens in texts.items()
+    ]
+    scored = queries.language_model_scores(spark, source_dir)
+    assert_rows(scored.drop("score", "perplexity"), expected)
+    model, baseline = scored.where("held_out").groupBy().sum("score", "base_score").first()
+    assert baseline < model < 0
