@@ -28,6 +28,11 @@ class StoragePath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def file_size(self) -> int | None:
+        """Return the bytes of a file; None for a folder."""
+        status = self._files.getFileStatus(self._path)
+        return status.getLen() if status.isFile() else None
+
     def matches(self) -> list[str]:
         """Return the locations that the path matches when read as a glob pattern."""
         found = self._files.globStatus(self._path)

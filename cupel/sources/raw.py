@@ -40,6 +40,9 @@ SCHEMAS = {
         ingested_at timestamp_ntz""",
 }
 
+# What Parquet writers put in one row group unless they are told otherwise.
+ROW_GROUP_BYTES = 128 << 20
+
 # The hidden columns that say where a row of a raw table is stored.
 PLACE_IN_FILE = ("_metadata.file_name", "_metadata.row_index")
 
@@ -77,3 +80,16 @@ def spread(documents: DataFrame) -> DataFrame:
 
 def read_payloads(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spread(read_raw(spark, source_dir, table))
+
+
+def read_texts(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Read a table that starts with a unique id and whose every row takes long to process.
+
+    However Spark splits a file, one task reads a whole row group. A table that is a single small
+    file is therefore spread over the cores; no other is shuffled.
+    """
+    rows = read_raw(spark, source_dir, table)
+    size = StoragePath(spark, _location(source_dir, table)).file_size()
+    if size is None or size > ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism, rows[0])
