@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel import build_session
 from cupel.llm import corpus, exact_dedup, mixing, packing, quality, simhash, tokens
 from cupel.scratch import stage
-from cupel.sources.raw import read_raw
+from cupel.sources.raw import read_texts
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the source folder's documents through all stages; return the layout of the batches."""
-    docs = read_raw(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir, "documents")
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
     return docs

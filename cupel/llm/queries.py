@@ -18,7 +18,7 @@ from cupel.llm.pii import KINDS, find_personal_data
 from cupel.llm.simhash import group_near_duplicates
 from cupel.llm.tokens import Tokenizer, with_token_count
 from cupel.scratch import stage
-from cupel.sources.raw import read_raw
+from cupel.sources.raw import read_texts
 
 # Every so many vectors is a query for its so many nearest neighbours.
 QUERY_EVERY, NEIGHBOURS = 20, 20
@@ -26,7 +26,7 @@ QUERY_EVERY, NEIGHBOURS = 20, 20
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Render every web page as the text that a reader sees, with its layout."""
-    pages = extract_text(read_raw(spark, source_dir, "pages"))
+    pages = extract_text(read_texts(spark, source_dir, "pages"))
     return pages.select("page_id", "url", "title", "text")
 
 
@@ -49,7 +49,7 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """List each document's personal data; the counts and the digest cover what is not disguised."""
     found = F.col("personal_data")
     plain = F.filter(found, lambda span: ~span.disguised)
-    return find_personal_data(read_raw(spark, source_dir, "documents")).select(
+    return find_personal_data(read_texts(spark, source_dir, "documents")).select(
         "doc_id",
         *(_count_of_kind(plain, kind) for kind in KINDS),
         F.sha2(_listed(plain), 256).alias("base_sha256"),
@@ -60,7 +60,7 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document's quality with a model that has not seen the held-out labels."""
-    documents = read_raw(spark, source_dir, "documents")
+    documents = read_texts(spark, source_dir, "documents")
     model = quality.fit_quality_model(documents, corpus.training_labels(spark, source_dir))
     score = F.col("quality_score")
     return quality.score_quality(documents, model).select(
@@ -73,7 +73,7 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document with a trigram model of nine tenths of them, and a unigram baseline."""
-    documents = read_raw(spark, source_dir, "documents")
+    documents = read_texts(spark, source_dir, "documents")
     held_out = corpus.held_out_from_language_model()
     model = train_model(documents.where(~held_out))
     return score_texts(documents, model).select(
@@ -90,26 +90,26 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Index every embedding, and find the twenty largest inner products of every twentieth."""
-    vectors = read_raw(spark, source_dir, "embeddings")
+    vectors = read_texts(spark, source_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
     return neighbours.search(neighbours.build_index(vectors), queries, NEIGHBOURS)
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give every document its SimHash and the least id among its near duplicates and theirs."""
-    grouped = group_near_duplicates(read_raw(spark, source_dir, "documents"))
+    grouped = group_near_duplicates(read_texts(spark, source_dir, "documents"))
     return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Say of every document how many have its text, white space aside, and which of them stays."""
-    marked = mark_exact_duplicates(read_raw(spark, source_dir, "documents"))
+    marked = mark_exact_duplicates(read_texts(spark, source_dir, "documents"))
     return marked.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Say how many words of every document a mix of the sources takes, in at most three epochs."""
-    documents = read_raw(spark, source_dir, "documents")
+    documents = read_texts(spark, source_dir, "documents")
     sized = stage(documents.select("doc_id", "source", word_count("text").alias("size")))
     plan = mixing.plan_mix(sized, mixing.cycled_weights(sized, corpus.WEIGHT_CYCLE), size="size")
     taken = (F.col("copies") * F.col("size")).alias("taken")
@@ -120,4 +120,5 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def training_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tokenise every document and give each of its sequences a place in a batch of like lengths."""
-    return pack(with_token_count(read_raw(spark, source_dir, "documents"), Tokenizer.from_file()))
+    documents = read_texts(spark, source_dir, "documents")
+    return pack(with_token_count(documents, Tokenizer.from_file()))
