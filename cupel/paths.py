@@ -33,6 +33,10 @@ class StoragePath:
         status = self._files.getFileStatus(self._path)
         return status.getLen() if status.isFile() else None
 
+    def total_size(self) -> int:
+        """Return the bytes of all files in and below a folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def matches(self) -> list[str]:
         """Return the locations that the path matches when read as a glob pattern."""
         found = self._files.globStatus(self._path)

@@ -329,6 +329,8 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         writer = rows.write.format(table.file_format).options(**FILE_OPTIONS[table.file_format])
         writer = writer.mode(mode).option("partitionOverwriteMode", "dynamic")
+        # Under the usual attempt number, a job would also commit what a crashed one left behind.
+        writer = writer.option("mapreduce.job.application.attempt.id", uuid4().int % 2**31)
         writer.partitionBy(*table.folder_columns).save(self.location(table))
 
     def _reader(self, table: Table, schema: StructType) -> DataFrameReader:

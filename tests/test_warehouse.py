@@ -104,6 +104,16 @@ def test_tables_replaced_together_agree_wherever_a_job_stops(
     assert_rows(restarted.read(sound), tuesday if moves_before_the_stop else monday)
 
 
+def test_files_that_a_crashed_append_left_behind_are_never_committed(warehouse, frame):
+    warehouse.append(BY_DAY, frame(STORED[:1]))
+    (written,) = files_of(warehouse, BY_DAY)
+    task = Path(warehouse.location(BY_DAY), "_temporary/0/task_1_0001_m_000000", f"ds={MONDAY}")
+    task.mkdir(parents=True)
+    (task / "part-crashed.parquet").write_bytes(written.read_bytes())
+    warehouse.append(BY_DAY, frame(STORED[1:]))
+    assert_rows(warehouse.read(BY_DAY), STORED)
+
+
 def test_only_a_folder_made_by_the_same_object_can_be_removed(spark, tmp_path):
     with pytest.raises(PermissionError):
         StoragePath(spark, str(tmp_path)).remove_created_folder()
