@@ -5,7 +5,7 @@ its first rows are the key. A corpus has about as many n-grams as words, and one
 would cost several times the text. A packed block costs about four bytes a record.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +19,7 @@ _ARROW_SCHEMA = pa.schema({"shard": pa.int32(), "block": pa.binary()})
 _GOLDEN, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
-def hash_columns(fields: np.ndarray | list[np.ndarray]) -> np.ndarray:
+def hash_columns(fields: Sequence[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each record."""
     hashes = np.ones(len(fields[0]), np.uint64)
     for field in fields:

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from enum import IntEnum
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,19 @@ DESCRIPTION_FILE = "model.json"
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
 
+class Field(IntEnum):
+    """An n-gram's statistics. The highest order has only the first, the number of occurrences."""
+
+    # The distinct words that precede it, which is the count that Kneser-Ney uses below the top.
+    COUNT = 0
+    # As a context: the sum of the counts of its extensions by one word, by how much that sum
+    # exceeds their number, and how many of them have a count of 2, and of more.
+    TOTAL = 1
+    SURPLUS = 2
+    TWICE = 3
+    OFTEN = 4
+
+
 def estimate_discounts(seen: Sequence[int]) -> list[float]:
     """The discounts of counts 1, 2 and more, from the numbers of n-grams seen 1 to 4 times."""
     if not all(seen):
@@ -35,6 +49,11 @@ class NgramModel:
     # The tokens learnt from, in all and distinct; the end of a text is one of them.
     tokens: int
     distinct_tokens: int
+    stored_bytes: int
+
+    @property
+    def tables(self) -> list[ShardedTable]:
+        return [self.vocabulary, *self.orders]
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the description. Until it is there, a folder holds no usable model."""

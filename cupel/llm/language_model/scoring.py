@@ -2,108 +2,49 @@
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.columns import with_fields
+from cupel.llm.columns import unused_name, with_fields
+from cupel.llm.language_model.excerpts import score_by_excerpts
 from cupel.llm.language_model.model import NgramModel
-from cupel.llm.language_model.training import Field
-from cupel.llm.language_model.words import START_ID, Words, split_words
-from cupel.llm.workers import SLICE_BYTES, ship_package, valid_text
+from cupel.llm.language_model.probabilities import SCORES, Scorer
+from cupel.llm.workers import ship_package, valid_text
 
-SCORES = """
-    n_tokens long, n_known long, log10_probability double, perplexity double,
-    unigram_log10_probability double"""
+# The largest model that every executor is asked to map whole; it should fit the page cache.
+MAX_MAPPED_BYTES = 16 << 30
 
-# What the unigram baseline adds to every count, that of the unknown word included.
-BASELINE_PSEUDO_COUNT = 0.1
 
-
-class Scorer:
-    """A task's view of a model."""
-
-    def __init__(self, model: NgramModel):
-        self._model = model
-        self._vocabulary = model.vocabulary.open()
-        self._orders = [table.open() for table in model.orders]
-
-    def _as_context(self, fields: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """For contexts of `length` words: their total, and the part that discounting sets free."""
-        once, twice, often = self._model.discounts[length]
-        weights = np.zeros(len(Field))
-        weights[Field.TOTAL :] = once, -once, twice - once, often - once
-        return fields[Field.TOTAL], weights @ fields
-
-    def _interpolate(
-        self,
-        length: int,
-        count: np.ndarray,
-        total: np.ndarray,
-        freed: np.ndarray,
-        lower: np.ndarray,
-    ) -> np.ndarray:
-        """Mix the discounted count with `lower`, which stands alone after an unseen context."""
-        discounts = np.array([0.0, *self._model.discounts[length - 1]])
-        kept = count - discounts.take(count.astype(np.int64), mode="clip")
-        return np.divide(kept + freed * lower, total, out=lower, where=total > 0)
-
-    def probabilities(self, words: Words, ids: np.ndarray) -> np.ndarray:
-        """Each token's probability after its history, built up from the unigrams."""
-        model = self._model
-        fields = self._orders[0].find([ids]).astype(float)
-        uniform = np.full(len(ids), 1 / (model.distinct_tokens + 1))
-        total, freed = self._as_context(np.array(model.empty_context, float), 0)
-        probability = self._interpolate(1, fields[Field.COUNT], total, freed, uniform)[words.codes]
-
-        history = words.history(ids, len(self._orders))
-        for length in range(1, len(self._orders)):
-            context = self._as_context(fields, length)
-            if length == 1:
-                context = [values[words.codes] for values in context]
-            opening = self._orders[length - 1].find(np.full((length, 1), START_ID, np.uint64))
-            at_start = self._as_context(opening.astype(float), length)
-            total, freed = map(words.previous, context, at_start)
-            fields = self._orders[length].find(history[-length - 1 :]).astype(float)
-            probability = self._interpolate(
-                length + 1, fields[Field.COUNT], total, freed, probability
-            )
-        return probability
-
-    def score(self, words: Words) -> pa.StructArray:
-        model = self._model
-        ids, occurrences = self._vocabulary.find([words.hashes])
-        n_tokens = np.diff(words.starts, append=len(words.codes)).astype(np.int64)
-        log10_probability = words.sum_by_text(np.log10(self.probabilities(words, ids)))
-        smoothed_total = model.tokens + BASELINE_PSEUDO_COUNT * (model.distinct_tokens + 1)
-        baseline = np.log10((occurrences + BASELINE_PSEUDO_COUNT) / smoothed_total)
-        scores = {
-            "n_tokens": n_tokens,
-            "n_known": words.sum_by_text((occurrences > 0).astype(np.int64)[words.codes]),
-            "log10_probability": log10_probability,
-            "perplexity": 10 ** (-log10_probability / n_tokens),
-            "unigram_log10_probability": words.sum_by_text(baseline[words.codes]),
-        }
-        return pa.record_batch(scores).to_struct_array()
-
-
-def score_texts(documents: DataFrame, model: NgramModel, text_column: str = "text") -> DataFrame:
-    """Add each whole text's `log10_probability` and `perplexity` per token, without a shuffle.
+def score_texts(
+    documents: DataFrame,
+    model: NgramModel,
+    text_column: str = "text",
+    max_mapped_bytes: int = MAX_MAPPED_BYTES,
+) -> DataFrame:
+    """Add each whole text's `log10_probability` and `perplexity` per token.
 
     `n_tokens` counts its words and its end, and `n_known` those that the model has seen; an unknown
     word gets its share of the mass that the unigrams set free. `unigram_log10_probability` is a
     baseline without context, from additively smoothed word counts. A null or empty text is an end
     alone, and repeated rows get the same scores.
+
+    Every worker maps a model of up to `max_mapped_bytes`, and nothing is shuffled. A larger one
+    stays where it is and the look-ups travel to its shards, which gives the same scores.
     """
-    spark = documents.sparkSession
+    spark, text = documents.sparkSession, valid_text(text_column)
     ship_package(spark)
+    if model.stored_bytes > max_mapped_bytes:
+        digest, scores = unused_name(documents, "digest"), unused_name(documents, "scores")
+        keyed = documents.withColumn(digest, F.unhex(F.sha2(text, 256)))
+        found = score_by_excerpts(keyed.select(digest, text).toDF("digest", "text"), model)
+        joined = keyed.join(found.toDF(digest, scores), digest, "left")
+        return with_fields(joined, F.col(scores)).drop(digest, scores)
+
     for table in (model.vocabulary, model.orders[0]):
         table.distribute(spark)
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = Scorer(model)
-        for texts in batches:
-            yield pa.concat_arrays(list(map(scorer.score, split_words(texts, SLICE_BYTES))))
+        return map(Scorer(model, *(table.open() for table in model.tables)).score, batches)
 
-    return with_fields(documents, F.arrow_udf(score, SCORES)(valid_text(text_column)))
+    return with_fields(documents, F.arrow_udf(score, SCORES)(text))

@@ -7,6 +7,7 @@ makes six or seven bytes an entry, and about one absent key in 300 million is ta
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise
@@ -30,11 +31,11 @@ def _bucket_and_key(hashes: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, n
 
 
 class Shard:
-    """One mapped file. The operating system pages it in, and shares it among the workers."""
+    """One file. If it is mapped, the operating system pages it in and shares it among workers."""
 
-    def __init__(self, path: str, width: int):
-        with pa.memory_map(path) as mapped:
-            arrays = pa.ipc.open_file(mapped).get_batch(0)
+    def __init__(self, file: pa.NativeFile, width: int):
+        with file:
+            arrays = pa.ipc.open_file(file).get_batch(0)
         self._directory, self._keys, self._codes, values = (
             column.values.to_numpy() for column in arrays.columns
         )
@@ -112,11 +113,18 @@ class ShardedTable:
     def open(self) -> "TableReader":
         return TableReader(self)
 
+    def fetch_shard(self, shard: int) -> Shard:
+        """Open one shard where it is stored: mapped if that is possible, or else read."""
+        files, path = self._file(shard)
+        opened = pa.memory_map(path) if self.is_mounted() else files.open_input_file(path)
+        return Shard(opened, self.width)
+
     def map_shard(self, shard: int) -> Shard:
+        """Map one shard of a table that is mounted or has been distributed."""
         if self.is_mounted():
-            return Shard(self._file(shard)[1], self.width)
+            return self.fetch_shard(shard)
         folder = SparkFiles.get(self.folder.rpartition("/")[2])
-        return Shard(f"{folder}/{self.name}-{shard}.arrow", self.width)
+        return Shard(pa.memory_map(f"{folder}/{self.name}-{shard}.arrow"), self.width)
 
 
 class TableReader:
@@ -126,7 +134,7 @@ class TableReader:
         self._table = table
         self._shard = cache(table.map_shard)
 
-    def find(self, key_fields: np.ndarray | list[np.ndarray]) -> np.ndarray:
+    def find(self, key_fields: Sequence[np.ndarray]) -> np.ndarray:
         """The fields of each key, as one array per field; an absent key has zeros."""
         hashes = hash_columns(key_fields)
         shard = shard_of(hashes, self._table.shards)

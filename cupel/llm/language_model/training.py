@@ -7,7 +7,6 @@ n-gram, after summing within the sending task, so no word or context is too freq
 
 import math
 from collections.abc import Iterator
-from enum import IntEnum
 from uuid import uuid4
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.language_model import blocks
-from cupel.llm.language_model.model import NgramModel, estimate_discounts
+from cupel.llm.language_model.model import Field, NgramModel, estimate_discounts
 from cupel.llm.language_model.tables import ShardedTable
 from cupel.llm.language_model.words import FIRST_WORD_ID, START_ID, split_words
 from cupel.llm.workers import ship_package, valid_text
@@ -33,19 +32,6 @@ _COUNTED = f"{blocks.SCHEMA}, summary array<long>"
 _SUMMARY_SIZE = 5
 
 
-class Field(IntEnum):
-    """An n-gram's statistics. The highest order has only the first, the number of occurrences."""
-
-    # The distinct words that precede it, which is the count that Kneser-Ney uses below the top.
-    COUNT = 0
-    # As a context: the sum of the counts of its extensions by one word, by how much that sum
-    # exceeds their number, and how many of them have a count of 2, and of more.
-    TOTAL = 1
-    SURPLUS = 2
-    TWICE = 3
-    OFTEN = 4
-
-
 def _by_shard(pieces: DataFrame, shards: int) -> GroupedData:
     """Give each shard a task of its own, also one for which there is no piece."""
     every = pieces.sparkSession.range(shards, numPartitions=1).selectExpr("int(id) AS shard")
@@ -210,6 +196,9 @@ def train_model(
     discounts = [estimate_discounts(rare) for _, *rare in summaries]
     total, once, twice, *_ = summaries[0]
     empty_context = [0, total, total - distinct_tokens, twice, distinct_tokens - once - twice]
-    model = NgramModel(vocabulary, tables, discounts, empty_context, tokens, distinct_tokens)
+    stored_bytes = StoragePath(spark, folder).total_size()
+    model = NgramModel(
+        vocabulary, tables, discounts, empty_context, tokens, distinct_tokens, stored_bytes
+    )
     model.save(spark, folder)
     return model

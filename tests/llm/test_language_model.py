@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from cupel.llm import queries
-from cupel.llm.language_model import NgramModel, blocks, score_texts, train_model
+from cupel.llm.language_model import NgramModel, blocks, excerpts, score_texts, train_model
 from cupel.llm.language_model.tables import ShardedTable
 from tests.helpers import assert_rows
 from tests.llm.rows import (
@@ -132,8 +132,22 @@ def test_scoring_shuffles_nothing_and_carries_columns_along(spark, trigrams):
     assert_carried_along(scored)
 
 
+def test_a_model_too_large_to_map_whole_gives_the_same_scores(spark, trigrams, training_texts):
+    texts = [*training_texts[100:], training_texts[100], "unseen words", "w1 unseen w2 w1"]
+    rows = with_clashing_columns(documents(spark, enumerate(texts)))
+    routed = score_texts(rows, trigrams, max_mapped_bytes=trigrams.stored_bytes - 1)
+    assert "ArrowEvalPython" not in plan_of(routed)
+    assert_rows(routed, score_texts(rows, trigrams).collect())
+
+    keyed = documents(spark, enumerate(training_texts[:20]))
+    keyed = keyed.selectExpr("binary(string(doc_id)) AS digest", "text")
+    in_chunks = excerpts.score_by_excerpts(keyed, trigrams, chunk_bytes=500)
+    assert_rows(in_chunks.select("digest", "scores.*"), score_texts(keyed, trigrams))
+
+
 def test_empty_tables(spark, trigrams):
     assert scores(spark, trigrams, []) == []
+    assert score_texts(documents(spark, []), trigrams, max_mapped_bytes=0).collect() == []
     (row,) = scores(spark, train_model(documents(spark, [])), ["any text"])
     assert (row.n_known, row.log10_probability, row.unigram_log10_probability) == (0, 0, 0)
 
