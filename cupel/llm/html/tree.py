@@ -6,6 +6,7 @@ import re
 # Element names by the part that they play in the HTML standard.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = "script style title textarea xmp iframe noembed noframes noscript".split()
+FORMATTING = frozenset("b big code em font i nobr s small strike strong tt u".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("ul ol menu dir".split())
 CELLS = frozenset({"td", "th"})
@@ -41,6 +42,8 @@ _IMPLIED_ENDS = {
 
 # As in browsers, elements nested deeper than a limit become siblings. No text is lost.
 MAX_DEPTH = 128
+# Formatting tags that are never closed do so sooner, which saves the depth for real structure.
+MAX_FORMATTING_DEPTH = 16
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _TOKEN = re.compile(
@@ -138,6 +141,9 @@ class Document:
             self._close(("p",), _PARAGRAPH_SCOPE)
             if tag in HEADINGS and self._open[-1].tag in HEADINGS:
                 self._open.pop()
+        elif tag in FORMATTING:
+            if all(outer.tag in FORMATTING for outer in self._open[-MAX_FORMATTING_DEPTH:]):
+                self._open.pop()
         if tag in VOID or attributes.endswith("/") and self._is_foreign(tag):
             self._open[-1].children.append(element)
         else:

@@ -105,6 +105,11 @@ def test_endless_nesting_keeps_its_text_in_bounded_time(piece):
     assert time.process_time() - started < 10
 
 
+def test_unclosed_formatting_does_not_flatten_what_follows():
+    markup = "<font>" * 500 + "<div hidden><p>no</div><ul><li>a<ul><li>b"
+    assert render(markup)[1] == "- a\n  - b"
+
+
 def test_absurd_numbers_do_no_harm():
     markup = f"&#{'9' * 5000};<table><td colspan={'9' * 5000}>a<td>b</table><ol start=x><li>c"
     assert render(markup)[1] == "\N{REPLACEMENT CHARACTER}\n\na  b\n\n1. c"
