@@ -16,6 +16,8 @@ NO_NODE = -1
 # Searches advance together in batches of this many, each expanding several nodes a step.
 SEARCHES_AT_ONCE = 256
 EXPANDED_PER_STEP = 4
+# Vectors are gathered and multiplied in runs of this many, which stay in the processor's cache.
+PRODUCTS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,41 @@ def _best(scores: np.ndarray, count: int) -> np.ndarray:
     return np.argpartition(-scores, count - 1, axis=1)[:, :count]
 
 
+def _by_row(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `rows`, and a matrix of the positions at which each occurs, padded with -1."""
+    order = np.argsort(rows, kind="stable")
+    distinct, first, row_of = np.unique(rows[order], return_index=True, return_inverse=True)
+    column = np.arange(len(order)) - first[row_of]
+    positions = np.full((len(distinct), column.max() + 1), NO_NODE)
+    positions[row_of, column] = order
+    return distinct, positions
+
+
+def _unseen_neighbours(
+    edges: np.ndarray, expanded: np.ndarray, seen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Mark the neighbours of each query's `expanded` nodes; return the new (query, node) pairs."""
+    cells, marks = [], seen.reshape(-1)
+    for nodes in expanded.T:
+        asking = np.flatnonzero(nodes != NO_NODE)
+        neighbours = edges[nodes[asking]]
+        reached = asking[:, None] * seen.shape[1] + neighbours
+        cells.append(reached[(neighbours != NO_NODE) & ~marks.take(reached)])
+        marks[cells[-1]] = True
+    return np.divmod(np.concatenate(cells), seen.shape[1])
+
+
+def _products(
+    points: np.ndarray, nodes: np.ndarray, queries: np.ndarray, asking: np.ndarray
+) -> np.ndarray:
+    """The inner product of each of the `nodes` with the query that is `asking` for it."""
+    products = np.empty(len(nodes), np.float32)
+    for start in range(0, len(nodes), PRODUCTS_AT_ONCE):
+        run = slice(start, start + PRODUCTS_AT_ONCE)
+        products[run] = np.vecdot(points.take(nodes[run], 0), queries.take(asking[run], 0))
+    return products
+
+
 def beam_search(
     points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -50,29 +87,25 @@ def beam_search(
     rows, width = np.arange(len(queries))[:, None], min(width, len(points))
     beam, scores = np.tile(np.arange(width), (len(queries), 1)), queries @ points[:width].T
     waiting = np.ones(beam.shape, bool)
-    # The last column stands for NO_NODE.
-    seen = np.zeros((len(queries), len(points) + 1), bool)
-    seen[:, :width] = seen[:, NO_NODE] = True
+    seen = np.zeros((len(queries), len(points)), bool)
+    seen[:, :width] = True
 
     expanded = []
     while waiting.any():
         picked = _best(np.where(waiting, scores, -np.inf), EXPANDED_PER_STEP)
         expanded.append(np.where(waiting[rows, picked], beam[rows, picked], NO_NODE))
-        active = rows[waiting.any(axis=1)]
         waiting[rows, picked] = False
 
-        reached = []
-        for nodes in expanded[-1][active[:, 0]].T:
-            neighbours = np.where(nodes[:, None] == NO_NODE, NO_NODE, edges[nodes])
-            reached.append(np.where(seen[active, neighbours], NO_NODE, neighbours))
-            seen[active, neighbours] = True
-        reached, active = np.hstack(reached), active[:, 0]
-        found = (points.take(reached, axis=0) @ queries[active, :, None])[:, :, 0]
-        found[reached == NO_NODE] = -np.inf
-
-        kept = _best(np.hstack([scores[active], found]), width)
-        for state, new in ((beam, reached), (scores, found), (waiting, reached != NO_NODE)):
-            state[active] = np.take_along_axis(np.hstack([state[active], new]), kept, axis=1)
+        asking, reached = _unseen_neighbours(edges, expanded[-1], seen)
+        found = _products(points, reached, queries, asking)
+        better = np.flatnonzero(found > scores.min(axis=1)[asking])
+        if len(better):
+            improved, places = _by_row(asking[better])
+            found = np.where(places == NO_NODE, -np.inf, found[better][places])
+            kept = _best(np.hstack([scores[improved], found]), width)
+            news = (reached[better][places], found, places != NO_NODE)
+            for state, new in zip((beam, scores, waiting), news):
+                state[improved] = np.take_along_axis(np.hstack([state[improved], new]), kept, 1)
     return beam, np.hstack(expanded)
 
 
@@ -124,12 +157,8 @@ def _link_back(
 ) -> None:
     """Give the neighbours of the `new` nodes edges to them, and prune those that overflow."""
     positions, slots = np.nonzero(edges[new] != NO_NODE)
-    ends = edges[new[positions], slots]
-    order = np.argsort(ends, kind="stable")
-    targets, first, target_of = np.unique(ends[order], return_index=True, return_inverse=True)
-    place = np.arange(len(order)) - first[target_of]
-    incoming = np.full((len(targets), place.max() + 1), NO_NODE, np.int32)
-    incoming[target_of, place] = new[positions[order]]
+    targets, links = _by_row(edges[new[positions], slots])
+    incoming = np.where(links == NO_NODE, NO_NODE, new[positions][links])
 
     merged = -np.sort(-np.hstack([edges[targets], incoming]), axis=1)
     edges[targets] = merged[:, : edges.shape[1]]
