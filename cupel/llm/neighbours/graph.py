@@ -146,10 +146,16 @@ def robust_prune(
     return chosen
 
 
-def _compact(nodes: np.ndarray) -> np.ndarray:
-    """Move each row's padding to its end, and drop the columns that hold nothing else."""
-    nodes = -np.sort(-nodes, axis=1)
-    return nodes[:, : max(1, (nodes != NO_NODE).sum(axis=1).max(initial=0))]
+def _distinct(nodes: np.ndarray) -> np.ndarray:
+    """Each row's nodes once, followed by its padding."""
+    nodes = np.sort(nodes, axis=1)
+    nodes[:, 1:][nodes[:, 1:] == nodes[:, :-1]] = NO_NODE
+    return -np.sort(-nodes, axis=1)
+
+
+def _trimmed(nodes: np.ndarray) -> np.ndarray:
+    """Drop the columns that hold nothing but padding."""
+    return nodes[:, (nodes != NO_NODE).any(axis=0)]
 
 
 def _link_back(
@@ -160,14 +166,14 @@ def _link_back(
     targets, links = _by_row(edges[new[positions], slots])
     incoming = np.where(links == NO_NODE, NO_NODE, new[positions][links])
 
-    merged = -np.sort(-np.hstack([edges[targets], incoming]), axis=1)
+    merged = _distinct(np.hstack([edges[targets], incoming]))
     edges[targets] = merged[:, : edges.shape[1]]
     sizes = (merged != NO_NODE).sum(axis=1)
     overflowing = np.argsort(sizes, kind="stable")[np.count_nonzero(sizes <= edges.shape[1]) :]
     for start in range(0, len(overflowing), SEARCHES_AT_ONCE):
         some = overflowing[start : start + SEARCHES_AT_ONCE]
         edges[targets[some]] = NO_NODE
-        pruned = robust_prune(points, targets[some], _compact(merged[some]), settings)
+        pruned = robust_prune(points, targets[some], _trimmed(merged[some]), settings)
         edges[targets[some], : settings.degree] = pruned
 
 
@@ -205,7 +211,11 @@ def build_graph(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
         batch = min(max(1, inserted // 4), SEARCHES_AT_ONCE, len(points) - inserted)
         new = np.arange(inserted, inserted + batch)
         _, proposed = beam_search(targets[:inserted], edges, seekers[new], settings.build_beam)
-        edges[new, : settings.degree] = robust_prune(points, new, _compact(proposed), settings)
+        # The search cannot find the batch's own points, and a cluster of one length comes at once.
+        peers = new[_best(seekers[new] @ targets[new].T, settings.degree // 2 + 1)]
+        peers[peers == new[:, None]] = NO_NODE
+        candidates = _trimmed(_distinct(np.hstack([proposed, peers])))
+        edges[new, : settings.degree] = robust_prune(points, new, candidates, settings)
         _link_back(points, edges, new, settings)
         inserted += batch
     _adopt_orphans(edges)

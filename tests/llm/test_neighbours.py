@@ -50,6 +50,18 @@ def test_recall_against_brute_force(spark, shape):
     assert recall(found, exact) == share_found(found.collect(), expected) >= 0.95
 
 
+@pytest.mark.parametrize(("noise", "least_scale"), [(1e-3, 1), (0, 0.1)], ids=["tight", "parallel"])
+def test_the_longest_members_of_a_cluster_are_found(noise, least_scale):
+    generator = np.random.default_rng(3)
+    vectors = generator.normal(size=(2400, 32))
+    vectors[::3] = vectors[0] * generator.uniform(least_scale, 1, (800, 1)) + vectors[::3] * noise
+    asked, vectors = vectors[:90:3], vectors[graph.insertion_order(vectors)]
+    edges = graph.build_graph(vectors, graph.GraphSettings())
+    found, _ = graph.beam_search(graph.scaled(vectors), edges, graph.scaled(asked), 128)
+    exact = np.argsort(-asked @ vectors.T, axis=1)[:, :20]
+    assert np.mean(list(map(np.isin, exact, found))) >= 0.95
+
+
 def test_pruning_keeps_one_edge_per_direction_and_relaxing_keeps_more():
     angles = np.radians([0, 10, 12, 40, -30])
     points = np.column_stack([np.cos(angles), np.sin(angles)])
