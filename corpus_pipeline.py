@@ -68,12 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def main(arguments: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("source", help="the folder of raw tables")
-    parser.add_argument("output", help="a new folder for the layout of the batches")
-    options = parser.parse_args()
-    run(build_session(), options.source).write.parquet(options.output)
+    parser.add_argument("output", help="a new folder for the batches of padded token ids")
+    options = parser.parse_args(arguments)
+
+    spark = build_session()
+    layout = run(spark, options.source)
+    chosen = read_texts(spark, options.source, "documents").join(layout, "doc_id", "left_semi")
+    batches = packing.collate(layout, tokens.with_token_ids(chosen, tokens.Tokenizer.from_file()))
+    batches.write.parquet(options.output)
 
 
 if __name__ == "__main__":

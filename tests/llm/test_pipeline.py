@@ -53,7 +53,11 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     mixed = [(row.doc_id, count(row.text)) for row in results["mixing"].collect()]
     packed = results["packing"].select("doc_id", "length").collect()
     assert tokens_by_document(packed) == tokens_by_document(mixed)
-    assert_rows(corpus_pipeline.run(spark, str(tmp_path)), results["packing"])
+
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/batches"])
+    batches = spark.read.parquet(f"{tmp_path}/batches")
+    filled = batches.selectExpr("batch_id", "posexplode(lengths) AS (slot, length)")
+    assert_rows(filled, results["packing"])
 
 
 @pytest.mark.parametrize(
