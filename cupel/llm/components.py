@@ -24,10 +24,10 @@ class Forest:
 
     def __init__(self, nodes: np.ndarray):
         self.nodes = nodes
-        self._roots = np.arange(len(nodes))
+        self.roots = np.arange(len(nodes))
 
     def join(self, left: np.ndarray, right: np.ndarray) -> None:
-        roots = self._roots
+        roots = self.roots
         while (apart := roots[left] != roots[right]).any():
             left, right = roots[left[apart]], roots[right[apart]]
             np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
@@ -36,8 +36,8 @@ class Forest:
 
     def stars(self) -> pa.RecordBatch:
         """A link from each node to the least that it is joined with: fewer links than nodes."""
-        joined = self._roots != np.arange(len(self.nodes))
-        return pa.record_batch({"a": self.nodes[joined], "b": self.nodes[self._roots[joined]]})
+        joined = self.roots != np.arange(len(self.nodes))
+        return pa.record_batch({"a": self.nodes[joined], "b": self.nodes[self.roots[joined]]})
 
 
 def _as_stars(links: DataFrame, links_per_forest: int) -> DataFrame:

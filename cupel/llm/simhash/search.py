@@ -3,7 +3,8 @@
 Each part's index is spread over cells by a few of the part's bits. A fingerprint is stored in its
 own cell of every part, and sent as a probe to the cells within its threshold; the rest of the
 signature is enumerated inside the cell. A crowded cell is cut into tiles of bounded size. A tile
-emits a spanning forest of what it verifies, never the pairs, so a dense group costs few links.
+verifies only candidates that it has not connected yet and emits a spanning forest, so the pairs of
+a dense group are neither compared nor written.
 """
 
 from collections.abc import Iterator
@@ -110,26 +111,43 @@ def _into_tiles(messages: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
-def _candidates(keys: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions in `wanted` and in the ascending `keys` that are equal, a bounded run at a time."""
-    first = np.searchsorted(keys, wanted)
-    sizes = np.searchsorted(keys, wanted, side="right") - first
-    for start, end in runs_within(sizes, CANDIDATES_AT_ONCE):
-        counts = sizes[start:end]
-        shift = np.repeat(first[start:end] - (np.cumsum(counts) - counts), counts)
-        yield np.repeat(np.arange(start, end), counts), shift + np.arange(len(shift))
+def _candidates(
+    forest: Forest, index: np.ndarray, keys: np.ndarray, probes: np.ndarray, wanted: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pair each probe with the nodes of the `index` whose key it wants, a bounded run at a time.
+
+    `keys` ascend. Before each run every bucket is ordered by tree, so that a probe steps over all
+    that the runs so far have joined it with.
+    """
+    first, last = np.searchsorted(keys, wanted), np.searchsorted(keys, wanted, side="right")
+    waiting = np.flatnonzero(first < last)
+    buckets = np.searchsorted(keys, keys) * len(forest.nodes)
+    while len(waiting):
+        places = buckets + forest.roots[index]
+        order = np.argsort(places, kind="stable")
+        index, places = index[order], places[order]
+        own = first[waiting] * len(forest.nodes) + forest.roots[probes[waiting]]
+        starts = np.column_stack([first[waiting], np.searchsorted(places, own, side="right")])
+        sizes = np.column_stack([np.searchsorted(places, own), last[waiting]]) - starts
+
+        _, due = next(runs_within(sizes.sum(axis=1), CANDIDATES_AT_ONCE))
+        counts = sizes[:due].ravel()
+        shift = np.repeat(starts[:due].ravel() - (np.cumsum(counts) - counts), counts)
+        asking = np.repeat(probes[waiting[:due]], sizes[:due].sum(axis=1))
+        yield asking, index[shift + np.arange(len(shift))]
+        waiting = waiting[due:]
 
 
 def _search_tile(tile: pa.Table, inner: Bits, max_distance: int) -> pa.RecordBatch:
     nodes, positions = np.unique(tile["fingerprint"].to_numpy(), return_inverse=True)
-    radius, signatures = tile["radius"].to_numpy(), nodes & mask_of(inner)
-    index = positions[radius == STORED]
-    index = index[np.argsort(signatures[index])]
-    keys, forest = signatures[index], Forest(nodes)
+    signatures = nodes & mask_of(inner)
+    order = np.argsort(signatures[positions])
+    positions, radius = positions[order], tile["radius"].to_numpy()[order]
+    index, forest = positions[radius == STORED], Forest(nodes)
     for flip, flipped in flips(inner, radius.max()):
         probes = positions[radius >= flipped]
-        for asking, found in _candidates(keys, signatures[probes] ^ flip):
-            left, right = probes[asking], index[found]
+        wanted = signatures[probes] ^ flip
+        for left, right in _candidates(forest, index, signatures[index], probes, wanted):
             close = np.bitwise_count((nodes[left] ^ nodes[right]).view(np.uint64)) <= max_distance
             forest.join(left[close], right[close])
     return forest.stars()
