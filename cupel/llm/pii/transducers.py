@@ -16,7 +16,7 @@ LOOK_ALIKES = {
     **dict(zip("аеіјкорсѕухАВЕІЈКМНОРСЅТХ", "aeijkopcsyxABEIJKMHOPCSTX", strict=True)),
     **dict(zip("αικνορυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aikvopuABEZHIKMNOPTYX", strict=True)),
     **dict.fromkeys("‐‒–−", "-"),
-    **dict.fromkeys("。", "."),
+    "。": ".",
 }
 
 # The digits from 0 to 9 in English, German, French and Spanish.
@@ -40,6 +40,8 @@ COMMON_ENDINGS = "com|org|net|edu|gov|info|biz|io|co|me|eu|us|uk|ca|au|de|fr|es|
 
 
 class Edit(NamedTuple):
+    """A range and its replacement. If they are equally long, their characters correspond."""
+
     start: int
     end: int
     replacement: str
@@ -89,10 +91,19 @@ def _lower_case(text: str) -> str:
 
 
 def homoglyphs(text: str) -> Iterator[Edit]:
-    """Full-width, styled and look-alike characters become ASCII, and invisible ones vanish."""
-    for found in _FOREIGN.finditer(text):
-        if (plain := _plain_form(found[0])) != found[0]:
-            yield Edit(*found.span(), plain)
+    """Full-width, styled and look-alike characters become ASCII, and invisible ones vanish.
+
+    The stretch between two invisible ones is a single edit, even if it is all in another script.
+    """
+    if not _FOREIGN.search(text):
+        return
+    forms = {character: _plain_form(character) for character in set(text)}
+    table, done = str.maketrans(forms), 0
+    invisible = [character for character, plain in forms.items() if not plain]
+    for gap in re.finditer("|".join([*invisible, r"\Z"]), text):
+        yield Edit(done, gap.start(), text[done : gap.start()].translate(table))
+        yield Edit(*gap.span(), "")
+        done = gap.end()
 
 
 def at_signs(text: str) -> Iterator[Edit]:
@@ -156,10 +167,10 @@ class Rewrite:
         index = bisect_right(self._starts, position) - 1
         if index >= 0:
             edit = self._edits[index]
-            beyond = position - self._starts[index] - len(edit.replacement)
-            if beyond < 0:
+            inside = position - self._starts[index]
+            if inside < len(edit.replacement) != edit.end - edit.start:
                 return edit.start, edit.end
-            position = edit.end + beyond
+            position = edit.end + inside - len(edit.replacement)
         return position, position + 1
 
 

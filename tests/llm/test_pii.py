@@ -105,7 +105,7 @@ def test_rewrite_knows_where_each_character_came_from():
     assert list(map(rewrite.origin, range(5))) == [(1, 2), (4, 6), (4, 6), (4, 6), (6, 7)]
 
 
-@pytest.mark.parametrize("piece", ["a", "1", " ", "a@", "1.", "+1(", "one ", "a dot ", "a at "])
+@pytest.mark.parametrize("piece", [*"a1 а", "a@", "1.", "+1(", "one ", "a dot ", "a at "])
 def test_long_runs_take_linear_time_and_hide_nothing_after_them(piece):
     text, started = piece * 100_000 + "; jo@example.com", time.process_time()
     assert ("email", len(text) - 14, len(text), "jo@example.com", False) in find_spans(text)
