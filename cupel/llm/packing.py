@@ -140,16 +140,17 @@ def collate(
     layout: DataFrame,
     documents: DataFrame,
     *,
-    max_length: int = 2048,
     pad_id: int = 0,
     id_column: str = "doc_id",
     tokens_column: str = "token_ids",
 ) -> DataFrame:
     """Fill a layout with tokens: one row per `batch_id`, with `lengths` and padded `input_ids`.
 
-    `documents` has one row per id, and `max_length` is the one given to `pack`. Documents are cut
-    before they are shuffled, so no row or group is larger than a batch.
+    Rows of `documents` that share an id must have the same tokens. Documents are cut before they
+    are shuffled, so no row or group is larger than a batch.
     """
+    # If any document was cut, the longest sequence is as long as a cut piece.
+    max_length = layout.agg(F.max("length")).first()[0] or 1
     tokens = F.col("tokens")
     pieces = F.transform(
         F.when(F.size(tokens) > 0, _starts(F.size(tokens), max_length)),
@@ -160,6 +161,7 @@ def collate(
     cut = documents.select(id_column, tokens_column).toDF("id", "tokens")
     cut = cut.select("id", F.inline(pieces))
     cut = cut.select(F.struct("id", "start").alias("sequence"), "piece")
+    cut = cut.dropDuplicates(["sequence"])
     places = layout.withColumn("sequence", F.struct(F.col(id_column).alias("id"), "start"))
 
     padding = F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.col("length"))

@@ -76,7 +76,7 @@ def test_batches_hold_the_texts_whole(spark, tokenizer):
     texts = {1: "abc", 2: None, 3: "", None: "é ab " * 9, 5: "x" * 16}
     tokens = with_token_ids(documents(spark, texts.items()), tokenizer)
     layout = pack(tokens, length=F.size("token_ids"), max_length=16, buckets=2, token_budget=32)
-    filled = collate(layout, tokens, max_length=16, pad_id=-1)
+    filled = collate(layout, tokens.union(tokens), pad_id=-1)
     batches = {row.batch_id: row for row in filled.collect()}
 
     restored = defaultdict(list)
