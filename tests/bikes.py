@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.sources.literals import literal_table
 from cupel.sources.raw import SCHEMAS
 
 START = datetime(2025, 3, 28)
@@ -24,4 +25,4 @@ def reading(hours: float, station: str = "s", network: str = "n", **changes) ->
 
 def snapshots(spark: SparkSession, *readings: tuple, first_id: int = 0) -> DataFrame:
     rows = [(number, *row) for number, row in enumerate(readings, first_id)]
-    return spark.createDataFrame(rows, SCHEMAS["station_snapshots"])
+    return literal_table(spark, rows, SCHEMAS["station_snapshots"])

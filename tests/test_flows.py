@@ -1,21 +1,35 @@
 """The flows and the command line, end to end."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from cupel import cli
+from cupel import Warehouse, cli
 from cupel.plans.flows import FLOWS
 from cupel.plans.zones import jobs as zone_jobs
 from cupel.registry import all_queries
 from tests.helpers import assert_contents, contents
 
 
+@pytest.fixture(scope="module")
+def second_runs(spark, small_dir):
+    """Each flow run twice and compared, a few at a time, since one alone leaves most cores idle."""
+
+    def run_twice(flow) -> None:
+        warehouse = Warehouse.scratch(spark)
+        flow(warehouse, small_dir)
+        first = contents(warehouse)
+        assert any(first.values())
+        flow(warehouse, small_dir)
+        assert_contents(warehouse, first)
+
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run_twice, flow) for name, flow in FLOWS.items()}
+
+
 @pytest.mark.parametrize("name", FLOWS)
-def test_running_a_flow_again_changes_nothing(warehouse, small_dir, name):
-    FLOWS[name](warehouse, small_dir)
-    first = contents(warehouse)
-    assert any(first.values())
-    FLOWS[name](warehouse, small_dir)
-    assert_contents(warehouse, first)
+def test_running_a_flow_again_changes_nothing(second_runs, name):
+    second_runs[name].result()
 
 
 def test_a_flow_runs_and_is_queried_from_the_command_line(warehouse, small_dir, capsys):
