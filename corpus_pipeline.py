@@ -5,7 +5,11 @@
 The source folder holds the Parquet tables `documents` and `labels`. Each stage works on all that
 the stage before it kept, and its result is written as Parquet and read again, so that a lost
 executor never costs more than a part of one stage. All stages but the last return the columns of
-the documents as they came. In every stage a null text counts as empty, and no documents give none.
+the documents as they came, whatever their names.
+
+In every stage a null text counts as empty, a long one is read whole, and no documents give none. A
+null source is a source of its own and a null id loses every tie. Repeated rows are filtered alike,
+reduced to one by either deduplication, mixed together, and each packed.
 """
 
 import argparse

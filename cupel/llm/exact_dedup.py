@@ -83,7 +83,8 @@ def mark_exact_duplicates(
 ) -> DataFrame:
     """Return, for every row, its id, `keep_id`, `group_size`, `kept` and binary `digest`.
 
-    A repeated row counts each time and gets the same verdict each time. No text is shuffled.
+    A repeated row counts each time and gets the same verdict each time. No text is shuffled. Texts
+    of any length are hashed whole, other columns are ignored, and no documents give no rows.
     """
     digests = _stored_digests(documents, id_column, text_column)
     heavy = F.broadcast(heavy_groups(digests, heavy_share))
@@ -105,7 +106,8 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """Keep exactly one whole row of each group of equal texts; of repeats of the winner, any one.
 
-    The losing copies of a heavy text are dropped before the shuffle.
+    The losing copies of a heavy text are dropped before the shuffle. The texts are read twice. All
+    columns are carried along, whatever their names, and no documents give no rows.
     """
     digest, winner, position = (
         unused_name(documents, stem) for stem in ("digest", "winner", "position")

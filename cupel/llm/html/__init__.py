@@ -20,7 +20,9 @@ def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
 
     No markup is an error: a null or empty page gives an empty text, plain text is a page without
     tags, and a page that is cut off gives what came before the cut. Without a title, `title` is
-    null. Every row is rendered on its own, so repeated rows stay repeated.
+    null. Every row is rendered on its own, so repeated rows stay repeated. A page of any length is
+    rendered whole, and no pages give no rows. Columns named `title` or `text` are replaced; all
+    others are carried along.
     """
     rendered = for_each_text(pages, render, "title string, text string", html_column)
     return with_fields(pages, rendered)

@@ -30,7 +30,8 @@ def score_texts(
     alone, and repeated rows get the same scores.
 
     Every worker maps a model of up to `max_mapped_bytes`, and nothing is shuffled. A larger one
-    stays where it is and the look-ups travel to its shards, which gives the same scores.
+    stays where it is and the look-ups travel to its shards, which gives the same scores. Either way
+    no documents give no rows, and only columns named like a score are replaced.
     """
     spark, text = documents.sparkSession, valid_text(text_column)
     ship_package(spark)

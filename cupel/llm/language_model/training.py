@@ -162,8 +162,8 @@ def train_model(
     application. `task_records` is about how many n-grams a task holds at once, and so the size of
     a shard; each needs some 250 bytes of a worker's memory. Raise it with the size of the corpus.
 
-    A null or empty text is an end alone, and a repeated row is counted each time. Without any
-    text, the model gives every token a probability of 1.
+    A null or empty text is an end alone, and a repeated row is counted each time. Without any text,
+    the model gives every token a probability of 1. Other columns are ignored.
     """
     if order < 1:
         raise ValueError("the order of an n-gram model is at least 1")

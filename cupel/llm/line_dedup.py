@@ -97,10 +97,11 @@ def drop_boilerplate_lines(
     """Add `clean_text`, `n_lines` and `n_dropped` to every page. The texts are read twice.
 
     A line goes, wherever it stands, if it is on more than `ratio` of its host's pages and on at
-    least `min_pages` of them. It counts once per page, and every row is a page, also a repeated
-    or empty one. Blank lines are neither counted nor dropped, except that a paragraph which loses
-    all its lines takes its separator along. A page without a host belongs to no site and keeps
-    its text; a null text becomes empty.
+    least `min_pages` of them. It counts once per page, and every row is a page, also a repeated or
+    empty one. Blank lines are neither counted nor dropped, except that a paragraph which loses all
+    its lines takes its separator along. A page without a host belongs to no site and keeps its
+    text; a null text becomes empty. Pages of any length are cleaned whole, no pages give no rows,
+    and only columns named like the three results are replaced.
     """
     if not 0 <= ratio <= 1 or min_pages < 1:
         raise ValueError("the ratio must lie between 0 and 1, and min_pages be at least 1")

@@ -93,7 +93,9 @@ def plan_mix(
     under the budget. What is taken of a source misses its target by half a document at most.
 
     Null is a source like any other. A source without a positive weight or without any size gets
-    nothing. Rows of a source that share an id, or have none, are drawn together as one document.
+    nothing. Rows of a source that share an id, or have none, are drawn together as one document. A
+    document of any length is taken whole or not at all. Other columns are ignored, and no documents
+    give an empty plan.
     """
     if budget_share < 0 or max_epochs < 0:
         raise ValueError("the budget and the number of epochs cannot be negative")

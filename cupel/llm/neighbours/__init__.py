@@ -179,7 +179,8 @@ def search(
 
     Rows are `query_id`, `rank` from 1, `vec_id` and `score`, the exact inner product; ties go to
     the smaller id. A repeated query id is answered once. A wider `beam` finds more and takes
-    longer; in a shard no larger than the beam, the search is exact.
+    longer; in a shard no larger than the beam, the search is exact. An empty index or no queries
+    give no rows, and other columns are ignored.
     """
 
     def find(vectors: np.ndarray, edges: np.ndarray, asked: np.ndarray, count: int) -> np.ndarray:

@@ -107,7 +107,8 @@ def pack(
     their padding, and are full but for each bucket's last. Within a bucket the order is seeded.
 
     Repeated rows, as a mix has them, are all packed: `copy` numbers them, and each is placed on its
-    own. A null id is an id like any other. A row without a positive length has no sequence.
+    own. A null id is an id like any other. A row without a positive length has no sequence. Other
+    columns are ignored, and no documents give no batches.
     """
     if not 1 <= max_length <= token_budget or buckets < 1:
         raise ValueError("there must be a bucket, and a batch must hold the longest sequence")

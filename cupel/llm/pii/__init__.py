@@ -41,7 +41,8 @@ def find_personal_data(documents: DataFrame, text_column: str = "text") -> DataF
     Each has a `kind`, its `start` and exclusive `end` in code points of the original text, its
     `value` with any disguise undone, and whether it was `disguised`. They are ordered by kind as in
     `KINDS`, then by position. Normalising only ever adds spans, so a disguised one may overlap a
-    plain one. A null or empty text has none, and repeated rows get the same.
+    plain one. A null or empty text has none, and repeated rows get the same. No documents give no
+    rows. A column named `personal_data` is replaced; all others are carried along.
     """
     spans = for_each_text(documents, find_spans, SPANS, text_column)
     return documents.withColumn("personal_data", spans)

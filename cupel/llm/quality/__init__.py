@@ -79,7 +79,9 @@ def score_quality(
 ) -> DataFrame:
     """Add `quality_score`, the probability of label 1, without a shuffle.
 
-    Every row gets one: a null text is scored as the empty text, and equal texts score alike.
+    Every row gets one: a null text is scored as the empty text, and equal texts score alike. Texts
+    of any length are measured whole, and no documents give no rows. A column named `quality_score`
+    is replaced; all others are carried along.
     """
     return documents.withColumn("quality_score", _score(documents, model, text_column))
 

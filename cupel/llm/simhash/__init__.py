@@ -55,7 +55,8 @@ def group_near_duplicates(
 
     Two fingerprints are linked if at most `max_distance` bits differ. A text that is null or has no
     words has the fingerprint 0 and is linked like any other. A repeated row gets the same result
-    each time, and a null id names only a group that has no other. No text is shuffled.
+    each time, and a null id names only a group that has no other. No text is shuffled. Texts of any
+    length are fingerprinted whole, other columns are ignored, and no documents give no rows.
     """
     fingerprint = fingerprint_column(documents, text_column, shingle_words)
     prints = stage(documents.select(id_column, fingerprint).toDF("id", "fingerprint"))
@@ -75,7 +76,8 @@ def drop_near_duplicates(
     """Keep exactly one whole row of each group of `group_near_duplicates`: that of the least id.
 
     Ids need not be unique or present: rows that share one are told apart by a hash of their texts,
-    and of rows that agree in both, any one stays.
+    and of rows that agree in both, any one stays. All columns are carried along, whatever their
+    names, and no documents give no rows.
     """
     identity = F.struct(
         F.col(id_column).isNull().alias("unnamed"),
