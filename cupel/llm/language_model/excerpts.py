@@ -19,22 +19,33 @@ from pyspark.sql import functions as F
 from cupel.llm.language_model.blocks import hash_columns, run_starts, shard_of
 from cupel.llm.language_model.model import NgramModel
 from cupel.llm.language_model.probabilities import SCORES, Scorer, ngram_keys
+from cupel.llm.language_model.tables import Shard
 from cupel.llm.language_model.words import split_words
+from cupel.llm.workers import runs_within
 from cupel.operators.ranking import first_per_key
 from cupel.scratch import stage
 
 CHUNK_BYTES = 8 << 20
+LOOK_UPS_AT_ONCE = 1 << 19
 
-# A question holds hashes; its answer holds the hash and the fields of each that the shard has.
-_MESSAGES = "chunk long, table long, shard long, numbers binary"
+# A question holds hashes; its answer holds the hash and the fields of each that the shard has. With
+# many shards a message is short, so messages are only ever handled in bulk.
+_MESSAGES = "chunk long, table long, shard long, numbers array<long>"
+
+
+def _numbers(messages: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(messages["numbers"]).to_numpy().view(np.uint64)
+
+
+def _cut(numbers: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(starts, len(numbers)), numbers.view(np.int64))
 
 
 class Excerpt:
     """The entries of one table that a chunk has been sent."""
 
     def __init__(self, answers: pa.Table, table: int, width: int):
-        sent = answers.filter(pc.field("table") == table)["numbers"].to_pylist()
-        entries = np.frombuffer(b"".join(sent), np.uint64).reshape(-1, 1 + width)
+        entries = _numbers(answers.filter(pc.field("table") == table)).reshape(-1, 1 + width)
         entries = entries[np.argsort(entries[:, 0])]
         self._hashes = entries[:, 0].copy()
         # A last entry of zeros stands for every key that the table lacks.
@@ -47,25 +58,40 @@ class Excerpt:
 
 def _questions(
     model: NgramModel, chunk: int, table: int, key_fields: Sequence[np.ndarray]
-) -> Iterator[dict]:
-    hashes = np.unique(hash_columns(key_fields))
+) -> pa.Table:
+    hashes = pc.unique(hash_columns(key_fields)).to_numpy()
     shards = shard_of(hashes, model.tables[table].shards)
     order = np.argsort(shards, kind="stable")
-    for start, end in pairwise([*run_starts(shards[order]), len(order)]):
-        shard, asked = int(shards[order[start]]), hashes[order[start:end]]
-        yield {"chunk": chunk, "table": table, "shard": shard, "numbers": asked.tobytes()}
+    starts = run_starts(shards[order])
+    columns = {
+        "chunk": pa.repeat(chunk, len(starts)),
+        "table": pa.repeat(table, len(starts)),
+        "shard": shards[order[starts]].astype(np.int64),
+        "numbers": _cut(hashes[order], starts),
+    }
+    return pa.table(columns)
+
+
+def _answered(questions: pa.RecordBatch, shard: Shard) -> pa.RecordBatch:
+    hashes, offsets = _numbers(questions), questions["numbers"].offsets.to_numpy()
+    fields = shard.find(hashes)
+    known = np.flatnonzero(fields.any(axis=1))
+    entries = np.column_stack([hashes[known], fields[known]])
+    starts = np.searchsorted(known, offsets[:-1] - offsets[0]) * entries.shape[1]
+    return questions.drop_columns("numbers").append_column("numbers", _cut(entries.ravel(), starts))
 
 
 def _answers(questions: DataFrame, model: NgramModel) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fetch = lru_cache(1)(lambda table, shard: model.tables[table].fetch_shard(shard))
         for batch in batches:
-            messages = batch.to_pylist()
-            for message in messages:
-                hashes = np.frombuffer(message["numbers"], np.uint64)
-                fields = fetch(message["table"], message["shard"]).find(hashes)
-                message["numbers"] = np.column_stack([hashes, fields])[fields.any(axis=1)].tobytes()
-            yield pa.RecordBatch.from_pylist(messages, batch.schema)
+            tables, shards = batch["table"].to_numpy(), batch["shard"].to_numpy()
+            sizes = batch["numbers"].value_lengths().to_numpy()
+            files = shards * len(model.tables) + tables
+            for start, end in pairwise([*run_starts(files).tolist(), len(batch)]):
+                shard = fetch(tables[start], shards[start])
+                for first, last in runs_within(sizes[start:end], LOOK_UPS_AT_ONCE):
+                    yield _answered(batch[start + first : start + last], shard)
 
     by_shard = questions.repartition("table", "shard").sortWithinPartitions("table", "shard")
     return by_shard.mapInArrow(answer, _MESSAGES)
@@ -82,15 +108,15 @@ def score_by_excerpts(
 
     def ask_for_words(key: tuple, own: pa.Table) -> pa.Table:
         hashes = [words.hashes for words in split_words(own["text"].combine_chunks(), chunk_bytes)]
-        return pa.Table.from_pylist([*_questions(model, key[0].as_py(), 0, [np.hstack(hashes)])])
+        return _questions(model, key[0].as_py(), 0, [np.hstack(hashes)])
 
     def ask_for_ngrams(key: tuple, own: pa.Table, answers: pa.Table) -> pa.Table:
         vocabulary, questions = Excerpt(answers, 0, model.vocabulary.width), []
         for words in split_words(own["text"].combine_chunks(), chunk_bytes):
             ids, _ = vocabulary.find([words.hashes])
             for table, keys in enumerate(ngram_keys(words, ids, len(model.orders)), 1):
-                questions += _questions(model, key[0].as_py(), table, keys)
-        return pa.Table.from_pylist(questions)
+                questions.append(_questions(model, key[0].as_py(), table, keys))
+        return pa.concat_tables(questions)
 
     def score(own: pa.Table, answers: pa.Table) -> pa.Table:
         excerpts = [Excerpt(answers, n, table.width) for n, table in enumerate(model.tables)]
