@@ -1,9 +1,9 @@
 """An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998), for perplexity.
 
-`training` counts every n-gram of a corpus in Spark, with one shuffle per order and no pruning.
-`tables` stores the counts as sorted hash arrays in the shared folder, and `scoring` has the workers
-memory-map those, so that the model is never on a heap: all of it if it fits a machine, and else one
-shard each (`excerpts`).
+`training` counts every n-gram of a corpus in Spark, without pruning, and `routing` takes the counts
+to their shards. `tables` stores them as sorted hash arrays in the shared folder, and `scoring` has
+the workers memory-map those, so that the model is never on a heap: all of it if it fits a machine,
+and else one shard each (`excerpts`).
 """
 
 from cupel.llm.language_model.model import NgramModel

@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-SCHEMA = "shard int, block binary"
-_ARROW_SCHEMA = pa.schema({"shard": pa.int32(), "block": pa.binary()})
+# A row carries a piece of a block, or else a note of a few numbers, to a shard's task.
+SCHEMA = "shard int, block binary, note array<long>"
+_ARROW_SCHEMA = pa.schema({"shard": pa.int32(), "block": pa.binary(), "note": pa.list_(pa.int64())})
 
 # The constants of the SplitMix64 generator.
 _GOLDEN, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -68,14 +69,17 @@ def sum_by_key(block: np.ndarray, key_fields: int) -> tuple[np.ndarray, np.ndarr
     return hashes[firsts], summed
 
 
-def deal(block: np.ndarray, key_fields: int, shards: int) -> pa.RecordBatch:
-    """Sum a block by key and cut it into one packed piece per shard.
+def deal(
+    block: np.ndarray, key_fields: int, shards: int, stride: int = 1, lane: int = 0
+) -> pa.RecordBatch:
+    """Sum a block by key and cut it into one packed piece per range of `stride` shards.
 
-    A piece is ordered by its first field, which is stored as differences, and is compressed one
-    byte position at a time, since the high bytes of small numbers say little or nothing.
+    The `lane` says which shard of each range gets the piece. A piece is ordered by its first field,
+    which is stored as differences, and is compressed one byte position at a time, since the high
+    bytes of small numbers say little or nothing.
     """
     hashes, block = sum_by_key(block, key_fields)
-    shard = shard_of(hashes, shards)
+    shard = shard_of(hashes, shards) // stride * stride
     spare_bits = 64 - int(block[0].max(initial=1)).bit_length()
     order = sorting_order(block[0] << spare_bits)
     order = order[np.argsort(shard[order], kind="stable")]
@@ -96,7 +100,14 @@ def deal(block: np.ndarray, key_fields: int, shards: int) -> pa.RecordBatch:
             parts.append(stream.compress(plane[start:end].tobytes()))
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
         pieces.append(b"".join([*parts, stream.flush()]))
-    return pa.record_batch([shard[starts].astype(np.int32), pieces], _ARROW_SCHEMA)
+    ranges = shard[starts].astype(np.int32)
+    receivers = ranges + lane % np.minimum(stride, shards - ranges)
+    return pa.record_batch([receivers, pieces, [None] * len(pieces)], _ARROW_SCHEMA)
+
+
+def notes_to(shard: int, notes: Sequence[Sequence[int]]) -> pa.RecordBatch:
+    rows = [{"shard": shard, "note": note} for note in notes]
+    return pa.RecordBatch.from_pylist(rows, _ARROW_SCHEMA)
 
 
 def _unpack(piece: bytes, width: int) -> np.ndarray:

@@ -11,11 +11,12 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.language_model import blocks
 from cupel.llm.language_model.model import Field, NgramModel, estimate_discounts
+from cupel.llm.language_model.routing import Route
 from cupel.llm.language_model.tables import ShardedTable
 from cupel.llm.language_model.words import FIRST_WORD_ID, START_ID, split_words
 from cupel.llm.workers import ship_package, valid_text
@@ -26,20 +27,12 @@ from cupel.scratch import scratch_folder
 BYTES_PER_TOKEN = 5
 TOKENS_PER_NEW_WORD = 8
 
-# Beside the pieces of blocks, one row per shard carries a summary of each order so far: the sum of
-# its counts, and how many of them are 1, 2, 3 and 4.
-_COUNTED = f"{blocks.SCHEMA}, summary array<long>"
+# One note per shard carries a summary of each order so far: the sum of its counts, and how many of
+# them are 1, 2, 3 and 4.
 _SUMMARY_SIZE = 5
 
 
-def _by_shard(pieces: DataFrame, shards: int) -> GroupedData:
-    """Give each shard a task of its own, also one for which there is no piece."""
-    every = pieces.sparkSession.range(shards, numPartitions=1).selectExpr("int(id) AS shard")
-    padded = pieces.unionByName(every, allowMissingColumns=True)
-    return padded.repartitionById(shards, "shard").groupBy("shard")
-
-
-def _count_words(texts: DataFrame, table: ShardedTable, task_records: int) -> tuple[int, int]:
+def _count_words(texts: DataFrame, table: ShardedTable, route: Route) -> tuple[int, int]:
     """Write the vocabulary; return the numbers of all and of distinct tokens.
 
     Ids rise as words get rarer within their shard, so that frequent words pack into few bits.
@@ -48,42 +41,41 @@ def _count_words(texts: DataFrame, table: ShardedTable, task_records: int) -> tu
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.empty((2, 0), np.uint64)
         for batch in batches:
-            for words in split_words(batch["text"], task_records * BYTES_PER_TOKEN):
+            for words in split_words(batch["text"], route.task_records * BYTES_PER_TOKEN):
                 counts = np.bincount(words.codes).astype(np.uint64)
                 held = np.hstack([held, [words.hashes, counts]])
-                if held.shape[1] >= task_records:
-                    yield blocks.deal(held, 1, table.shards)
+                if held.shape[1] >= route.task_records:
+                    yield route.send(held)
                     held = held[:, :0]
-        yield blocks.deal(held, 1, table.shards)
+        yield route.send(held)
 
     def store(key: tuple, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = key[0].as_py()
-        hashes, (_, counts) = blocks.gather(pieces, 1, 2, task_records)
+        hashes, (_, counts), _ = route.receive(pieces)
         ids = np.empty_like(counts)
         ranks = np.argsort(counts, kind="stable")[::-1]
         ids[ranks] = FIRST_WORD_ID + shard + table.shards * np.arange(len(ids))
         table.write(shard, hashes, np.stack([ids, counts]))
         yield pa.record_batch({"tokens": [int(counts.sum())], "words": [len(counts)]})
 
-    pieces = _by_shard(texts.mapInArrow(count, blocks.SCHEMA), table.shards)
+    pieces = route.deliver(texts.mapInArrow(count, blocks.SCHEMA))
     totals = pieces.applyInArrow(store, "tokens long, words long")
     return tuple(totals.agg(F.sum("tokens"), F.sum("words")).first())
 
 
-def _count_ngrams(
-    texts: DataFrame, vocabulary: ShardedTable, order: int, shards: int, task_records: int
-) -> DataFrame:
-    """Deal out the n-grams of the highest order. That of nothing but starts counts the texts."""
+def _count_ngrams(texts: DataFrame, vocabulary: ShardedTable, route: Route) -> DataFrame:
+    """Send off the n-grams of the highest order. That of nothing but starts counts the texts."""
+    order = route.key_fields
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary.open()
         for batch in batches:
-            for words in split_words(batch["text"], task_records * BYTES_PER_TOKEN):
+            for words in split_words(batch["text"], route.task_records * BYTES_PER_TOKEN):
                 ids, _ = known.find([words.hashes])
                 block = np.ones((order + 1, len(words.codes) + 1), np.uint64)
                 block[:order, 1:] = words.history(ids, order)
                 block[:, 0] = [*[START_ID] * order, len(words.starts)]
-                yield blocks.deal(block, order, shards)
+                yield route.send(block)
 
     return texts.mapInArrow(count, blocks.SCHEMA)
 
@@ -107,39 +99,28 @@ def _shorter_ngrams(ids: np.ndarray, counts: np.ndarray, followers: np.ndarray)
 
 
 def _store_order(
-    pieces: DataFrame, length: int, tables: list[ShardedTable], task_records: int
+    pieces: DataFrame, length: int, tables: list[ShardedTable], routes: list[Route]
 ) -> DataFrame:
-    """Sum and store the n-grams of one length, and deal out what they tell about shorter ones."""
-    table = tables[length - 1]
+    """Sum and store the n-grams of one length, and send off what they tell about shorter ones."""
+    table, route = tables[length - 1], routes[length - 1]
 
     def store(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, summary = key[0].as_py(), np.zeros((len(tables), _SUMMARY_SIZE), np.int64)
-
-        def noting_summary(batch: pa.RecordBatch) -> pa.RecordBatch:
-            summary[:] += batch["summary"].flatten().to_numpy().reshape(-1, *summary.shape).sum(0)
-            return batch
-
-        width = length + table.width
-        hashes, block = blocks.gather(map(noting_summary, batches), length, width, task_records)
+        shard = key[0].as_py()
+        hashes, block, notes = route.receive(batches)
         ids, fields = block[:length], block[length:]
         table.write(shard, hashes, fields)
 
         counts = fields[Field.COUNT] * (ids[-1] != START_ID)
         rare = [np.count_nonzero(counts == count) for count in range(1, _SUMMARY_SIZE)]
+        summary = np.array(notes, np.int64).reshape(-1, len(tables), _SUMMARY_SIZE).sum(axis=0)
         summary[length - 1] = [int(counts.sum()), *rare]
-        note = {
-            "shard": pa.array([shard], pa.int32()),
-            "block": pa.nulls(1, pa.binary()),
-            "summary": pa.array([summary.ravel()]),
-        }
-        yield pa.record_batch(note)
+        yield blocks.notes_to(shard, [summary.ravel()])
         if length > 1:
             is_top = length == len(tables)
             followers = fields[0] if is_top else fields[Field.TOTAL] - fields[Field.SURPLUS]
-            dealt = blocks.deal(_shorter_ngrams(ids, counts, followers), length - 1, table.shards)
-            yield dealt.append_column("summary", pa.nulls(len(dealt), note["summary"].type))
+            yield routes[length - 2].send(_shorter_ngrams(ids, counts, followers))
 
-    return _by_shard(pieces, table.shards).applyInArrow(store, _COUNTED)
+    return route.deliver(pieces).applyInArrow(store, blocks.SCHEMA)
 
 
 def _shards_for(spark: SparkSession, records: float, task_records: int) -> int:
@@ -155,18 +136,20 @@ def train_model(
     order: int = 3,
     text_column: str = "text",
     task_records: int = 1_000_000,
+    fan_out: int = 2048,
 ) -> NgramModel:
     """Learn a model of `order` from every token of every text. The texts are read three times.
 
     `folder` must be new and shared by all executors; without it, the model lasts as long as the
     application. `task_records` is about how many n-grams a task holds at once, and so the size of
-    a shard; each needs some 250 bytes of a worker's memory. Raise it with the size of the corpus.
+    a shard; each needs some 250 bytes of a worker's memory. A task sends to about `fan_out` others
+    at most, so counts are shuffled once more for every `fan_out` times as many shards.
 
     A null or empty text is an end alone, and a repeated row is counted each time. Without any text,
     the model gives every token a probability of 1. Other columns are ignored.
     """
-    if order < 1:
-        raise ValueError("the order of an n-gram model is at least 1")
+    if order < 1 or fan_out < 2:
+        raise ValueError("the order of an n-gram model is at least 1, and the fan-out at least 2")
     spark = documents.sparkSession
     ship_package(spark)
     if folder and StoragePath(spark, folder).exists():
@@ -178,7 +161,8 @@ def train_model(
     shards = _shards_for(spark, size / BYTES_PER_TOKEN / TOKENS_PER_NEW_WORD, task_records)
     # Executors know a distributed folder by its last name, which must therefore be unique.
     vocabulary = ShardedTable(f"{root}/words-{uuid4().hex}", "words", shards, width=2)
-    tokens, distinct_tokens = _count_words(texts, vocabulary, task_records)
+    word_route = Route(1, 2, shards, task_records, fan_out)
+    tokens, distinct_tokens = _count_words(texts, vocabulary, word_route)
     vocabulary.distribute(spark)
 
     ngrams, shards = f"{root}/ngrams-{uuid4().hex}", _shards_for(spark, tokens, task_records)
@@ -186,11 +170,14 @@ def train_model(
         ShardedTable(ngrams, f"order{length}", shards, width=1 if length == order else len(Field))
         for length in range(1, order + 1)
     ]
-    counted = _count_ngrams(texts, vocabulary, order, shards, task_records)
-    counted = counted.withColumn("summary", F.lit(None).cast("array<long>"))
+    routes = [
+        Route(length, length + table.width, shards, task_records, fan_out)
+        for length, table in enumerate(tables, 1)
+    ]
+    counted = _count_ngrams(texts, vocabulary, routes[-1])
     for length in range(order, 0, -1):
-        counted = _store_order(counted, length, tables, task_records)
-    sums = [F.sum(counted["summary"][index]) for index in range(order * _SUMMARY_SIZE)]
+        counted = _store_order(counted, length, tables, routes)
+    sums = [F.sum(counted["note"][index]) for index in range(order * _SUMMARY_SIZE)]
     summaries = np.reshape(counted.agg(*sums).first(), (order, _SUMMARY_SIZE)).tolist()
 
     discounts = [estimate_discounts(rare) for _, *rare in summaries]

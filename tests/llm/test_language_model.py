@@ -5,10 +5,13 @@ from dataclasses import replace
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from cupel.llm import queries
 from cupel.llm.language_model import NgramModel, blocks, excerpts, score_texts, train_model
+from cupel.llm.language_model.routing import Route
 from cupel.llm.language_model.tables import ShardedTable
 from tests.helpers import assert_rows
 from tests.llm.rows import (
@@ -103,6 +106,31 @@ def test_scores_equal_the_definition(spark, training_texts, order):
         assert row.perplexity == pytest.approx(10 ** (-row.log10_probability / row.n_tokens))
 
 
+def test_counts_relayed_over_several_hops_give_the_same_model(spark, trigrams, training_texts):
+    corpus = documents(spark, enumerate(training_texts))
+    relayed = train_model(corpus, task_records=700, fan_out=2)
+    assert relayed.orders[0].shards > 4 and relayed.vocabulary.shards > 2
+    assert relayed.discounts == trigrams.discounts
+    assert_rows(score_texts(corpus, relayed), score_texts(corpus, trigrams).collect())
+
+
+def test_pieces_stay_few_and_tasks_even_however_many_shards_there_are():
+    route = Route(key_fields=1, width=2, shards=101, task_records=1000, fan_out=8)
+    keys = np.arange(route.shards * route.task_records, dtype=np.uint64)
+    held = np.hsplit(np.stack([keys, np.ones_like(keys)]), route.shards)
+    for stride in route.strides:
+        dealt = [blocks.deal(each, 1, route.shards, stride, lane) for lane, each in enumerate(held)]
+        assert max(map(len, dealt)) <= route.fan_out + 1
+        sent = pa.Table.from_batches(dealt).combine_chunks()
+        arrivals = (sent.filter(pc.field("shard") == shard) for shard in range(route.shards))
+        held = [route.receive(pieces.to_batches())[1] for pieces in arrivals]
+        assert max(block.shape[1] for block in held) < 1.5 * route.task_records
+
+    assert sorted(np.hstack(held).T.tolist()) == [[key, 1] for key in range(len(keys))]
+    for shard, block in enumerate(held):
+        assert set(blocks.shard_of(blocks.hash_columns(block[:1]), route.shards)) == {shard}
+
+
 @pytest.mark.parametrize("context", [(START, START), (b"w1", b"w2"), (b"new", b"w1"), (b"a", b"b")])
 def test_the_definition_is_a_distribution(training_texts, context):
     textbook = TextbookModel(training_texts, 3)
