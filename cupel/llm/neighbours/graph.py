@@ -119,29 +119,27 @@ def robust_prune(
     places of the few long edges that lead out of it.
     """
     rows, around = np.arange(len(nodes)), points.take(candidates, axis=0)
-    squares = np.einsum("ijk,ijk->ij", around, around)
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        products = (around @ centres[:, :, None])[:, :, 0]
-        return (squares + (centres**2).sum(axis=1, keepdims=True) - 2 * products).clip(0)
-
-    distance = squared_distances(points[nodes])
-    distance[candidates == NO_NODE] = np.inf
-    to_chosen = np.full_like(distance, np.inf)
+    around -= points[nodes, None]
+    squares = np.vecdot(around, around)
+    order = rows[:, None], np.argsort(squares, axis=1)
+    candidates, around, squares = candidates[order], around[order], squares[order]
+    cross_terms = around @ (-2 * around).mT
+
+    # Each candidate's squared distance to the nearest chosen one; negative once it is out of play.
+    to_chosen = np.where(candidates == NO_NODE, -1, np.inf).astype(points.dtype)
     chosen = np.full((len(nodes), settings.degree), NO_NODE, np.int32)
     counts = np.zeros(len(nodes), np.intp)
-
     for relaxation in (1.0, settings.alpha**2):
-        while True:
-            eligible = np.where(relaxation * to_chosen > distance, distance, np.inf)
-            nearest = eligible.argmin(axis=1)
-            taking = np.flatnonzero((eligible[rows, nearest] < np.inf) & (counts < settings.degree))
-            if not len(taking):
-                break
-            between = squared_distances(around[rows, nearest])[taking]
+        covered_within, taking = squares / relaxation, rows
+        while len(taking):
+            eligible = to_chosen[taking] > covered_within[taking]
+            going_on = eligible.any(axis=1) & (counts[taking] < settings.degree)
+            taking, nearest = taking[going_on], eligible.argmax(axis=1)[going_on]
+            between = cross_terms[taking, nearest] + squares[taking]
+            between += squares[taking, nearest, None]
             to_chosen[taking] = np.minimum(to_chosen[taking], between)
-            chosen[taking, counts[taking]] = candidates[taking, nearest[taking]]
-            distance[taking, nearest[taking]] = np.inf
+            to_chosen[taking, nearest] = -1
+            chosen[taking, counts[taking]] = candidates[taking, nearest]
             counts[taking] += 1
     return chosen
 
