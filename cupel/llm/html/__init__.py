@@ -1,7 +1,7 @@
 """The text of web pages as a reader sees it.
 
-`tree` builds a page's elements, supplying the tags that HTML lets authors leave out, `style`
-decides which of them are visible, and `layout` sets them as lines of text.
+`tree` builds a page's elements, supplying the tags that HTML lets authors leave out, `style` and
+`selectors` decide which of them are visible, and `layout` sets them as lines of text.
 """
 
 from pyspark.sql import DataFrame

@@ -285,7 +285,10 @@ class Layout:
 
 
 def render(markup: str) -> tuple[str | None, str]:
-    """Return a page's title and its visible text."""
+    """Return a page's title and its visible text.
+
+    The body itself is always shown: a page hides it only until its scripts have run.
+    """
     document = Document(markup)
-    lines = Layout(Styles(document.style_sheets)).lines_of(document.root.children, Inherited())
-    return document.title, "\n".join(lines)
+    layout = Layout(Styles(document.style_sheets, document.root))
+    return document.title, "\n".join(layout.lines_of(document.body.children, Inherited()))

@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+from cupel.llm.html.selectors import Selectors, Step
 from cupel.llm.html.tree import Element
 
 _DECLARATION = re.compile(
@@ -13,8 +14,10 @@ _DECLARATION = re.compile(
 )
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _BRACE = re.compile(r"([^{}]*+)([{}]|\Z)")
-_COMBINATOR = re.compile(r"[\s>+~]+")
-_NAME = re.compile(r"[.#]?[\w-]+")
+_SELECTOR = re.compile(r"(?:[^,(]++|\([^)]*+)++")
+_ON_EVERY_SCREEN = re.compile(r"@media\s++(?:only\s++)?(?:screen|all)", re.IGNORECASE)
+# What a selector's specificity counts, in order of rank: ids, classes and the like, and tags.
+_SPECIFICITY = tuple(map(re.compile, ("#", r"[.\[:]", r"(?<![^\s>+~])[A-Za-z]")))
 _HIDING = frozenset({"none", "hidden", "collapse"})
 _MAY_STYLE = re.compile("hidden|style|align", re.IGNORECASE)
 
@@ -39,62 +42,62 @@ def _declarations(block: str, specificity: tuple, position: int) -> list[Declara
     ]
 
 
-def _top_level_rules(sheet: str) -> Iterator[tuple[str, str, int]]:
-    """Yield selectors, block and position. Rules under a condition such as @media are passed by."""
-    depth, selectors = 0, ""
+def _rules(sheet: str) -> Iterator[tuple[str, str, int]]:
+    """Yield selectors, block and position of the rules that hold on every screen."""
+    # For each open block: what precedes its brace, and whether the rules inside it would hold.
+    opened = [("", True)]
     for found in _BRACE.finditer(_COMMENT.sub("", sheet)):
         if found[2] == "{":
-            depth += 1
-            if depth == 1:
-                selectors = found[1].rpartition(";")[2].strip()
-        elif depth:
-            depth -= 1
-            if depth == 0 and not selectors.startswith("@"):
-                yield selectors, found[1], found.start()
+            prelude = found[1].rpartition(";")[2].strip()
+            opened.append((prelude, opened[-1][1] and bool(_ON_EVERY_SCREEN.fullmatch(prelude))))
+        elif len(opened) > 1:
+            prelude, _ = opened.pop()
+            if opened[-1][1] and not prelude.startswith("@"):
+                yield prelude, found[1], found.start()
+
+
+def _winners(declarations: Iterable[Declaration]) -> list[Declaration]:
+    return list({each.name: each for each in sorted(declarations)}.values())
 
 
 class Styles:
-    """A page's own style rules whose selectors are made of a tag, classes and an id.
+    """What a page's own style sheets and attributes say about its elements.
 
-    Ancestors are not matched. A rule that depends on them may show its subject again, but never
-    hides it, so that in doubt text is kept.
+    A rule with a condition that is not checked, such as `:first-child`, may show its subject again
+    but never hides it, so that in doubt text is kept.
     """
 
-    def __init__(self, sheets: Iterable[str]):
-        self._rules: dict[str, list[tuple[set[str], list[Declaration]]]] = defaultdict(list)
-        for selectors, block, position in _top_level_rules("\n".join(sheets)):
-            if _DECLARATION.search(block.lower()):
-                for selector in selectors.split(","):
-                    self._add(selector.strip(), block, position)
-
-    def _add(self, selector: str, block: str, position: int) -> None:
-        *ancestors, subject = _COMBINATOR.split(selector)
-        names = _NAME.findall(subject)
-        if not names or "".join(names) != subject:
+    def __init__(self, sheets: Iterable[str], root: Element):
+        self._selectors = Selectors()
+        self._by_step: dict[Step, list[Declaration]] = defaultdict(list)
+        for selectors, block, position in _rules("\n".join(sheets)):
+            if declarations := _winners(_declarations(block, (), position)):
+                for selector in _SELECTOR.findall(selectors):
+                    self._add(selector.strip(), declarations)
+        self._taken = dict(self._selectors.match(root)) if self._by_step else {}
+
+    def _add(self, selector: str, declarations: list[Declaration]) -> None:
+        step, exact = self._selectors.add(selector)
+        if step is None:
             return
-        specificity = (selector.count("#"), selector.count("."), len(_NAME.findall(selector)))
-        declarations = _declarations(block, specificity, position)
-        if ancestors:
+        if not exact:
             declarations = [
                 each._replace(value="revert" if each.name == "display" else "inherit")
                 for each in declarations
                 if each.name in ("display", "visibility") and each.value not in _HIDING
             ]
-        names = [name if name[0] in ".#" else name.lower() for name in names]
-        self._rules[names[-1]].append((set(names), declarations))
+        specificity = tuple(len(kind.findall(selector)) for kind in _SPECIFICITY)
+        ranked = [each._replace(specificity=specificity) for each in declarations]
+        self._by_step[step] = _winners(self._by_step[step] + ranked)
 
     def of(self, element: Element) -> dict[str, str]:
         """The properties that attributes and rules set on this element itself."""
-        if not (self._rules or element.markup and _MAY_STYLE.search(element.markup)):
+        if not (element in self._taken or element.markup and _MAY_STYLE.search(element.markup)):
             return {}
         attributes = element.attributes()
-        classes = (f".{name}" for name in attributes.get("class", "").split())
-        names = {element.tag, f"#{attributes.get('id', '')}", *classes}
         applying = _declarations(attributes.get("style", ""), _INLINE, 0)
-        for name in names:
-            for needed, declarations in self._rules.get(name, ()):
-                if needed <= names:
-                    applying += declarations
+        for step in self._taken.get(element, ()):
+            applying += self._by_step.get(step, ())
 
         style = {"display": "none"} if "hidden" in attributes else {}
         if "align" in attributes:

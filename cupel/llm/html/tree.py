@@ -18,7 +18,7 @@ BLOCKS = (HEADINGS | LISTS).union(
     table xmp""".split()
 )
 
-# The root stands for these three, so they may come anywhere or not at all.
+# These three are always implied, so they may come anywhere or not at all.
 _ROOT_TAGS = frozenset({"html", "head", "body"})
 # A search for an open element stops at these.
 _TABLE_SCOPE = frozenset({"table", "template"})
@@ -85,13 +85,14 @@ class Element:
 
 
 class Document:
-    """A parsed page: its `root` element, its `title` and the texts of its `style_sheets`."""
+    """A parsed page: the `body` in its `root`, its `title` and the texts of its `style_sheets`."""
 
     def __init__(self, markup: str):
-        self.root = Element("body")
+        self.root, self.body = Element("html"), Element("body")
+        self.root.children.append(self.body)
         self.title: str | None = None
         self.style_sheets: list[str] = []
-        self._open = [self.root]
+        self._open = [self.body]
 
         if "\r" in markup:
             markup = markup.replace("\r\n", "\n").replace("\r", "\n")
@@ -130,6 +131,9 @@ class Document:
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _ROOT_TAGS:
+            for implied in (self.root, self.body):
+                if implied.tag == tag:
+                    implied.markup = implied.markup or attributes
             return
         element = Element(tag, attributes)
         if tag in TABLE_PARTS:

@@ -64,7 +64,21 @@ VISIBILITY = {
     "<style>.x{display:none !important}</style><p class=x style=display:block>no</p>a": "a",
     "<style>@media print{p{display:none}} p:hover, nav p{display:none}</style><p>a": "a",
     "<style>.tab{display:none} .tabs .tab.on{display:block}</style>"
-    "<p class=tab>no<p class='tab on'>a": "a",
+    "<p class='tab on'>no<div class=tabs><p class=tab>no<p class='tab on'>a": "a",
+    "<style>nav p, main > b{display:none}</style><nav><div><p>no</nav>"
+    "<main><b>no</b><i><b>a</b></i><p>b": "a\n\nb",
+    "<style>i + b, u ~ s{display:none}</style><s>a</s><i></i><b>no</b><b>b</b><u></u><b></b><s>no":
+    "ab",
+    "<style>html.x body#y .z, :root > p{display:none}</style><html class=x><body id=y>"
+    "<p class=z>no<p>a": "a",
+    "<style>[aria-hidden='true'], [Data-Off], .md\\:x{display:none}</style><p aria-hidden=true>no"
+    "<p data-off>no<p class=md:x>no<p aria-hidden=false>a": "a",
+    "<style>li ul{display:none} li:hover ul{display:block}</style><li>a<ul><li>no": "- a",
+    "<style>p::after, p:not(b, p, i), p[id^=x], p >, p!{display:none}</style><p>a": "a",
+    "<style>p{display:none} p:first-child{display:block}</style><p>a": "a",
+    "<style>@media screen{b{display:none}} @media screen and (max-width:9em){i{display:none}}"
+    "</style><b>no</b><i>a": "a",
+    "<style>body{display:none}</style><body hidden>a": "a",
     "<details><summary>a</summary>no</details><details open>b</details><dialog>no": "a\nb",
     "<select><option>no<option selected>a</select><input value=b>": "a b",
     "<input type=hidden value=no>a": "a",
@@ -105,6 +119,21 @@ def test_endless_nesting_keeps_its_text_in_bounded_time(piece):
     assert time.process_time() - started < 10
 
 
+def test_long_selectors_on_deep_pages_take_bounded_time():
+    started = time.process_time()
+    sheet = f"{'div > div ' * 40} p, {'div ' * 200} b {{display:none}}" * 2000
+    assert render(f"<style>{sheet}</style>{'<div>' * 100}<p>no</p>{'<b>x</b>' * 5000}")[1] == (
+        "x" * 5000
+    )
+    assert time.process_time() - started < 10
+
+
+@settings(deadline=None, database=None)
+@given(st.text("p.#*>+~:[]()=',\\@{} ", max_size=30))
+def test_any_style_sheet_renders(selector):
+    assert render(f"<style>{selector}{{display:none}}</style>a<p>b")[1] in ("a", "a\n\nb")
+
+
 def test_unclosed_formatting_does_not_flatten_what_follows():
     markup = "<font>" * 500 + "<div hidden><p>no</div><ul><li>a<ul><li>b"
     assert render(markup)[1] == "- a\n  - b"
