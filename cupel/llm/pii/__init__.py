@@ -1,8 +1,8 @@
 """Finding and redacting e-mail addresses, IP addresses, card numbers and phone numbers.
 
-`identifiers` finds them as they are written. `transducers` undoes the usual disguises (look-alike
-characters, spelled digits, "at" and "dot") while keeping track of offsets, so that what is found
-in the normalised text can be cut out of the original.
+`identifiers` finds them as they are written. `transducers` undoes the usual disguises (escaped,
+look-alike and spaced-out characters, spelled numbers, "at" and "dot") while keeping track of
+offsets, so that what is found in the normalised text can be cut out of the original.
 """
 
 from pyspark.sql import DataFrame

@@ -4,11 +4,13 @@ A transducer reads a text and yields edits, in order and without overlap. `norma
 of them and keeps each step's alignment, through which a range of the result is mapped back.
 """
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 # Cyrillic and Greek letters, and marks of punctuation, that pass for an ASCII character.
@@ -32,6 +34,15 @@ DIGITS = {"oh": "0"} | {
 # Names that are mostly ordinary words; they are read as digits only beside another name.
 AMBIGUOUS_DIGITS = frozenset({"oh", "un", "dos", "null"})
 MULTIPLES = {"double": 2, "triple": 3}
+# English names of two digits, from 10 to 19 and from 20 to 90.
+TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+NUMBERS = {
+    **DIGITS,
+    **{name: str(10 + ones) for ones, name in enumerate(TEENS)},
+    **{name: str(10 * tens) for tens, name in enumerate(TENS, 2)},
+    "hundred": "00",
+}
 
 # The words for the two signs of an address, and the endings that make a domain believable.
 AT_WORDS = "at|arroba|arobase"
@@ -47,6 +58,12 @@ class Edit(NamedTuple):
     replacement: str
 
 
+def _any_of(words: Iterable[str]) -> str:
+    """A pattern for the words that tries each first letter once, and not once per word."""
+    by_letter = groupby(sorted(words), key=lambda word: word[0])
+    return "|".join(f"{first}(?:{'|'.join(word[1:] for word in own)})" for first, own in by_letter)
+
+
 def _bracketed(words: str) -> str:
     return rf" {{0,2}}[\[({{<] ?(?:{words}) ?[\])}}>] {{0,2}}"
 
@@ -56,6 +73,12 @@ _LABEL = "[a-z0-9-]{1,63}+"
 # Each pattern begins by naming its first character, so that most places are passed at once.
 _BETWEEN_WORDS = r"(?=[ _\[({<])(?<=[a-z0-9])"
 
+_ESCAPE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period|plus|shy);|%40")
+# Format characters and marks, such as a stroke or a keycap, that take no place of their own.
+_WITHOUT_WIDTH = frozenset({"Cf", "Mn", "Me"})
+_SPACED_OUT = re.compile(r"(?<![\w@.+'’-])[\w+](?: [\w@.+-](?![\w@'’]|[.+-]\w)){6,}+")
+_SPACED_SIGN = re.compile(r" [@.] \w ")
+_SPACED_PARTS = re.compile(r"\b\w++(?: \. \w++){0,8}+ @ [\w-]++(?: \. [\w-]++){1,8}")
 _FOREIGN = re.compile(r"[^\x00-\x7f\xc0-\xff]")
 _DOT = re.compile(rf"{_BETWEEN_WORDS}(?:{_DISGUISED_DOT})(?=[a-z0-9])", re.I | re.A)
 _AT = re.compile(
@@ -67,7 +90,7 @@ _COMMON_ENDING = re.compile(COMMON_ENDINGS, re.I)
 _MAILBOX_LIKE = re.compile(r"(?:[A-Za-z][0-9]+|[A-Za-z0-9][._][A-Za-z0-9]+)\Z")
 _LONGEST_MAILBOX = 64
 
-_NAME = rf"(?:({'|'.join(MULTIPLES)}) )?({'|'.join(DIGITS)})(?![^\W\d])"
+_NAME = rf"(?:({'|'.join(MULTIPLES)}) )?({_any_of(NUMBERS)})(?![^\W\d])"
 _NAMED_DIGIT = re.compile(_NAME)
 _NAMED_DIGITS = re.compile(rf"(?<![^\W\d]){_NAME}(?:(?:, |[ -]){_NAME}){{0,1000}}")
 _PLUS = re.compile(r"plus(?<![^\W\d]plus) ?(?=[0-9])")
@@ -76,10 +99,10 @@ _PLUS = re.compile(r"plus(?<![^\W\d]plus) ?(?=[0-9])")
 @lru_cache(maxsize=1 << 16)
 def _plain_form(character: str) -> str:
     """Nothing for an invisible character, else the ASCII one that it passes for, else itself."""
-    if unicodedata.category(character) == "Cf":
+    if unicodedata.category(character) in _WITHOUT_WIDTH:
         return ""
-    if character.isdecimal():
-        return str(unicodedata.decimal(character))
+    if character.isdigit():
+        return str(unicodedata.digit(character))
     compatible = unicodedata.normalize("NFKC", character)
     plain = LOOK_ALIKES.get(compatible, compatible)
     return plain if len(plain) == 1 and plain.isascii() else character
@@ -90,6 +113,13 @@ def _lower_case(text: str) -> str:
     return text.replace("İ", "i").lower()
 
 
+def escapes(text: str) -> Iterator[Edit]:
+    """Character references, and the "%40" of a link, become the characters that they stand for."""
+    if "&" in text or "%40" in text:
+        for found in _ESCAPE.finditer(text):
+            yield Edit(*found.span(), "@" if found[0] == "%40" else html.unescape(found[0]))
+
+
 def homoglyphs(text: str) -> Iterator[Edit]:
     """Full-width, styled and look-alike characters become ASCII, and invisible ones vanish.
 
@@ -106,6 +136,21 @@ def homoglyphs(text: str) -> Iterator[Edit]:
         done = gap.end()
 
 
+def spaced_characters(text: str) -> Iterator[Edit]:
+    """An address that is written "j o @ e x . o r g" closes up."""
+    if _SPACED_SIGN.search(text):
+        for run in _SPACED_OUT.finditer(text):
+            yield from (Edit(gap, gap + 1, "") for gap in range(run.start() + 1, run.end(), 2))
+
+
+def spaced_dots(text: str) -> Iterator[Edit]:
+    """The dots of "jo . doe @ ex . org" close up. Away from such an "@" they end sentences."""
+    if " @ " in text:
+        for address in _SPACED_PARTS.finditer(text):
+            for dot in re.finditer(r" \. ", address[0]):
+                yield Edit(address.start() + dot.start(), address.start() + dot.end(), ".")
+
+
 def at_signs(text: str) -> Iterator[Edit]:
     """Forms like "[at]" become "@" before a domain.
 
@@ -126,17 +171,25 @@ def dots(text: str) -> Iterator[Edit]:
     return (Edit(*found.span(), ".") for found in _DOT.finditer(text))
 
 
+def _digits(name: str, following: str | None) -> str:
+    """The digits of a name, less the zeros that the next fills, as in "forty-two"."""
+    if name in TENS and DIGITS.get(following, "0") != "0":
+        return NUMBERS[name][0]
+    return "" if name == "hundred" and following in TEENS + TENS else NUMBERS[name]
+
+
 def spelled_digits(text: str) -> Iterator[Edit]:
-    """The names of digits become digits, and what separates two names vanishes."""
+    """The names of numbers become digits, and what separates two names vanishes."""
     text = _lower_case(text)
     for run in _NAMED_DIGITS.finditer(text):
         if run[0] in AMBIGUOUS_DIGITS:
             continue
         done = run.start()
-        for name in _NAMED_DIGIT.finditer(text, *run.span()):
+        for name, following in pairwise([*_NAMED_DIGIT.finditer(text, *run.span()), None]):
             if done < name.start():
                 yield Edit(done, name.start(), "")
-            yield Edit(*name.span(), DIGITS[name[2]] * MULTIPLES.get(name[1], 1))
+            digits = _digits(name[2], following and following[0])
+            yield Edit(*name.span(), digits * MULTIPLES.get(name[1], 1))
             done = name.end()
 
 
@@ -146,7 +199,16 @@ def plus_signs(text: str) -> Iterator[Edit]:
 
 
 # The order matters: "at" looks for a dot that is still disguised, "plus" for a digit that is not.
-TRANSDUCERS = (homoglyphs, at_signs, dots, spelled_digits, plus_signs)
+TRANSDUCERS = (
+    escapes,
+    homoglyphs,
+    spaced_characters,
+    spaced_dots,
+    at_signs,
+    dots,
+    spelled_digits,
+    plus_signs,
+)
 
 
 class Rewrite:

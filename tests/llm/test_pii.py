@@ -67,6 +67,15 @@ DISGUISES = {
     "One Nine Two dot zero dot two dot 17": ("ip", "192.0.2.17"),
     "four one one one 1111 𝟙𝟙𝟙𝟙 ١١١١": ("card", "4111 1111 1111 1111"),
     "plus one, triple five, double five five-oh-one-oh-oh": ("phone", "+15555550100"),
+    "&#106;o&#x40;example&period;org": ("email", "jo@example.org"),
+    "jo%40example.org": ("email", "jo@example.org"),
+    "j o @ e x a m p l e . o r g": ("email", "jo@example.org"),
+    "1 9 2 . 0 . 2 . 1 7": ("ip", "192.0.2.17"),
+    "jo . doe @ example . org": ("email", "jo.doe@example.org"),
+    "j\N{COMBINING LOW LINE}o@exa\N{COMBINING LOW LINE}mple.org": ("email", "jo@example.org"),
+    "1\N{COMBINING ENCLOSING KEYCAP}❾②.0.2.17": ("ip", "192.0.2.17"),
+    "one hundred ninety-two dot zero dot twenty dot seventeen": ("ip", "192.0.20.17"),
+    "plus forty-four eight hundred fifty oh one twelve": ("phone", "+448500112"),
     "+49 drei null eins zwei drei vier fünf sechs": ("phone", "+49 30123456"),
 }
 
@@ -83,6 +92,8 @@ def test_disguised_identifier_is_mapped_back_to_its_characters(written):
     "text",
     [
         "Read more at example.org or meet us at noon. On the dot please.",
+        "Twenty-one of a hundred , or 40% , chose a b c d e f g . I think so & said it .",
+        "We met at noon . It was late , about 10 . 20 . 30 . 40 .",
         "Look at the dot product of one and two, un peu.",
         "Someone phoned: version 1.2.3 has 4111111111111112 bytes, at 999.1.1.1",
     ],
@@ -105,7 +116,7 @@ def test_rewrite_knows_where_each_character_came_from():
     assert list(map(rewrite.origin, range(5))) == [(1, 2), (4, 6), (4, 6), (4, 6), (6, 7)]
 
 
-@pytest.mark.parametrize("piece", [*"a1 а", "a@", "1.", "+1(", "one ", "a dot ", "a at "])
+@pytest.mark.parametrize("piece", [*"a1 а", "a@", "1.", "+1(", "one ", "a dot ", "a at ", "a @ b . "])
 def test_long_runs_take_linear_time_and_hide_nothing_after_them(piece):
     text, started = piece * 100_000 + "; jo@example.com", time.process_time()
     assert ("email", len(text) - 14, len(text), "jo@example.com", False) in find_spans(text)
