@@ -163,15 +163,12 @@ def _csv_chunks(content: bytes, shape: Shape) -> Iterator[pa.MapArray]:
 
 
 def _json_chunks(content: bytes, shape: Shape) -> Iterator[pa.MapArray]:
-    """JSON lines are read as they come; a single JSON document has to be parsed whole."""
-    load, lines = exact_json.decoder().decode, _lines(content, shape, newline="\n")
     if shape.file_format == "jsonl":
+        load, lines = exact_json.decoder().decode, _lines(content, shape, newline="\n")
         objects = (load(line) for line in lines if line.strip(" \t\r\n"))
     else:
-        document = load("".join(lines))
-        objects = document.get("data") if isinstance(document, dict) else document
-        if not isinstance(objects, list):
-            raise ValueError("expected a list of objects")
+        text = content.decode(shape.encoding).removeprefix("\N{BYTE ORDER MARK}")
+        objects = exact_json.elements_of(text, "data")
     for chunk in _in_chunks(objects):
         if not all(isinstance(item, dict) for item in chunk):
             raise ValueError("expected a list of objects")

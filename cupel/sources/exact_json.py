@@ -1,8 +1,12 @@
 """JSON read so that every value keeps its spelling, which Spark's parser does not do."""
 
 import json
+import re
+from collections.abc import Iterator
 from typing import Any
 
+_SEPARATORS = re.compile(r"[\s,:]*")
+
 
 class Number(str):
     """A JSON number, kept as it was written."""
@@ -12,8 +16,29 @@ def _reject(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def decoder() -> json.JSONDecoder:
-    return json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_reject)
+def decoder(**hooks: Any) -> json.JSONDecoder:
+    return json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_reject, **hooks)
+
+
+def _children(text: str, opening: int, reader: json.JSONDecoder) -> Iterator[tuple[int, Any]]:
+    """The start and value of each element, or each key and member, of a valid array or object."""
+    end = opening + 1
+    while text[start := _SEPARATORS.match(text, end).end()] not in "]}":
+        value, end = reader.raw_decode(text, start)
+        yield start, value
+
+
+def elements_of(text: str, listed_under: str) -> Iterator[Any]:
+    """Check a whole document; then yield its list, bare or `listed_under`, an element at a time."""
+    forgetful = decoder(object_pairs_hook=len)
+    forgetful.decode(text)
+    start = _SEPARATORS.match(text).end()
+    if text[start] == "{":
+        parts = _children(text, start, forgetful)
+        start = {key: at for (_, key), (at, _) in zip(parts, parts)}.get(listed_under, start)
+    if text[start] != "[":
+        raise ValueError("expected a list of objects")
+    return (element for _, element in _children(text, start, decoder()))
 
 
 def as_text(value: Any) -> str | None:

@@ -75,6 +75,7 @@ def parquet_bytes(**columns) -> bytes:
         ("a.json", b'[{"a b": 1}, {"a_b": 2}]', ["a_b"], [["1"], ["2"]]),
         ("a.json", b'[{"a b": 1, "a_b": 2}]', ["a_b", "a_b.1"], [["1", "2"]]),
         ("a.json", b"[]", [], []),
+        ("a.json", b' {"data": 1, "x": "data" ,"data" : [ {"a": "]"} ], "y": []}', ["a"], [["]"]]),
         (
             "a.ndjson",
             b'{"a": false}\r\n\n{"a": "x\xe2\x80\xa8y"}',
@@ -107,6 +108,8 @@ def test_values_are_kept_as_written(name, content, columns, records):
         ("a.json", b'{"rows": []}'),
         ("a.json", b'[{"a": 1}, 2]'),
         ("a.json", b'[{"a": NaN}]'),
+        ("a.json", b'[{"a": 1} {"a": 2}]'),
+        ("a.json", b'{"data": [{"a": 1}]} junk'),
         ("a.json", b'[{"a": "\\ud800"}]'),
         ("a.json", b"[" * 100_000),
         ("a.jsonl", b'{"a": 1}\n{"a": '),
@@ -168,6 +171,16 @@ def test_memory_does_not_grow_with_the_length_of_a_file(name, line):
     assert peak(4) * 1.2 > peak(20)
 
 
+def test_a_json_document_is_never_held_as_objects():
+    records = b",".join([b'{"name": "some text", "price": 12.50}'] * (20 * RECORDS_PER_CHUNK))
+    content = b'{"data": [' + records + b"]}"
+    tracemalloc.start()
+    assert sum(1 for _ in decode_any("a.json", content)) == 20
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 4 * len(content)
+
+
 def test_a_file_with_thousands_of_keys_loads_beside_a_sound_one(spark, warehouse):
     wide = json.dumps([{f"k{number}": number for number in range(5000)}]).encode()
     ANY_FILES.load(warehouse, landed(spark, ("a.csv", FIRST, b"a\n1"), ("b.json", FIRST, wide)))
@@ -262,10 +275,10 @@ def test_a_run_stopped_before_its_ledger_is_done_again(spark, warehouse, small_d
     jobs.run(warehouse, files.where("file_id > 500"))
     append = Warehouse.append
 
-    def stop_at_ledger(self, table, rows):
+    def stop_at_ledger(self, table, rows, **options):
         if table == SALES_FILES.ledger:
             raise InterruptedError
-        return append(self, table, rows)
+        return append(self, table, rows, **options)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Warehouse, "append", stop_at_ledger)
