@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cupel.contracts.model import Contract, ContractViolation, Lookup
 from cupel.contracts.rows import broken_rules, read_fields, rules_of
-from cupel.functions.columns import holds, named, or_else, quoted
+from cupel.functions.columns import named, or_else, quoted
 from cupel.functions.dates import date_of, time_literal
 from cupel.functions.labels import display_name
 from cupel.functions.payloads import read_json
@@ -18,7 +18,7 @@ from cupel.operators.ranking import first_per_key
 from cupel.operators.reshape import with_parsed
 from cupel.scratch import checkpoint
 from cupel.sources.scans import latest_snapshots
-from cupel.warehouse import Replacement, Table, Warehouse, with_lineage
+from cupel.warehouse import Partitions, Replacement, Table, Warehouse, with_lineage
 from cupel.warehouse.merges import in_partitions_of
 
 log = logging.getLogger(__name__)
@@ -127,7 +127,7 @@ def write_table(
     """
     table, source = contract.target, contract.source.table
     evaluated = checkpoint(evaluated)
-    processed = processed_in_quarantine = None
+    partitions = processed = processed_in_quarantine = None
     if warehouse.exists(table):
         gained = set(contract.names) - set(warehouse.schema(table).names)
         if gained and not contract.allow_new_columns:
@@ -135,14 +135,14 @@ def write_table(
         partitions = evaluated.select(*table.partition_by)
         if only is not None and table.partition_by:
             partitions = partitions.unionByName(_stored_partitions(warehouse, contract).where(only))
-        processed = in_partitions_of(partitions, table.partition_by)
-        processed_in_quarantine = F.col("target_table") == quarantine_label(contract)
-        if table.partition_by:
-            labels = partitions.select(*_quarantine_partition(contract))
-            processed_in_quarantine &= in_partitions_of(labels, ["target_partition"])
+        processed = Partitions.of(table, partitions)
+        # A table without partition columns is processed whole, even by a run without rows.
+        labelled = partitions if table.partition_by else warehouse.spark.range(1)
+        labels = labelled.select(*_quarantine_partition(contract))
+        processed_in_quarantine = Partitions.of(QUARANTINE, labels)
 
     kept = kept_rows(contract, evaluated)
-    _require_unique_key(warehouse, contract, kept, processed)
+    _require_unique_key(warehouse, contract, kept, partitions)
     breaks = with_lineage(rule_breaks(contract, evaluated), source, contract.version)
     counts = warehouse.replace_together(
         Replacement(table, with_lineage(kept, source, contract.version), processed),
@@ -183,7 +183,7 @@ def _require_unique(rows: DataFrame, key: Sequence[str], table: str) -> None:
 
 
 def _require_unique_key(
-    warehouse: Warehouse, contract: Contract, kept: DataFrame, processed: Column | None
+    warehouse: Warehouse, contract: Contract, kept: DataFrame, processed: DataFrame | None
 ) -> None:
     """Look for a repeated key among the new rows and in the stored partitions that may hold one."""
     table = contract.target
@@ -193,7 +193,7 @@ def _require_unique_key(
         return
     keys = kept.select(*table.key)
     if can_move:
-        others = in_partitions_of(kept, shared) & ~holds(processed)
+        others = in_partitions_of(kept, shared) & ~in_partitions_of(processed, table.partition_by)
         keys = keys.union(warehouse.read(table, others).select(*table.key))
     _require_unique(keys, table.key, table.name)
 

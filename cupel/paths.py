@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from copy import copy
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,13 @@ class StoragePath:
     def has_matches(self) -> bool:
         return bool(self._files.globStatus(self._path))
 
+    def child_names(self) -> Iterator[str]:
+        """Yield the names in a folder. A store that lists in pages is read only as needed."""
+        if self.exists():
+            entries = self._files.listStatusIterator(self._path)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -18,8 +18,7 @@ from cupel.plans.networks.silver import (
 from cupel.quality.integrity import contract_audit
 from cupel.scratch import checkpoint
 from cupel.session import run_concurrently
-from cupel.warehouse import Table, Warehouse, insert_new
-from cupel.warehouse.merges import in_partitions_of
+from cupel.warehouse import Partitions, Table, Warehouse, insert_new
 
 DIRECTORY = Table("bronze.network_directory", ("network_id", "ts"), ("ts",))
 TRACE = Table("bronze.bike_responses", ("response_id",), ("ds",))
@@ -31,7 +30,7 @@ def ingest_directory(warehouse: Warehouse, responses: DataFrame) -> None:
     """Replace the directory of every run that has answered pages, and trace each request."""
     runs = None
     if warehouse.has_rows(DIRECTORY):
-        runs = in_partitions_of(directory.answered_pages(responses), DIRECTORY.partition_by)
+        runs = Partitions.of(DIRECTORY, directory.answered_pages(responses))
     networks = directory.listed_networks(responses)
     run_concurrently(
         warehouse.spark,

@@ -21,7 +21,7 @@ from cupel.session import run_concurrently
 from cupel.sources.literals import literal_table
 from cupel.sources.raw import SCHEMAS
 from cupel.sources.scans import above_watermark, greatest_value
-from cupel.warehouse import Table, Warehouse, insert_new, merge, upsert, with_lineage
+from cupel.warehouse import Partitions, Table, Warehouse, insert_new, merge, upsert, with_lineage
 from cupel.warehouse.merges import in_partitions_of, match_keys
 
 log = logging.getLogger(__name__)
@@ -122,8 +122,8 @@ def is_trailing(as_of: datetime | None) -> Column:
     return F.col("hour_bucket") >= start_of_hour(time_literal(as_of), LATE_HOURS)
 
 
-def rebuild_hours(warehouse: Warehouse, hours: Column) -> None:
-    """Rebuild the fact from silver for the `hours`, a condition on `hour_bucket`."""
+def rebuild_hours(warehouse: Warehouse, hours: Column | Partitions) -> None:
+    """Rebuild the fact from silver for the `hours`: named ones, or a condition on `hour_bucket`."""
     readings = warehouse.read(STATUS, hours).drop("hour_bucket")
     warehouse.replace_partitions(HOURLY, gold.hourly_fact(readings), hours)
 

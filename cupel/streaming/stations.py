@@ -18,8 +18,7 @@ from cupel.scratch import checkpoint, stage
 from cupel.session import run_concurrently
 from cupel.sources.scans import greatest_value
 from cupel.streaming.runner import BATCH, append_once, batch_table, start
-from cupel.warehouse import Table, Warehouse, insert_new, upsert
-from cupel.warehouse.merges import in_partitions_of
+from cupel.warehouse import Partitions, Table, Warehouse, insert_new, upsert
 
 LIVE = Table("gold.station_live", ("station_id",))
 ON_TIME = batch_table("bronze.station_readings_on_time", ("ingestion_id",))
@@ -60,7 +59,7 @@ def start_hourly(
     def handle(batch: DataFrame, _: int) -> None:
         jobs.insert_readings(warehouse, batch)
         hours = batch.select(dates.start_of_hour("ingested_at").alias("hour_bucket"))
-        jobs.rebuild_hours(warehouse, in_partitions_of(hours, ["hour_bucket"]))
+        jobs.rebuild_hours(warehouse, Partitions.of(jobs.HOURLY, hours))
 
     return start(warehouse, "hourly", bronze, handle, every)
 
@@ -132,7 +131,7 @@ def start_activity(
         keys = silver.valid_readings(batch).select(*COUNTED.key).distinct()
         keys = checkpoint(keys.withColumn("hour_bucket", dates.start_of_hour("snapshot_at")))
         insert_new(warehouse, COUNTED, keys)
-        counted = warehouse.read(COUNTED, in_partitions_of(keys, COUNTED.partition_by))
+        counted = warehouse.read(COUNTED, Partitions.of(COUNTED, keys))
         hours = counted.groupBy(*ACTIVITY.key).agg(F.count("*").alias("readings"))
         warehouse.replace_partitions(ACTIVITY, hours)
 

@@ -2,9 +2,10 @@
 
 from cupel.warehouse.lineage import with_lineage, without_lineage
 from cupel.warehouse.merges import insert_new, merge, replace_matching, upsert
-from cupel.warehouse.tables import Replacement, SchemaConflict, Table, Warehouse
+from cupel.warehouse.tables import Partitions, Replacement, SchemaConflict, Table, Warehouse
 
 __all__ = [
+    "Partitions",
     "Replacement",
     "SchemaConflict",
     "Table",

@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 from cupel.functions.columns import ColumnOrName, all_of, or_else
 from cupel.operators.ranking import first_per_key
 from cupel.scratch import checkpoint
-from cupel.warehouse.tables import Table, Warehouse
+from cupel.warehouse.tables import Partitions, Table, Warehouse
 
 INCOMING = "_incoming"
+# In so few partitions a batch makes few files as it is, and needs no shuffle to be written.
+FEW_PARTITIONS = 2
 
 
 def in_partitions_of(rows: DataFrame, columns: Sequence[str]) -> Column:
     """A literal condition on the partition `columns` that selects the partitions of `rows`.
 
-    One value per partition is collected, which is less than Spark's own listing of the table.
+    Unlike `Partitions`, it can be combined with other conditions and may leave levels open. One
+    value per partition is collected.
     """
     if not columns:
         return F.lit(True)
@@ -44,11 +47,12 @@ def insert_new(
 
     Returns the number of rows inserted.
     """
-    if warehouse.has_rows(table):
-        rows = checkpoint(rows)
-        stored = warehouse.read(table, in_partitions_of(rows, table.partition_by))
-        rows = match_keys(rows, stored, on or table.key, "left_anti")
-    return warehouse.append(table, rows)
+    if not warehouse.has_rows(table):
+        return warehouse.append(table, rows)
+    rows = checkpoint(rows)
+    touched = Partitions.of(table, rows)
+    rows = match_keys(rows, warehouse.read(table, touched), on or table.key, "left_anti")
+    return warehouse.append(table, rows, rebalance=len(touched.folders) > FEW_PARTITIONS)
 
 
 def merge(
@@ -62,7 +66,7 @@ def merge(
     if warehouse.has_rows(table):
         if table.partition_by:
             rows = checkpoint(rows)
-        stored = warehouse.read(table, in_partitions_of(rows, table.partition_by))
+        stored = warehouse.read(table, Partitions.of(table, rows))
         both = stored.withColumn(INCOMING, F.lit(False)).unionByName(
             rows.withColumn(INCOMING, F.lit(True)), allowMissingColumns=True
         )
@@ -87,12 +91,12 @@ def replace_matching(
     table: Table,
     rows: DataFrame,
     on: Sequence[str],
-    within: Column | None = None,
+    within: Column | Partitions | None = None,
 ) -> None:
     """Replace all stored rows that share their `on` columns with a new row, in any partition.
 
-    `within` is a condition on the partition columns that narrows the search for them. If there
-    are none, this is a plain append.
+    `within` narrows the search for them to some partitions. If there are none, this is a plain
+    append.
     """
     if not warehouse.has_rows(table):
         warehouse.append(table, rows)
@@ -105,6 +109,6 @@ def replace_matching(
         warehouse.append(table, rows)
         return
     old_and_new = stale_partitions.unionByName(rows.select(*table.partition_by))
-    touched = in_partitions_of(old_and_new, table.partition_by)
+    touched = Partitions.of(table, old_and_new)
     kept = match_keys(warehouse.read(table, touched), rows, on, "left_anti")
     warehouse.replace_partitions(table, rows.unionByName(kept, allowMissingColumns=True), touched)

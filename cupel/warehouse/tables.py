@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from threading import Lock
@@ -34,7 +35,9 @@ from cupel.sources.literals import literal_table
 DEFINITION_FILE = "_table.json"
 PENDING_FOLDER, MARKER_FILE = "pending-changes", "complete.json"
 FIXED_PARTITION, FIXED_VALUE = "table_part", "all"
+# How Hive-style folder names write a null or empty value, and the characters that they escape.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
 # The formats that a table can have. Under these options CSV keeps null, empty and padded text.
 FILE_OPTIONS = {
@@ -83,12 +86,32 @@ class Table:
         return self.partition_by or (FIXED_PARTITION,)
 
 
+@dataclass(frozen=True)
+class Partitions:
+    """Some partitions of a table, stored or not, by their folders.
+
+    A condition has to be tried on a listing of the whole table. These are reached directly, so the
+    cost follows the batch and not the table's history.
+    """
+
+    folders: frozenset[str]
+
+    @classmethod
+    def of(cls, table: Table, rows: DataFrame) -> Partitions:
+        """The partitions that `rows` would be written to. One row per partition is collected."""
+        found = [[FIXED_VALUE]]
+        if table.partition_by:
+            texts = [F.col(name).cast("string") for name in table.partition_by]
+            found = rows.select(*table.partition_by).distinct().select(*texts).collect()
+        return cls(frozenset(_partition_folder(table, values) for values in found))
+
+
 class Replacement(NamedTuple):
     """New rows for a table, with the meaning that `Warehouse.replace_partitions` gives them."""
 
     table: Table
     rows: DataFrame
-    processed: Column | None = None
+    processed: Column | Partitions | None = None
     # Whether the table's columns become those of the rows; otherwise they are only added to.
     sets_schema: bool = False
 
@@ -115,7 +138,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def location(self, table: Table) -> str:
-        return f"{self.root}/{table.name.replace('.', '/')}"
+        return f"{self.root}/{_table_folder(table)}"
 
     def exists(self, table: Table) -> bool:
         self._finish_stopped_changes(table)
@@ -123,7 +146,7 @@ class Warehouse:
 
     def has_rows(self, table: Table) -> bool:
         self._finish_stopped_changes(table)
-        return self._path(table, _partition_pattern(table)).has_matches()
+        return _has_partition(self._folder / _table_folder(table), len(table.folder_columns))
 
     def tables(self, layer: str = "*") -> list[Table]:
         """List the stored tables, of one layer or of all, by name."""
@@ -135,8 +158,8 @@ class Warehouse:
         self._finish_stopped_changes(table)
         return self._definition(table)[1]
 
-    def read(self, table: Table, partitions: Column | None = None) -> DataFrame:
-        """Read the table, or only the `partitions` that meet a condition on their columns.
+    def read(self, table: Table, partitions: Column | Partitions | None = None) -> DataFrame:
+        """Read the table, or only some `partitions`, named or chosen by a condition on them.
 
         A filter would give the same rows, but only after Spark had listed every file of the table.
         """
@@ -144,8 +167,8 @@ class Warehouse:
         stored, schema = self._definition(table)
         folders = [self.location(table)]
         if partitions is not None:
-            chosen = self._listing(stored, schema).where(partitions).select("_folder")
-            folders = [f"{self.location(table)}/{row[0]}" for row in chosen.collect()]
+            chosen = sorted(self._stored_among(table, partitions))
+            folders = [f"{self.location(table)}/{folder}" for folder in chosen]
         if not folders:
             return literal_table(self.spark, [], schema)
         rows = self._reader(stored, schema).load(folders).selectExpr(*map(quoted, schema.names))
@@ -177,12 +200,15 @@ class Warehouse:
         self._finish_stopped_changes(table)
         return self._listing(*self._definition(table)).drop("_folder")
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows, and any columns that are new. Returns the number of rows written."""
+    def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> int:
+        """Add rows, and any columns that are new. Returns the number of rows written.
+
+        Without `rebalance`, each task writes the rows that it holds, whatever the table prefers.
+        """
         self._finish_stopped_changes(table)
         self._extend_schema(table, rows.schema)
         seen = Observation()
-        if table.partition_by and table.rebalance:
+        if table.partition_by and table.rebalance and rebalance:
             rows = rows.hint("rebalance", *table.partition_by)
         rows = _respell(table, rows, r"^(\\+N)\z", r"\\$1")
         rows = rows.observe(seen, F.count("*").alias("rows"))
@@ -199,12 +225,12 @@ class Warehouse:
         return self.replace_together(Replacement.whole(table, rows))[0]
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, processed: Column | None = None
+        self, table: Table, rows: DataFrame, processed: Column | Partitions | None = None
     ) -> int:
         """Replace the partitions that `rows` fall in and leave the others untouched.
 
-        `processed` is a condition on the partition columns that says what the run covered: a
-        stored partition that meets it but gets no rows ends empty. Returns the rows written.
+        `processed` says which partitions the run covered, by name or by a condition: one of them
+        that is stored but gets no rows ends empty. Returns the rows written.
         """
         if not self.has_rows(table):
             return self.append(table, rows)
@@ -244,8 +270,7 @@ class Warehouse:
         for table, _, processed, sets_schema in replacements:
             emptied = set()
             if processed is not None and self.has_rows(table):
-                covered = self._listing(*self._definition(table)).where(processed).collect()
-                emptied = {row["_folder"] for row in covered} - change._partition_folders(table)
+                emptied = self._stored_among(table, processed) - change._partition_folders(table)
             steps[table.name] = {"emptied": sorted(emptied), "sets_schema": sets_schema}
         draft = change._folder / "draft.json"
         draft.write_text(json.dumps(steps))
@@ -257,7 +282,8 @@ class Warehouse:
         marker = change._folder / MARKER_FILE
         for name, step in json.loads(marker.read_text()).items():
             table, schema = change._definition(Table(name))
-            staged, stored = change._partition_folders(table), self._partition_folders(table)
+            staged = change._partition_folders(table)
+            stored = self._stored_among(table, Partitions(frozenset([*staged, *step["emptied"]])))
             if step["sets_schema"]:
                 self._define(table, schema)
             for folder in staged - stored:
@@ -283,7 +309,7 @@ class Warehouse:
                         self._put_in_place(change)
 
     def _path(self, table: Table, child: str) -> StoragePath:
-        return self._folder / f"{table.name.replace('.', '/')}/{child}"
+        return self._folder / f"{_table_folder(table)}/{child}"
 
     def _definition(self, table: Table) -> tuple[Table, StructType]:
         file = self._path(table, DEFINITION_FILE)
@@ -342,6 +368,13 @@ class Warehouse:
         found = self._path(table, _partition_pattern(table)).matches()
         return {"/".join(folder.split("/")[-len(table.folder_columns) :]) for folder in found}
 
+    def _stored_among(self, table: Table, partitions: Column | Partitions) -> set[str]:
+        """The folders of those of the `partitions` that have rows."""
+        if isinstance(partitions, Partitions):
+            return {folder for folder in partitions.folders if self._path(table, folder).exists()}
+        chosen = self._listing(*self._definition(table)).where(partitions)
+        return {row[0] for row in chosen.select("_folder").collect()}
+
     def _listing(self, table: Table, schema: StructType) -> DataFrame:
         names = table.folder_columns
         rows = [[folder, *_partition_values(folder)] for folder in self._partition_folders(table)]
@@ -366,6 +399,24 @@ class Warehouse:
         )
 
 
+def _table_folder(table: Table) -> str:
+    return table.name.replace(".", "/")
+
+
+def _has_partition(folder: StoragePath, levels: int) -> bool:
+    """Search depth first, and stop at the first partition."""
+    children = (folder / name for name in folder.child_names() if "=" in name)
+    return levels == 0 or any(_has_partition(child, levels - 1) for child in children)
+
+
+def _partition_folder(table: Table, values: Sequence[str | None]) -> str:
+    def escaped(text: str) -> str:
+        return ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", text)
+
+    levels = zip(table.folder_columns, values)
+    return "/".join(f"{escaped(name)}={escaped(value or NULL_PARTITION)}" for name, value in levels)
+
+
 def _partition_pattern(table: Table) -> str:
     return "/".join(f"{name}=*" for name in table.partition_by) or "*=*"
 

@@ -10,6 +10,7 @@ from cupel.paths import StoragePath
 from cupel.scratch import SHARED_FOLDER_SETTING, shared_folder, stage
 from cupel.sources.files import read_csv_seed
 from cupel.warehouse import (
+    Partitions,
     Replacement,
     SchemaConflict,
     Table,
@@ -139,6 +140,53 @@ def test_partition_values_may_hold_any_character(spark, warehouse):
     assert_rows(warehouse.read(table), [(1, "007", moment)])
 
 
+def test_partitions_are_named_as_spark_writes_them(spark, warehouse):
+    table = Table("silver.odd", partition_by=("name", "at"))
+    ascii_runs = ["".join(map(chr, range(first, first + 21))) for first in range(1, 127, 21)]
+    names = [*ascii_runs, "\x7f", "ñ 😀", "", None]
+    rows = [(1, name, datetime(2025, 1, 6, 1, 2, 3, 450 * (name == "ñ 😀"))) for name in names]
+    rows = spark.createDataFrame(rows, "n int, name string, at timestamp_ntz")
+    warehouse.append(table, rows)
+    root = Path(warehouse.location(table))
+    written = {folder.relative_to(root).as_posix() for folder in root.glob("name=*/at=*")}
+    assert Partitions.of(table, rows).folders == written
+    assert warehouse.read(table, Partitions.of(table, rows)).count() == len(names)
+
+
+def test_key_based_writes_never_list_the_table(warehouse, frame, monkeypatch):
+    warehouse.append(BY_DAY, frame(STORED))
+    list_folders = Warehouse._partition_folders
+
+    def list_only_what_is_written_aside(self, table):
+        assert self.root != warehouse.root
+        return list_folders(self, table)
+
+    monkeypatch.setattr(Warehouse, "_partition_folders", list_only_what_is_written_aside)
+    wednesday = date(2025, 1, 8)
+    insert_new(warehouse, BY_DAY, frame([(1, MONDAY, 11), (3, MONDAY, 50)]))
+    upsert(warehouse, BY_DAY, frame([(2, MONDAY, 21), (1, wednesday, 60)]))
+    warehouse.replace_partitions(BY_DAY, frame([]), Partitions.of(BY_DAY, frame(STORED[2:])))
+    expected = [(1, MONDAY, 10), (2, MONDAY, 21), (3, MONDAY, 50), (1, wednesday, 60)]
+    assert_rows(warehouse.read(BY_DAY), expected)
+
+
+@pytest.mark.parametrize(("days", "shuffled"), [(1, False), (9, True)])
+def test_only_a_batch_over_many_partitions_is_shuffled_to_be_written(
+    warehouse, frame, monkeypatch, days, shuffled
+):
+    warehouse.append(BY_DAY, frame(STORED))
+    write, plans = Warehouse._write, []
+
+    def note_the_plan(self, table, rows, mode):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        write(self, table, rows, mode)
+
+    monkeypatch.setattr(Warehouse, "_write", note_the_plan)
+    batch = [(7, date(2025, 1, 6 + day), day) for day in range(days)]
+    assert insert_new(warehouse, BY_DAY, frame(batch)) == days
+    assert ["RebalancePartitions" in plan for plan in plans] == [shuffled]
+
+
 def test_columns_are_added_but_never_dropped_or_retyped(warehouse, frame):
     warehouse.append(BY_DAY, frame(STORED[:1]))
     warehouse.append(BY_DAY, frame(STORED[1:2]).drop("value").withColumn("note", F.lit("new")))
