@@ -30,6 +30,6 @@ def run(warehouse: Warehouse, files: DataFrame, landing: Landing = SALES_FILES)
 
 def folder_account(warehouse: Warehouse, landing: Landing, folder: str) -> DataFrame:
     """Account, by landing day, for every file of a folder that `landing` has been loading."""
-    files = read_landing_folder(warehouse.spark, folder)
+    files = read_landing_folder(warehouse.spark, folder, content=False)
     stored = map(warehouse.read, (landing.ledger, landing.bronze))
     return reports.daily_account(files, landing.owns_file(), *stored)

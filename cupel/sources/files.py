@@ -6,6 +6,8 @@ A landed file is a row `(file_id, file_name, ds, content)`; files are the unit o
 from collections.abc import Iterator
 from datetime import date
 from itertools import accumulate
+from string import punctuation
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,12 +18,15 @@ from pyspark.sql.types import StructType
 
 from cupel.functions.columns import ColumnOrName, or_else
 from cupel.functions.dates import EPOCH, time_literal
-from cupel.sources import decoders, exact_json
+from cupel.paths import StoragePath
+from cupel.sources import decoders, exact_json, folders
 
 # The decoders travel with the task, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(decoders)
 cloudpickle.register_pickle_by_value(exact_json)
 
+# These mean more in a pattern of Hadoop's than in one of Python's.
+HADOOP_GLOB_MARKS = frozenset("{^\\")
 FILE_IDENTITY = ("ds", "file_name", "file_id", "file_hash")
 DECODED_SCHEMA = """
     ds date, file_name string, file_id bigint, file_hash string, file_format string,
@@ -36,35 +41,76 @@ def read_landing_folder(
     ds: date | None = None,
     pattern: str = "*",
     processed: DataFrame | None = None,
+    wanted: Column | None = None,
+    content: bool = True,
 ) -> DataFrame:
     """List the files in and below a folder whose names match `pattern`; none is moved or changed.
 
     A name that starts with "." or "_" marks a file that is still arriving, and is passed by. The
     landing day is `ds` if given, else that of a `ds=yyyy-MM-dd` folder on the file's path, else the
-    day of `landed_at`, when the file was written; Spark does not know that of an empty file.
-    `file_id` is a hash of the path and that time. The files whose ids are in `processed` are left
-    out, and those older than every new file are not even opened.
+    day of `landed_at`, when the file was written; an empty file has no such time. `file_id` is a
+    hash of the path and that time. The files whose ids are in `processed` are left out, and so are
+    those that fail `wanted`, a condition on these columns. Without `content`, none is opened.
+
+    The executors list the folder. Only a store or a glob that needs Hadoop is listed on the driver.
     """
+    location = StoragePath(spark, folder)
+    uri = quote(location.uri(), safe=punctuation)
+    on_executors = HADOOP_GLOB_MARKS.isdisjoint(pattern) and folders.is_reachable(uri)
+    if on_executors:
+        files = _list_on_executors(spark, uri, pattern, processed)
+    else:
+        files = _list_through_hadoop(spark, folder, pattern, processed)
+
+    landed_at = F.timestamp_add("MICROSECOND", F.col("written"), time_literal(EPOCH))
+    folder_day = F.regexp_extract("path", r"/ds=(\d{4}-\d\d-\d\d)/", 1).try_cast("date")
+    files = files.withColumns(
+        {
+            "file_name": F.substring_index("path", "/", -1),
+            "ds": F.coalesce(F.lit(ds), folder_day, landed_at.cast("date")),
+            "landed_at": landed_at,
+        }
+    )
+    if wanted is not None:
+        files = files.where(wanted)
+    if not content:
+        return files.select("file_id", "file_name", "ds", "landed_at")
+    if on_executors:
+        files = folders.with_content(files, uri)
+    return files.select(
+        "file_id", "file_name", "ds", or_else("content", b"").alias("content"), "landed_at"
+    )
+
+
+def _list_on_executors(
+    spark: SparkSession, uri: str, pattern: str, processed: DataFrame | None
+) -> DataFrame:
+    """Paths and times are spelt as Hadoop gives them, so a file has one id however it is listed."""
+    root = unquote(uri).replace(":///", ":/", 1).rstrip("/")
+    listed = folders.list_files(spark, uri, pattern).withColumns(
+        {
+            "path": F.concat(F.lit(root), "below"),
+            "written": F.when(F.col("length") > 0, F.col("written_ms") * 1000),
+        }
+    )
+    files = listed.withColumn("file_id", F.xxhash64("path", "written"))
+    return files if processed is None else files.join(processed, "file_id", "left_anti")
+
+
+def _list_through_hadoop(
+    spark: SparkSession, folder: str, pattern: str, processed: DataFrame | None
+) -> DataFrame:
+    """These rows come with `content`. Files older than every new one are not opened for it."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern)
     listed = reader.option("recursiveFileLookup", "true").load(folder)
     written = F.unix_micros("modificationTime")
-    file_id = F.xxhash64("path", written).alias("file_id")
-    files, empty = listed.withColumn("file_id", file_id), _empty_files(listed)
-    empty = empty.withColumn("file_id", F.xxhash64("path"))
+    files = listed.withColumns({"written": written, "file_id": F.xxhash64("path", written)})
+    empty = _empty_files(listed).withColumn("file_id", F.xxhash64("path"))
     if processed is not None:
         files, empty = (each.join(processed, "file_id", "left_anti") for each in (files, empty))
         oldest = F.lit(files.agg(F.min(written)).first()[0]).cast("bigint")
         files = files.where(F.col("modificationTime") >= F.timestamp_micros(oldest))
-
-    landed_at = F.timestamp_add("MICROSECOND", written, time_literal(EPOCH))
-    folder_day = F.regexp_extract("path", r"/ds=(\d{4}-\d\d-\d\d)/", 1).try_cast("date")
-    return files.unionByName(empty, allowMissingColumns=True).select(
-        "file_id",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.coalesce(F.lit(ds), folder_day, landed_at.cast("date")).alias("ds"),
-        or_else("content", b"").alias("content"),
-        landed_at.alias("landed_at"),
-    )
+    return files.unionByName(empty, allowMissingColumns=True)
 
 
 def _empty_files(listed: DataFrame) -> DataFrame:

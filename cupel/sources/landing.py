@@ -84,7 +84,8 @@ class Landing:
 
     def new_files(self, warehouse: Warehouse, folder: str) -> DataFrame:
         ledger = warehouse.read_if_exists(self.ledger)
-        return read_landing_folder(warehouse.spark, folder, processed=ledger)
+        own = self.owns_file()
+        return read_landing_folder(warehouse.spark, folder, processed=ledger, wanted=own)
 
     def records(self, warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
         """The audit columns and the named payload columns; one that no file has brought is null."""
