@@ -9,6 +9,10 @@ from cupel.functions.columns import ColumnOrName
 from cupel.operators.ordered import RANGE
 from cupel.scratch import checkpoint
 
+# A key with so many rows is worth reducing before a shuffle, and so many such keys are looked for.
+HOT_KEY_ROWS = 1000
+HOT_KEYS = 1000
+
 
 def top_per_group(
     rows: DataFrame,
@@ -33,6 +37,23 @@ def first_per_key(
     return top_per_group(rows, keys, order, 1, "_position").drop("_position")
 
 
+def first_per_key_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """`first_per_key`, with each task holding a sorted range of the keys.
+
+    A table that is partitioned by the leading keys takes the result without another shuffle. Hot
+    keys are reduced beforehand. The rows are read several times, so they should be stored.
+    """
+    digest = F.xxhash64(*keys)
+    frequent = F.call_function("approx_top_k", digest, F.lit(HOT_KEYS))
+    hot = F.filter(frequent, lambda found: found["count"] >= HOT_KEY_ROWS)["item"]
+    if digests := rows.agg(hot).first()[0]:
+        is_hot = digest.isin(digests)
+        rows = rows.where(~is_hot).unionByName(first_per_key(rows.where(is_hot), keys, order))
+    return first_per_key(rows.repartitionByRange(*keys), keys, order)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], *clocks: str) -> DataFrame:
     """Keep the row with the greatest clock per key; later clocks break ties and nulls lose."""
     return first_per_key(rows, keys, [F.desc(clock) for clock in clocks])

@@ -16,13 +16,13 @@ from cupel.functions.dates import date_of, start_of_hour, time_literal
 from cupel.operators.ranking import latest_per_key
 from cupel.operators.reshape import side_by_side
 from cupel.plans.stations import bronze, gold, silver
-from cupel.scratch import checkpoint
+from cupel.scratch import checkpoint, stage
 from cupel.session import run_concurrently
 from cupel.sources.literals import literal_table
 from cupel.sources.raw import SCHEMAS
 from cupel.sources.scans import above_watermark, greatest_value
 from cupel.warehouse import Partitions, Table, Warehouse, insert_new, merge, upsert, with_lineage
-from cupel.warehouse.merges import in_partitions_of, match_keys
+from cupel.warehouse.merges import in_partitions_of, insert_first, match_keys
 
 log = logging.getLogger(__name__)
 
@@ -80,8 +80,9 @@ def ingest(
 
 def insert_readings(warehouse: Warehouse, snapshots: DataFrame) -> int:
     """Add the valid readings whose station and poll silver does not hold yet."""
-    rows = silver.station_status(snapshots).withColumn("hour_bucket", start_of_hour("snapshot_at"))
-    return insert_new(warehouse, STATUS, rows)
+    rows = silver.status_candidates(snapshots)
+    rows = stage(rows.withColumn("hour_bucket", start_of_hour("snapshot_at")))
+    return insert_first(warehouse, STATUS, rows, silver.arrival_order(snapshots))
 
 
 def watermark_of(warehouse: Warehouse, lookback: timedelta = timedelta(0)) -> datetime | None:

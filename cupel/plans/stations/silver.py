@@ -109,9 +109,16 @@ def first_readings(bronze: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     return with_occupancy(first)
 
 
+def status_candidates(bronze: DataFrame) -> DataFrame:
+    """Every valid reading with the columns that silver stores, and those of `arrival_order`."""
+    readings = with_occupancy(valid_readings(bronze, ["ebikes", "has_ebikes"]))
+    return readings.select(*STATUS_COLUMNS, *arrival_order(bronze))
+
+
 def station_status(bronze: DataFrame) -> DataFrame:
     """The first readings with the columns that silver stores."""
-    return first_readings(bronze, ["ebikes", "has_ebikes"]).select(*STATUS_COLUMNS)
+    key, arrival = ["station_id", "snapshot_at"], arrival_order(bronze)
+    return first_per_key(status_candidates(bronze), key, arrival).drop(*arrival)
 
 
 def latest_readings(bronze: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from cupel.functions.columns import holds
 from cupel.paths import StoragePath
 from cupel.scratch import scratch_folder
 from cupel.warehouse import Table, Warehouse
+from cupel.warehouse.tables import COMPRESSION
 
 # The partition column of tables that a stream appends to.
 BATCH = "batch_id"
@@ -81,17 +82,13 @@ def replay(
     delivery = sum((holds(F.col(arrival) > border).cast("int") for border in borders), F.lit(0))
     # A task reads a file, so every delivery gets enough files to occupy all cores.
     rows_per_file = count // (batches * spark.sparkContext.defaultParallelism)
-    (
-        rows.withColumn("delivery", delivery)
-        .write.option("maxRecordsPerFile", max(rows_per_file, SMALLEST_FILE_ROWS))
-        .partitionBy("delivery")
-        .parquet(f"{folder}/waiting")
-    )
     inbox = scratch_folder(spark, "inbox")
-    if count == 0:
-        rows.write.parquet(f"{inbox}/0")
     for number in range(batches):
-        waiting = StoragePath(spark, f"{folder}/waiting/delivery={number}")
-        if waiting.exists():
-            waiting.move_to(StoragePath(spark, f"{inbox}/{number}"))
+        # One write partitioned by delivery would sort, and so spill, the whole table.
+        writer = rows.where(delivery == number).write
+        writer = writer.option("maxRecordsPerFile", max(rows_per_file, SMALLEST_FILE_ROWS))
+        waiting = f"{folder}/{number}"
+        writer.parquet(waiting, compression=COMPRESSION)
+        if number == 0 or not spark.read.schema(schema).parquet(waiting).isEmpty():
+            StoragePath(spark, waiting).move_to(StoragePath(spark, f"{inbox}/{number}"))
         consume(watch(spark, inbox, schema)).awaitTermination()

@@ -1,7 +1,7 @@
 """Layered Parquet tables and the repeatable ways of writing to them."""
 
 from cupel.warehouse.lineage import with_lineage, without_lineage
-from cupel.warehouse.merges import insert_new, merge, replace_matching, upsert
+from cupel.warehouse.merges import insert_first, insert_new, merge, replace_matching, upsert
 from cupel.warehouse.tables import Partitions, Replacement, SchemaConflict, Table, Warehouse
 
 __all__ = [
@@ -10,6 +10,7 @@ __all__ = [
     "SchemaConflict",
     "Table",
     "Warehouse",
+    "insert_first",
     "insert_new",
     "merge",
     "replace_matching",

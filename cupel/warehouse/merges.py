@@ -1,6 +1,6 @@
 """Key-based writes. Repeating any of them with the same rows changes nothing.
 
-`insert_new`, `upsert` and `merge` read and rewrite only the partitions that the incoming rows fall
+The inserts, `upsert` and `merge` read and rewrite only the partitions that the incoming rows fall
 in, so a table's partition columns must follow from its key (the day of a time in the key, say).
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import ColumnOrName, all_of, or_else
-from cupel.operators.ranking import first_per_key
+from cupel.operators.ranking import first_per_key, first_per_key_in_ranges
 from cupel.scratch import checkpoint
 from cupel.warehouse.tables import Partitions, Table, Warehouse
 
@@ -55,6 +55,24 @@ def insert_new(
     return warehouse.append(table, rows, rebalance=len(touched.folders) > FEW_PARTITIONS)
 
 
+def insert_first(
+    warehouse: Warehouse, table: Table, rows: DataFrame, arrival: Sequence[str] = ()
+) -> int:
+    """`insert_new` for rows that repeat keys: of each new key, append the row that came first.
+
+    The `arrival` columns say which that is, and are not stored. A single shuffle drops the repeats,
+    drops the stored keys and gathers the partitions. The rows are read several times, so they
+    should be staged. Returns the number of rows inserted.
+    """
+    key = list(dict.fromkeys([*table.partition_by, *table.key]))
+    both = rows.withColumn(INCOMING, F.lit(True))
+    if warehouse.has_rows(table):
+        stored = warehouse.read(table, Partitions.of(table, rows)).select(*key)
+        both = both.unionByName(stored.withColumn(INCOMING, F.lit(False)), allowMissingColumns=True)
+    new = first_per_key_in_ranges(both, key, [INCOMING, *arrival]).where(F.col(INCOMING))
+    return warehouse.append(table, new.drop(INCOMING, *arrival), rebalance=False)
+
+
 def merge(
     warehouse: Warehouse, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> int:

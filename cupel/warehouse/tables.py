@@ -39,9 +39,11 @@ FIXED_PARTITION, FIXED_VALUE = "table_part", "all"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
+# Raw payloads take several times the space under Snappy, which is Spark's default.
+COMPRESSION = "zstd"
 # The formats that a table can have. Under these options CSV keeps null, empty and padded text.
 FILE_OPTIONS = {
-    "parquet": {},
+    "parquet": {"compression": COMPRESSION},
     "csv": {
         "header": "true",
         "escape": '"',

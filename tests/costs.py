@@ -40,3 +40,15 @@ def measured(spark: SparkSession) -> Iterator[Cost]:
         cost.shuffled_rows += stage.shuffleWriteRecords()
         cost.shuffled_bytes += stage.shuffleWriteBytes()
         cost.spilled_bytes += stage.diskBytesSpilled()
+
+
+@contextmanager
+def little_memory(spark: SparkSession) -> Iterator[None]:
+    """Make every sort spill after a few rows, as it would on a large table."""
+    settings = spark.sparkContext._jsc.sc().conf()
+    name = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    settings.set(name, "25")
+    try:
+        yield
+    finally:
+        settings.remove(name)
