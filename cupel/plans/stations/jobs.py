@@ -35,7 +35,10 @@ DIM_NETWORK = Table("gold.dim_network", ("network_id",))
 DIM_STATION = Table("gold.dim_station", ("station_id",))
 CURRENT = Table("gold.station_current", ("station_id",))
 HOURLY = Table(
-    "gold.fact_station_hourly", ("station_id", "network_id", "hour_bucket"), ("hour_bucket",)
+    "gold.fact_station_hourly",
+    ("station_id", "network_id", "hour_bucket"),
+    ("hour_bucket",),
+    rebalance=False,
 )
 
 # How many closed hours a refresh goes back to take in late readings.
@@ -126,6 +129,8 @@ def is_trailing(as_of: datetime | None) -> Column:
 def rebuild_hours(warehouse: Warehouse, hours: Column | Partitions) -> None:
     """Rebuild the fact from silver for the `hours`: named ones, or a condition on `hour_bucket`."""
     readings = warehouse.read(STATUS, hours).drop("hour_bucket")
+    # This one shuffle serves both the grouping and the layout of the files.
+    readings = readings.repartitionByRange(start_of_hour("snapshot_at"), "network_id", "station_id")
     warehouse.replace_partitions(HOURLY, gold.hourly_fact(readings), hours)
 
 

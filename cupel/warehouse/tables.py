@@ -72,7 +72,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
     # Whether a write first shuffles rows to their partitions, for few files of even size. That is
-    # wasted on a table whose writes each fill a single partition.
+    # wasted on a table whose writes each fill a single partition, or come sorted by partition.
     rebalance: bool = True
 
     def __post_init__(self) -> None:
