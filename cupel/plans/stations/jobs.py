@@ -43,6 +43,8 @@ HOURLY = Table(
 
 # How many closed hours a refresh goes back to take in late readings.
 LATE_HOURS = 3
+# Up to so many days, reading a delivery once per day costs less than shuffling its payloads.
+FEW_DAYS = 8
 
 
 class Run(NamedTuple):
@@ -74,11 +76,21 @@ def ingest(
     rows = rows.withColumns(
         {"ds": date_of("ingested_at"), "run": F.lit(run), "watermark": time_literal(watermark)}
     )
+    days = [row.ds for row in rows.select("ds").distinct().selectExpr("string(ds) ds").collect()]
     if warehouse.has_rows(BRONZE):
-        stored = warehouse.read(BRONZE, in_partitions_of(rows, ["ds"]))
+        touched = literal_table(warehouse.spark, zip(days), "ds string")
+        stored = warehouse.read(BRONZE, in_partitions_of(touched, ["ds"]))
         identity = [name for name in BRONZE.key if name in rows.columns and name in stored.columns]
         rows = match_keys(rows, stored, identity, "left_anti")
-    log.info("%s: %d new rows", BRONZE.name, warehouse.append(BRONZE, with_lineage(rows)))
+    rows = with_lineage(rows)
+
+    def append_day(day: str | None) -> int:
+        of_day = rows.where(F.col("ds").eqNullSafe(F.lit(day).cast("date")))
+        return warehouse.append(BRONZE, of_day, into={"ds": day, "run": run})
+
+    by_day = 0 < len(days) <= FEW_DAYS
+    added = sum(map(append_day, days)) if by_day else warehouse.append(BRONZE, rows)
+    log.info("%s: %d new rows", BRONZE.name, added)
 
 
 def insert_readings(warehouse: Warehouse, snapshots: DataFrame) -> int:

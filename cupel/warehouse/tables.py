@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from threading import Lock
@@ -202,21 +202,31 @@ class Warehouse:
         self._finish_stopped_changes(table)
         return self._listing(*self._definition(table)).drop("_folder")
 
-    def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> int:
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        rebalance: bool = True,
+        into: Mapping[str, object] | None = None,
+    ) -> int:
         """Add rows, and any columns that are new. Returns the number of rows written.
 
         Without `rebalance`, each task writes the rows that it holds, whatever the table prefers.
+        If all rows belong to one partition, give its values as `into`: they are then written as
+        they come, without a shuffle or a sort.
         """
         self._finish_stopped_changes(table)
         self._extend_schema(table, rows.schema)
         seen = Observation()
-        if table.partition_by and table.rebalance and rebalance:
+        if table.partition_by and table.rebalance and rebalance and not into:
             rows = rows.hint("rebalance", *table.partition_by)
         rows = _respell(table, rows, r"^(\\+N)\z", r"\\$1")
         rows = rows.observe(seen, F.count("*").alias("rows"))
+        # Set last, so that the writer sees constants and does not sort by them.
         if not table.partition_by:
-            # Added last, so that the writer sees a constant and does not sort by it.
             rows = rows.withColumn(FIXED_PARTITION, F.lit(FIXED_VALUE))
+        for name, value in (into or {}).items():
+            rows = rows.withColumn(name, F.lit(value).cast(rows.schema[name].dataType))
         self._write(table, rows, "append")
         return seen.get["rows"]
 

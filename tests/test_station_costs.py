@@ -62,3 +62,21 @@ def test_hours_are_rebuilt_in_one_shuffle(spark, warehouse, polls):
         jobs.rebuild_hours(warehouse, F.lit(True))
     assert cost.shuffled_rows <= ROWS == warehouse.read(jobs.HOURLY).count()
     assert len(stored_files(warehouse, jobs.HOURLY)) < 2 * HOURS
+
+
+def test_payloads_reach_bronze_without_a_shuffle_or_a_sort(spark, warehouse, polls):
+    with little_memory(spark), measured(spark) as cost:
+        jobs.ingest(warehouse, polls=polls)
+    assert cost.shuffled_rows < STATIONS and cost.spilled_bytes == 0
+    stored = warehouse.read(jobs.BRONZE).where("ds = date(ingested_at) AND run = 1")
+    assert_rows(stored.select(*polls.columns), polls)
+
+
+@pytest.mark.parametrize("days", [2, jobs.FEW_DAYS + 1])
+def test_a_delivery_of_any_span_is_stored_once(spark, warehouse, days):
+    undated = (*reading(0)[:-1], None)
+    rows = snapshots(spark, undated, *[reading(24 * day) for day in range(days)])
+    for _ in range(2):
+        jobs.ingest(warehouse, polls=rows)
+    stored = warehouse.read(jobs.BRONZE).select("ingestion_id", "ds")
+    assert_rows(stored, rows.withColumn("ds", F.to_date("ingested_at")))
