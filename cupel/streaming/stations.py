@@ -14,11 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from cupel.functions import dates
 from cupel.operators.ordered import RANGE, cut_into_ranges, max_before, scan_in_order
 from cupel.plans.stations import jobs, silver
-from cupel.scratch import checkpoint, stage
+from cupel.scratch import stage
 from cupel.session import run_concurrently
 from cupel.sources.scans import greatest_value
 from cupel.streaming.runner import BATCH, append_once, batch_table, start
-from cupel.warehouse import Partitions, Table, Warehouse, insert_new, upsert
+from cupel.warehouse import Partitions, Table, Warehouse, insert_first, upsert
 
 LIVE = Table("gold.station_live", ("station_id",))
 ON_TIME = batch_table("bronze.station_readings_on_time", ("ingestion_id",))
@@ -128,9 +128,9 @@ def start_activity(
     """
 
     def handle(batch: DataFrame, _: int) -> None:
-        keys = silver.valid_readings(batch).select(*COUNTED.key).distinct()
-        keys = checkpoint(keys.withColumn("hour_bucket", dates.start_of_hour("snapshot_at")))
-        insert_new(warehouse, COUNTED, keys)
+        keys = silver.valid_readings(batch).select(*COUNTED.key)
+        keys = stage(keys.withColumn("hour_bucket", dates.start_of_hour("snapshot_at")))
+        insert_first(warehouse, COUNTED, keys)
         counted = warehouse.read(COUNTED, Partitions.of(COUNTED, keys))
         hours = counted.groupBy(*ACTIVITY.key).agg(F.count("*").alias("readings"))
         warehouse.replace_partitions(ACTIVITY, hours)

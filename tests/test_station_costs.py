@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cupel.operators.ranking import first_per_key_in_ranges
 from cupel.plans.stations import jobs
 from cupel.scratch import stage
-from cupel.streaming import runner
+from cupel.streaming import runner, stations
 from tests.bikes import SOUND_PAYLOAD, reading, snapshots
 from tests.costs import little_memory, measured
 from tests.helpers import assert_rows, stored_files
@@ -29,6 +29,19 @@ def polls(spark):
     return stage(snapshots(spark, *rows).withColumn("station_payload", payload))
 
 
+@pytest.fixture
+def drain(spark, warehouse, tmp_path):
+    """Send rows through a streaming job as one batch, and return the cost of that batch."""
+
+    def run(job, rows):
+        rows.write.mode("append").parquet(inbox := str(tmp_path / "inbox"))
+        with measured(spark) as cost:
+            job(warehouse, runner.watch(spark, inbox, rows.schema)).awaitTermination()
+        return cost
+
+    return run
+
+
 def test_a_replay_does_not_sort_the_table(spark, warehouse, polls):
     sizes = []
 
@@ -80,3 +93,9 @@ def test_a_delivery_of_any_span_is_stored_once(spark, warehouse, days):
         jobs.ingest(warehouse, polls=rows)
     stored = warehouse.read(jobs.BRONZE).select("ingestion_id", "ds")
     assert_rows(stored, rows.withColumn("ds", F.to_date("ingested_at")))
+
+
+def test_activity_shuffles_each_key_once(warehouse, polls, drain):
+    drain(stations.start_activity, polls.where(F.col("ingestion_id") < STATIONS))
+    assert drain(stations.start_activity, polls).shuffled_rows < 1.5 * ROWS
+    assert_rows(warehouse.read(stations.ACTIVITY).select("readings"), [(STATIONS,)] * HOURS)
