@@ -48,7 +48,7 @@ def batch_table(name: str, key: tuple[str, ...] = ()) -> Table:
 def append_once(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> int:
     """Append a batch as a partition of its own, so that replaying it doubles nothing."""
     stamped = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-    return warehouse.replace_partitions(table, stamped)
+    return warehouse.replace_partitions(table, stamped, into={BATCH: batch_id})
 
 
 def watch(

@@ -7,11 +7,12 @@ comes too late and these must lose nothing. `every` is as in `runner.start`.
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions import dates
+from cupel.functions.columns import holds
 from cupel.operators.ordered import RANGE, cut_into_ranges, max_before, scan_in_order
 from cupel.plans.stations import jobs, silver
 from cupel.scratch import stage
@@ -90,6 +91,29 @@ def late_arrivals(readings: DataFrame, earlier_clock: Column) -> DataFrame:
     )
 
 
+def split_by_lateness(readings: DataFrame, earlier_clock: Column) -> tuple[DataFrame, DataFrame]:
+    """The readings that came on time and those that came late, whole and without a shuffle.
+
+    An hour closes with the first reading of any hour over `LATE_HOURS` after it, so one row per
+    hour decides for all readings.
+    """
+    hour, arrival = dates.start_of_hour("ingested_at"), F.struct("ingestion_id")
+    openings = readings.groupBy(hour.alias("_hour")).agg(F.min(arrival).alias("opened_by"))
+    number = F.unix_date(dates.date_of("_hour")).cast("bigint") * 24 + F.hour("_hour")
+    far_ahead = Window.orderBy(-number).rangeBetween(
+        Window.unboundedPreceding, -jobs.LATE_HOURS - 1
+    )
+    closings = openings.dropna(subset=["_hour"]).select(
+        "_hour", F.min("opened_by").over(far_ahead).alias("_closed_by")
+    )
+    closed_earlier = F.col("ingested_at") < dates.start_of_hour(earlier_clock, jobs.LATE_HOURS)
+    closed = closed_earlier | (arrival > F.col("_closed_by"))
+    is_late = holds(closed) & F.col("ingestion_id").isNotNull()
+    judged = readings.join(F.broadcast(closings), hour == F.col("_hour"), "left")
+    on_time, late = (judged.where(side).select(*readings.columns) for side in (~is_late, is_late))
+    return on_time, late
+
+
 def _clock_before(warehouse: Warehouse, batch_id: int) -> datetime | None:
     """The clock as the previous batch left it, whatever a failed try of this one has stored."""
     if not warehouse.exists(CLOCK):
@@ -104,10 +128,10 @@ def start_lateness(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         clock = dates.time_literal(_clock_before(warehouse, batch_id))
-        late = stage(late_arrivals(batch, clock))
+        on_time, late = split_by_lateness(batch, clock)
         outputs = {
-            LATE: batch.join(late, "ingestion_id"),
-            ON_TIME: batch.join(late, "ingestion_id", "left_anti"),
+            LATE: late.join(stage(late_arrivals(batch, clock)), "ingestion_id"),
+            ON_TIME: on_time,
             CLOCK: batch.agg(F.greatest(F.max("ingested_at"), clock).alias("clock")),
         }
         run_concurrently(

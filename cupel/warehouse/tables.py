@@ -116,6 +116,7 @@ class Replacement(NamedTuple):
     processed: Column | Partitions | None = None
     # Whether the table's columns become those of the rows; otherwise they are only added to.
     sets_schema: bool = False
+    into: Mapping[str, object] | None = None
 
     @classmethod
     def whole(cls, table: Table, rows: DataFrame) -> Replacement:
@@ -237,23 +238,28 @@ class Warehouse:
         return self.replace_together(Replacement.whole(table, rows))[0]
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, processed: Column | Partitions | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        processed: Column | Partitions | None = None,
+        into: Mapping[str, object] | None = None,
     ) -> int:
         """Replace the partitions that `rows` fall in and leave the others untouched.
 
         `processed` says which partitions the run covered, by name or by a condition: one of them
-        that is stored but gets no rows ends empty. Returns the rows written.
+        that is stored but gets no rows ends empty. `into` is as in `append`. Returns the rows
+        written.
         """
         if not self.has_rows(table):
-            return self.append(table, rows)
-        return self.replace_together(Replacement(table, rows, processed))[0]
+            return self.append(table, rows, into=into)
+        return self.replace_together(Replacement(table, rows, processed, into=into))[0]
 
     def replace_together(self, *replacements: Replacement) -> list[int]:
         """Change several tables, all or none, such as a table and its quarantine.
 
         They are written side by side. Returns the number of rows written to each.
         """
-        for table, rows, _, sets_schema in replacements:
+        for table, rows, _, sets_schema, _ in replacements:
             if self.exists(table) and sets_schema:
                 self._writable_schema(table)
             else:
@@ -276,10 +282,12 @@ class Warehouse:
         return Warehouse(self.spark, f"{self.root}/{PENDING_FOLDER}/{name}")
 
     def _write_aside(self, change: Warehouse, replacements: tuple[Replacement, ...]) -> list[int]:
-        writes = [partial(change.append, each.table, each.rows) for each in replacements]
+        writes = [
+            partial(change.append, each.table, each.rows, into=each.into) for each in replacements
+        ]
         counts = run_concurrently(self.spark, *writes)
         steps = {}
-        for table, _, processed, sets_schema in replacements:
+        for table, _, processed, sets_schema, _ in replacements:
             emptied = set()
             if processed is not None and self.has_rows(table):
                 emptied = self._stored_among(table, processed) - change._partition_folders(table)

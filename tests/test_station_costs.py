@@ -99,3 +99,18 @@ def test_activity_shuffles_each_key_once(warehouse, polls, drain):
     drain(stations.start_activity, polls.where(F.col("ingestion_id") < STATIONS))
     assert drain(stations.start_activity, polls).shuffled_rows < 1.5 * ROWS
     assert_rows(warehouse.read(stations.ACTIVITY).select("readings"), [(STATIONS,)] * HOURS)
+
+
+def test_punctual_payloads_are_neither_shuffled_nor_sorted(spark, warehouse, polls, drain):
+    late = snapshots(spark, reading(HOURS - 4.5), reading(HOURS - 4), first_id=ROWS)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        with little_memory(spark):
+            cost = drain(stations.start_lateness, polls.unionByName(late))
+    finally:
+        spark.conf.set(setting, usual)
+    assert cost.shuffled_bytes + cost.spilled_bytes < ROWS * PADDING / 4
+    assert_rows(warehouse.read(stations.LATE).select("ingestion_id"), [(ROWS,)])
+    assert warehouse.read(stations.ON_TIME).count() == ROWS + 1
