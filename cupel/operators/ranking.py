@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import ColumnOrName
+from cupel.functions.columns import ColumnOrName, holds
 from cupel.operators.ordered import RANGE
 from cupel.scratch import checkpoint
 
 # A key with so many rows is worth reducing before a shuffle, and so many such keys are looked for.
 HOT_KEY_ROWS = 1000
 HOT_KEYS = 1000
+# However many keys there are, at most so many clocks are broadcast to sift their rows.
+CLOCK_BUCKETS = 1 << 20
 
 
 def top_per_group(
@@ -59,6 +61,25 @@ def latest_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], *clocks: str)
     return first_per_key(rows, keys, [F.desc(clock) for clock in clocks])
 
 
+def sift_outdated(
+    rows: DataFrame,
+    eligible: DataFrame,
+    keys: Sequence[str],
+    clock: str,
+    buckets: int = CLOCK_BUCKETS,
+) -> DataFrame:
+    """Drop rows that cannot be their key's latest `eligible` one, without moving or sorting any.
+
+    `eligible` holds the keys and clocks of the rows that may win. Keys share hash buckets, and a
+    bucket keeps what its stalest key needs, so the winners must still be picked from the result.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    latest = eligible.groupBy(*keys).agg(F.max(clock).alias("_latest"))
+    floors = latest.groupBy(bucket.alias("_bucket")).agg(F.min("_latest").alias("_floor"))
+    may_win = (bucket == F.col("_bucket")) & ~holds(F.col(clock) < F.col("_floor"))
+    return rows.join(F.broadcast(floors), may_win, "left_semi")
+
+
 def top_rows(
     rows: DataFrame, order: Sequence[ColumnOrName], count: int, position: str = "position"
 ) -> DataFrame:

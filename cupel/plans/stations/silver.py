@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cupel.functions.columns import or_else
 from cupel.functions.numbers import read_boolean, read_double, read_integer, rounded_ratio
 from cupel.functions.payloads import read_json
-from cupel.operators.ranking import first_per_key
+from cupel.operators.ranking import first_per_key, sift_outdated
 from cupel.operators.reshape import with_parsed
 
 # Optional columns, each with its member of the payload's `extra` object and how that is read.
@@ -122,6 +122,8 @@ def station_status(bronze: DataFrame) -> DataFrame:
 
 
 def latest_readings(bronze: DataFrame) -> DataFrame:
-    """Each station's latest row of `first_readings`, found without shuffling all the others."""
+    """Each station's latest row of `first_readings`, found without sorting all the others."""
+    valid = valid_readings(bronze).select("station_id", F.col("snapshot_at").alias("ingested_at"))
+    recent = sift_outdated(bronze, valid, ["station_id"], "ingested_at")
     order = [F.desc("snapshot_at"), *arrival_order(bronze)]
-    return with_occupancy(first_per_key(valid_readings(bronze), ["station_id"], order))
+    return with_occupancy(first_per_key(valid_readings(recent), ["station_id"], order))

@@ -5,8 +5,8 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from cupel.operators.ranking import first_per_key_in_ranges
-from cupel.plans.stations import jobs
+from cupel.operators.ranking import first_per_key_in_ranges, latest_per_key, sift_outdated
+from cupel.plans.stations import jobs, silver
 from cupel.scratch import stage
 from cupel.streaming import queries, runner, stations
 from tests.bikes import SOUND_PAYLOAD, reading, snapshots
@@ -122,3 +122,29 @@ def test_the_live_state_is_backfilled_without_moving_payloads(spark, polls, tmp_
         live = queries.stream_station_current(spark, str(tmp_path))
     assert cost.shuffled_bytes + cost.spilled_bytes < ROWS * PADDING / 4
     assert_rows(live.select("ingestion_id"), zip(range(ROWS - STATIONS, ROWS)))
+
+
+def test_outdated_readings_are_not_sorted_for_the_live_state(spark, warehouse, polls, drain):
+    with little_memory(spark):
+        cost = drain(stations.start_live, polls)
+    assert cost.spilled_bytes == 0
+    live = warehouse.read(stations.LIVE).select("ingestion_id")
+    assert_rows(live, zip(range(ROWS - STATIONS, ROWS)))
+
+
+def test_only_a_valid_reading_outdates_the_earlier_ones(spark):
+    def undated(station):
+        return *reading(0, station)[:-1], None
+
+    winners = [reading(1, "broken"), reading(2, "tied"), reading(3, None), undated("undated")]
+    invalid = [reading(9, station, free_bikes=-1) for station in ("broken", "undated", "never")]
+    beaten = [reading(0, "broken"), reading(2, "tied"), undated("tied"), reading(1, None)]
+    latest = silver.latest_readings(snapshots(spark, *winners, *invalid, *beaten))
+    assert_rows(latest.select("ingestion_id"), zip(range(len(winners))))
+
+
+@pytest.mark.parametrize("buckets", [1, 7, 1000])
+def test_keys_that_share_a_bucket_keep_their_latest_rows(spark, buckets):
+    rows = spark.range(500).withColumn("key", F.floor(F.col("id") / 10))
+    sifted = sift_outdated(rows, rows, ["key"], "id", buckets)
+    assert_rows(latest_per_key(sifted, ["key"], "id"), [(10 * key + 9, key) for key in range(50)])
